@@ -27,7 +27,7 @@ def is_late() -> Column:
 def daily_store_sales(warehouse: Warehouse) -> DayTable:
     """Sales per store and day, by id alone, so that a renamed store is not listed twice."""
     schema = columns(store_id=TEXT, date=DAY, total_penjualan=REAL)
-    return DayTable(warehouse.root / "daily_store_sales", schema, partition="date")
+    return DayTable(warehouse.root / "daily_store_sales", schema, "date", small_days=True)
 
 
 def rebuild_fact(

@@ -26,7 +26,7 @@ def store_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of the four store marts in one table that counts each sale once, stored by day."""
     data = DataFolder(spark, data_dir)
     rows = stores.day_summary(data.transactions, data.products, data.stores)
-    return Warehouse.temporary(spark).publish("store_day_summary", rows, partition="date")
+    return Warehouse.temporary(spark).publish("store_day_summary", rows, partition="date", small_days=True)
 
 
 def store_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:

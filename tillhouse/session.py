@@ -21,13 +21,28 @@ _SETTINGS = {
     # Adaptive execution broadcasts by measured size and splits hot join keys and hot days.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The jobs repeat the same plans for many tables and batches, so building and compiling them should be cheap.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Leave ``master`` out to use the one given to ``spark-submit``."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session on the master that was given to ``spark-submit``."""
+    return SparkSession.builder.appName("tillhouse").config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session on this machine alone."""
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.ui.showConsoleProgress": "false",
+        # On a local disk, listing day folders directly is faster than starting a job for it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    }
+    return build_session({**local, **(settings or {})})
 
 
 def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:

@@ -12,7 +12,8 @@ from tillhouse.warehouse import Warehouse
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customers per store and for the chain, by day, week and month, from stored daily sketches."""
     sketches = customers.daily_customer_sketches(DataFolder(spark, data_dir).transactions)
-    return customers.customers_per_period(Warehouse.temporary(spark).publish("customer_sketches", sketches, "date"))
+    stored = Warehouse.temporary(spark).publish("customer_sketches", sketches, partition="date", small_days=True)
+    return customers.customers_per_period(stored)
 
 
 def approx_store_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,4 +30,5 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's most often sold products, from stored daily summaries of a fixed size."""
     summaries = sales.daily_best_sellers(DataFolder(spark, data_dir).transactions)
-    return sales.weekly_best_sellers(Warehouse.temporary(spark).publish("daily_best_sellers", summaries, "date"))
+    stored = Warehouse.temporary(spark).publish("daily_best_sellers", summaries, partition="date", small_days=True)
+    return sales.weekly_best_sellers(stored)

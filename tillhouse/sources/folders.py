@@ -44,6 +44,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._location))
 
+    def any_child(self) -> Folder | None:
+        """One of the direct children, without fetching the names of the others."""
+        children = self._file_system.listStatus(self._location)
+        return self / children[0].getPath().getName() if len(children) else None
+
     def write_file(self, name: str, text: str = "") -> None:
         """Write a small text file into the folder. An empty one serves as a marker that appears at once."""
         stream = self._file_system.create((self / name)._location)

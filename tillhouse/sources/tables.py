@@ -9,8 +9,7 @@ import secrets
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import day_of
@@ -81,13 +80,20 @@ class DayTable(Table):
     """A table with one folder per day. Rows without a day share one more folder, addressed as ``None``.
 
     ``partition`` names the day column. If ``schema`` lacks it, it is added as the day of ``moment``.
+    ``small_days`` promises that a day always fits one file, as in a table with a row per store.
     """
 
     def __init__(
-        self, folder: Folder, schema: StructType, partition: str = "created_date", moment: str = "created_at"
+        self,
+        folder: Folder,
+        schema: StructType,
+        partition: str = "created_date",
+        moment: str = "created_at",
+        small_days: bool = False,
     ) -> None:
         self.partition = partition
         self._moment = None if partition in schema.names else moment
+        self._small_days = small_days
         super().__init__(folder, columns(schema, **{partition: DAY}) if self._moment else schema)
 
     def day_folder(self, day: date | None) -> Folder:
@@ -123,16 +129,14 @@ class DayTable(Table):
         """Make ``rows`` the content of ``days`` (default: of all days) and leave the files of other days alone.
 
         A day changes only once the whole job has succeeded. Spark's dynamic overwrite passes over days
-        that receive no row, so those are emptied afterwards.
+        that receive no row. Those are the days whose old files are still there, and they are emptied afterwards.
         """
-        rows = self._by_day(rows, grouped or (days is not None and len(days) == 1))
-        old_days = self.stored_days(days)
-        written = Observation()
-        if old_days:
-            rows = rows.observe(written, F.collect_set(F.struct(self.partition)).alias("days"))
-        self._day_writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.folder.path)
-        if old_days:
-            for day in set(old_days) - {found[0] for found in written.get["days"]}:
+        grouped = grouped or (days is not None and len(days) == 1)
+        old_files = {day: self.day_folder(day).any_child() for day in self.stored_days(days)}
+        writer = self._day_writer(self._by_day(rows, grouped))
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.folder.path)
+        for day, old_file in old_files.items():
+            if old_file and old_file.exists():
                 self._empty(day)
 
     def _empty(self, day: date | None) -> None:
@@ -143,9 +147,13 @@ class DayTable(Table):
         return super().conform(rows.withColumn(self.partition, day_of(self._moment)) if self._moment else rows)
 
     def _by_day(self, rows: DataFrame, grouped: bool) -> DataFrame:
-        # Rebalancing gathers a small day in one file and splits a large day over many tasks.
         rows = self.conform(rows)
-        return rows if grouped else rows.hint("rebalance", self.partition)
+        if grouped:
+            return rows
+        if self._small_days:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition)
+        # Rebalancing gathers a small day in one file and splits a large day over many tasks.
+        return rows.hint("rebalance", self.partition)
 
     def _day_writer(self, rows: DataFrame) -> DataFrameWriter:
         return self._writer(rows).partitionBy(self.partition)

@@ -27,7 +27,7 @@ class StoreSales(RunningTable):
 
     def __init__(self, warehouse: Warehouse, catalogue: DataFrame) -> None:
         schema = columns(_STORE_DAY, revenue=AMOUNT, sale_count=WHOLE, avg_amount=REAL)
-        super().__init__(warehouse, DayTable(warehouse.root / "live_store_sales", schema, "date"))
+        super().__init__(warehouse, DayTable(warehouse.root / "live_store_sales", schema, "date", small_days=True))
         self.catalogue = catalogue
 
     def follow(self, transactions: DataFrame) -> DataStreamWriter:
@@ -47,7 +47,7 @@ class TopProducts(RunningTable):
         units = columns(_STORE_DAY, product_id=TEXT, units=WHOLE)
         super().__init__(warehouse, DayTable(warehouse.root / "live_product_units", units, "date"))
         leaders = columns(_STORE_DAY, product_id=TEXT, total_terjual=WHOLE)
-        self.leaders = DayTable(warehouse.root / "live_top_products", leaders, "date")
+        self.leaders = DayTable(warehouse.root / "live_top_products", leaders, "date", small_days=True)
         self.products = products
 
     def follow(self, transactions: DataFrame) -> DataStreamWriter:
@@ -72,7 +72,8 @@ class StoreTraffic(RunningTable):
 
     def __init__(self, warehouse: Warehouse) -> None:
         schema = columns(store_id=TEXT, window_start=MOMENT, window_end=MOMENT, transaction_count=WHOLE, units=WHOLE)
-        super().__init__(warehouse, DayTable(warehouse.root / "live_store_traffic", schema, "date", "window_start"))
+        table = DayTable(warehouse.root / "live_store_traffic", schema, "date", "window_start", small_days=True)
+        super().__init__(warehouse, table)
         self.too_late = DayTable(warehouse.root / "too_late_transactions", DELIVERED_TRANSACTIONS)
 
     def follow(self, transactions: DataFrame) -> DataStreamWriter:

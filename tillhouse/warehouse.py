@@ -51,15 +51,16 @@ class Warehouse:
         return Table(self.root / dimension.name, dimension.schema)
 
     def mart(self, mart: Mart) -> DayTable:
-        return DayTable(self.root / mart.table, mart.schema, partition="date")
+        return DayTable(self.root / mart.table, mart.schema, "date", small_days="store_id" in mart.schema.names)
 
     def read(self, table: SourceTable, days: Collection[date] | None = None) -> DataFrame:
         return self.staging(table).read(days).select(*table.schema.names)
 
-    def publish(self, name: str, rows: DataFrame, partition: str | None = None) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, partition: str | None = None, small_days: bool = False) -> DataFrame:
         """Store ``rows`` as the table ``name`` in place of what it held, and read them back."""
-        folder = self.root / name
-        table = DayTable(folder, rows.schema, partition) if partition else Table(folder, rows.schema)
+        table = Table(self.root / name, rows.schema)
+        if partition:
+            table = DayTable(table.folder, rows.schema, partition, small_days=small_days)
         table.replace(rows)
         return table.read().select(*rows.columns)
 
