@@ -106,8 +106,8 @@ def awkward_tables(seed: int, transaction_count: int = 900) -> dict[str, list[tu
     for run_id in range(70):
         day = pick(DAYS + [date(2025, 9, 5)])
         started_at = pick([None, *[datetime.combine(day + timedelta(days=2), pick(TIMES))] * 6])
-        state = pick(["success", "success", "failed", "SUCCESS"])
-        tables["daily_runs"].append((run_id, pick(["ingest", "transform"]), day + timedelta(days=1), 1, state, started_at))
+        state, job = pick(["success", "success", "failed", "SUCCESS"]), pick(["ingest", "transform"])
+        tables["daily_runs"].append((run_id, job, day + timedelta(days=1), 1, state, started_at))
     return tables
 
 

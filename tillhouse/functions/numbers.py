@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BUCKETS_PER_E_FOLD = 256
-
 
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
@@ -16,12 +14,3 @@ def total(value: Column | str) -> Column:
 def ratio(numerator: Column, denominator: Column) -> Column:
     """Divide two exact figures as doubles; null when the denominator is 0."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
-
-
-def magnitude_bucket(value: Column) -> Column:
-    """Map numbers to buckets about 0.4% wide that keep their order.
-
-    Any decimal falls in one of some 43,000 buckets, and no look at the data is needed to lay them out.
-    """
-    number = value.cast("double")
-    return (F.signum(number) * F.floor(F.log1p(F.abs(number)) * _BUCKETS_PER_E_FOLD)).cast("int")

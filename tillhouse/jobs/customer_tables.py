@@ -46,7 +46,8 @@ def weekly_batches(rows: DataFrame, moment: str) -> list[Batch]:
 
 def weekly_sales(transactions: DataFrame, products: DataFrame) -> list[Batch]:
     """The sales that name a customer, in batches by the week in which they arrived."""
-    return weekly_batches(sales(filled(transactions, "customer_id"), products, "customer_id", "arrived_at"), "arrived_at")
+    sold = sales(filled(transactions, "customer_id"), products, "customer_id", "arrived_at")
+    return weekly_batches(sold.select("customer_id", "quantity", "amount", "created_at", "arrived_at"), "arrived_at")
 
 
 def upsert_customers(batches: Iterable[Batch], warehouse: Warehouse) -> DataFrame:

@@ -15,7 +15,8 @@ parents AS (
 ),
 checked AS (
     SELECT o.table_name, o.key_value, o.turn,
-           (o.table_name IN ('employees', 'transactions') AND o.store_id IS NOT NULL AND (s.since <= o.turn) IS NOT TRUE)
+           (o.table_name IN ('employees', 'transactions')
+            AND o.store_id IS NOT NULL AND (s.since <= o.turn) IS NOT TRUE)
            OR (o.table_name = 'transactions' AND (
                (o.customer_id IS NOT NULL AND (c.since <= o.turn) IS NOT TRUE)
                OR (o.product_id IS NOT NULL AND (p.since <= o.turn) IS NOT TRUE)

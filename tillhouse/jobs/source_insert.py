@@ -29,7 +29,7 @@ from tillhouse.schemas import (
     SourceTable,
     columns,
 )
-from tillhouse.session import cached, in_parallel, materialize
+from tillhouse.session import in_parallel, materialize
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import Source
 from tillhouse.sources.tables import Table
@@ -50,12 +50,13 @@ class BaseTables:
         return Table(self.root / table.name, table.schema)
 
     def verdicts(self, table: SourceTable, delivery: str) -> Table:
-        """A delivery's distinct rows, and how many ``copies`` were ``inserted``, a ``duplicate`` or an ``orphan``."""
+        """A delivery's distinct rows: how many copies were ``inserted`` and ``refused``, and for what ``reason``."""
         folder = self.root / f"verdicts_{table.name}" / f"delivery={delivery}"
-        return Table(folder, columns(table.schema, verdict=TEXT, copies=WHOLE))
+        return Table(folder, columns(table.schema, inserted=WHOLE, refused=WHOLE, reason=TEXT))
 
     def refused(self, table: SourceTable, delivery: str) -> DataFrame:
-        return self.verdicts(table, delivery).read().where(F.col("verdict") != "inserted")
+        """The rows of a delivery that were refused as an ``orphan`` or a ``duplicate``."""
+        return self.verdicts(table, delivery).read().where("refused > 0").drop("inserted")
 
 
 def insert_batches(offers: Source, base: BaseTables, delivery: str) -> DataFrame:
@@ -67,21 +68,37 @@ def insert_batches(offers: Source, base: BaseTables, delivery: str) -> DataFrame
     for tables in _PARENTS_FIRST:
         in_parallel(base.root.spark, [partial(_insert, offers, base, table, delivery) for table in tables])
     verdicts = stack({t.name: base.verdicts(t, delivery).read() for t in SOURCE_TABLES})
-    outcomes = {"inserted": "inserted", "duplicates": "duplicate", "orphans": "orphan"}
+    reasons = {"duplicates": "duplicate", "orphans": "orphan"}
     return verdicts.groupBy("table_name", hour_start().alias("batch_hour")).agg(
-        F.sum("copies").alias("offered"),
-        *(total(F.when(F.col("verdict") == kind, F.col("copies"))).alias(name) for name, kind in outcomes.items()),
+        F.sum(F.col("inserted") + F.col("refused")).alias("offered"),
+        F.sum("inserted").alias("inserted"),
+        *(total(F.when(F.col("reason") == reason, F.col("refused"))).alias(name) for name, reason in reasons.items()),
     )
 
 
 def _insert(offers: Source, base: BaseTables, table: SourceTable, delivery: str) -> None:
     target, verdicts = base.table(table), base.verdicts(table, delivery)
     target.create()
-    with cached(_with_refusal(offers.read(table), base, table)) as rows:
-        eligible = rows.where(F.col("verdict") != "orphan")
-        firsts = first_per_key(eligible, [table.key], [F.asc_nulls_last("created_at"), *table.schema.names[1:]])
-        verdicts.write_once(_acquit(rows, firsts.join(target.read(), table.key, "left_anti"), table))
-    target.append_new(verdicts.read().where(F.col("verdict") == "inserted"), [table.key])
+    verdicts.write_once(_judged(offers.read(table), base, table))
+    target.append_new(verdicts.read().where("inserted = 1"), [table.key])
+
+
+def _judged(offered: DataFrame, base: BaseTables, table: SourceTable) -> DataFrame:
+    """One copy of an id's first row that is no orphan gets in, unless the id is stored already."""
+    rows = _with_is_orphan(offered.groupBy(*table.schema.names).count(), base, table)
+    is_first = ~F.col("is_orphan")
+    if table.editable:
+        position = F.struct(F.col("created_at").isNull().alias("is_last"), "created_at", *table.schema.names[1:-1])
+        firsts = rows.where(is_first).groupBy(table.key).agg(F.min(position).alias("first_position"))
+        rows = skew_join(rows, firsts, [table.key], "left")
+        is_first = position.eqNullSafe(F.col("first_position"))
+    stored = base.table(table).read().select(table.key, F.lit(True).alias("is_stored"))
+    inserted = (is_first & F.col("is_stored").isNull()).cast("long")
+    refused = F.col("count") - inserted
+    reason = F.when(F.col("is_orphan"), "orphan").when(refused > 0, "duplicate")
+    return skew_join(rows, stored, [table.key], "left").withColumns(
+        {"inserted": inserted, "refused": refused, "reason": reason}
+    )
 
 
 def _turn() -> Column:
@@ -89,22 +106,14 @@ def _turn() -> Column:
     return F.struct(F.col("created_at").isNull().alias("is_last"), hour_start().alias("hour"))
 
 
-def _with_refusal(rows: DataFrame, base: BaseTables, table: SourceTable) -> DataFrame:
-    """Add the ``verdict`` that a row gets unless it turns out to be the one inserted for its id."""
+def _with_is_orphan(rows: DataFrame, base: BaseTables, table: SourceTable) -> DataFrame:
+    """Flag the rows that name a parent which is not inserted by the time of their own batch."""
     is_orphan = F.lit(False)
     for parent in table.parents:
         since = f"{parent.name}_since"
         rows = skew_join(rows, base.table(parent).read().select(parent.key, _turn().alias(since)), [parent.key], "left")
         is_orphan |= F.col(parent.key).isNotNull() & (F.col(since).isNull() | (F.col(since) > _turn()))
-    return rows.select(*table.schema.names, F.when(is_orphan, "orphan").otherwise("duplicate").alias("verdict"))
-
-
-def _acquit(rows: DataFrame, inserted: DataFrame, table: SourceTable) -> DataFrame:
-    """Count the copies of each row by verdict, moving one copy of every inserted row out of the duplicates."""
-    moves = F.stack(F.lit(2), F.lit("duplicate"), F.lit(-1), F.lit("inserted"), F.lit(1)).alias("verdict", "copies")
-    entries = rows.withColumn("copies", F.lit(1)).unionByName(inserted.select(*table.schema.names, moves))
-    counted = entries.groupBy(*table.schema.names, "verdict").agg(F.sum("copies").alias("copies"))
-    return counted.where(F.col("copies") > 0)
+    return rows.withColumn("is_orphan", is_orphan)
 
 
 def seed_master_tables(offers: Source, base: BaseTables) -> DataFrame:
@@ -133,9 +142,7 @@ def seed(offered: DataFrame, target: Table, key: str, threshold: int) -> DataFra
     hours = hours.withColumns({"size": size_if_taken, "taken": size_if_taken - F.col("new") < threshold})
     rows_after = F.coalesce(F.max(F.when(F.col("taken"), F.col("size"))).over(so_far), first_size)
     rows_before = rows_after - F.when(F.col("taken"), F.col("new")).otherwise(0)
-    report = materialize(
-        hours.select("batch_hour", "offered", rows_before.alias("rows_before"), "taken", rows_after.alias("rows_after")),
-        "seed-report",
-    )
+    hours = hours.withColumns({"rows_before": rows_before, "rows_after": rows_after})
+    report = materialize(hours.select("batch_hour", "offered", "rows_before", "taken", "rows_after"), "seed-report")
     target.append(skew_join(new_rows, report.where("taken").select("batch_hour"), ["batch_hour"], "left_semi"))
     return report

@@ -40,7 +40,8 @@ def predicted_categories(products: DataFrame, trained_before: date) -> DataFrame
     catalogue = materialize(catalogue, "catalogue")
     examples, others = catalogue.where("is_example"), catalogue.where("NOT is_example")
 
-    evidence = skew_join(others.select("product_id", F.explode("words").alias("word")), _word_weights(examples), ["word"])
+    words = others.select("product_id", F.explode("words").alias("word"))
+    evidence = skew_join(words, _word_weights(examples), ["word"])
     scores = evidence.groupBy("product_id", "category").agg(F.sum("weight").alias("score"))
     best = greatest_per_key(scores, ["product_id"], ["score", "category"])
     most_common = examples.groupBy("known_category").count().agg(F.max(F.struct("count", "known_category"))).scalar()

@@ -30,5 +30,5 @@ def customer_segments(transactions: DataFrame, products: DataFrame, segments: in
     profiles = profiles.select("customer_id", "recency_days", "sale_count", F.col("revenue").cast("double"))
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in ("recency_days", "sale_count", "revenue")]
     moments = profiles.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    scaled = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments, strict=True)]
+    scaled = [(log - mean) / sigma if sigma else F.lit(0.0) for log, (mean, sigma) in zip(logs, moments, strict=True)]
     return with_cluster(profiles, F.array(*scaled), segments, "segment")

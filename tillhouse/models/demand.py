@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import duration, hour_start
+from tillhouse.functions.dates import duration
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.picking import greatest_per_key
 from tillhouse.operators.running import sum_before, with_running
@@ -34,12 +34,12 @@ def traffic_forecast(transactions: DataFrame, cutoff: date, horizon_days: int =
     chain = history.groupBy("date").agg(F.sum("transaction_count").alias("transaction_count"))
     chain_since = chain.select("date", F.sum(weighted).over(Window.orderBy(F.desc("date"))).alias("chain_weight"))
     stores = history.groupBy("store_id").agg(F.min("date").alias("date"), F.sum(weighted).alias("store_weight"))
-    shares = stores.join(chain_since, "date").select("store_id", F.try_divide("store_weight", "chain_weight").alias("share"))
+    shares = stores.join(chain_since, "date").selectExpr("store_id", "try_divide(store_weight, chain_weight) AS share")
 
     recent = chain.where(F.col("date") >= F.lit(cutoff - timedelta(days=2 * _HALF_LIFE_DAYS)))
     usual = recent.groupBy(F.weekday("date").alias("weekday")).agg(F.median("transaction_count").alias("usual"))
     last_week = history.where(F.col("date") >= F.lit(cutoff - timedelta(days=7)))
-    baselines = last_week.select("store_id", F.weekday("date").alias("weekday"), F.col("transaction_count").alias("before"))
+    baselines = last_week.selectExpr("store_id", "weekday(date) AS weekday", "transaction_count AS before")
 
     ahead = F.sequence(F.lit(cutoff), F.lit(cutoff + timedelta(days=horizon_days - 1)))
     calendar = shares.withColumn("date", F.explode(ahead)).withColumn("weekday", F.weekday("date"))
@@ -65,7 +65,8 @@ def price_elasticity(transactions: DataFrame, products: DataFrame, span_days: in
     priced = filled(products, "created_at").where(F.col("price") > 0)
     points = greatest_per_key(priced, ["product_id", "created_at"], ["price", "category"])
     changes = materialize(filled(price_changes(points), "previous_price"), "price-changes")
-    counts = _counts_around(changes, distinct_transactions(of_known_products(transactions, changes), ["product_id"]), span_days)
+    of_repriced = distinct_transactions(of_known_products(transactions, changes), ["product_id"])
+    counts = _counts_around(changes, of_repriced, span_days)
     x = F.log(F.col("price").cast("double") / F.col("previous_price").cast("double"))
     y = F.log((F.col("after") + 1) / (F.col("before") + 1))
     has_spread = F.max(x) - F.min(x) > _SAME_CHANGE
@@ -82,12 +83,12 @@ def _counts_around(changes: DataFrame, transactions: DataFrame, span_days: int)
 
     The count is read at three marks per change, so changes are never paired with transactions.
     """
-    marks = changes.select("product_id", F.col("created_at").alias("changed_at"), F.explode(F.lit([-1, 0, 1])).alias("mark"))
+    marks = changes.selectExpr("product_id", "created_at AS changed_at", "explode(array(-1, 0, 1)) AS mark")
     marks = marks.withColumn("created_at", F.col("changed_at") + duration(days=span_days) * F.col("mark"))
     instants = transactions.groupBy("product_id", "created_at").count()
     timeline = marks.unionByName(instants, allowMissingColumns=True)
     marks_first = ["created_at", F.col("mark").isNull()]
-    counted = with_running(timeline, ["product_id"], marks_first, hour_start(), so_far=sum_before(F.col("count")))
+    counted = with_running(timeline, ["product_id"], marks_first, so_far=sum_before(F.col("count")))
     start, change, end = (F.max(F.when(F.col("mark") == mark, F.col("so_far"))) for mark in (-1, 0, 1))
     per_change = filled(counted, "mark").groupBy("product_id", F.col("changed_at").alias("created_at"))
     return per_change.agg((change - start).alias("before"), (end - change).alias("after"))

@@ -18,7 +18,9 @@ def identity_groups(customers: DataFrame, max_accounts: int = 10) -> DataFrame:
     """
     tidied = customers.select("customer_id", tidy_label("email").alias("address"))
     addresses = tidied.where(F.col("address").contains("@")).distinct()
-    holders = addresses.groupBy("address").agg(F.min("customer_id").alias("first_holder"), F.count("*").alias("accounts"))
+    holders = addresses.groupBy("address").agg(
+        F.min("customer_id").alias("first_holder"), F.count("*").alias("accounts")
+    )
     links = skew_join(addresses, holders.where(F.col("accounts").between(2, max_accounts)), ["address"])
 
     linked = lowest_connected(links.select("customer_id", "first_holder")).toDF("customer_id", "lowest")

@@ -17,7 +17,7 @@ from tillhouse.functions.dates import midnight
 from tillhouse.models.clusters import with_cluster
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.picking import top_per_key
-from tillhouse.operators.running import sum_before, with_running, with_slices
+from tillhouse.operators.running import sum_before, with_running
 from tillhouse.plans.sales import filled
 from tillhouse.session import materialize
 
@@ -65,10 +65,9 @@ def _weighted_sums(rows: DataFrame, key: str) -> DataFrame:
 
 def _orthonormal(products: DataFrame) -> DataFrame:
     """Make the axis columns orthonormal by way of their 16 x 16 Gram matrix; dependent axes become zero."""
-    entries = ", ".join(f"{axis} * value" for axis in _AXES)
-    by_axis = products.selectExpr("*", f"posexplode(array({', '.join(_AXES)})) AS (position, value)").groupBy("position")
+    by_axis = products.select("*", F.posexplode(F.array(*_AXES)).alias("position", "value")).groupBy("position")
     gram = np.zeros((len(_AXES), len(_AXES)))
-    for position, *sums in by_axis.agg(*(F.expr(f"sum({entry})") for entry in entries.split(", "))).collect():
+    for position, *sums in by_axis.agg(*(F.expr(f"sum({axis} * value)") for axis in _AXES)).collect():
         gram[position] = sums
     values, vectors = np.linalg.eigh(gram)
     mix = vectors / np.sqrt(np.where(values > values.max() * 1e-12, values, np.inf))
@@ -95,9 +94,7 @@ def _rankings(owned: DataFrame, group_sizes: dict[int, int]) -> DataFrame:
     by_taste = F.map_from_arrays(F.lit(list(group_sizes)), F.array(*scores)).cast("map<int, double>")
     scored = owned.groupBy("product_id").agg(by_taste.alias("scores"))
     listed = scored.select("product_id", F.explode("scores").alias("taste", "score"))
-    order = [-F.col("score"), "product_id"]
-    sliced = with_slices(listed, ["taste", *order])
-    ranked = with_running(sliced, ["taste"], order, F.col("slice"), ahead=sum_before(F.lit(1)))
+    ranked = with_running(listed, ["taste"], [-F.col("score"), "product_id"], ahead=sum_before(F.lit(1)))
     return materialize(ranked.selectExpr("taste", "ahead + 1 AS position", "product_id", "score"), "rankings")
 
 
@@ -106,7 +103,8 @@ def _best_unowned(owned: DataFrame, rankings: DataFrame, count: int) -> DataFram
     depths = owned.select("customer_id", "taste", (F.col("owns") + count).alias("depth")).distinct()
     candidates = skew_join(_positions_up_to_depth(depths), rankings, ["taste", "position"])
     unowned = candidates.join(owned.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti")
-    return top_per_key(unowned, ["customer_id"], ["position"], count).select("customer_id", "place", "product_id", "score")
+    best = top_per_key(unowned, ["customer_id"], ["position"], count)
+    return best.select("customer_id", "place", "product_id", "score")
 
 
 def _positions_up_to_depth(depths: DataFrame, block: int = 1000) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import hour_start
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.running import max_before, with_running
 
@@ -39,7 +38,6 @@ def _by_timeline(rows: DataFrame, versions: DataFrame, key: str, moment: str, si
     starts = versions.select(key, F.col(since).alias(moment), F.struct(since, *details).alias("_version"))
     timeline = starts.unionByName(rows.select(key, moment).distinct(), allowMissingColumns=True)
     is_question = F.col("_version").isNull()
-    answers = with_running(
-        timeline, [key], [moment, is_question], hour_start(moment), _held=max_before(F.col("_version"))
-    ).where(is_question & F.col("_held").isNotNull())
+    marked = with_running(timeline, [key], [moment, is_question], _held=max_before(F.col("_version")))
+    answers = marked.where(is_question & F.col("_held").isNotNull())
     return skew_join(rows, answers.select(key, moment, "_held.*"), [key, moment])

@@ -1,7 +1,7 @@
 """Running sums, previous and next values that never sort a whole key in one task.
 
-A plain window sends all rows of a key to one task. Here the order is cut into buckets: a window runs
-inside each bucket, and a second one runs over a one-row summary of each bucket to carry values across.
+A plain window sends all rows of a key to one task. Here the sorted rows are cut into slices of similar size,
+wherever the cuts fall. A window runs inside each slice, and a second one carries values from slice to slice.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import magnitude_bucket
 from tillhouse.session import materialize
 
 
@@ -54,37 +53,25 @@ def min_after(value: Column) -> Running:
     return Running(value, F.min, F.least, F.desc)
 
 
-def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    bucket: Column,
-    **wanted: Running,
-) -> DataFrame:
-    """Add one column per entry of ``wanted``, computed per key in ascending ``order``.
+def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **wanted: Running) -> DataFrame:
+    """Add one column per entry of ``wanted``, computed per key in ascending ``order``. Null is a key like any other.
 
-    ``bucket`` must never fall as ``order`` rises. A task then holds at most one bucket of a key's rows,
-    or one summary row for each of its buckets. Null is a key like any other.
+    Rows that tie in ``keys`` and ``order`` share a slice, so sum up large ties first. The cuts between the slices
+    come from a sample, and the sliced rows are stored so that both windows see the same ones.
     """
-    rows = rows.withColumn("_bucket", bucket)
-    bucket_keys = [*keys, "_bucket"]
-    summaries = rows.groupBy(*bucket_keys).agg(*(r.aggregate(r.value).alias(name) for name, r in wanted.items()))
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()), "slices")
+    part = [*keys, "_slice"]
+    summaries = sliced.groupBy(*part).agg(*(r.aggregate(r.value).alias(name) for name, r in wanted.items()))
     carried = summaries.select(
-        *(F.col(key).alias(f"_carried_{key}") for key in bucket_keys),
-        *(r.over(F.col(name), keys, ["_bucket"]).alias(f"_carried_{name}") for name, r in wanted.items()),
+        *(F.col(key).alias(f"_carried_{key}") for key in part),
+        *(r.over(F.col(name), keys, ["_slice"]).alias(f"_carried_{name}") for name, r in wanted.items()),
     )
-    inside = rows.withColumns({name: r.over(r.value, bucket_keys, order) for name, r in wanted.items()})
-    joined = inside.join(carried, [F.col(key).eqNullSafe(F.col(f"_carried_{key}")) for key in bucket_keys])
+    # Only a key that a cut runs through has anything to carry, which leaves at most two rows per slice.
+    carried = carried.where(" OR ".join(f"_carried_{name} IS NOT NULL" for name in wanted))
+    inside = sliced.withColumns({name: r.over(r.value, part, order) for name, r in wanted.items()})
+    joined = inside.join(carried, [F.col(key).eqNullSafe(F.col(f"_carried_{key}")) for key in part], "left")
     combined = {name: r.combine(F.col(name), F.col(f"_carried_{name}")) for name, r in wanted.items()}
-    return joined.withColumns(combined).drop("_bucket", *carried.columns)
-
-
-def with_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``slice``, a bucket for ``with_running`` that cuts ``order`` into stretches of similar size.
-
-    The cuts come from a sample, so the result is stored: every later read must see the same ones.
-    """
-    return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()), "slices")
+    return joined.withColumns(combined).drop("_slice", *carried.columns)
 
 
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -93,8 +80,7 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     Exact ranks and quantiles follow from these three, and ties of any size are a single row.
     """
     histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("equal"))
-    equal, bucket = F.col("equal"), magnitude_bucket(F.col(value))
-    return with_running(histogram, keys, [value], bucket, below=sum_before(equal), above=sum_after(equal))
+    return with_running(histogram, keys, [value], below=sum_before(F.col("equal")), above=sum_after(F.col("equal")))
 
 
 def median_of_ranks(value: str) -> Column:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import hour_start
 from tillhouse.operators.as_of import as_of_join
-from tillhouse.operators.running import max_before, min_after, sum_before, with_running
+from tillhouse.operators.history import changes, periods
 from tillhouse.plans.sales import distinct_transactions, filled
 
 
@@ -19,30 +18,13 @@ def price_points(products: DataFrame) -> DataFrame:
 
 def price_changes(points: DataFrame) -> DataFrame:
     """The price points that differ from the one before, with ``previous_price``; null for a product's first."""
-    previous = max_before(F.struct("created_at", "price"))
-    compared = with_running(points, ["product_id"], ["created_at"], hour_start(), previous=previous)
-    compared = compared.withColumn("previous_price", F.col("previous.price")).drop("previous")
-    return compared.where(~F.col("price").eqNullSafe(F.col("previous_price")))
+    return changes(points, "product_id", ["price"]).selectExpr(*points.columns, "previous.price AS previous_price")
 
 
 def price_history(products: DataFrame) -> DataFrame:
     """One row per stretch of time in which a product's price stayed the same, without gaps or overlaps."""
-    periods = with_running(
-        price_changes(price_points(products)),
-        ["product_id"],
-        ["created_at"],
-        hour_start(),
-        earlier_periods=sum_before(F.lit(1)),
-        valid_to=min_after(F.col("created_at")),
-    )
-    return periods.select(
-        "product_id",
-        (F.col("earlier_periods") + 1).cast("int").alias("version_no"),
-        "price",
-        "previous_price",
-        F.col("created_at").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+    return periods(price_changes(price_points(products)), "product_id").select(
+        "product_id", "version_no", "price", "previous_price", "valid_from", "valid_to", "is_current"
     )
 
 

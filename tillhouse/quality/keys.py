@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import duration, hour_start, microseconds_between
+from tillhouse.functions.dates import duration, microseconds_between
+from tillhouse.operators.running import max_before, with_running
 from tillhouse.operators.stacking import stack
 from tillhouse.plans.sales import distinct_transactions, filled
 from tillhouse.schemas import TRANSACTIONS, SourceTable
@@ -59,19 +60,18 @@ def _parent_keys(tables: Tables) -> DataFrame:
 def double_rung(transactions: DataFrame, within_seconds: int = 60) -> DataFrame:
     """The transactions that repeat the one before under a new id: same customer, store, product and quantity.
 
-    Rows are compared within their clock hour, so that the walk-in account's favourite purchase is not one
-    huge group. A row near the end of an hour also goes to the next, to serve as a predecessor there.
+    All transactions are put in one order in which equal purchases lie side by side, and each is compared with its
+    neighbour. A stuck till that sends one purchase over and over is therefore spread over many tasks.
     """
-    if not 0 <= within_seconds <= 3600:
-        raise ValueError("within_seconds must lie between 0 and 3600")
     purchase = ["customer_id", "store_id", "product_id", "quantity"]
-    created_at, reach = F.col("created_at"), duration(seconds=within_seconds)
-    hours = F.array_distinct(F.array(hour_start(), hour_start(created_at + reach)))
-    rows = distinct_transactions(transactions, purchase).withColumn("hour", F.explode(hours))
-    in_order = Window.partitionBy(*purchase, "hour").orderBy("created_at", "transaction_id")
-    paired = rows.withColumns(
-        {"previous_id": F.lag("transaction_id").over(in_order), "previous_at": F.lag("created_at").over(in_order)}
+    order = [*purchase, "created_at", "transaction_id"]
+    paired = with_running(distinct_transactions(transactions, purchase), [], order, before=max_before(F.struct(*order)))
+    is_same_purchase = F.col("before").dropFields("created_at", "transaction_id") == F.struct(*purchase)
+    created_at, previous_at = F.col("created_at"), F.col("before.created_at")
+    return paired.where(is_same_purchase & (created_at <= previous_at + duration(seconds=within_seconds))).select(
+        "transaction_id",
+        F.col("before.transaction_id").alias("previous_id"),
+        "customer_id",
+        "created_at",
+        microseconds_between(previous_at, created_at).alias("gap_microseconds"),
     )
-    repeats = paired.where((F.col("hour") <= created_at) & (created_at <= F.col("previous_at") + reach))
-    gap = microseconds_between(F.col("previous_at"), created_at)
-    return repeats.select("transaction_id", "previous_id", "customer_id", "created_at", gap.alias("gap_microseconds"))

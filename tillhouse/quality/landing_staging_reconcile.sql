@@ -7,8 +7,9 @@ shared_days AS (SELECT created_at::DATE FROM sides GROUP BY 1 HAVING count(DISTI
 compared AS (
     SELECT transaction_id, count(*) FILTER (side = 'landed') AS landed_rows,
            count(*) FILTER (side = 'staged') AS staged_rows,
-           count(DISTINCT [nullif(customer_id, ''), nullif(product_id, ''), nullif(employee_id, ''), nullif(store_id, ''),
-                           quantity::VARCHAR, nullif(payment_method, ''), created_at::VARCHAR]) AS versions
+           count(DISTINCT [nullif(customer_id, ''), nullif(product_id, ''), nullif(employee_id, ''),
+                           nullif(store_id, ''), quantity::VARCHAR, nullif(payment_method, ''),
+                           created_at::VARCHAR]) AS versions
     FROM sides
     WHERE created_at::DATE IN (FROM shared_days)
     GROUP BY transaction_id

@@ -9,6 +9,7 @@ from tillhouse.functions.dates import day_of, week_start
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.running import value_ranks
 from tillhouse.plans.sales import filled, sales
+from tillhouse.schemas import AMOUNT
 from tillhouse.session import materialize
 
 _SCORE_LEVELS = 5
@@ -32,21 +33,22 @@ def buying_profiles(transactions: DataFrame, products: DataFrame) -> DataFrame:
 def rfm_scores(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Scores from 1 to 5 for recency, frequency and spend, by the share of customers who do strictly worse."""
     profiles = buying_profiles(transactions, products).select("customer_id", "recency_days", "sale_days", "revenue")
-    scored = profiles
-    for name, measure, worse in (
-        ("r_score", "recency_days", "above"),
-        ("f_score", "sale_days", "below"),
-        ("m_score", "revenue", "below"),
-    ):
-        score = F.expr(f"int(1 + {_SCORE_LEVELS} * {worse} div (below + equal + above))").alias(name)
-        scored = skew_join(scored, value_ranks(profiles, [], measure).select(measure, score), [measure])
+    merits = {"r_score": -F.col("recency_days"), "f_score": F.col("sale_days"), "m_score": F.col("revenue")}
+    scored = profiles.withColumns({name: merit.cast(AMOUNT) for name, merit in merits.items()})
+    ranks = value_ranks(scored.unpivot([], list(merits), "measure", "merit"), ["measure"], "merit")
+    level = F.expr(f"int(1 + {_SCORE_LEVELS} * below div (below + equal + above))").alias("level")
+    levels = materialize(ranks.select("measure", "merit", level), "score-levels")
+    for name in merits:
+        own_levels = levels.where(F.col("measure") == name).select(F.col("merit").alias(name), "level")
+        scored = skew_join(scored, own_levels, [name]).withColumn(name, F.col("level")).drop("level")
     return scored.withColumn("revenue", F.col("revenue").cast("double"))
 
 
 def cohort_retention(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """For each signup week and each week since: the share of its customers who bought anything."""
     members = filled(customers, "created_at").groupBy("customer_id").agg(F.min(week_start()).alias("cohort_week"))
-    visits = filled(transactions, "customer_id", "created_at").select("customer_id", week_start().alias("week")).distinct()
+    bought = filled(transactions, "customer_id", "created_at")
+    visits = bought.select("customer_id", week_start().alias("week")).distinct()
     active = visits.join(members, "customer_id").groupBy("cohort_week", "week").agg(F.count("*").alias("active"))
 
     last_week = transactions.agg(week_start(F.max("created_at"))).scalar()

@@ -48,7 +48,9 @@ def sales_cube(transactions: DataFrame, products: DataFrame) -> DataFrame:
     flags = {"month_start": "all_months", "store_id": "all_stores", "category": "all_categories"}
     sold = sales(transactions, products, "store_id", "customer_id", through="category")
     per_customer = sold.withColumn("month_start", month_start()).groupBy(*flags, "customer_id")
-    cells = per_customer.agg(F.count("*").alias("sales"), F.sum("quantity").alias("units"), F.sum("amount").alias("amount"))
+    cells = per_customer.agg(
+        F.count("*").alias("sales"), F.sum("quantity").alias("units"), F.sum("amount").alias("amount")
+    )
     return cells.cube(*flags).agg(
         *(F.grouping(name).cast("boolean").alias(flag) for name, flag in flags.items()),
         F.sum("sales").alias("sale_count"),

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import hour_start, week_start
+from tillhouse.functions.dates import week_start
 from tillhouse.functions.numbers import ratio
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.picking import top_per_key
-from tillhouse.operators.running import sum_after, sum_before, with_running, with_slices
-from tillhouse.plans.sales import current_products, distinct_transactions, filled, of_known_products, sales
+from tillhouse.operators.running import sum_after, sum_before, with_running
+from tillhouse.plans.sales import current_products, distinct_transactions, filled, of_known_products, with_amount
 from tillhouse.session import materialize
 
 # A product is in a class while the products ahead of it hold less than this percentage of all revenue.
@@ -25,8 +25,8 @@ def weekly_leaders(transactions: DataFrame, products: DataFrame, places: int = 5
     """
     store_week = ["store_id", "week_start"]
     once = distinct_transactions(transactions, ["store_id", "product_id", "quantity"])
-    summed = once.groupBy("store_id", week_start().alias("week_start"), "product_id").agg(F.sum("quantity").alias("units"))
-    units = materialize(of_known_products(summed, products), "weekly-units")
+    weeks = once.groupBy("store_id", week_start().alias("week_start"), "product_id")
+    units = materialize(of_known_products(weeks.agg(F.sum("quantity").alias("units")), products), "weekly-units")
     leaders = top_per_key(units, store_week, [F.desc("units"), "product_id"], places)
 
     last_week = units.withColumn("week_start", F.date_add("week_start", 7))
@@ -42,13 +42,13 @@ def weekly_leaders(transactions: DataFrame, products: DataFrame, places: int = 5
 def abc_classes(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """All products with positive revenue, ranked, with their cumulative share and A, B or C class."""
     revenue, ahead = F.col("revenue"), F.col("revenue_ahead")
-    earned = sales(transactions, products).groupBy("product_id").agg(F.sum("amount").alias("revenue"))
-    order = [-revenue, "product_id"]
+    once = distinct_transactions(transactions, ["product_id", "quantity"])
+    units = once.groupBy("product_id").agg(F.sum("quantity").alias("quantity"))
+    earned = with_amount(units, current_products(products, through="price"))
     ranked = with_running(
-        with_slices(earned.where(revenue > 0), order),
+        earned.selectExpr("product_id", "amount AS revenue").where(revenue > 0),
         [],
-        order,
-        F.col("slice"),
+        [-revenue, "product_id"],
         places_ahead=sum_before(F.lit(1)),
         revenue_ahead=sum_before(revenue),
         revenue_behind=sum_after(revenue),
@@ -71,7 +71,7 @@ def remaining_stock(transactions: DataFrame, products: DataFrame) -> DataFrame:
     once = distinct_transactions(transactions, ["product_id", "quantity"])
     since_count = skew_join(once, counts, ["product_id"], condition=F.col("created_at") >= F.col("counted_at"))
     instants = since_count.groupBy("product_id", "stock", "created_at").agg(F.sum("quantity").alias("units"))
-    running = with_running(instants, ["product_id"], ["created_at"], hour_start(), earlier=sum_before(F.col("units")))
+    running = with_running(instants, ["product_id"], ["created_at"], earlier=sum_before(F.col("units")))
     is_sold_out = F.col("earlier") + F.col("units") >= F.col("stock")
     sold = running.groupBy("product_id").agg(
         F.sum("units").alias("units"), F.min(F.when(is_sold_out, F.col("created_at"))).alias("sold_out_at")

@@ -3,7 +3,8 @@ WITH counts AS (
     FROM (${current_products}) WHERE stock IS NOT NULL AND created_at IS NOT NULL
 ),
 movements AS (
-    SELECT c.*, t.quantity, t.created_at, sum(t.quantity) OVER (PARTITION BY c.product_id ORDER BY t.created_at) AS so_far
+    SELECT c.*, t.quantity, t.created_at,
+           sum(t.quantity) OVER (PARTITION BY c.product_id ORDER BY t.created_at) AS so_far
     FROM counts c
     LEFT JOIN (SELECT DISTINCT * FROM raw_transactions WHERE quantity IS NOT NULL) t
       ON t.product_id = c.product_id AND t.created_at >= c.counted_at

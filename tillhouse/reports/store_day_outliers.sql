@@ -9,6 +9,7 @@ daily AS (
 ),
 usual AS (SELECT *, median(transaction_count) OVER (PARTITION BY store_id, isodow(date)) AS usual_count FROM daily),
 spreads AS (
-    SELECT *, median(abs(transaction_count - usual_count)) OVER (PARTITION BY store_id, isodow(date)) AS spread FROM usual
+    SELECT *, median(abs(transaction_count - usual_count)) OVER (PARTITION BY store_id, isodow(date)) AS spread
+    FROM usual
 )
 SELECT *, (transaction_count - usual_count) / greatest(spread, 1) AS score FROM spreads WHERE abs(score) > 4

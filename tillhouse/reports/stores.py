@@ -9,7 +9,6 @@ from tillhouse.functions.dates import day_of, month_start
 from tillhouse.functions.numbers import ratio
 from tillhouse.functions.text import tidy_label
 from tillhouse.operators.days import fill_days
-from tillhouse.operators.joins import skew_join
 from tillhouse.operators.running import median_of_ranks, value_ranks
 from tillhouse.plans.sales import current_value, distinct_transactions, filled, sales
 

@@ -29,7 +29,8 @@ def product_pairs(transactions: DataFrame, min_visits: int = 3) -> DataFrame:
     for side in "ab":
         counted = skew_join(counted, singles.toDF(f"product_{side}", f"visits_{side}"), [f"product_{side}"])
     confidence = F.col("pair_visits") / F.col("visits_a")
-    return counted.withColumns({"confidence": confidence, "lift": confidence * baskets.sizes.count() / F.col("visits_b")})
+    lift = confidence * baskets.sizes.count() / F.col("visits_b")
+    return counted.withColumns({"confidence": confidence, "lift": lift})
 
 
 def product_sets(transactions: DataFrame, min_visits: int = 3, one_in: int = 20_000, max_size: int = 4) -> DataFrame:

@@ -32,7 +32,8 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    return conform(spark.range(0).selectExpr(*(f"NULL AS `{name}`" for name in schema.names)), schema).where(F.lit(False))
+    nulls = spark.range(0).selectExpr(*(f"NULL AS `{name}`" for name in schema.names))
+    return conform(nulls, schema).where(F.lit(False))
 
 
 @dataclass(frozen=True, eq=False)
@@ -40,11 +41,13 @@ class SourceTable:
     """A table of the shops' system. Its staging table has the same columns.
 
     The first column is the primary key. A foreign key has the name of its parent's primary key.
+    An edit is delivered as another row for the same id; in a table that is not ``editable`` such rows are copies.
     """
 
     name: str
     schema: T.StructType
     parents: tuple[SourceTable, ...] = ()
+    editable: bool = True
 
     @property
     def key(self) -> str:
@@ -75,6 +78,7 @@ TRANSACTIONS = SourceTable(
         created_at=MOMENT,
     ),
     parents=(CUSTOMERS, PRODUCTS, EMPLOYEES, STORES),
+    editable=False,
 )
 
 SOURCE_TABLES = (STORES, EMPLOYEES, CUSTOMERS, PRODUCTS, TRANSACTIONS)

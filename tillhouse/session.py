@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -26,6 +27,19 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LOCAL_JVM = "-XX:+UseParallelGC -Xms2g -Xmn1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+# Without its native library, Hadoop starts a process for every local file that it makes; vfork keeps that cheap.
+_LINUX_JVM = "-XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork"
+_LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": f"{_LOCAL_JVM} {_LINUX_JVM}" if sys.platform == "linux" else _LOCAL_JVM,
+    "spark.ui.showConsoleProgress": "false",
+    # A local disk needs no checksum file beside each file, and no Spark job to list its day folders.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on the master that was given to ``spark-submit``."""
@@ -33,16 +47,9 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session on this machine alone."""
-    local = {
-        "spark.master": f"local[{cores}]",
-        "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.ui.showConsoleProgress": "false",
-        # On a local disk, listing day folders directly is faster than starting a job for it.
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
-    }
-    return build_session({**local, **(settings or {})})
+    """Start a session on this machine alone, tuned for many short jobs on small data."""
+    size = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session({**size, **_LOCAL_SETTINGS, **(settings or {})})
 
 
 def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:

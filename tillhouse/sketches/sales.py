@@ -38,5 +38,6 @@ def weekly_best_sellers(summaries: DataFrame) -> DataFrame:
     """The products with about 1% or more of a week's transactions, from ``daily_best_sellers`` alone."""
     weeks = summaries.groupBy(week_start("date").alias("week_start"), "product_id")
     estimates = weeks.agg(F.sum("count").alias("count_estimate"))
-    with_totals = estimates.withColumn("week_transactions", F.max("count_estimate").over(Window.partitionBy("week_start")))
-    return filled(with_totals, "product_id").where(F.col("count_estimate") >= _REPORTED_SHARE * F.col("week_transactions"))
+    week_total = F.max("count_estimate").over(Window.partitionBy("week_start"))
+    products = filled(estimates.withColumn("week_transactions", week_total), "product_id")
+    return products.where(F.col("count_estimate") >= _REPORTED_SHARE * F.col("week_transactions"))

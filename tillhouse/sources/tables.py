@@ -118,7 +118,7 @@ class DayTable(Table):
 
     def append(self, rows: DataFrame, grouped: bool = False) -> None:
         """Add rows to their days. ``grouped`` says that they already lie together by day, which saves a shuffle."""
-        self._day_writer(self._by_day(rows, grouped)).mode("append").save(self.folder.path)
+        self._day_writer(self.by_day(rows, grouped)).mode("append").save(self.folder.path)
 
     def append_new_by_day(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """``append_new`` for keys that never change their day: only the days in ``rows`` are searched."""
@@ -133,7 +133,7 @@ class DayTable(Table):
         """
         grouped = grouped or (days is not None and len(days) == 1)
         old_files = {day: self.day_folder(day).any_child() for day in self.stored_days(days)}
-        writer = self._day_writer(self._by_day(rows, grouped))
+        writer = self._day_writer(self.by_day(rows, grouped))
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.folder.path)
         for day, old_file in old_files.items():
             if old_file and old_file.exists():
@@ -146,7 +146,8 @@ class DayTable(Table):
     def conform(self, rows: DataFrame) -> DataFrame:
         return super().conform(rows.withColumn(self.partition, day_of(self._moment)) if self._moment else rows)
 
-    def _by_day(self, rows: DataFrame, grouped: bool) -> DataFrame:
+    def by_day(self, rows: DataFrame, grouped: bool = False) -> DataFrame:
+        """``rows`` as the table stores them, arranged so that a write makes few files per day."""
         rows = self.conform(rows)
         if grouped:
             return rows

@@ -44,7 +44,8 @@ class Sessions(RunningTable):
         gap = duration(minutes=SESSION_GAP_MINUTES)
         others = [day for day in self.table.stored_days() if day >= min(days) - ONE_DAY and day not in days]
         reach = F.sequence(day_of(F.col("started_at") - gap), day_of(F.col("ended_at") + gap))
-        return sorted({*days, *distinct_days(self.table.read(others).where(F.arrays_overlap(reach, F.lit(days))), "date")})
+        within_reach = self.table.read(others).where(F.arrays_overlap(reach, F.lit(days)))
+        return sorted({*days, *distinct_days(within_reach, "date")})
 
     def merge(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
         singles = fresh.selectExpr(
@@ -100,7 +101,8 @@ class SignupPurchases:
     def _add(self, batch: DataFrame, _: int) -> None:
         events = filled(batch, "account_at").select("customer_id", "account_at").distinct()
         purchases = filled(batch, "bought_at").drop("account_at").distinct()
-        event_days, purchase_days = distinct_days(events, day_of("account_at")), distinct_days(purchases, day_of("bought_at"))
+        event_days = distinct_days(filled(batch, "account_at"), day_of("account_at"))
+        purchase_days = distinct_days(filled(batch, "bought_at"), day_of("bought_at"))
         earlier_events = self._events.read({*purchase_days, *(day - ONE_DAY for day in purchase_days)}).drop("date")
         earlier_purchases = self._purchases.read({*event_days, *(day + ONE_DAY for day in event_days)}).drop("date")
         found = _within_a_day(purchases, events.unionByName(earlier_events).distinct())
@@ -116,7 +118,8 @@ class SignupPurchases:
 def _within_a_day(purchases: DataFrame, events: DataFrame) -> DataFrame:
     """Join on customer and day, so that a purchase only meets its customer's events of two days."""
     days_reached = F.array(day_of("account_at"), F.date_add(day_of("account_at"), 1))
-    is_within = (F.col("account_at") <= F.col("bought_at")) & (F.col("bought_at") < F.col("account_at") + duration(hours=24))
+    account_at, bought_at = F.col("account_at"), F.col("bought_at")
+    is_within = (account_at <= bought_at) & (bought_at < account_at + duration(hours=24))
     return skew_join(
         purchases.withColumn("date", day_of("bought_at")),
         events.withColumn("date", F.explode(days_reached)),

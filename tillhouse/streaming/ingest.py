@@ -50,8 +50,7 @@ def streamed_fact(warehouse: Warehouse) -> DayTable:
 def append_fact(transactions: DataFrame, products: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Price streamed transactions against the staged products, with the same plan as the daily fact."""
     fact = streamed_fact(warehouse)
-    rows = build_fact(transactions, products).withColumn(fact.partition, day_of())
-    writer = checkpointed(rows, warehouse, "append_fact")
+    writer = checkpointed(fact.by_day(build_fact(transactions, products)), warehouse, "append_fact")
     return writer.format("parquet").partitionBy(fact.partition).option("path", fact.folder.path)
 
 

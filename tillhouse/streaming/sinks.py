@@ -50,8 +50,8 @@ class RunningTable(ABC):
 
     def writer(self, transactions: DataFrame, required: Sequence[str], optional: Sequence[str]) -> DataStreamWriter:
         """The job that adds the dated transactions whose ``required`` columns are filled."""
-        rows = filled(transactions, "created_at", *required).select("transaction_id", "created_at", *required, *optional)
-        return each_batch(rows, self.warehouse, self.table.folder.name, self.add)
+        rows = transactions.select("transaction_id", "created_at", *required, *optional)
+        return each_batch(filled(rows, "created_at", *required), self.warehouse, self.table.folder.name, self.add)
 
     @abstractmethod
     def follow(self, transactions: DataFrame) -> DataStreamWriter:

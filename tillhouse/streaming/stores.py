@@ -34,7 +34,8 @@ class StoreSales(RunningTable):
         return self.writer(transactions, required=["product_id", "quantity"], optional=["store_id"])
 
     def merge(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        sold = with_amount(fresh, self.catalogue).selectExpr("store_id", "date", "amount AS revenue", "1L AS sale_count")
+        priced = with_amount(fresh, self.catalogue)
+        sold = priced.selectExpr("store_id", "date", "amount AS revenue", "1L AS sale_count")
         days = stored.drop("avg_amount").unionByName(sold).groupBy("store_id", "date")
         totals = days.agg(F.sum("revenue").alias("revenue"), F.sum("sale_count").alias("sale_count"))
         return totals.withColumn("avg_amount", ratio(F.col("revenue"), F.col("sale_count")))
