@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import week_start
 from tillhouse.functions.numbers import ratio
 from tillhouse.operators.picking import greatest_per_key
+from tillhouse.operators.running import sum_before, with_running
 from tillhouse.plans.sales import filled, sales
-from tillhouse.schemas import AMOUNT, MOMENT, REAL, TEXT, WHOLE, columns
+from tillhouse.schemas import AMOUNT, FLAG, MOMENT, REAL, TEXT, WHOLE, columns
 from tillhouse.session import scratch_folder
 from tillhouse.sources.rewrites import VersionedTable
-from tillhouse.sources.tables import DayTable
+from tillhouse.sources.tables import DayTable, Table
 from tillhouse.warehouse import Warehouse
 
 Batch = tuple[str, DataFrame]
@@ -31,6 +32,7 @@ CUSTOMER_TOTALS = columns(
     first_sale_at=MOMENT,
     last_sale_at=MOMENT,
 )
+CUSTOMER_KEYS = columns(customer_key=WHOLE, customer_id=TEXT, first_seen_at=MOMENT, is_inferred=FLAG)
 
 
 def weekly_batches(rows: DataFrame, moment: str) -> list[Batch]:
@@ -92,3 +94,18 @@ def _added_totals(stored: DataFrame, sold: DataFrame) -> DataFrame:
         F.max("last_sale_at").alias("last_sale_at"),
     )
     return totals.withColumn("avg_amount", ratio(F.col("revenue"), F.col("sale_count")))
+
+
+def assign_customer_keys(rows: DataFrame, warehouse: Warehouse, inferred: bool = False) -> DataFrame:
+    """Give the customers in ``rows`` that have no number yet the next ones, in order of first sight; return all keys.
+
+    A number never changes, so marts and extracts can join on it instead of on a UUID. ``inferred`` marks ids that
+    are taken from transactions before their account has been staged.
+    """
+    keys = Table(warehouse.root / "customer_keys", CUSTOMER_KEYS)
+    seen = filled(rows, "customer_id").groupBy("customer_id").agg(F.min("created_at").alias("first_seen_at"))
+    unnumbered = seen.join(keys.read(), "customer_id", "left_anti")
+    queued = with_running(unnumbered, [], ["first_seen_at", "customer_id"], ahead=sum_before(F.lit(1)))
+    last_key = keys.read().agg(F.zeroifnull(F.max("customer_key"))).first()[0]
+    keys.append(queued.withColumns({"customer_key": F.col("ahead") + last_key + 1, "is_inferred": F.lit(inferred)}))
+    return keys.read()

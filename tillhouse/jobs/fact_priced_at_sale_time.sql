@@ -1,6 +1,3 @@
-SELECT t.transaction_id, t.customer_id, t.store_id, t.product_id, t.quantity, p.price AS unit_price,
-       p.created_at AS price_since, (p.price::DECIMAL(38, 2) * t.quantity)::DOUBLE AS total_amount, t.created_at
-FROM raw_transactions t
-LEFT JOIN raw_products p ON p.product_id = t.product_id AND p.price IS NOT NULL AND p.created_at <= t.created_at
-WHERE t.created_at IS NOT NULL AND t.product_id IN (SELECT product_id FROM raw_products)
-QUALIFY row_number() OVER (PARTITION BY t.transaction_id ORDER BY p.created_at DESC, p.price DESC) = 1
+SELECT transaction_id, customer_id, store_id, product_id, quantity, unit_price, price_since,
+       amount::DOUBLE AS total_amount, created_at
+FROM (${sales_at_their_price})

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import FIRST_LOGICAL_DATE, ONE_DAY, OPENING_DAY, day_range
 from tillhouse.functions.numbers import total
-from tillhouse.jobs import catalogue, customer_tables, landing_loads, repairs, run_log, source_insert
+from tillhouse.jobs import catalogue, customer_tables, landing_loads, privacy, repairs, run_log, source_insert
 from tillhouse.jobs.ingest import ingest, ingest_range
 from tillhouse.jobs.steps import RESUME, RunOptions
 from tillhouse.jobs.transform import FACT_STEP, Transform, backfill, transform
 from tillhouse.operators.stacking import stack
-from tillhouse.plans import prices
+from tillhouse.plans import dimensions, prices
 from tillhouse.plans.dimensions import DIM_CUSTOMERS, DIM_EMPLOYEES, DIM_PRODUCTS, DIM_STORES, DIMENSIONS, Dimension
 from tillhouse.plans.fact import FACT_SCHEMA, fact_measures, staged_measures
 from tillhouse.plans.marts import CUSTOMER_AVG, MARTS, STORE_AVG, STORE_COUNT, STORE_SALES, TOP_PRODUCT, Mart
@@ -336,3 +336,25 @@ def dim_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per customer, built by merging in a week of staged rows at a time."""
     data, warehouse = _open(spark, data_dir)
     return customer_tables.upsert_customers(customer_tables.weekly_batches(data.customers, "created_at"), warehouse)
+
+
+def dim_customers_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's names and e-mail addresses with the periods in which they held."""
+    data, warehouse = _open(spark, data_dir)
+    return warehouse.publish("dim_customers_history", dimensions.customer_history(data.customers))
+
+
+def customer_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number all accounts without gaps, and after them the customers that only transactions name."""
+    data, warehouse = _open(spark, data_dir)
+    customer_tables.assign_customer_keys(data.customers, warehouse)
+    return customer_tables.assign_customer_keys(data.transactions, warehouse, inferred=True)
+
+
+def dormant_customer_erasure(spark: SparkSession, data_dir: str, dormant_days: int = 60) -> DataFrame:
+    """Stage the customers, erase the names and addresses of those not seen for 60 days, and list what is left."""
+    data, warehouse = _open(spark, data_dir)
+    warehouse.staging(CUSTOMERS).append(data.customers)
+    since = _last_logical_date(data) - dormant_days * ONE_DAY
+    privacy.erase_customers(warehouse, privacy.dormant_customers(data.customers, data.transactions, since))
+    return warehouse.staging(CUSTOMERS).read()

@@ -1,4 +1,4 @@
-"""Putting stored days right: after a correction, for late transactions, or when reruns have left copies."""
+"""Putting stored days right: after a correction, for late transactions, or when appends have left copies or crumbs."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from tillhouse.operators.days import distinct_days
 from tillhouse.plans.fact import build_fact, fact_measures
 from tillhouse.plans.marts import store_figures
 from tillhouse.schemas import DAY, REAL, TEXT, columns
-from tillhouse.sources.rewrites import mark_applied, safety_copy, unapplied_copies
+from tillhouse.sources.rewrites import mark_applied, rewrite_days, safety_copy, unapplied_copies
 from tillhouse.sources.tables import DayTable
 from tillhouse.warehouse import Warehouse
 
@@ -71,3 +71,13 @@ def remove_repeats(table: DayTable) -> list[date | None]:
         with safety_copy(table, _REMOVE_REPEATS, table.read(days).distinct()) as cleaned:
             table.replace(cleaned, days)
     return days
+
+
+def compact(table: DayTable, min_file_bytes: int = 8 * 2**20) -> list[date | None]:
+    """Rewrite the days that frequent appends have left in many files of under ``min_file_bytes`` on average."""
+
+    def fragmented(_: DataFrame) -> DataFrame:
+        days = table.files().groupBy(table.partition).agg(F.count("*").alias("files"), F.avg("file_size").alias("size"))
+        return days.where((F.col("files") > 1) & (F.col("size") < min_file_bytes))
+
+    return rewrite_days(table, "compact", fragmented, lambda rows: rows)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import day_of
+from tillhouse.operators.history import changes, periods
+from tillhouse.operators.picking import greatest_per_key
 from tillhouse.schemas import CUSTOMERS, EMPLOYEES, PRICE, PRODUCTS, STORES, TEXT, SourceTable, columns
 
 
@@ -40,3 +42,12 @@ DIM_PRODUCTS = Dimension(PRODUCTS, columns(product_id=TEXT, product_name=TEXT, p
 DIM_CUSTOMERS = Dimension(CUSTOMERS, columns(customer_id=TEXT, customer_name=TEXT), {"name": "customer_name"})
 
 DIMENSIONS = (DIM_STORES, DIM_EMPLOYEES, DIM_PRODUCTS, DIM_CUSTOMERS)
+
+
+def customer_history(customers: DataFrame) -> DataFrame:
+    """One row per stretch of time in which a customer's name and e-mail address stayed the same."""
+    tracked = ["customer_name", "email"]
+    dated = customers.withColumnRenamed("name", "customer_name").where(F.col("created_at").isNotNull())
+    edits = changes(greatest_per_key(dated, ["customer_id", "created_at"], tracked), "customer_id", tracked)
+    history = periods(edits.drop("previous"), "customer_id")
+    return history.select("customer_id", "version_no", *tracked, "valid_from", "valid_to", "is_current")

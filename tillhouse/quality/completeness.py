@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import OPENING_DAY, day_of, midnight
@@ -77,3 +77,13 @@ def missed_transactions(transactions: DataFrame, runs: DataFrame) -> DataFrame:
         total(F.when(is_missed, F.col("quantity"))).alias("missed_units"),
         F.max("arrived_at").alias("complete_at"),
     )
+
+
+def arrival_curve(transactions: DataFrame) -> DataFrame:
+    """Per day, the share of its transactions that had arrived ``wait_days`` days after it: how long to wait for it."""
+    once = distinct_transactions(transactions, ["arrived_at"])
+    wait_days = F.greatest(F.datediff(day_of("arrived_at"), day_of()), F.lit(0))
+    waits = once.groupBy(day_of().alias("date"), wait_days.alias("wait_days")).agg(F.count("*").alias("arrivals"))
+    whole_day = Window.partitionBy("date")
+    so_far = F.sum("arrivals").over(whole_day.orderBy("wait_days"))
+    return waits.withColumn("arrived_share", so_far / F.sum("arrivals").over(whole_day))

@@ -8,13 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import duration, microseconds_between
+from tillhouse.functions.text import tidy_label
+from tillhouse.operators.joins import skew_join
 from tillhouse.operators.running import max_before, with_running
 from tillhouse.operators.stacking import stack
 from tillhouse.plans.sales import distinct_transactions, filled
 from tillhouse.schemas import TRANSACTIONS, SourceTable
+from tillhouse.session import materialize
 
 Tables = Mapping[SourceTable, DataFrame]
 
+# Ids such as product codes often begin alike. From this length on, a shared beginning is no coincidence.
+_TELLING_LENGTH = 16
+
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The ids that have several rows. A ``version_count`` of 1 means plain copies; more means they conflict."""
@@ -33,6 +39,34 @@ def missing_parents(tables: Tables) -> DataFrame:
     return missing.select(*counted.columns).withColumnRenamed("key_value", "missing_id")
 
 
+def reference_repairs(tables: Tables) -> DataFrame:
+    """For each missing parent, the id that was probably meant: the only one that it is a garbled form of.
+
+    ``fault`` is ``case_or_spaces``, ``cut_short``, ``ambiguous`` or ``unknown``. Parents are cut to each length that
+    occurs among the missing ids, which turns the search for a shared beginning into an equi-join.
+    """
+    missing = materialize(missing_parents(tables).withColumn("form", tidy_label("missing_id")), "missing-parents")
+    lengths = missing.select("column_name", F.length("form").alias("cut")).where(F.col("cut") >= _TELLING_LENGTH)
+    whole = _parent_keys(tables).select("column_name", "key_value", tidy_label("key_value").alias("form"))
+    longer = skew_join(whole, lengths.distinct(), ["column_name"], condition=F.col("cut") < F.length("form"))
+    forms = whole.unionByName(longer.withColumn("form", F.left("form", "cut")).drop("cut"))
+    meant = forms.groupBy("column_name", "form").agg(F.count("*").alias("parents"), F.min("key_value").alias("parent"))
+    fault = (
+        F.when(F.col("parents").isNull(), "unknown")
+        .when(F.col("parents") > 1, "ambiguous")
+        .when(tidy_label("parent") == F.col("form"), "case_or_spaces")
+        .otherwise("cut_short")
+    )
+    return missing.join(meant, ["column_name", "form"], "left").select(
+        "table_name",
+        "column_name",
+        "missing_id",
+        "row_count",
+        fault.alias("fault"),
+        F.when(F.col("parents") == 1, F.col("parent")).alias("suggested_id"),
+    )
+
+
 def unused_parents(tables: Tables) -> DataFrame:
     """The stores, employees, customers and products that no transaction names."""
     used = _foreign_keys(TRANSACTIONS, tables[TRANSACTIONS]).select("column_name", "key_value").distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.stacking import stack
 from tillhouse.quality import balances, completeness, keys, values
@@ -21,6 +22,11 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.missing_parents(DataFolder(spark, data_dir).raw_tables())
 
 
+def reference_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each reference that leads nowhere, the id that was probably meant and how it was garbled."""
+    return keys.reference_repairs(DataFolder(spark, data_dir).raw_tables())
+
+
 def unused_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores, employees, customers and products that no transaction names."""
     return keys.unused_parents(DataFolder(spark, data_dir).raw_tables())
@@ -43,6 +49,12 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack({table.name: values.profile(data.raw(table)) for table in SOURCE_TABLES})
 
 
+def transaction_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the stores, quantities, payment methods and hours of the delivered rows shift from week to week."""
+    watched = {name: F.col(name) for name in ("store_id", "quantity", "payment_method")}
+    return values.weekly_drift(DataFolder(spark, data_dir).transactions, {**watched, "hour": F.hour("created_at")})
+
+
 def extract_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the daily ingest has anything to land, for every table and logical date."""
     data = DataFolder(spark, data_dir)
@@ -61,6 +73,11 @@ def late_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.missed_transactions(data.transactions, data.daily_runs)
 
 
+def arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each day's transactions that had arrived after each further day of waiting."""
+    return completeness.arrival_curve(DataFolder(spark, data_dir).transactions)
+
+
 def landing_staging_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions on which the landed files and staging disagree."""
     data = DataFolder(spark, data_dir)

@@ -1,12 +1,18 @@
-"""Single columns: the limits of the source database's types, and a profile of what the columns hold."""
+"""Single columns: the limits of the source database's types, what the columns hold, and how that shifts."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from tillhouse.functions.dates import week_start
+from tillhouse.operators.joins import skew_join
+from tillhouse.plans.sales import filled
 from tillhouse.schemas import TEXT
+from tillhouse.session import materialize
 
 # What the source database declares: UUID columns, VARCHAR lengths and 32-bit integer columns.
 UUID_COLUMNS = ("transaction_id", "customer_id", "employee_id")
@@ -60,3 +66,27 @@ def profile(rows: DataFrame) -> DataFrame:
         )
 
     return rows.agg(F.array(*map(figures, rows.schema)).alias("figures")).select(F.inline("figures"))
+
+
+def weekly_drift(rows: DataFrame, watched: Mapping[str, Column]) -> DataFrame:
+    """How far the mix of values in each ``watched`` column has moved since the week before; null is a value too.
+
+    ``distance`` is the total variation distance: the share of the rows that would need another value for the two
+    weeks to look alike. ``new_values`` counts the values that the week before did not have.
+    """
+    week = ["column_name", "week_start"]
+    texts = (value.cast("string").alias(name) for name, value in watched.items())
+    values = filled(rows, "created_at").select(week_start().alias("week_start"), *texts)
+    listed = values.unpivot("week_start", list(watched), "column_name", "value")
+    counts = materialize(listed.groupBy(*week, "value").count(), "value-counts")
+    sizes = counts.groupBy(*week).agg(F.sum("count").alias("row_count"))
+    shares = skew_join(counts, sizes, week).withColumn("share", F.col("count") / F.col("row_count"))
+    last_week = shares.selectExpr("column_name", "date_add(week_start, 7) AS week_start", "value", "-share AS share")
+    moves = shares.unionByName(last_week, allowMissingColumns=True).groupBy(*week, "value")
+    moves = moves.agg(F.sum("share").alias("move"), F.sum("count").alias("count"), (F.min("share") > 0).alias("is_new"))
+    weeks = moves.groupBy(*week).agg(
+        F.sum("count").alias("row_count"),
+        F.count_if("is_new").alias("new_values"),
+        F.when(~F.bool_and("is_new"), F.sum(F.abs("move")) / 2).alias("distance"),
+    )
+    return filled(weeks, "row_count", "distance")

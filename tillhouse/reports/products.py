@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import week_start
+from tillhouse.functions.dates import OPENING_DAY, day_of, midnight, week_start
 from tillhouse.functions.numbers import ratio
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.picking import top_per_key
@@ -17,6 +19,9 @@ from tillhouse.session import materialize
 CLASS_A_PERCENT = 80
 CLASS_B_PERCENT = 95
 
+# Standard deviations of demand kept as safety stock: enough for 19 of 20 deliveries to come before it runs out.
+SAFETY_FACTOR = 1.645
+
 
 def weekly_leaders(transactions: DataFrame, products: DataFrame, places: int = 5) -> DataFrame:
     """Each store's best-selling products per week, with their place among all its products a week earlier.
@@ -82,3 +87,23 @@ def remaining_stock(transactions: DataFrame, products: DataFrame) -> DataFrame:
         (F.col("stock") - F.zeroifnull("units")).alias("units_left"),
         F.when(F.col("stock") <= 0, F.col("counted_at")).otherwise(F.col("sold_out_at")).alias("ran_out_at"),
     )
+
+
+def reorder_points(transactions: DataFrame, products: DataFrame, lead_days: int = 7, span_days: int = 28) -> DataFrame:
+    """The stock at which to order each product that sold in the last ``span_days``, if delivery takes ``lead_days``.
+
+    Days without sales count as no demand. They add nothing to the sums of units and squares, so they need no rows.
+    """
+    last_day = transactions.agg(day_of(F.max("created_at"))).first()[0] or OPENING_DAY
+    is_recent = F.col("created_at") >= midnight(last_day - timedelta(days=span_days - 1))
+    once = distinct_transactions(transactions.where(is_recent & (F.col("quantity") > 0)), ["product_id", "quantity"])
+    daily = once.groupBy("product_id", day_of()).agg(F.sum("quantity").cast("decimal(18,0)").alias("units"))
+    units, squares = F.sum("units"), F.sum(F.col("units") * F.col("units"))
+    demand = daily.groupBy("product_id").agg(
+        (units.cast("double") / span_days).alias("daily_demand"),
+        (F.sqrt(squares * span_days - units * units) / span_days).alias("daily_deviation"),
+    )
+    safety_stock = SAFETY_FACTOR * F.col("daily_deviation") * F.sqrt(F.lit(lead_days))
+    return of_known_products(demand, products).withColumns(
+        {"safety_stock": safety_stock, "reorder_point": F.ceil(F.col("daily_demand") * lead_days + safety_stock)}
+    )

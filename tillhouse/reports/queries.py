@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.reports import customers, dashboard, products, stores, visits
+from tillhouse.reports import customers, dashboard, growth, products, returns, stores, visits
 from tillhouse.sources.inputs import DataFolder
 from tillhouse.warehouse import Warehouse
 
@@ -40,6 +40,11 @@ def store_day_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.traffic_outliers(DataFolder(spark, data_dir).transactions)
 
 
+def store_till_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How busy each store's tills are in each hour of the week, for planning shifts."""
+    return stores.till_load(DataFolder(spark, data_dir).transactions)
+
+
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each store's customers pay, month by month."""
     data = DataFolder(spark, data_dir)
@@ -70,6 +75,39 @@ def stock_run_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.remaining_stock(data.transactions, data.products)
 
 
+def product_reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The safety stock and reorder point of each product, from its demand in the last four weeks."""
+    data = DataFolder(spark, data_dir)
+    return products.reorder_points(data.transactions, data.products)
+
+
+def returns_matched_to_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each return with the purchase that it undoes, flagging those that no purchase covers."""
+    return returns.matched_returns(DataFolder(spark, data_dir).transactions)
+
+
+def cashier_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cashier's monthly share of returns against the chain's, for loss prevention."""
+    return returns.return_rates(DataFolder(spark, data_dir).transactions)
+
+
+def category_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change in monthly revenue, split into the effects of volume, price and range."""
+    data = DataFolder(spark, data_dir)
+    return growth.revenue_bridge(data.transactions, data.products)
+
+
+def like_for_like_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chain's weekly growth over the store days that traded in both weeks."""
+    data = DataFolder(spark, data_dir)
+    return growth.like_for_like(data.transactions, data.products)
+
+
+def customer_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, retained, reactivated and lapsed customers per week."""
+    return growth.customer_lifecycle(DataFolder(spark, data_dir).transactions)
+
+
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buying customer scored from 1 to 5 on recency, frequency and spend."""
     data = DataFolder(spark, data_dir)

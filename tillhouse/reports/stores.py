@@ -39,15 +39,19 @@ def day_summary(transactions: DataFrame, products: DataFrame, stores: DataFrame)
     )
 
 
+def daily_revenue(transactions: DataFrame, products: DataFrame) -> DataFrame:
+    """The exact ``amount`` per store and day with sales."""
+    sold = sales(filled(transactions, "store_id"), products, "store_id")
+    return sold.groupBy("store_id", day_of().alias("date")).agg(F.sum("amount").alias("amount"))
+
+
 def sales_trend(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Each store's revenue day by day, quiet days included, with a moving average and running comparisons."""
-    sold = sales(filled(transactions, "store_id"), products, "store_id")
-    daily = sold.groupBy("store_id", day_of().alias("date")).agg(F.sum("amount").alias("amount"))
     revenue = F.zeroifnull("amount")
     by_date = Window.partitionBy("store_id").orderBy("date")
     last_week = by_date.rowsBetween(-6, 0)
     this_month = Window.partitionBy("store_id", month_start("date")).orderBy("date")
-    return fill_days(daily, ["store_id"]).select(
+    return fill_days(daily_revenue(transactions, products), ["store_id"]).select(
         "store_id",
         "date",
         revenue.cast("double").alias("revenue"),
@@ -76,6 +80,25 @@ def traffic_outliers(transactions: DataFrame, threshold: float = 4) -> DataFrame
     )
 
 
+def till_load(transactions: DataFrame) -> DataFrame:
+    """Per store, weekday (Monday is 1) and hour: the usual and the highest number of visits, and visits per cashier.
+
+    A visit is the rows that one cashier rang up for one customer at one instant. Averages are over the days on
+    which the hour had any.
+    """
+    rung_up = filled(transactions, "store_id", "employee_id", "created_at")
+    visits = rung_up.select("store_id", "employee_id", "customer_id", "created_at").distinct()
+    hours = visits.groupBy("store_id", day_of().alias("date"), F.hour("created_at").alias("hour")).agg(
+        F.count("*").alias("visits"), F.count_distinct("employee_id").alias("cashiers")
+    )
+    return hours.groupBy("store_id", (F.weekday("date") + 1).alias("weekday"), "hour").agg(
+        F.count("*").alias("days"),
+        F.avg("visits").alias("avg_visits"),
+        F.max("visits").alias("peak_visits"),
+        (F.sum("visits") / F.sum("cashiers")).alias("visits_per_cashier"),
+    )
+
+
 def payment_mix(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Sales, revenue, exact median amount and share of each payment method per store and month."""
     keys = ["store_id", "month_start", "method"]

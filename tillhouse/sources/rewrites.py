@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import date
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.days import distinct_days
 from tillhouse.schemas import no_rows
 from tillhouse.sources.folders import Folder, TemporaryFolder
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import DayTable, Table
 
 _COPIES = "_copies"
 _APPLIED = "_APPLIED"
@@ -49,6 +51,27 @@ def safety_copy(table: Table, change: str, rows: DataFrame) -> Iterator[DataFram
     folder.remove()
 
 
+def rewrite_days(
+    table: DayTable,
+    change: str,
+    affected: Callable[[DataFrame], DataFrame],
+    rewritten: Callable[[DataFrame], DataFrame],
+) -> list[date | None]:
+    """Replace the days in which ``affected`` finds a row by their ``rewritten`` rows, and return those days.
+
+    If an earlier attempt at the same ``change`` was stopped, it is finished first, so run it again before
+    anything else writes to those days.
+    """
+    for copy in unapplied_copies(table, change):
+        table.replace(copy.read(), distinct_days(copy.read(), table.partition))
+        mark_applied(copy)
+    days = distinct_days(affected(table.read()), table.partition)
+    if days:
+        with safety_copy(table, change, rewritten(table.read(days))) as rows:
+            table.replace(rows, days)
+    return days
+
+
 class VersionedTable:
     """A keyed table that named batches are merged into, each exactly once.
 

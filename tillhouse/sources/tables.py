@@ -116,6 +116,12 @@ class DayTable(Table):
             return no_rows(self.spark, self.schema)
         return self._reader().option("basePath", self.folder.path).load(paths).select(*self.schema.names)
 
+    def files(self) -> DataFrame:
+        """The day, ``file_name`` and ``file_size`` of each file that holds rows."""
+        self.create()
+        rows = self._reader().load(self.folder.path)
+        return rows.select(self.partition, "_metadata.file_name", "_metadata.file_size").distinct()
+
     def append(self, rows: DataFrame, grouped: bool = False) -> None:
         """Add rows to their days. ``grouped`` says that they already lie together by day, which saves a shuffle."""
         self._day_writer(self.by_day(rows, grouped)).mode("append").save(self.folder.path)

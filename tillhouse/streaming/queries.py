@@ -14,7 +14,7 @@ from tillhouse.plans.fact import FACT_SCHEMA
 from tillhouse.plans.sales import current_products
 from tillhouse.schemas import TRANSACTIONS
 from tillhouse.sources.inputs import DataFolder
-from tillhouse.streaming import ingest
+from tillhouse.streaming import ingest, monitor
 from tillhouse.streaming.customers import Sessions, SignupPurchases
 from tillhouse.streaming.feeds import Feed, replay
 from tillhouse.streaming.stores import StoreSales, StoreTraffic, TopProducts
@@ -64,6 +64,13 @@ def stream_store_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.table.read().drop("date")
 
 
+def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered, stale and incomplete rows per store and hour of arrival, for each hour that the watermark closed."""
+    _, warehouse, transactions = _open(spark, data_dir)
+    replay(lambda: monitor.watch_feed(transactions.stream, warehouse), transactions)
+    return monitor.feed_health(warehouse).read().drop("date")
+
+
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shopping sessions per customer and store."""
     _, warehouse, transactions = _open(spark, data_dir)
