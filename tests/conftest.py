@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import corner_shop
 from tests.awkward_data import awkward_tables
 from tests.helpers import write_data_folder
 from tillhouse.session import local_session
+from tillhouse.sources.inputs import DataFolder
 from tillhouse.warehouse import Warehouse
 
 
@@ -45,3 +47,15 @@ def data_dirs(samples: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[s
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture
+def shop(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., DataFolder]:
+    """Makes data folders of the corner shop's tables, with further rows for any table that is named."""
+
+    def with_rows(**added: list) -> DataFolder:
+        names = {*corner_shop.TABLES, *added}
+        tables = {name: corner_shop.TABLES.get(name, []) + added.get(name, []) for name in names}
+        return DataFolder(spark, write_data_folder(tmp_path_factory.mktemp("shop"), **tables))
+
+    return with_rows

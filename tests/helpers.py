@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -95,3 +96,22 @@ def executed_plan(rows: DataFrame) -> str:
     """The plan that adaptive execution ended up with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Plan small data the way large data is planned: nothing is broadcast, and kilobytes make a hot partition."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)

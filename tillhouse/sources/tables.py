@@ -137,7 +137,6 @@ class DayTable(Table):
         A day changes only once the whole job has succeeded. Spark's dynamic overwrite passes over days
         that receive no row. Those are the days whose old files are still there, and they are emptied afterwards.
         """
-        grouped = grouped or (days is not None and len(days) == 1)
         old_files = {day: self.day_folder(day).any_child() for day in self.stored_days(days)}
         writer = self._day_writer(self.by_day(rows, grouped))
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.folder.path)
