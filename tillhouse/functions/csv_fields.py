@@ -24,21 +24,20 @@ _SPELLINGS = {
 
 
 def split_record(record: Column) -> Column:
-    """The fields of a record, still in their quotes; null if the quoting is broken."""
+    """The texts of a record's fields; null if the quoting is broken."""
     is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
     is_well_quoted = record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
     quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(is_plain, F.split(record, ",")).when(is_well_quoted, quoted_fields)
+    return F.when(is_plain, F.split(record, ",")).when(is_well_quoted, F.transform(quoted_fields, _unquoted))
 
 
-def field_text(field: Column) -> Column:
-    """The text of a field without its quoting; null if it is empty."""
+def _unquoted(field: Column) -> Column:
     inside_quotes = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside_quotes).otherwise(field)
+    return F.when(field.startswith('"'), inside_quotes).otherwise(field)
 
 
 def typed_value(text: Column, kind: DataType) -> Column:
-    """Read text as ``kind``; null if it is misspelled, out of range or no real date."""
+    """Read text as ``kind``; null if it is empty, misspelled, out of range or no real date."""
     if kind == TEXT:
-        return text
+        return F.when(text != "", text)
     return F.when(text.rlike(rf"\A{_SPELLINGS[kind]}\z"), text.try_cast(kind))

@@ -72,7 +72,9 @@ def _orthonormal(products: DataFrame) -> DataFrame:
     values, vectors = np.linalg.eigh(gram)
     mix = vectors / np.sqrt(np.where(values > values.max() * 1e-12, values, np.inf))
     mixed = [" + ".join(f"{axis} * {share:e}D" for axis, share in zip(_AXES, shares, strict=True)) for shares in mix.T]
-    return products.selectExpr("product_id", *mixed).toDF("product_id", *_AXES)
+    # Without a null check on each of its 256 terms, the generated method stays small enough for the JVM to compile.
+    never_null = products.withColumns({axis: F.zeroifnull(axis) for axis in _AXES})
+    return never_null.selectExpr("product_id", *mixed).toDF("product_id", *_AXES)
 
 
 def _with_taste(customers: DataFrame, taste_groups: int) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_fields import field_text, split_record, typed_value
+from tillhouse.functions.csv_fields import split_record, typed_value
 from tillhouse.schemas import TEXT, SourceTable
 from tillhouse.sources.landing import LANDING_PREFIX
 
@@ -21,21 +21,22 @@ def parse_records(records: DataFrame, table: SourceTable) -> DataFrame:
     """The table's data records, each with ``problem`` and the table's typed columns.
 
     ``problem`` is null for a good record, ``shape`` for broken quoting or a wrong number of fields, and
-    otherwise the name of the first column that cannot be read. The typed columns of a bad record are null.
+    otherwise the name of the first column that cannot be read. A good record keeps only its typed columns,
+    and a bad one only its ``record_text``.
     """
     data = records_of(records, table).where(F.col("record_no") != HEADER_RECORD_NO)
     split = data.withColumn("_fields", split_record(F.col("record_text")))
+    texts = {column: F.get("_fields", position) for position, column in enumerate(table.schema)}
+    typed = split.withColumns({column.name: typed_value(text, column.dataType) for column, text in texts.items()})
     problem = F.when(F.col("_fields").isNull() | (F.size("_fields") != len(table.schema)), "shape")
-    values = []
-    for position, column in enumerate(table.schema):
-        text = field_text(F.get("_fields", position))
-        value = typed_value(text, column.dataType)
-        values.append(value.alias(column.name))
+    for column, text in texts.items():
         if column.dataType != TEXT:
-            problem = problem.when(text.isNotNull() & value.isNull(), column.name)
+            problem = problem.when(F.col(column.name).isNull() & (text != ""), column.name)
     # Behind a generator, the parsing is done once instead of being copied into every later filter.
-    parsed = split.select(*records.columns, F.inline(F.array(F.struct(problem.alias("problem"), *values))))
-    return parsed.withColumns({name: F.when(F.col("problem").isNull(), F.col(name)) for name in table.schema.names})
+    parsed = typed.select(*records.columns, F.inline(F.array(F.struct(problem.alias("problem"), *table.schema.names))))
+    is_good = F.col("problem").isNull()
+    values = {name: F.when(is_good, F.col(name)) for name in table.schema.names}
+    return parsed.withColumns({**values, "record_text": F.when(~is_good, F.col("record_text"))})
 
 
 def good_records(parsed: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import duration, microseconds_between
+from tillhouse.functions.dates import day_of, duration, microseconds_between
 from tillhouse.functions.text import tidy_label
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.running import max_before, with_running
@@ -21,6 +21,8 @@ Tables = Mapping[SourceTable, DataFrame]
 # Ids such as product codes often begin alike. From this length on, a shared beginning is no coincidence.
 _TELLING_LENGTH = 16
 
+_PURCHASE = ("customer_id", "store_id", "product_id", "quantity")
+
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The ids that have several rows. A ``version_count`` of 1 means plain copies; more means they conflict."""
@@ -39,7 +41,7 @@ def missing_parents(tables: Tables) -> DataFrame:
     return missing.select(*counted.columns).withColumnRenamed("key_value", "missing_id")
 
 
-def reference_repairs(tables: Tables) -> DataFrame:
+def intended_parents(tables: Tables) -> DataFrame:
     """For each missing parent, the id that was probably meant: the only one that it is a garbled form of.
 
     ``fault`` is ``case_or_spaces``, ``cut_short``, ``ambiguous`` or ``unknown``. Parents are cut to each length that
@@ -94,18 +96,27 @@ def _parent_keys(tables: Tables) -> DataFrame:
 def double_rung(transactions: DataFrame, within_seconds: int = 60) -> DataFrame:
     """The transactions that repeat the one before under a new id: same customer, store, product and quantity.
 
-    All transactions are put in one order in which equal purchases lie side by side, and each is compared with its
+    The suspects are put in one order in which equal purchases lie side by side, and each is compared with its
     neighbour. A stuck till that sends one purchase over and over is therefore spread over many tasks.
     """
-    purchase = ["customer_id", "store_id", "product_id", "quantity"]
-    order = [*purchase, "created_at", "transaction_id"]
-    paired = with_running(distinct_transactions(transactions, purchase), [], order, before=max_before(F.struct(*order)))
-    is_same_purchase = F.col("before").dropFields("created_at", "transaction_id") == F.struct(*purchase)
-    created_at, previous_at = F.col("created_at"), F.col("before.created_at")
-    return paired.where(is_same_purchase & (created_at <= previous_at + duration(seconds=within_seconds))).select(
+    created_at, previous_at, reach = F.col("created_at"), F.col("before.created_at"), duration(seconds=within_seconds)
+    order = [*_PURCHASE, "created_at", "transaction_id"]
+    suspects = distinct_transactions(_may_have_twin(transactions, reach), _PURCHASE)
+    paired = with_running(suspects, [], order, before=max_before(F.struct(*order)))
+    is_same_purchase = F.col("before").dropFields("created_at", "transaction_id") == F.struct(*_PURCHASE)
+    return paired.where(is_same_purchase & (created_at <= previous_at + reach)).select(
         "transaction_id",
         F.col("before.transaction_id").alias("previous_id"),
         "customer_id",
         "created_at",
         microseconds_between(previous_at, created_at).alias("gap_microseconds"),
     )
+
+
+def _may_have_twin(transactions: DataFrame, reach: Column) -> DataFrame:
+    """Leave out the great majority of rows: those that are alone with their purchase on a day, away from midnight."""
+    rows = filled(transactions, *_PURCHASE, "created_at").withColumn("purchase_day", F.xxhash64(*_PURCHASE, day_of()))
+    repeated = rows.groupBy("purchase_day").count().where(F.col("count") > 1)
+    is_near_midnight = day_of(F.col("created_at") - reach) != day_of(F.col("created_at") + reach)
+    joined = skew_join(rows, materialize(repeated, "repeated-purchases"), ["purchase_day"], "left")
+    return joined.where(F.col("count").isNotNull() | is_near_midnight)

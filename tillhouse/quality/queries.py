@@ -22,9 +22,9 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.missing_parents(DataFolder(spark, data_dir).raw_tables())
 
 
-def reference_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each reference that leads nowhere, the id that was probably meant and how it was garbled."""
-    return keys.reference_repairs(DataFolder(spark, data_dir).raw_tables())
+def foreign_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each foreign key value without a parent, the id that was probably meant and how it was garbled."""
+    return keys.intended_parents(DataFolder(spark, data_dir).raw_tables())
 
 
 def unused_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tillhouse.functions.dates import week_start
+from tillhouse.functions.numbers import total
 from tillhouse.operators.joins import skew_join
+from tillhouse.operators.stacking import stack
 from tillhouse.plans.sales import filled
 from tillhouse.schemas import TEXT
 from tillhouse.session import materialize
@@ -52,20 +54,24 @@ def rule_violations(rows: DataFrame, key: str) -> DataFrame:
 
 
 def profile(rows: DataFrame) -> DataFrame:
-    """One row per column with its nulls, exact distinct values, empty texts and longest text, from one scan."""
-
-    def figures(column: StructField) -> Column:
-        value, is_text = F.col(column.name), column.dataType == TEXT
-        return F.struct(
-            F.lit(column.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            F.count_distinct(value).alias("distinct_count"),
-            (F.count_if(value == "") if is_text else F.lit(None)).cast("long").alias("empty_count"),
-            (F.max(F.length(value)) if is_text else F.lit(None)).cast("long").alias("max_length"),
+    """One row per column with its nulls, exact distinct values, empty texts and longest text.
+
+    Each column is read and counted on its own. That reads no more of a columnar table than one scan would, and is
+    about twice as fast as several distinct counts in one aggregation, which copy every row once per column.
+    """
+
+    def figures(column: StructField) -> DataFrame:
+        value, count, is_text = F.col(column.name), F.col("count"), column.dataType == TEXT
+        empty_count, max_length = total(F.when(value == "", count)), F.max(F.length(value))
+        return rows.groupBy(value).count().agg(
+            total(count).alias("row_count"),
+            total(F.when(value.isNull(), count)).alias("null_count"),
+            F.count(value).alias("distinct_count"),
+            (empty_count if is_text else F.lit(None)).cast("long").alias("empty_count"),
+            (max_length if is_text else F.lit(None)).cast("long").alias("max_length"),
         )
 
-    return rows.agg(F.array(*map(figures, rows.schema)).alias("figures")).select(F.inline("figures"))
+    return stack({column.name: figures(column) for column in rows.schema}, label="column_name")
 
 
 def weekly_drift(rows: DataFrame, watched: Mapping[str, Column]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,18 +45,19 @@ def wide_sales(
 def sales_cube(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Sales by every subset of month, store and category. The ``all_`` flags tell a subtotal from a real null.
 
-    Customers are counted exactly: Spark shuffles them as part of the key, so the grand total is no hot group.
+    Sales are first summed per customer and cell, which bounds even the walk-in account. With a customer's cells in
+    one task, all eight exact customer counts need no further shuffle, where ``cube`` would shuffle eight copies.
     """
     flags = {"month_start": "all_months", "store_id": "all_stores", "category": "all_categories"}
     sold = sales(transactions, products, "store_id", "customer_id", through="category")
-    per_customer = sold.withColumn("month_start", month_start()).groupBy(*flags, "customer_id")
-    cells = per_customer.agg(
-        F.count("*").alias("sales"), F.sum("quantity").alias("units"), F.sum("amount").alias("amount")
-    )
-    return cells.cube(*flags).agg(
-        *(F.grouping(name).cast("boolean").alias(flag) for name, flag in flags.items()),
-        F.sum("sales").alias("sale_count"),
-        F.sum("units").alias("units"),
-        F.sum("amount").cast("double").alias("revenue"),
-        F.count_distinct("customer_id").alias("customer_count"),
-    )
+    rows = sold.withColumns({"month_start": month_start(), "sale_count": F.lit(1)})
+    rows = rows.withColumnsRenamed({"quantity": "units", "amount": "revenue"})
+    sums = [F.sum(name).alias(name) for name in ("sale_count", "units", "revenue")]
+    cells = rows.groupBy(*flags, "customer_id").agg(*sums).repartition("customer_id")
+
+    subsets = [F.struct(*map(F.lit, totalled)) for totalled in product([False, True], repeat=len(flags))]
+    spread = cells.select("*", F.inline(F.array(*subsets)).alias(*flags.values()))
+    spread = spread.withColumns({name: F.when(~F.col(flag), F.col(name)) for name, flag in flags.items()})
+    groups = spread.groupBy(*flags, *flags.values(), "customer_id").agg(*sums).groupBy(*flags, *flags.values())
+    totals = groups.agg(*sums, F.count("customer_id").alias("customer_count"))
+    return totals.withColumn("revenue", F.col("revenue").cast("double"))

@@ -22,6 +22,8 @@ _SETTINGS = {
     # Adaptive execution broadcasts by measured size and splits hot join keys and hot days.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A lookup whose measured partitions are this small is hashed, which spares the large side a sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The jobs repeat the same plans for many tables and batches, so building and compiling them should be cheap.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -12,7 +12,7 @@ from tillhouse.session import materialize
 
 # 2 ** 13 registers or entries give a standard error of about 1.1%.
 _SIZE_EXPONENT = 13
-_STORE_TILES = 8
+_STORES_PER_TILE = 16
 
 
 def daily_customer_sketches(transactions: DataFrame) -> DataFrame:
@@ -40,7 +40,8 @@ def store_overlap(transactions: DataFrame) -> DataFrame:
     """
     stores = filled(transactions, "customer_id", "store_id").groupBy("store_id")
     sketches = stores.agg(F.theta_sketch_agg(F.xxhash64("customer_id"), _SIZE_EXPONENT).alias("customers"))
-    pairs = tiled_pairs(materialize(sketches, "store-sketches"), [], "store_id", F.lit(_STORE_TILES))
+    sketches = materialize(sketches, "store-sketches")
+    pairs = tiled_pairs(sketches, [], "store_id", tiles=F.lit(sketches.count() // _STORES_PER_TILE + 1))
     either = F.theta_sketch_estimate(F.theta_union("customers", "other_customers", _SIZE_EXPONENT))
     shared = F.theta_sketch_estimate(F.theta_intersection("customers", "other_customers"))
     return pairs.select(
