@@ -18,9 +18,14 @@ from tillhouse.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """Its time zone skips an hour that the awkward data uses, so any detour through local time shows."""
-    session = local_session(8, {"spark.sql.session.timeZone": "Australia/Sydney", "spark.driver.memory": "8g"})
+    settings = {
+        "spark.sql.session.timeZone": "Australia/Sydney",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.driver.memory": "8g",
+    }
+    session = local_session(8, settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -24,6 +24,9 @@ def test_from_source_to_sql_and_upkeep(run, spark, shop, warehouse, tmp_path):
     source, target, day = ("--data", shop().path), ("--warehouse", warehouse.root.path), ("--date", "2025-07-22")
     assert "load_transactions: 2025-07-21 to 2025-07-21" in run("ingest", *source, *target, *day)
     run("transform", *target, *day)
+    run("audit", *target, *day)
+    run("register", *target)
+    assert spark.table("default.avg_transaction").where("date = '2025-07-21'").count() == 3
     assert "nothing to do" in run("backfill", *source, *target, *day, "--resume")
     run("sql", *target, "--output", tmp_path / "total", "SELECT sum(total_amount) FROM fact_transactions")
     assert_rows(spark.read.parquet(str(tmp_path / "total")), [(47.5,)])

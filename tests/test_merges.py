@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.corner_shop import DAY, NEXT_DAY, sale
-from tests.helpers import assert_rows, data_files, frame, tuples
-from tillhouse.functions.dates import ONE_DAY
+from tests.helpers import assert_rows, at, data_files, frame, tuples
+from tillhouse.functions.dates import ONE_DAY, day_of
 from tillhouse.jobs import catalogue, customer_tables, landing_loads, privacy, repairs, source_insert
-from tillhouse.jobs.resync import compare_days, resync
-from tillhouse.jobs.transform import backfill
+from tillhouse.jobs.resync import audit_marts, resync
+from tillhouse.jobs.transform import Transform, backfill
+from tillhouse.operators.days import compare_days
 from tillhouse.plans.dimensions import DIM_CUSTOMERS
 from tillhouse.plans.marts import CUSTOMER_AVG
 from tillhouse.plans.sales import current_products
@@ -93,6 +94,18 @@ def test_loading_landed_files_again_adds_nothing(awkward, warehouse, load):
     assert sizes() == first
 
 
+def test_misspelled_records_are_released_from_quarantine_once(shop, warehouse):
+    # Damaged records, made up for the test.
+    endings = ["3.0,card,21/07/2025 14:05", " 4 ,card,2025-07-21T15:00:00", "3.5,card,", ".0,card,", ",,31/11/2025"]
+    records = [(n, "staging/transactions/a.csv", n + 2, f"T{n},C1,P1,E1,S1,{end}") for n, end in enumerate(endings)]
+    landing_loads.load_with_quarantine(shop(landing_records=records).landing_records, warehouse, TRANSACTIONS)
+    for _ in range(2):
+        landing_loads.release_from_quarantine(warehouse, TRANSACTIONS)
+
+    staged = warehouse.read(TRANSACTIONS).select("transaction_id", "quantity", "created_at")
+    assert_rows(staged, [("T0", 3, at("2025-07-21 14:05")), ("T1", 4, at("2025-07-21 15:00"))])
+
+
 def test_merging_landed_records_again_writes_no_file(awkward, warehouse):
     target = DayTable(warehouse.root / "merged", columns(TRANSACTIONS.schema, inserted=FLAG))
     landing_loads.merge_by_key(awkward.landing_records, target, TRANSACTIONS)
@@ -125,7 +138,16 @@ def test_a_resync_restages_altered_and_withdrawn_days_only(shop, warehouse):
 
 def test_checksums_notice_a_value_that_moved_to_another_column(spark):
     one, other = (frame(spark, CUSTOMERS.schema, [{name: "x"}]) for name in ("name", "email"))
-    assert compare_days(one, other).first().differ
+    assert compare_days(one, other, day_of()).first().differ
+
+
+def test_the_audit_finds_marts_that_were_left_behind_by_a_corrected_fact(shop, warehouse):
+    data = shop()
+    Transform(data, warehouse).run([DAY, NEXT_DAY])
+    repairs.rebuild_fact(data.transactions.replace(5, 50, "quantity"), data.products, warehouse, [NEXT_DAY])
+
+    outdated = audit_marts(warehouse).where("differ").select("mart", "date")
+    assert_rows(outdated, [(mart, NEXT_DAY) for mart in ("store_sales", "store_avg", "customer_avg", "top_product")])
 
 
 def test_erasing_a_customer_leaves_their_name_nowhere_and_changes_no_figure(spark, shop, warehouse):

@@ -19,7 +19,7 @@ from tillhouse.functions.dates import process_days
 from tillhouse.jobs import privacy, repairs, run_log, source_insert
 from tillhouse.jobs.alerts import log_alert, webhook_alert
 from tillhouse.jobs.ingest import ingest_range
-from tillhouse.jobs.resync import resync
+from tillhouse.jobs.resync import audit_marts, resync
 from tillhouse.jobs.steps import RunOptions, Step, StepFailed
 from tillhouse.jobs.transform import Transform, backfill
 from tillhouse.queries import QUERIES
@@ -34,7 +34,7 @@ from tillhouse.warehouse import Warehouse
 
 
 class CheckFailed(RuntimeError):
-    """A query that had to come back empty found rows."""
+    """A check has found something."""
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -86,8 +86,21 @@ def _resync(spark: SparkSession, args: Namespace) -> None:
     source, warehouse = _source(spark, args), Warehouse(spark, args.warehouse)
     for table in SOURCE_TABLES:
         differing = resync(source, warehouse, table, process_days(*_dates(args))).where("differ")
-        for day in differing.orderBy("created_date").collect():
-            print(f"{table.name} {day.created_date}: {day.staged_rows} staged rows replaced by {day.source_rows}")
+        for day in differing.orderBy("date").collect():
+            print(f"{table.name} {day.date}: {day.stored_rows} staged rows replaced by {day.expected_rows}")
+
+
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Fail if a stored mart differs from what the stored fact and dimensions give for the same days."""
+    compared = audit_marts(Warehouse(spark, args.warehouse), process_days(*_dates(args)))
+    outdated = compared.where("differ").orderBy("date", "mart").collect()
+    if outdated:
+        raise CheckFailed("\n".join(f"{day.mart} is out of date for {day.date}" for day in outdated))
+
+
+def _register(spark: SparkSession, args: Namespace) -> None:
+    """Declare the tables and their newest days in the session's catalog."""
+    Warehouse(spark, args.warehouse).register_in_catalog(args.database)
 
 
 def _erase(spark: SparkSession, args: Namespace) -> None:
@@ -182,6 +195,8 @@ def _parser() -> ArgumentParser:
     command("backfill", _backfill, source, warehouse, dates, steps)
     command("catch-up", _catch_up, warehouse, steps).add_argument("--runs", required=True, help="the log, as Parquet")
     command("resync", _resync, source, warehouse, dates)
+    command("audit", _audit, warehouse, dates)
+    command("register", _register, warehouse).add_argument("--database", default="default", help="it must exist")
     command("erase", _erase, warehouse).add_argument("--ids", required=True, help="text file with one id per line")
     command("compact", _compact, warehouse)
     stream = command("stream", _stream, warehouse)

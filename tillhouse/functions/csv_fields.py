@@ -41,3 +41,13 @@ def typed_value(text: Column, kind: DataType) -> Column:
     if kind == TEXT:
         return F.when(text != "", text)
     return F.when(text.rlike(rf"\A{_SPELLINGS[kind]}\z"), text.try_cast(kind))
+
+
+def respelled(text: Column, kind: DataType) -> Column:
+    """Undo what spreadsheets do to numbers and times: padding, ``3.0`` for 3, a ``T``, or ``dd/MM/yyyy HH:mm``."""
+    if kind == WHOLE:
+        return F.regexp_replace(F.trim(text), r"\.0+\z", "")
+    if kind == MOMENT:
+        day_first = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})\z"
+        return F.regexp_replace(F.translate(F.trim(text), "T", " "), day_first, "$3-$2-$1 $4:00")
+    return F.trim(text) if kind == PRICE else text

@@ -1,4 +1,4 @@
-"""Arithmetic on money. Amounts stay exact decimals until the last step, so sums never depend on row order."""
+"""Sums and ratios. Amounts stay exact decimals until the last step, so sums never depend on row order."""
 
 from __future__ import annotations
 
@@ -14,3 +14,9 @@ def total(value: Column | str) -> Column:
 def ratio(numerator: Column, denominator: Column) -> Column:
     """Divide two exact figures as doubles; null when the denominator is 0."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+
+
+def checksum(*names: str) -> Column:
+    """A row's 64-bit hash as a decimal, so that any number of them add up to a checksum that ignores row order."""
+    # The hash passes over nulls, so it is also told where they are.
+    return F.xxhash64(*names, *(F.isnull(name) for name in names)).cast("decimal(20,0)")

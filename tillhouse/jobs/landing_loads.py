@@ -36,6 +36,12 @@ def store_parsed(parsed: DataFrame, warehouse: Warehouse, table: SourceTable) ->
     )
 
 
+def release_from_quarantine(warehouse: Warehouse, table: SourceTable) -> None:
+    """Stage the quarantined records whose only fault is a harmless spelling. They stay in quarantine as evidence."""
+    reread = parse_records(warehouse.quarantine(table).read().drop("problem"), table, forgiving=True)
+    warehouse.traced_staging(table).append_new_by_day(good_records(reread), ["record_id"])
+
+
 def load_whole_files(records: DataFrame, warehouse: Warehouse, table: SourceTable) -> DataFrame:
     """Stage the files of ``table`` that have no bad record at all, and return the verdict on each file."""
     headers = records_of(records, table).where(F.col("record_no") == HEADER_RECORD_NO)

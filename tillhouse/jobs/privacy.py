@@ -46,8 +46,8 @@ def erase_customers(warehouse: Warehouse, customers: DataFrame) -> None:
 def _erase(table: DayTable, ids: DataFrame) -> None:
     personal = [name for name in table.schema.names if name in PERSONAL_COLUMNS]
 
-    def exposed(rows: DataFrame) -> DataFrame:
-        return skew_join(rows.where(F.coalesce(*personal).isNotNull()), ids, ["customer_id"], "left_semi")
+    def exposed() -> DataFrame:
+        return skew_join(table.read().where(F.coalesce(*personal).isNotNull()), ids, ["customer_id"], "left_semi")
 
     def blanked(rows: DataFrame) -> DataFrame:
         kept = {name: F.when(F.col("is_erased").isNull(), F.col(name)) for name in personal}

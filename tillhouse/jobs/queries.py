@@ -251,6 +251,16 @@ def landing_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("record_id", "problem", *TRANSACTIONS.schema.names)
 
 
+def landing_quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load landed transactions, stage the quarantined ones that are merely misspelled, and list what became of each."""
+    data, warehouse = _open(spark, data_dir)
+    landing_loads.load_with_quarantine(data.landing_records, warehouse, TRANSACTIONS)
+    landing_loads.release_from_quarantine(warehouse, TRANSACTIONS)
+    staged = warehouse.traced_staging(TRANSACTIONS).read().withColumn("released", F.lit(True))
+    refused = warehouse.quarantine(TRANSACTIONS).read().join(staged, "record_id", "left").fillna(False, ["released"])
+    return refused.select("record_id", "problem", "released", "transaction_id", "quantity", "created_at")
+
+
 def landing_load_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed customer and product files, each by its own schema, and list the staged rows."""
     data, warehouse = _open(spark, data_dir)

@@ -76,7 +76,7 @@ def remove_repeats(table: DayTable) -> list[date | None]:
 def compact(table: DayTable, min_file_bytes: int = 8 * 2**20) -> list[date | None]:
     """Rewrite the days that frequent appends have left in many files of under ``min_file_bytes`` on average."""
 
-    def fragmented(_: DataFrame) -> DataFrame:
+    def fragmented() -> DataFrame:
         days = table.files().groupBy(table.partition).agg(F.count("*").alias("files"), F.avg("file_size").alias("size"))
         return days.where((F.col("files") > 1) & (F.col("size") < min_file_bytes))
 

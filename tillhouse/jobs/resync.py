@@ -1,8 +1,8 @@
-"""Bringing staging back in step with the source when runs were missed, repeated or came too early."""
+"""Finding the stored days that are out of step, because runs were missed, repeated or came too early."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,34 +10,30 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
 from tillhouse.jobs.ingest import ingest_days
-from tillhouse.operators.days import distinct_days
+from tillhouse.operators.days import compare_days, distinct_days
 from tillhouse.operators.stacking import stack
+from tillhouse.plans.fact import fact_measures
+from tillhouse.plans.marts import MARTS, Mart
 from tillhouse.schemas import SourceTable
 from tillhouse.session import materialize
 from tillhouse.sources.inputs import Source
 from tillhouse.warehouse import Warehouse
 
 
-def compare_days(source_rows: DataFrame, staged_rows: DataFrame) -> DataFrame:
-    """Per day, the number of rows on each side and whether the sides ``differ`` in any value or number of copies.
-
-    Each row adds its 64-bit hash to its day on one side and takes it away on the other. Only these sums are
-    shuffled, so two tables of any size are compared without joining them.
-    """
-    names = source_rows.columns
-    # The hash passes over nulls, so it is also told where they are.
-    digest = F.xxhash64(*names, *(F.isnull(name) for name in names)).cast("decimal(20,0)")
-    is_source = F.col("side") == "source"
-    days = stack({"source": source_rows, "staged": staged_rows}, label="side").groupBy(day_of().alias("created_date"))
-    return days.agg(
-        F.count_if(is_source).alias("source_rows"),
-        F.count_if(~is_source).alias("staged_rows"),
-        (F.sum(F.when(is_source, digest).otherwise(-digest)) != 0).alias("differ"),
-    )
-
-
 def resync(source: Source, warehouse: Warehouse, table: SourceTable, days: Collection[date]) -> DataFrame:
     """Ingest again those of ``days`` on which staging differs from the source; return the comparison made before."""
-    compared = materialize(compare_days(source.read(table, days), warehouse.read(table, days)), "compared-days")
-    ingest_days(source, warehouse, distinct_days(compared.where("differ"), "created_date"), tables=[table])
+    compared = compare_days(source.read(table, days), warehouse.read(table, days), day_of())
+    compared = materialize(compared, "compared-days")
+    ingest_days(source, warehouse, distinct_days(compared.where("differ"), "date"), tables=[table])
     return compared
+
+
+def audit_marts(warehouse: Warehouse, days: Collection[date] | None = None, marts: Sequence[Mart] = MARTS) -> DataFrame:
+    """Compare each stored mart, day by day, with what the stored fact and dimensions would give now."""
+    measures = fact_measures(warehouse.fact.read(days))
+
+    def compared(mart: Mart) -> DataFrame:
+        expected = mart.label(mart.figures(measures), warehouse.dimension(mart.dimension).read())
+        return compare_days(expected, warehouse.mart(mart).read(days), F.col("date"))
+
+    return stack({mart.name: compared(mart) for mart in marts}, label="mart")

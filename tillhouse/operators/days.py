@@ -8,6 +8,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import checksum
+from tillhouse.operators.stacking import stack
+
 
 def distinct_days(rows: DataFrame, day: Column | str) -> list[date | None]:
     """The days that occur in ``rows``, in order, with ``None`` first if some row has no day."""
@@ -28,3 +31,18 @@ def fill_days(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.date_add("date", "_offset").alias("date"),
         *(F.when(F.col("_offset") == 0, F.col(name)).alias(name) for name in figures),
     )
+
+
+def compare_days(expected: DataFrame, stored: DataFrame, day: Column) -> DataFrame:
+    """Per ``date``, the rows on each side and whether the sides ``differ`` in any value or number of copies.
+
+    Each row adds its hash to its day on one side and takes it away on the other. Only these sums are shuffled,
+    so two tables of any size are compared without joining them.
+    """
+    is_expected, digest = F.col("side") == "expected", checksum(*expected.columns)
+    days = stack({"expected": expected, "stored": stored}, label="side").groupBy(day.alias("date"))
+    return days.agg(
+        F.count_if(is_expected).alias("expected_rows"),
+        F.count_if(~is_expected).alias("stored_rows"),
+        (F.sum(F.when(is_expected, digest).otherwise(-digest)) != 0).alias("differ"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_fields import split_record, typed_value
+from tillhouse.functions.csv_fields import respelled, split_record, typed_value
 from tillhouse.schemas import TEXT, SourceTable
 from tillhouse.sources.landing import LANDING_PREFIX
 
@@ -17,17 +17,18 @@ def records_of(records: DataFrame, table: SourceTable) -> DataFrame:
     return records.where(F.col("file_path").startswith(f"{LANDING_PREFIX}/{table.name}/"))
 
 
-def parse_records(records: DataFrame, table: SourceTable) -> DataFrame:
+def parse_records(records: DataFrame, table: SourceTable, forgiving: bool = False) -> DataFrame:
     """The table's data records, each with ``problem`` and the table's typed columns.
 
     ``problem`` is null for a good record, ``shape`` for broken quoting or a wrong number of fields, and
     otherwise the name of the first column that cannot be read. A good record keeps only its typed columns,
-    and a bad one only its ``record_text``.
+    and a bad one only its ``record_text``. ``forgiving`` also accepts what ``respelled`` can put right.
     """
     data = records_of(records, table).where(F.col("record_no") != HEADER_RECORD_NO)
     split = data.withColumn("_fields", split_record(F.col("record_text")))
     texts = {column: F.get("_fields", position) for position, column in enumerate(table.schema)}
-    typed = split.withColumns({column.name: typed_value(text, column.dataType) for column, text in texts.items()})
+    spelled = {column: respelled(text, column.dataType) for column, text in texts.items()} if forgiving else texts
+    typed = split.withColumns({column.name: typed_value(text, column.dataType) for column, text in spelled.items()})
     problem = F.when(F.col("_fields").isNull() | (F.size("_fields") != len(table.schema)), "shape")
     for column, text in texts.items():
         if column.dataType != TEXT:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.stacking import stack
-from tillhouse.quality import balances, completeness, keys, values
+from tillhouse.quality import balances, completeness, keys, landed_files, values
 from tillhouse.schemas import CUSTOMERS, SOURCE_TABLES, TRANSACTIONS
 from tillhouse.sources.inputs import DataFolder
 
@@ -49,6 +49,12 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack({table.name: values.profile(data.raw(table)) for table in SOURCE_TABLES})
 
 
+def name_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores, employees, customers and products whose name was staged in several spellings."""
+    data, masters = DataFolder(spark, data_dir), TRANSACTIONS.parents
+    return stack({table.name: values.spelling_variants(data.raw(table), *table.schema.names[:2]) for table in masters})
+
+
 def transaction_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the stores, quantities, payment methods and hours of the delivered rows shift from week to week."""
     watched = {name: F.col(name) for name in ("store_id", "quantity", "payment_method")}
@@ -78,6 +84,11 @@ def arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.arrival_curve(DataFolder(spark, data_dir).transactions)
 
 
+def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed file with its size, whether its header is the declared one, and whether it was landed twice."""
+    return landed_files.file_inventory(DataFolder(spark, data_dir).landing_records)
+
+
 def landing_staging_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions on which the landed files and staging disagree."""
     data = DataFolder(spark, data_dir)

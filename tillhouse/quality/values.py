@@ -6,12 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from tillhouse.functions.dates import week_start
 from tillhouse.functions.numbers import total
 from tillhouse.operators.joins import skew_join
-from tillhouse.operators.stacking import stack
 from tillhouse.plans.sales import filled
 from tillhouse.schemas import TEXT
 from tillhouse.session import materialize
@@ -54,24 +52,35 @@ def rule_violations(rows: DataFrame, key: str) -> DataFrame:
 
 
 def profile(rows: DataFrame) -> DataFrame:
-    """One row per column with its nulls, exact distinct values, empty texts and longest text.
+    """One row per column with its nulls, exact distinct values, empty texts and longest text, from one scan.
 
-    Each column is read and counted on its own. That reads no more of a columnar table than one scan would, and is
-    about twice as fast as several distinct counts in one aggregation, which copy every row once per column.
+    All values are counted as narrow (column, text) pairs; several distinct counts in one aggregation would
+    instead make a full-width copy of every row for each column.
     """
+    texts = rows.select(*(F.col(name).cast("string") for name in rows.columns))
+    counts = texts.unpivot([], rows.columns, "column_name", "value").groupBy("column_name", "value").count()
+    every_column = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
+    value, count = F.col("value"), F.col("count")
+    is_text = F.col("column_name").isin([column.name for column in rows.schema if column.dataType == TEXT])
+    columns = counts.unionByName(every_column, allowMissingColumns=True).groupBy("column_name")
+    return columns.agg(
+        total(count).alias("row_count"),
+        total(F.when(value.isNull(), count)).alias("null_count"),
+        F.count(value).alias("distinct_count"),
+        F.when(is_text, total(F.when(value == "", count))).alias("empty_count"),
+        F.when(is_text, F.max(F.length(value))).cast("long").alias("max_length"),
+    )
+
 
-    def figures(column: StructField) -> DataFrame:
-        value, count, is_text = F.col(column.name), F.col("count"), column.dataType == TEXT
-        empty_count, max_length = total(F.when(value == "", count)), F.max(F.length(value))
-        return rows.groupBy(value).count().agg(
-            total(count).alias("row_count"),
-            total(F.when(value.isNull(), count)).alias("null_count"),
-            F.count(value).alias("distinct_count"),
-            (empty_count if is_text else F.lit(None)).cast("long").alias("empty_count"),
-            (max_length if is_text else F.lit(None)).cast("long").alias("max_length"),
-        )
-
-    return stack({column.name: figures(column) for column in rows.schema}, label="column_name")
+def spelling_variants(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """The names that an id has in several ``spellings`` which differ only in case, outer spaces or Unicode form.
+
+    Each spelling is a row of its own in the dimension, and so repeats the id's figures in the marts.
+    """
+    spellings = filled(rows, name).select(F.col(key).alias("key_value"), name).distinct()
+    names = spellings.groupBy("key_value", F.collate(F.trim(name), "UNICODE_CI").alias("as_read"))
+    counted = names.agg(F.min(name).alias("first_spelling"), F.count("*").alias("spellings"))
+    return counted.where("spellings > 1").drop("as_read")
 
 
 def weekly_drift(rows: DataFrame, watched: Mapping[str, Column]) -> DataFrame:

@@ -24,6 +24,11 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._file_system.makeQualified(self._location).toString()
+
     @cached_property
     def _location(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -54,7 +54,7 @@ def safety_copy(table: Table, change: str, rows: DataFrame) -> Iterator[DataFram
 def rewrite_days(
     table: DayTable,
     change: str,
-    affected: Callable[[DataFrame], DataFrame],
+    affected: Callable[[], DataFrame],
     rewritten: Callable[[DataFrame], DataFrame],
 ) -> list[date | None]:
     """Replace the days in which ``affected`` finds a row by their ``rewritten`` rows, and return those days.
@@ -65,7 +65,7 @@ def rewrite_days(
     for copy in unapplied_copies(table, change):
         table.replace(copy.read(), distinct_days(copy.read(), table.partition))
         mark_applied(copy)
-    days = distinct_days(affected(table.read()), table.partition)
+    days = distinct_days(affected(), table.partition)
     if days:
         with safety_copy(table, change, rewritten(table.read(days))) as rows:
             table.replace(rows, days)

@@ -64,8 +64,23 @@ class Warehouse:
         table.replace(rows)
         return table.read().select(*rows.columns)
 
+    def tables(self) -> list[Table]:
+        """Staging, dimensions, fact and marts."""
+        return [*map(self.staging, SOURCE_TABLES), *map(self.dimension, DIMENSIONS), self.fact, *map(self.mart, MARTS)]
+
     def register_views(self) -> None:
-        """Make the present content of staging, dimensions, fact and marts available to ``spark.sql`` by name."""
-        tables = [*map(self.staging, SOURCE_TABLES), *map(self.dimension, DIMENSIONS), self.fact]
-        for table in [*tables, *map(self.mart, MARTS)]:
+        """Make the present content of all tables available to this session's ``spark.sql`` by name."""
+        for table in self.tables():
             table.read().createOrReplaceTempView(table.folder.name)
+
+    def register_in_catalog(self, database: str) -> None:
+        """Declare all tables as external tables of ``database``, for dashboards. Call it again to add new days."""
+        for table in self.tables():
+            table.create()
+            name, is_daily = f"`{database}`.`{table.folder.name}`", isinstance(table, DayTable)
+            layout = f"USING parquet PARTITIONED BY ({table.partition})" if is_daily else "USING parquet"
+            statement = f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) {layout} LOCATION :path"
+            self.spark.sql(statement, args={"path": table.folder.uri})
+            if is_daily:
+                self.spark.catalog.recoverPartitions(name)
+            self.spark.catalog.refreshTable(name)
