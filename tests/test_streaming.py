@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import threading
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests.corner_shop import sale
 from tests.helpers import assert_matches_sql, assert_rows, at, frame, tuples
@@ -39,7 +41,35 @@ def feed_of(spark, *deliveries):
     return Feed(frame(spark, f"{DELIVERED_TRANSACTIONS.toDDL()}, number int", rows), F.col("number"))
 
 
-def test_scrambled_deliveries_with_copies_far_apart_give_the_same_tables(spark, data_dirs, monkeypatch):
+@pytest.fixture
+def crash_after_second_batch(monkeypatch):
+    """Each job dies once after writing its second batch but before saving its progress, and is started again."""
+    attach, attempt = DataStreamWriter.foreachBatch, threading.local()
+
+    def attach_crashing(writer, write):
+        is_first_attempt = attempt.number == 1
+
+        def write_and_crash(batch, number):
+            write(batch, number)
+            if number == 1 and is_first_attempt:
+                raise OSError("power cut")
+
+        return attach(writer, write_and_crash)
+
+    def replay_with_restart(job, *feeds):
+        attempt.number = 1
+        try:
+            replay(job, *feeds)
+        except StreamingQueryException:
+            attempt.number = 2
+            replay(job, *feeds)
+
+    monkeypatch.setattr(DataStreamWriter, "foreachBatch", attach_crashing)
+    monkeypatch.setattr(queries, "replay", replay_with_restart)
+
+
+@pytest.mark.usefixtures("crash_after_second_batch")
+def test_scrambled_deliveries_and_a_repeated_batch_give_the_same_tables(spark, data_dirs, monkeypatch):
     monkeypatch.setattr(Feed, "in_order_of", lambda rows, _: Feed(rows, F.floor(F.rand(11) * 3)))
 
     def check(query):
@@ -48,6 +78,12 @@ def test_scrambled_deliveries_with_copies_far_apart_give_the_same_tables(spark,
     in_parallel(spark, [partial(check, query) for query in ORDER_FREE])
 
 
+@pytest.mark.usefixtures("crash_after_second_batch")
+@pytest.mark.parametrize("query", [queries.stream_feed_health, queries.stream_product_offers])
+def test_the_state_store_survives_a_repeated_batch(spark, data_dirs, query):
+    assert_matches_sql(query(spark, data_dirs["small"]), query, data_dirs["small"])
+
+
 @pytest.mark.parametrize("write", ["append", "replace"])
 @pytest.mark.parametrize("is_written", [False, True])
 def test_a_crash_inside_a_batch_loses_and_doubles_nothing(spark, shop, warehouse, monkeypatch, write, is_written):

@@ -88,6 +88,12 @@ def microseconds_between(earlier: Column, later: Column) -> Column:
     return ((later - earlier).cast("decimal(24,6)") * 1_000_000).cast("long")
 
 
+def is_among(day: Column, days: Collection[date]) -> Column:
+    """True where ``day`` is one of ``days``; an unbroken stretch becomes two comparisons however long it is."""
+    spans = day_spans(days)
+    return day.between(*spans[0]) if len(spans) == 1 else day.isin(sorted(days))
+
+
 def created_on(days: Collection[date]) -> Column:
     """True for rows whose ``created_at`` falls on one of ``days``; the outer bounds reach the scan."""
     if not days:

@@ -88,7 +88,7 @@ def _judged(offered: DataFrame, base: BaseTables, table: SourceTable) -> DataFra
     rows = _with_is_orphan(offered.groupBy(*table.schema.names).count(), base, table)
     is_first = ~F.col("is_orphan")
     if table.editable:
-        position = F.struct(F.col("created_at").isNull().alias("is_last"), "created_at", *table.schema.names[1:-1])
+        position = F.struct(F.isnull("created_at"), "created_at", F.struct(*table.schema.names))
         firsts = rows.where(is_first).groupBy(table.key).agg(F.min(position).alias("first_position"))
         rows = skew_join(rows, firsts, [table.key], "left")
         is_first = position.eqNullSafe(F.col("first_position"))

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_of, process_day, process_days
+from tillhouse.functions.dates import day_of, is_among, process_day, process_days
 from tillhouse.jobs.ingest import ingest_range
 from tillhouse.jobs.steps import RERUN, RESUME, RunOptions, Step, run_stages
 from tillhouse.plans.dimensions import DIMENSIONS, Dimension
@@ -82,7 +82,7 @@ class Transform:
             names = mart.dimension.history(self.staging.read(mart.dimension.source))
         else:
             names = self.warehouse.dimension(mart.dimension).read()
-        rows = mart.label(figures.where(F.col("date").isin(days)), names)
+        rows = mart.label(figures.where(is_among(F.col("date"), days)), names)
         self.options.store(self.warehouse.mart(mart), rows, days)
 
 
