@@ -160,3 +160,4 @@ def test_a_backfill_equals_running_day_by_day(spark, data_dirs, warehouse, tmp_p
 
     for at_once, day_by_day in zip(published(warehouse), published(stepwise), strict=True):
         assert_rows(at_once.read(), tuples(day_by_day.read()))
+    assert Transform(stepwise, stepwise, as_of=True).audit().where("differ").isEmpty()

@@ -11,7 +11,7 @@ from tests.corner_shop import DAY, NEXT_DAY, sale
 from tests.helpers import assert_rows, at, data_files, frame, tuples
 from tillhouse.functions.dates import ONE_DAY, day_of
 from tillhouse.jobs import catalogue, customer_tables, landing_loads, privacy, repairs, source_insert
-from tillhouse.jobs.resync import audit_marts, resync
+from tillhouse.jobs.resync import resync
 from tillhouse.jobs.transform import Transform, backfill
 from tillhouse.operators.days import compare_days
 from tillhouse.plans.dimensions import DIM_CUSTOMERS
@@ -146,7 +146,7 @@ def test_the_audit_finds_marts_that_were_left_behind_by_a_corrected_fact(shop, w
     Transform(data, warehouse).run([DAY, NEXT_DAY])
     repairs.rebuild_fact(data.transactions.replace(5, 50, "quantity"), data.products, warehouse, [NEXT_DAY])
 
-    outdated = audit_marts(warehouse).where("differ").select("mart", "date")
+    outdated = Transform(data, warehouse).audit().where("differ").select("mart", "date")
     assert_rows(outdated, [(mart, NEXT_DAY) for mart in ("store_sales", "store_avg", "customer_avg", "top_product")])
 
 

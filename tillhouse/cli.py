@@ -19,7 +19,7 @@ from tillhouse.functions.dates import process_days
 from tillhouse.jobs import privacy, repairs, run_log, source_insert
 from tillhouse.jobs.alerts import log_alert, webhook_alert
 from tillhouse.jobs.ingest import ingest_range
-from tillhouse.jobs.resync import audit_marts, resync
+from tillhouse.jobs.resync import resync
 from tillhouse.jobs.steps import RunOptions, Step, StepFailed
 from tillhouse.jobs.transform import Transform, backfill
 from tillhouse.queries import QUERIES
@@ -67,7 +67,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 def _transform(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the dimensions and write the day before each logical date to the fact and the marts."""
     warehouse = Warehouse(spark, args.warehouse)
-    _report(Transform(warehouse, warehouse, _options(args)).run(process_days(*_dates(args))))
+    _report(Transform(warehouse, warehouse, _options(args), args.as_of).run(process_days(*_dates(args))))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -92,7 +92,8 @@ def _resync(spark: SparkSession, args: Namespace) -> None:
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Fail if a stored mart differs from what the stored fact and dimensions give for the same days."""
-    compared = audit_marts(Warehouse(spark, args.warehouse), process_days(*_dates(args)))
+    warehouse = Warehouse(spark, args.warehouse)
+    compared = Transform(warehouse, warehouse, as_of=args.as_of).audit(process_days(*_dates(args)))
     outdated = compared.where("differ").orderBy("date", "mart").collect()
     if outdated:
         raise CheckFailed("\n".join(f"{day.mart} is out of date for {day.date}" for day in outdated))
@@ -166,7 +167,7 @@ def _emit(rows: DataFrame, args: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    warehouse, source, dates, steps, output = (ArgumentParser(add_help=False) for _ in range(5))
+    warehouse, source, dates, steps, as_of, output = (ArgumentParser(add_help=False) for _ in range(6))
     warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--data", help="folder with a raw_<table>.parquet for each source table")
@@ -176,6 +177,7 @@ def _parser() -> ArgumentParser:
     steps.add_argument("--append", action="store_true", help="add to stored days instead of replacing them")
     steps.add_argument("--resume", action="store_true", help="skip what earlier runs have finished")
     steps.add_argument("--retries", type=int, default=0, help="further attempts at a failed step, 3 minutes apart")
+    as_of.add_argument("--as-of", action="store_true", help="use only the prices and names known on each day")
     output.add_argument("--output", help="new folder for the result as Parquet; by default its first rows are shown")
 
     parser = ArgumentParser(prog="tillhouse", description=__doc__)
@@ -191,11 +193,11 @@ def _parser() -> ArgumentParser:
     insert.add_argument("--base", required=True, help="root folder of the base tables")
     insert.add_argument("--delivery", required=True, help="name of the delivery; repeating a name adds nothing")
     command("ingest", _ingest, source, warehouse, dates, steps)
-    command("transform", _transform, warehouse, dates, steps)
+    command("transform", _transform, warehouse, dates, steps, as_of)
     command("backfill", _backfill, source, warehouse, dates, steps)
     command("catch-up", _catch_up, warehouse, steps).add_argument("--runs", required=True, help="the log, as Parquet")
     command("resync", _resync, source, warehouse, dates)
-    command("audit", _audit, warehouse, dates)
+    command("audit", _audit, warehouse, dates, as_of)
     command("register", _register, warehouse).add_argument("--database", default="default", help="it must exist")
     command("erase", _erase, warehouse).add_argument("--ids", required=True, help="text file with one id per line")
     command("compact", _compact, warehouse)

@@ -80,4 +80,4 @@ def compact(table: DayTable, min_file_bytes: int = 8 * 2**20) -> list[date | Non
         days = table.files().groupBy(table.partition).agg(F.count("*").alias("files"), F.avg("file_size").alias("size"))
         return days.where((F.col("files") > 1) & (F.col("size") < min_file_bytes))
 
-    return rewrite_days(table, "compact", fragmented, lambda rows: rows)
+    return rewrite_days(table, "compact", fragmented, lambda rows: rows) if table.folder.exists() else []

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_of, is_among, process_day, process_days
 from tillhouse.jobs.ingest import ingest_range
 from tillhouse.jobs.steps import RERUN, RESUME, RunOptions, Step, run_stages
+from tillhouse.operators.days import compare_days
+from tillhouse.operators.stacking import stack
 from tillhouse.plans.dimensions import DIMENSIONS, Dimension
 from tillhouse.plans.fact import build_fact, fact_measures
 from tillhouse.plans.marts import MARTS, Mart
@@ -46,6 +48,16 @@ class Transform:
         with closing(self._stages(sorted(days))) as stages:
             return run_stages("transform", self.warehouse, stages, self.options)
 
+    def audit(self, days: Sequence[date] | None = None) -> DataFrame:
+        """Compare each stored mart, day by day, with what this job would make of the stored fact now."""
+        measures = fact_measures(self.warehouse.fact.read(days))
+
+        def compared(mart: Mart) -> DataFrame:
+            expected = mart.label(mart.figures(measures), self._names(mart.dimension))
+            return compare_days(expected, self.warehouse.mart(mart).read(days), F.col("date"))
+
+        return stack({mart.name: compared(mart) for mart in self.marts}, label="mart")
+
     def _stages(self, days: list[date]) -> Iterator[list[Step]]:
         yield [Step(dim.name, days, partial(self._write_dimension, dim)) for dim in self.dimensions]
         yield [Step(FACT_STEP, days, self._write_fact)]
@@ -78,13 +90,14 @@ class Transform:
         self.options.store(self.warehouse.fact, fact, days)
 
     def _write_mart(self, mart: Mart, figures: DataFrame, days: Sequence[date]) -> None:
-        if self.as_of:
-            names = mart.dimension.history(self.staging.read(mart.dimension.source))
-        else:
-            names = self.warehouse.dimension(mart.dimension).read()
-        rows = mart.label(figures.where(is_among(F.col("date"), days)), names)
+        rows = mart.label(figures.where(is_among(F.col("date"), days)), self._names(mart.dimension))
         self.options.store(self.warehouse.mart(mart), rows, days)
 
+    def _names(self, dimension: Dimension) -> DataFrame:
+        if self.as_of:
+            return dimension.history(self.staging.read(dimension.source))
+        return self.warehouse.dimension(dimension).read()
+
 
 def transform(staging: Source, warehouse: Warehouse, logical_date: date, options: RunOptions = RERUN) -> list[Step]:
     """Process the day before ``logical_date``. ``staging`` is usually the warehouse itself."""

@@ -14,7 +14,8 @@ from tillhouse.operators.joins import skew_join
 from tillhouse.session import materialize
 
 _WORD_BITS = 64
-_ITERATIONS_PER_CUT = 2
+# The iterations between two cuts of the lineage share their shuffles of the memberships.
+_ITERATIONS_PER_CUT = 4
 
 
 def item_centrality(baskets: Baskets, iterations: int, damping: float) -> DataFrame:

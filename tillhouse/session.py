@@ -24,6 +24,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A lookup whose measured partitions are this small is hashed, which spares the large side a sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task can keep a sketch of a few kilobytes for every store and day, instead of sorting its rows by them.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # The jobs repeat the same plans for many tables and batches, so building and compiling them should be cheap.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -118,7 +118,6 @@ class DayTable(Table):
 
     def files(self) -> DataFrame:
         """The day, ``file_name`` and ``file_size`` of each file that holds rows."""
-        self.create()
         rows = self._reader().load(self.folder.path)
         return rows.select(self.partition, "_metadata.file_name", "_metadata.file_size").distinct()
 
