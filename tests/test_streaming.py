@@ -60,8 +60,10 @@ def crash_after_second_batch(monkeypatch):
         attempt.number = 1
         try:
             replay(job, *feeds)
-        except StreamingQueryException:
+        except StreamingQueryException as error:
+            assert "power cut" in str(error)
             attempt.number = 2
+            job().trigger(availableNow=True).start().awaitTermination()
             replay(job, *feeds)
 
     monkeypatch.setattr(DataStreamWriter, "foreachBatch", attach_crashing)
@@ -106,6 +108,11 @@ def test_a_crash_inside_a_batch_loses_and_doubles_nothing(spark, shop, warehouse
     assert_rows(sales.table.read().select("revenue", "sale_count"), [(30, 2)])
 
 
+def test_an_outlier_does_not_push_all_other_rows_into_one_delivery(spark):
+    feed = Feed.in_order_of(spark.range(90).union(spark.range(10**9, 10**9 + 1)), F.col("id"))
+    assert [feed.deliver_next() for _ in range(4)] == [True, True, True, False]
+
+
 def test_a_late_row_joins_two_sessions_across_midnight(spark, warehouse):
     times = ["2025-07-21 23:20:00", "2025-07-22 00:20:00", "2025-07-21 23:50:00"]
     evening, night, between = (sale(number, "C1", "P1", "S1", 1, time) for number, time in enumerate(times))

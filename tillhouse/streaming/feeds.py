@@ -33,12 +33,10 @@ class Feed:
 
     @classmethod
     def in_order_of(cls, rows: DataFrame, position: Column, deliveries: int = 3) -> Feed:
-        """Cut the range of the number ``position`` into equal parts; rows without one come first."""
-        low, high = rows.agg(F.min(position), F.max(position)).first()
-        if low == high:
-            return cls(rows, F.lit(1))
-        part = F.width_bucket(position, F.lit(low), F.lit(high), deliveries)
-        return cls(rows, F.least(F.coalesce(part, F.lit(1)), F.lit(deliveries)))
+        """Cut the rows by the number ``position`` into deliveries of similar size; rows without one come first."""
+        shares = [number / deliveries for number in range(1, deliveries + 1)]
+        ends = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
+        return cls(rows, sum((F.when(position > end, 1).otherwise(0) for end in ends[:-1]), F.lit(1)))
 
     def deliver_next(self) -> bool:
         """Move the next delivery into the inbox; false once there is none left."""

@@ -106,7 +106,9 @@ def track_offers(offers: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     )
 
     def write(changed: DataFrame, number: int) -> None:
-        table.merge(f"batch-{number}", changed, _with_changed_products)
+        if not table.merge(f"batch-{number}", changed, _with_changed_products):
+            # A batch that was merged before a stop must still be computed, or its state is not committed.
+            changed.count()
 
     return checkpointed(newest, warehouse, "track_offers").outputMode("update").foreachBatch(write)
 
