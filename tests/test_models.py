@@ -10,11 +10,15 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from tests.corner_shop import sale
 from tests.helpers import assert_rows, frame, open_duckdb, tuples
 from tillhouse.models import queries
 from tillhouse.models.categories import predicted_categories
+from tillhouse.models.clusters import customer_segments
 from tillhouse.models.demand import traffic_forecast
+from tillhouse.models.recommendations import recommend
 from tillhouse.models.repeat_purchase import repeat_purchase_scores
 from tillhouse.plain_sql import with_shared_sql
 from tillhouse.schemas import PRODUCTS
@@ -130,6 +134,16 @@ def test_recommendations_are_new_to_the_customer_and_beat_the_best_sellers(spark
         assert hits > best_seller_hits
 
 
+@pytest.mark.parametrize("customers", [["C1"], ["C1", "C2", "C3"]])
+def test_fewer_customers_than_clusters_are_no_obstacle(shop, customers):
+    data = shop(raw_transactions=[sale(8, "C3", "P1", "S1", 1, "2025-07-21 15:00:00")])
+    transactions = data.transactions.where(F.col("customer_id").isin(customers))
+
+    assert customer_segments(transactions, data.products).count() == len(customers)
+    unowned = [("C1", "unknown"), ("C3", "P2"), ("C3", "unknown")] if len(customers) > 1 else []
+    assert_rows(recommend(transactions, CUTOFF).select("customer_id", "product_id"), unowned)
+
+
 def test_categories_follow_the_words_of_the_name_in_any_case(spark):
     old, new = "2025-07-21 00:00:00", "2025-09-01 00:00:00"
     products = [

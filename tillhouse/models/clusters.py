@@ -18,7 +18,8 @@ def with_cluster(rows: DataFrame, point: Column, clusters: int, name: str, toler
         return rows.withColumn(name, F.lit(0))
     points = rows.withColumn("_point", array_to_vector(point))
     search = KMeans(k=clusters, featuresCol="_point", predictionCol=name, tol=tolerance, maxIter=100, seed=_SEED)
-    return search.fit(points).transform(points).drop("_point")
+    # The block solver fails when there are fewer distinct points than clusters.
+    return search.setSolver("row").fit(points).transform(points).drop("_point")
 
 
 def customer_segments(transactions: DataFrame, products: DataFrame, segments: int = 5) -> DataFrame:
