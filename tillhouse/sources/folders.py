@@ -54,11 +54,11 @@ class Folder:
         children = self._file_system.listStatus(self._location)
         return self / children[0].getPath().getName() if len(children) else None
 
-    def write_file(self, name: str, text: str = "") -> None:
-        """Write a small text file into the folder. An empty one serves as a marker that appears at once."""
+    def write_file(self, name: str, content: str | bytes = "") -> None:
+        """Write a small file into the folder. An empty one serves as a marker that appears at once."""
         stream = self._file_system.create((self / name)._location)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 
