@@ -64,12 +64,11 @@ class NearDuplicates:
         sketches = stored(texts.mapInArrow(self._sketch, schema), "sketches")
         by_set = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest", "n_shingles", "half_keys")
         sets = stored(by_set.agg(F.min("doc_id").alias("doc_id")), "sets")
-        lowest = self._connect(stored(_cells(sets), "cells"), texts)
+        copies = skew_join(sketches, sets.selectExpr("digest", "doc_id AS lowest"), ["digest"]).select("doc_id", "lowest")
+        lowest = lowest_connected(self._confirmed_links(stored(_cells(sets), "cells"), texts).union(copies))
 
-        labelled = sets.join(lowest.toDF("doc_id", "lowest"), "doc_id", "left")
-        labels = labelled.select("digest", F.coalesce("lowest", "doc_id").alias("lowest"))
-        component = F.when(F.col("doc_id").isNotNull(), F.coalesce("lowest", "doc_id"))
-        return skew_join(sketches, labels, ["digest"], "left").select(
+        component = F.coalesce("lowest", "doc_id")
+        return skew_join(sketches, lowest.toDF("doc_id", "lowest"), ["doc_id"], "left").select(
             "doc_id", "n_shingles", component.alias("component_id"), F.equal_null("doc_id", component).alias("kept")
         )
 
@@ -79,22 +78,23 @@ class NearDuplicates:
         rows = documents.select("doc_id", F.struct("*").alias("document"))
         return rows.join(dropped, "doc_id", "left_anti").distinct().select("document.*")
 
-    def _connect(self, cells: DataFrame, texts: DataFrame) -> DataFrame:
-        """Each linked ``node`` with the ``lowest`` id of its component."""
+    def _confirmed_links(self, cells: DataFrame, texts: DataFrame) -> DataFrame:
+        """Enough links between the members of cells to connect all that any links would."""
         texts = stored(skew_join(texts, cells.select("doc_id").distinct(), ["doc_id"]).distinct(), "candidates")
         members = skew_join(cells, cells.groupBy("cell").agg(self._tiles_for(F.lit(True)).alias("tiles")), ["cell"])
         # A member lies in two tiles, so the components of different tiles overlap and grow together.
         two_tiles = F.array_distinct(F.array(*(hashed_part(F.col("tiles"), "doc_id", F.lit(n)) for n in range(2))))
         tiled = members.select("cell", F.explode(two_tiles).alias("tile"), "doc_id", F.col("doc_id").alias("lowest"))
-        lowest = lowest_connected(self._links(tiled, texts))
+        links = self._links(tiled, texts)
 
         divided = members.where("tiles > 1").drop("tiles")
         if divided.isEmpty():
-            return lowest
+            return links
+        lowest = lowest_connected(links)
         texts = stored(self._linkable(texts.join(divided, "doc_id", "left_semi")), "candidates")
         divided = divided.join(texts, "doc_id", "left_semi").join(lowest.toDF("doc_id", "lowest"), "doc_id", "left")
         divided = stored(divided.withColumn("lowest", F.coalesce("lowest", "doc_id")), "cells")
-        return lowest_connected(lowest.union(self._links(self._tile_pairs(divided), texts)))
+        return lowest.union(self._links(self._tile_pairs(divided), texts))
 
     def _tiles_for(self, chosen: Column) -> Column:
         """An aggregate: how many tiles the ``chosen`` members fill."""
