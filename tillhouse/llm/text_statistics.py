@@ -65,17 +65,26 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Hashes rule out most texts. In the others the windows themselves are sorted, which makes equals neighbours."""
     count = F.size(words) - (_WINDOW - 1)
-    starts = F.sequence(F.lit(1), count)
+    all_differ = F.size(F.array_distinct(_runs(words, lambda left, right: F.xxhash64(left, right)))) == count
+    texts = _runs(words, lambda left, right: F.concat_ws(" ", left, right))
+    windows = F.transform(texts, lambda text, start: F.struct(text.alias("text"), start.alias("start")))
+    repeated = _let(F.sort_array(windows), _starts_of_repeats)
+    return F.when(count < 2, 0).when(all_differ, 0).otherwise(_let(repeated, _covered_words))
 
-    def hashed(start: Column) -> Column:
-        return F.xxhash64(F.concat_ws(" ", F.slice(words, start, _WINDOW)))
 
-    def placed(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", F.slice(words, start, _WINDOW)).alias("text"), start.alias("start"))
+def _runs(words: Column, join: Callable[[Column, Column], Column], length: int = _WINDOW) -> Column:
+    """Each run of ``length`` words, joined from two of half the length.
 
-    all_differ = F.size(F.array_distinct(F.transform(starts, hashed))) == count
-    repeated = _let(F.sort_array(F.transform(starts, placed)), _starts_of_repeats)
-    return F.when(count < 2, 0).when(all_differ, 0).otherwise(_let(repeated, _covered_words))
+    Slicing out every run would take quadratic time, because each ``slice`` copies the whole array.
+    """
+    if length == 1:
+        return words
+
+    def joined(halves: Column) -> Column:
+        count = F.size(halves) - length // 2
+        return F.zip_with(F.slice(halves, 1, count), F.slice(halves, 1 + length // 2, count), join)
+
+    return _let(_runs(words, join, length // 2), joined)
 
 
 def _starts_of_repeats(windows: Column) -> Column:
