@@ -12,7 +12,9 @@ import numpy as np
 _UNPLACED = -1
 _MOST_INJECTED_BINS = 12
 _MUTATED_BINS = 3
-_ORDER_NOISE = 0.03
+_FOUNDER_NOISE = 0.03
+# In strictly decreasing order, best fit would mostly rebuild the bins that were just dissolved.
+_REPAIR_NOISES = (0, 0.1, 1)
 
 
 class Island:
@@ -27,7 +29,7 @@ class Island:
     def founders(self, count: int) -> list[np.ndarray]:
         """Best fit in decreasing order, and in orders near it. So no result is worse than best-fit decreasing."""
         nothing = np.full(len(self.lengths), _UNPLACED)
-        return [self.best_fit(nothing, _ORDER_NOISE if number else 0) for number in range(count)]
+        return [self.best_fit(nothing, _FOUNDER_NOISE if number else 0) for number in range(count)]
 
     def evolve(self, packings: list[np.ndarray], generations: int, survivors: int) -> list[np.ndarray]:
         """Let one child per generation compete with the population; return the population, best first."""
@@ -38,7 +40,8 @@ class Island:
                 break
             receiver = ranking[self._random.integers(len(ranking), size=2).min()]
             donor = ranking[self._random.integers(len(ranking))]
-            child = self.best_fit(self.mutate(self.inject(population[donor], population[receiver])))
+            child = self.mutate(self.inject(population[donor], population[receiver]))
+            child = self.best_fit(child, self._random.choice(_REPAIR_NOISES))
             population = {cost: population[cost] for cost in ranking} | {self.cost(child): child}
             ranking = sorted(population)[:survivors]
         return [population[cost] for cost in ranking]
@@ -69,7 +72,7 @@ class Island:
         return np.where(_in_bins(packing, drawn), _UNPLACED, packing)
 
     def best_fit(self, packing: np.ndarray, noise: float = 0) -> np.ndarray:
-        """Put each unplaced item, the longest first, into the bin in which it leaves the least room."""
+        """Put each unplaced item into the bin in which it leaves the least room; the longest first, but for noise."""
         fills, items = self.fills(packing), np.flatnonzero(packing == _UNPLACED)
         items = items[np.argsort(-self.lengths[items] * self._random.normal(1, noise, len(items)), kind="stable")]
         unfilled = np.flatnonzero((fills > 0) & (fills < self.capacity))
