@@ -59,7 +59,7 @@ class RuleEnsemble:
 
 
 def fit_rule_ensemble(
-    features: Mapping[str, np.ndarray], labels: np.ndarray, trees: int = 30, depth: int = 3, penalty: float = 0.05
+    features: Mapping[str, np.ndarray], labels: np.ndarray, trees: int = 30, depth: int = 3, penalty: float = 0.15
 ) -> RuleEnsemble:
     """Fit to 0/1 ``labels``. The lasso weighs ``penalty * sqrt(rows)`` against the summed loss, as noise grows so.
 
