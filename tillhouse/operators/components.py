@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_join
-from tillhouse.session import materialize
+from tillhouse.session import Passes
 
 
 def lowest_connected(edges: DataFrame) -> DataFrame:
@@ -18,11 +18,11 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
 
     The lowest node of a component has no row of its own.
     """
-    ends = edges.columns
+    ends, passes = edges.columns, Passes("edges")
     ordered = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(ordered.where("high != low").distinct(), "edges")
+    edges = passes.store(ordered.where("high != low").distinct())
     while not _is_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = passes.store(_small_star(_large_star(edges)))
     return edges.toDF("node", "lowest")
 
 

@@ -80,7 +80,27 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and gives the optimizer the
     true size of an intermediate result that is used several times.
     """
-    path = (scratch_folder(rows.sparkSession, label) / "rows").path
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
+
+
+class Passes:
+    """``materialize`` for a loop in which each pass needs only the one before, whose files are then freed."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._last: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, self._label)
+        stored = _write_and_read(rows, folder)
+        if self._last:
+            self._last.remove()
+        self._last = folder
+        return stored
+
+
+def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = (folder / "rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
