@@ -11,11 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import as_if_large, assert_rows, executed_plan, frame
+from tillhouse.operators import basket_graph, baskets
 from tillhouse.operators.as_of import as_of_join
-from tillhouse.operators.basket_graph import item_centrality
+from tillhouse.operators.basket_graph import crossing_pairs, item_centrality
 from tillhouse.operators.baskets import Baskets, frequent_sets
 from tillhouse.operators.components import lowest_connected
 from tillhouse.operators.joins import skew_join
+from tillhouse.operators.pairs import tiled_pairs
 from tillhouse.operators.running import (
     max_before,
     median_of_ranks,
@@ -87,8 +89,7 @@ def test_medians_are_exact_with_large_ties(spark, rng):
     assert_rows(ranks.groupBy("key").agg(median_of_ranks("value")), expected)
 
 
-@pytest.mark.parametrize("short_history", [0, 3, 1000])
-def test_as_of_join_finds_the_version_that_held(spark, rng, short_history):
+def test_as_of_join_finds_the_version_that_held(spark, rng):
     versions = {(skewed_key(rng) or "c", rng.choice([None, *range(60)])): label for label in range(120)}
     rows = [(skewed_key(rng), rng.choice([None, *range(-5, 70)])) for _ in range(400)]
     expected = []
@@ -104,7 +105,6 @@ def test_as_of_join_finds_the_version_that_held(spark, rng, short_history):
         key="key",
         moment="moment",
         since="since",
-        short_history=short_history,
     )
     assert_rows(found, expected)
 
@@ -138,3 +138,29 @@ def test_centrality_equals_page_rank_on_the_pair_graph(spark, rng):
 
     found = item_centrality(baskets_of(spark, contents), iterations=3, damping=0.85)
     assert_rows(found, [(item, neighbours[item], score) for item, score in scores.items()])
+
+
+def counting(operator, counts):
+    """``operator``, noting how many rows each call makes."""
+
+    def counted(*arguments, **options):
+        rows = operator(*arguments, **options)
+        counts.append(rows.count())
+        return rows
+
+    return counted
+
+
+def test_giant_baskets_of_items_that_are_otherwise_bought_alone_make_no_pairs(spark, monkeypatch):
+    contents, made = [range(300 * n, 300 * n + 300) for n in range(4)] + [[item] for item in range(1200)] * 2, []
+    monkeypatch.setattr(baskets, "tiled_pairs", counting(tiled_pairs, made))
+    assert [level.count() for level in frequent_sets(baskets_of(spark, contents), min_count=3, max_size=2)] == [1200, 0]
+    assert made == [0]
+
+
+def test_counting_neighbours_does_not_pair_the_items_of_giant_baskets(spark, monkeypatch):
+    contents, made = [range(400), range(400), range(300), range(500, 900), [0, 500]], []
+    monkeypatch.setattr(basket_graph, "crossing_pairs", counting(crossing_pairs, made))
+    found = item_centrality(baskets_of(spark, contents), iterations=1, damping=0.85)
+    assert_rows(found.groupBy("neighbour_count").count(), [(399, 798), (400, 2)])
+    assert made == [1]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_join
@@ -10,34 +10,20 @@ from tillhouse.operators.running import max_before, with_running
 
 
 def as_of_join(
-    rows: DataFrame, versions: DataFrame, key: str, moment: str, since: str, short_history: int = 64
+    rows: DataFrame, versions: DataFrame, key: str, moment: str, since: str, how: str = "inner"
 ) -> DataFrame:
     """Give each row the columns of its key's last version with ``since`` at or before ``moment``.
 
     ``versions`` has one row per key and ``since``; a null ``since`` holds from the beginning of time.
-    Rows without a ``moment`` or without such a version are dropped.
+    Rows without a ``moment`` or without such a version are dropped, unless ``how`` is ``left``.
 
-    While no key has more than ``short_history`` versions, one join that tests each version's period is
-    cheapest. Longer histories would make that join quadratic, so they are merged on a timeline instead.
+    Versions and distinct moments are merged on one timeline, so the work is linear however long a history is.
     """
-    rows = rows.where(F.col(moment).isNotNull())
-    if versions.groupBy(key).count().where(F.col("count") > short_history).isEmpty():
-        return _by_period(rows, versions, key, moment, since)
-    return _by_timeline(rows, versions, key, moment, since)
-
-
-def _by_period(rows: DataFrame, versions: DataFrame, key: str, moment: str, since: str) -> DataFrame:
-    periods = versions.withColumn("_until", F.lead(since).over(Window.partitionBy(key).orderBy(since)))
-    has_begun = F.col(since).isNull() | (F.col(since) <= F.col(moment))
-    is_not_over = F.col("_until").isNull() | (F.col(moment) < F.col("_until"))
-    return skew_join(rows, periods, [key], condition=has_begun & is_not_over).drop("_until")
-
-
-def _by_timeline(rows: DataFrame, versions: DataFrame, key: str, moment: str, since: str) -> DataFrame:
     details = [name for name in versions.columns if name not in (key, since)]
     starts = versions.select(key, F.col(since).alias(moment), F.struct(since, *details).alias("_version"))
-    timeline = starts.unionByName(rows.select(key, moment).distinct(), allowMissingColumns=True)
+    questions = rows.where(F.col(moment).isNotNull()).select(key, moment).distinct()
+    timeline = starts.unionByName(questions, allowMissingColumns=True)
     is_question = F.col("_version").isNull()
     marked = with_running(timeline, [key], [moment, is_question], _held=max_before(F.col("_version")))
     answers = marked.where(is_question & F.col("_held").isNotNull())
-    return skew_join(rows, answers.select(key, moment, "_held.*"), [key, moment])
+    return skew_join(rows, answers.select(key, moment, "_held.*"), [key, moment], how)

@@ -1,7 +1,7 @@
 """The network in which two items are linked by the number of baskets that hold both.
 
-That network has a link for every pair in a basket, so it is never built. Its measures are computed on the
-basket memberships, whose number is linear in the input.
+That network has a link for every pair in a basket, so PageRank runs on the basket memberships instead, whose
+number is linear in the input. Only counting neighbours needs pairs, and not all of them.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.joins import skew_join
-from tillhouse.session import materialize
+from tillhouse.operators.pairs import tiled_pairs
+from tillhouse.session import Passes, materialize
 
-_WORD_BITS = 64
+_TILE_SIZE = 256
 # The iterations between two cuts of the lineage share their shuffles of the memberships.
 _ITERATIONS_PER_CUT = 4
 
@@ -27,8 +28,8 @@ def item_centrality(baskets: Baskets, iterations: int, damping: float) -> DataFr
         F.max(F.struct("size", "basket")).alias("largest"),
     )
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "graph-nodes")
-    members = skew_join(shared, nodes, ["item"])
-    members = materialize(members.selectExpr("basket", "node", "weight", "largest.basket AS largest"), "graph-members")
+    members = skew_join(shared, nodes, ["item"]).withColumn("largest", F.col("largest.basket"))
+    members = materialize(members.select("basket", "size", "node", "weight", "largest"), "graph-members")
 
     scored = nodes.join(_page_rank(nodes, members, iterations, damping), "node")
     counted = scored.join(_neighbours_beyond_largest_basket(members), "node", "left")
@@ -44,25 +45,36 @@ def _page_rank(nodes: DataFrame, members: DataFrame, iterations: int, damping: f
     real = members.selectExpr("basket", "node", "weight", "1L AS draw")
     links = real.unionByName(nodes.selectExpr("-1 - node AS basket", "node", "weight", "-baskets AS draw"))
     even_share = 1 / max(nodes.count(), 1)
-    scores = nodes.select("node", F.lit(even_share).alias("score"))
+    scores, passes = nodes.select("node", F.lit(even_share).alias("score")), Passes("graph-scores")
     for iteration in range(1, iterations + 1):
         paid = skew_join(links, scores, ["node"]).groupBy("basket")
         pools = paid.agg(F.sum(F.col("score") / F.col("weight")).alias("pool"))
         drawn = skew_join(links, pools, ["basket"]).groupBy("node")
         scores = drawn.agg(((1 - damping) * even_share + damping * F.sum(F.col("pool") * F.col("draw"))).alias("score"))
         if iteration % _ITERATIONS_PER_CUT == 0:
-            scores = materialize(scores, "graph-scores")
+            scores = passes.store(scores)
     return scores
 
 
 def _neighbours_beyond_largest_basket(members: DataFrame) -> DataFrame:
-    """Count the neighbours that an item's largest basket does not hold, as a union of bitmaps.
+    """Count the neighbours that an item's largest basket does not hold."""
+    ends = crossing_pairs(members).distinct().selectExpr(
+        "stack(2, node, largest, other_node, other_node, other_largest, node) AS (node, basket, neighbour)"
+    )
+    housemates = members.selectExpr("basket", "node AS neighbour")
+    further = skew_join(ends, housemates, ["basket", "neighbour"], "left_anti")
+    return further.groupBy("node").agg(F.count("*").alias("further"))
+
+
+def crossing_pairs(members: DataFrame) -> DataFrame:
+    """Each pair of nodes in a basket whose ``largest`` baskets differ, once per basket.
 
-    The largest basket is known by its size alone, so a single giant basket is never expanded.
+    Nodes with the same largest basket are known to be neighbours. A basket's nodes are therefore paired class by
+    class, and giant baskets that are disjoint, equal or nested give no pair at all.
     """
-    bit = F.expr(f"shiftleft(1L, int(node % {_WORD_BITS}))")
-    words = members.groupBy("basket", F.expr(f"node div {_WORD_BITS}").alias("word")).agg(F.bit_or(bit).alias("bits"))
-    reached = skew_join(members.where(F.col("basket") != F.col("largest")), words, ["basket"])
-    united = reached.groupBy("node", F.col("largest").alias("basket"), "word").agg(F.bit_or("bits").alias("reached"))
-    further = F.bit_count(F.col("reached").bitwiseAND(F.bitwise_not(F.zeroifnull("bits"))))
-    return skew_join(united, words, ["basket", "word"], "left").groupBy("node").agg(F.sum(further).alias("further"))
+    classes = members.select("basket", "size", "largest").distinct()
+    class_pairs = tiled_pairs(classes, ["basket"], "largest", tiles=F.ceil(F.col("size") / _TILE_SIZE))
+    nodes = members.select("basket", "largest", "node")
+    halves = skew_join(nodes, class_pairs, ["basket", "largest"])
+    pairs = skew_join(halves, nodes.toDF("basket", "other_largest", "other_node"), ["basket", "other_largest"])
+    return pairs.select("node", "largest", "other_node", "other_largest")

@@ -35,8 +35,9 @@ class Baskets:
 def frequent_sets(baskets: Baskets, min_count: int, max_size: int, tile_size: int = 256) -> Iterator[DataFrame]:
     """Yield the sets of 1, 2, ... ``max_size`` items that are in ``min_count`` baskets or more.
 
-    Each frame has the ascending ``item_1``, ``item_2``, ... and ``count``. Three things keep the work down:
+    Each frame has the ascending ``item_1``, ``item_2``, ... and ``count``. Four things keep the work down:
 
+    * An item is paired only if ``min_count`` baskets hold it together with some other.
     * A basket only extends a set by joining two frequent sets that it holds and that differ in their last item.
     * A frequent set must also be in some basket beyond the ``min_count - 1`` largest. So giant baskets propose
       no sets at all: each item carries one bit per giant, and their share of a count is read off those bits.
@@ -49,12 +50,15 @@ def frequent_sets(baskets: Baskets, min_count: int, max_size: int, tile_size: in
         giant_bit = F.when(F.col("basket") == basket, 1 << position).otherwise(giant_bit)
 
     members = baskets.members.withColumnRenamed("item", "item_1")
-    frequent = members.groupBy("item_1").agg(F.count("*").alias("count"), F.bit_or(giant_bit).alias("giants"))
-    frequent = materialize(frequent.where(F.col("count") >= min_count), "frequent-items")
-    yield frequent.drop("giants")
+    is_shared = F.col("size") > 1
+    counted = members.groupBy("item_1").agg(
+        F.count("*").alias("count"), F.count_if(is_shared).alias("shared"), F.bit_or(giant_bit).alias("giants")
+    )
+    frequent = materialize(counted.where(F.col("count") >= min_count), "frequent-items")
+    yield frequent.select("item_1", "count")
 
-    items = ["item_1"]
-    held = skew_join(members.where((F.col("size") > 1) & (giant_bit == 0)), frequent.drop("count"), items)
+    items, pairable = ["item_1"], frequent.where(F.col("shared") >= min_count).select("item_1", "giants")
+    held = skew_join(members.where(is_shared & (giant_bit == 0)), pairable, items)
     while len(items) < max_size:
         *shared, last = items
         pairs = tiled_pairs(held, ["basket", *shared], last, tiles=F.ceil(F.col("size") / tile_size))
