@@ -7,17 +7,20 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.plain_sql import plain_sql
 from tillhouse.schemas import DAY, MOMENT, PRICE
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import INPUT_SCHEMAS
 
 _PARSERS = {MOMENT: datetime.fromisoformat, DAY: date.fromisoformat, PRICE: Decimal}
@@ -115,3 +118,15 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     finally:
         for name in settings:
             spark.conf.unset(name)
+
+
+def stop_at_move(patch: pytest.MonkeyPatch, number: int) -> None:
+    """Let ``number`` files or markers be moved, and stop before the next."""
+    move, moves = Folder.move_to, count()
+
+    def move_or_stop(folder: Folder, target: Folder) -> None:
+        if next(moves) >= number:
+            raise KeyboardInterrupt
+        move(folder, target)
+
+    patch.setattr(Folder, "move_to", move_or_stop)

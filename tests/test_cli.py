@@ -36,7 +36,16 @@ def test_from_source_to_sql_and_upkeep(run, spark, shop, warehouse, tmp_path):
     assert "transactions 2025-07-21: 12 staged rows replaced by 6" in run("resync", *source, *target, *day)
     (tmp_path / "ids.txt").write_text("C1\n")
     run("erase", *target, "--ids", tmp_path / "ids.txt")
-    assert_rows(warehouse.read(CUSTOMERS).select("name"), [(None,), ("Budi",)])
+    assert_rows(warehouse.read(CUSTOMERS).select("name"), [("Budi",)])
+
+
+def test_from_hourly_inserts_over_landed_files_to_a_second_warehouse(run, shop, warehouse, tmp_path):
+    base, first, day = tmp_path / "base", tmp_path / "first", ("--date", "2025-07-22")
+    run("insert-hour", "--data", shop().path, "--base", base, "--hour", "2025-07-21T00", "--through", "2025-07-21T23")
+    run("ingest", "--from-base", base, "--warehouse", first, *day)
+    for command in (("load", "--landing", first, *day), ("dimensions",), ("recover", *day)):
+        run(*command, "--warehouse", warehouse.root.path)
+    assert_rows(warehouse.read(TRANSACTIONS).select("transaction_id"), [("T1",), ("T2",), ("T3",), ("T7",)])
 
 
 def test_streams_follow_an_inbox(run, shop, warehouse, tmp_path):

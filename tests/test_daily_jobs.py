@@ -5,17 +5,18 @@ from __future__ import annotations
 import io
 import json
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from tests.corner_shop import DAY, NEXT_DAY
-from tests.helpers import assert_rows, data_files, tuples
+from tests.helpers import as_if_large, assert_rows, data_files, tuples
 from tillhouse.functions.dates import ONE_DAY
 from tillhouse.jobs.alerts import Failure, webhook_alert
 from tillhouse.jobs.ingest import extract, ingest, ingest_range
 from tillhouse.jobs.run_log import catch_up
 from tillhouse.jobs.steps import RESUME, RunOptions, Step, StepFailed, run_stages
-from tillhouse.jobs.transform import Transform, backfill, transform
+from tillhouse.jobs.transform import Transform, backfill, rebuild_dimensions, transform
 from tillhouse.plans.dimensions import DIMENSIONS
 from tillhouse.plans.marts import CUSTOMER_AVG, MARTS, STORE_AVG, STORE_COUNT, STORE_SALES, TOP_PRODUCT
 from tillhouse.schemas import SOURCE_TABLES, STORES, TRANSACTIONS
@@ -56,6 +57,22 @@ def test_a_product_staged_twice_multiplies_the_fact_and_its_top_product_rows(sho
     assert_rows(warehouse.mart(TOP_PRODUCT).read(), leaders * 2)
 
 
+def test_one_day_of_a_store_mart_is_one_file(spark, shop, warehouse):
+    with as_if_large(spark):
+        transform(shop(), warehouse, NEXT_DAY)
+    assert [len(data_files(warehouse.mart(mart).folder.path)) for mart in MARTS if mart != CUSTOMER_AVG] == [1] * 4
+
+
+def test_a_failed_rebuild_keeps_its_dimension_and_stops_no_other(shop, warehouse):
+    rebuild_dimensions(shop(), warehouse)
+    data = shop(raw_stores=[("S3", "Store Three", None)])
+    # A damaged file, made up for the test.
+    Path(data.path, "raw_products.parquet").write_text("no Parquet")
+
+    assert list(rebuild_dimensions(data, warehouse)) == ["dim_products"]
+    assert [warehouse.dimension(dimension).read().count() for dimension in DIMENSIONS] == [3, 1, 2, 2]
+
+
 def test_appending_reruns_compound(shop, warehouse):
     data, appending = shop(), RunOptions(append=True)
     for _ in range(2):
@@ -73,7 +90,7 @@ def test_an_empty_day_lands_nothing_and_leaves_all_tables_readable(shop, warehou
     ingest(data, warehouse, DAY)
     transform(warehouse, warehouse, DAY)
 
-    assert not any(warehouse.landing(table).folder.exists() for table in SOURCE_TABLES)
+    assert not any(warehouse.landing(table).folder.names() for table in SOURCE_TABLES)
     for table in published(warehouse):
         assert table.folder.exists()
         assert (table.read().schema, table.read().count()) == (table.schema, 0)

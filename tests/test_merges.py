@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from tests.corner_shop import DAY, NEXT_DAY, sale
 from tests.helpers import assert_rows, at, data_files, frame, tuples
 from tillhouse.functions.dates import ONE_DAY, day_of
-from tillhouse.jobs import catalogue, customer_tables, landing_loads, privacy, repairs, source_insert
+from tillhouse.jobs import catalogue, customer_tables, landing_loads, repairs, source_insert
+from tillhouse.jobs.ingest import ingest_days
+from tillhouse.jobs.late_products import RecoveringFact
 from tillhouse.jobs.resync import resync
 from tillhouse.jobs.transform import Transform, backfill
 from tillhouse.operators.days import compare_days
-from tillhouse.plans.dimensions import DIM_CUSTOMERS
-from tillhouse.plans.marts import CUSTOMER_AVG
+from tillhouse.plans.marts import STORE_SALES
 from tillhouse.plans.sales import current_products
-from tillhouse.schemas import CUSTOMERS, FLAG, PRODUCTS, TRANSACTIONS, columns
+from tillhouse.schemas import CUSTOMERS, PRODUCTS, STORES, TRANSACTIONS
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import OFFERS, DataFolder
-from tillhouse.sources.tables import DayTable, Table
+from tillhouse.sources.tables import Table
 
 
 @pytest.fixture
@@ -40,6 +42,28 @@ def test_the_hourly_insert_keeps_refused_rows_and_takes_nothing_twice(shop, ware
     assert_rows(base.table(TRANSACTIONS).read().select("transaction_id"), [(f"T{n}",) for n in (1, 2, 3, 6, 7, 9)])
 
 
+def test_hourly_runs_seed_once_and_feed_the_ingest(shop, warehouse):
+    data = shop(raw_stores=[("S3", "Too Late", "2025-07-21 12:10:00")])
+    base = source_insert.BaseTables(warehouse.root / "base")
+    for hour in ("00", "12", "12", "23"):
+        source_insert.insert_hour(data, base, at(f"2025-07-21 {hour}:00"))
+    stamps = base.read(TRANSACTIONS).select("transaction_id", F.col("created_at").cast("string").substr(12, 15))
+    assert_rows(stamps, [("T1", "00:00:00"), ("T3", "12:00:00"), ("T2", "23:00:00")])
+    assert base.read(STORES).count() == 2
+
+    backfill(base, warehouse, NEXT_DAY, NEXT_DAY)
+    assert_rows(warehouse.mart(STORE_SALES).read(), [("S1", "Store One", DAY, 30.0), ("S2", "Store Two", DAY, 10.0)])
+
+
+@pytest.mark.parametrize("days", [None, [NEXT_DAY]])
+def test_an_insert_reads_only_the_stored_transactions_of_its_own_day(shop, warehouse, days):
+    data, base = shop(), source_insert.BaseTables(warehouse.root)
+    source_insert.insert_batches(data, base, "history")
+    plan = source_insert.judged(data.read(TRANSACTIONS, [NEXT_DAY]), base, TRANSACTIONS, days)
+    folders = {path.split("/")[-2] for path in plan.inputFiles() if "/transactions/" in path}
+    assert folders == {f"created_date={NEXT_DAY}"}
+
+
 def test_seeding_takes_whole_batches_until_the_threshold_and_none_later(spark, warehouse):
     hours = {"P1": 8, "P2": 9, "P3": 9, "P4": 10}
     rows = [{"product_id": name, "created_at": f"2025-07-21 {hour:02}:30:00"} for name, hour in hours.items()]
@@ -107,11 +131,53 @@ def test_misspelled_records_are_released_from_quarantine_once(shop, warehouse):
 
 
 def test_merging_landed_records_again_writes_no_file(awkward, warehouse):
-    target = DayTable(warehouse.root / "merged", columns(TRANSACTIONS.schema, inserted=FLAG))
-    landing_loads.merge_by_key(awkward.landing_records, target, TRANSACTIONS)
-    files = data_files(target.folder.path)
-    landing_loads.merge_by_key(awkward.landing_records, target, TRANSACTIONS)
-    assert files and data_files(target.folder.path) == files
+    landing_loads.merge_by_key(awkward.landing_records, warehouse, TRANSACTIONS)
+    files = data_files(warehouse.root.path)
+    landing_loads.merge_by_key(awkward.landing_records, warehouse, TRANSACTIONS)
+    assert files and data_files(warehouse.root.path) == files
+
+
+@pytest.mark.parametrize(("policy", "staged"), [("strict", ["C1"]), ("quarantine", ["C1", "C3", "C4"])])
+def test_landed_folders_are_loaded_as_they_lie(spark, warehouse, tmp_path, policy, staged):
+    root = Folder(spark, tmp_path / "landing")
+    # Files made up for the test; the second has a quote that is never closed.
+    files = ['h\nC1,"two\nlines, ""quoted""",,2025-07-20 08:00:00\n', 'h\nC2,"open,,\nC3,x,,\nC4,"y",,']
+    for number, content in enumerate(files):
+        (root / f"staging/customers/created_date={DAY}").write_file(f"{number}.csv", content)
+    (root / f"staging/customers/created_date={NEXT_DAY}").write_file("0.csv", "h\nC5,,,\n")
+
+    for _ in range(2):
+        faulty = landing_loads.load_folders(root, warehouse, [DAY], policy)
+    assert_rows(faulty, [("customers", f"staging/customers/created_date={DAY}/1.csv", 1)])
+    names = {"C1": 'two\nlines, "quoted"', "C3": "x", "C4": "y"}
+    assert_rows(warehouse.read(CUSTOMERS).select("customer_id", "name"), [(one, names[one]) for one in staged])
+
+
+def test_an_ingest_replaces_only_its_own_rows(shop, warehouse):
+    times = ["2025-07-21 10:00:00", "2025-07-23 10:00:00"]
+    records = [(n, "staging/transactions/a.csv", n + 2, f"L{n},C1,P1,E1,S1,1,,{time}") for n, time in enumerate(times)]
+    data = shop(landing_records=records)
+    landing_loads.load_with_quarantine(data.landing_records, warehouse, TRANSACTIONS)
+    for _ in range(2):
+        ingest_days(data, warehouse, [DAY, NEXT_DAY + ONE_DAY], tables=[TRANSACTIONS])
+    ids = ["L0", "L1", "T1", "T2", "T3", "T4", "T5", "T7"]
+    assert_rows(warehouse.read(TRANSACTIONS).select("transaction_id"), [(one,) for one in ids])
+
+
+def test_a_sale_waits_for_its_product_and_then_enters_its_own_day(shop, warehouse):
+    prices = [("4.00", "2025-07-23 09:00"), ("9.00", "2025-07-24 09:00")]
+    data = shop(raw_products=[("unknown", "Cocoa", "drinks", price, 5, time) for price, time in prices])
+    job, later = RecoveringFact(warehouse), [NEXT_DAY + ONE_DAY, NEXT_DAY + 2 * ONE_DAY]
+    job.process(data, [DAY, NEXT_DAY])
+    assert tuples(job.waiting.read().select("transaction_id")) == [("T4",)]
+    untouched = data_files(job.fact.day_folder(NEXT_DAY).path)
+
+    for days in (later, later, [DAY]):
+        job.process(data, days)
+    recovered = job.fact.read([DAY]).where("added_on > created_date")
+    assert_rows(recovered.select("transaction_id", "total_amount", "added_on"), [("T4", 12.0, later[0])])
+    assert (job.fact.read().count(), job.waiting.read().count()) == (7, 0)
+    assert data_files(job.fact.day_folder(NEXT_DAY).path) == untouched
 
 
 def test_only_days_with_late_rows_are_restated(shop, warehouse):
@@ -150,20 +216,6 @@ def test_the_audit_finds_marts_that_were_left_behind_by_a_corrected_fact(shop, w
     assert_rows(outdated, [(mart, NEXT_DAY) for mart in ("store_sales", "store_avg", "customer_avg", "top_product")])
 
 
-def test_erasing_a_customer_leaves_their_name_nowhere_and_changes_no_figure(spark, shop, warehouse):
-    data = shop(raw_customers=[("C3", "Dewi", None, "2025-07-22 08:00:00")])
-    backfill(data, warehouse, NEXT_DAY, NEXT_DAY + ONE_DAY)
-    untouched = data_files(warehouse.staging(CUSTOMERS).day_folder(NEXT_DAY).path)
-    privacy.erase_customers(warehouse, frame(spark, "customer_id string", [("C2",), ("C2",), ("nobody",), (None,)]))
-
-    left = [("C1", "Ani", "ani@mail.test"), ("C2", None, None), ("C3", "Dewi", None)]
-    for table in (warehouse.landing(CUSTOMERS), warehouse.staging(CUSTOMERS)):
-        assert_rows(table.read().select("customer_id", "name", "email"), left)
-    assert_rows(warehouse.dimension(DIM_CUSTOMERS).read(), [row[:2] for row in left])
-    assert_rows(warehouse.mart(CUSTOMER_AVG).read([DAY]), [("C1", "Ani", DAY, 35 / 3), ("C2", None, DAY, 6.25)])
-    assert data_files(warehouse.staging(CUSTOMERS).day_folder(NEXT_DAY).path) == untouched
-
-
 def test_customer_keys_never_change(shop, warehouse):
     customer_tables.assign_customer_keys(shop().customers, warehouse)
     later = shop(raw_customers=[("C0", "Eka", None, "2025-07-01 00:00:00")]).customers

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import threading
+from datetime import timedelta
 from functools import partial
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +19,7 @@ from tillhouse.schemas import TRANSACTIONS
 from tillhouse.session import in_parallel
 from tillhouse.sources.inputs import DELIVERED_TRANSACTIONS
 from tillhouse.sources.tables import DayTable
-from tillhouse.streaming import ingest, queries
+from tillhouse.streaming import ingest, monitor, queries
 from tillhouse.streaming.customers import Sessions
 from tillhouse.streaming.feeds import Feed, replay
 from tillhouse.streaming.stores import StoreSales, StoreTraffic, TopProducts
@@ -32,6 +34,7 @@ ORDER_FREE = [
     queries.stream_signup_purchases,
     queries.stream_landing_files,
     queries.stream_product_offers,
+    queries.stream_feed_health,
 ]
 
 
@@ -81,31 +84,64 @@ def test_scrambled_deliveries_and_a_repeated_batch_give_the_same_tables(spark, d
 
 
 @pytest.mark.usefixtures("crash_after_second_batch")
-@pytest.mark.parametrize("query", [queries.stream_feed_health, queries.stream_product_offers])
-def test_the_state_store_survives_a_repeated_batch(spark, data_dirs, query):
+def test_the_state_store_survives_a_repeated_batch(spark, data_dirs):
+    query = queries.stream_product_offers
     assert_matches_sql(query(spark, data_dirs["small"]), query, data_dirs["small"])
 
 
-@pytest.mark.parametrize("write", ["append", "replace"])
+@pytest.mark.parametrize(("job", "write"), [(StoreSales, 0), (StoreSales, 1), (TopProducts, 1)])
 @pytest.mark.parametrize("is_written", [False, True])
-def test_a_crash_inside_a_batch_loses_and_doubles_nothing(spark, shop, warehouse, monkeypatch, write, is_written):
+def test_a_crash_inside_a_batch_loses_and_doubles_nothing(spark, shop, warehouse, monkeypatch, job, write, is_written):
     first, second = (sale(number, "C1", "P1", "S1", number, "2025-07-21 10:00:00") for number in (1, 2))
     feed = feed_of(spark, [first], [first, second], [second])
-    sales = StoreSales(warehouse, current_products(shop().products))
+    running = job(warehouse, current_products(shop().products))
     feed.deliver_next()
-    sales.follow(feed.stream).trigger(availableNow=True).start().awaitTermination()
-    original = getattr(DayTable, write)
+    running.follow(feed.stream).trigger(availableNow=True).start().awaitTermination()
+    append, writes = DayTable.append, count()
 
     def crash(*arguments):
-        if is_written:
-            original(*arguments)
-        raise OSError("power cut")
+        is_fatal = next(writes) == write
+        if is_written or not is_fatal:
+            append(*arguments)
+        if is_fatal:
+            raise OSError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(DayTable, write, crash)
-        replay(lambda: sales.follow(feed.stream), feed)
-    replay(lambda: sales.follow(feed.stream), feed)
-    assert_rows(sales.table.read().select("revenue", "sale_count"), [(30, 2)])
+        patch.setattr(DayTable, "append", crash)
+        replay(lambda: running.follow(feed.stream), feed)
+    replay(lambda: running.follow(feed.stream), feed)
+    if job is StoreSales:
+        assert_rows(running.table.read().select("revenue", "sale_count"), [(30, 2)])
+    else:
+        assert_rows(running.leaders.read().select("product_id", "total_terjual"), [("P1", 3)])
+
+
+def test_one_late_row_writes_one_row_of_each_table(spark, shop, warehouse):
+    day = [sale(n, f"C{n}", f"P{n % 2 + 1}", f"S{n % 5}", 1, "2025-07-21 10:00:00") for n in range(20)]
+    late = sale(20, "C0", "P1", "S0", 1, "2025-07-21 09:50:00")
+    top, sessions = TopProducts(warehouse, shop().products), Sessions(warehouse)
+    for job in (top, sessions):
+        feed = feed_of(spark, day, [late])
+        replay(partial(job.follow, feed.stream), feed)
+    for table in (top.table, top.leaders, sessions.table):
+        assert tuples(table.log.read().where("change_no = 1").select("store_id")) == [("S0",)]
+
+
+def test_a_late_row_reaches_a_session_that_ends_days_later(spark, warehouse):
+    times = [at("2025-07-21 12:00") + timedelta(minutes=30 * step) for step in range(200)]
+    first, *rest = (sale(number, "C1", "P1", "S1", 1, time) for number, time in enumerate(times))
+    feed, sessions = feed_of(spark, rest, [first]), Sessions(warehouse)
+    replay(lambda: sessions.follow(feed.stream), feed)
+    assert_rows(sessions.table.read().drop("date"), [("C1", "S1", times[0], times[-1], 200, 200)])
+
+
+def test_the_feed_monitor_shows_a_store_whose_file_came_late(spark, warehouse):
+    timely = [sale(n, "C1", "P1", "S1", 1, f"2025-07-23 {hour}:05") for n, hour in enumerate((10, 10, 20))]
+    late = (*sale(3, "C1", None, "S2", 1, "2025-07-21 09:00")[:-1], "2025-07-23 10:30")
+    feed = feed_of(spark, timely, [late])
+    replay(lambda: monitor.watch_feed(feed.stream, warehouse), feed)
+    hours = monitor.feed_health(warehouse).read().withColumn("hour_start", F.hour("hour_start")).drop("date")
+    assert_rows(hours, [("S1", 10, 2, 0, 0), ("S1", 20, 1, 0, 0), ("S2", 10, 1, 1, 1)])
 
 
 def test_an_outlier_does_not_push_all_other_rows_into_one_delivery(spark):

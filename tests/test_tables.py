@@ -5,16 +5,15 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.awkward_data import TEXTS
-from tests.helpers import assert_rows, data_files, frame, tuples
+from tests.helpers import assert_rows, data_files, frame, stop_at_move, tuples
 from tillhouse.jobs.repairs import compact, remove_repeats
 from tillhouse.schemas import CUSTOMERS, DAY, TEXT, columns
 from tillhouse.session import scratch_folder
-from tillhouse.sources.rewrites import VersionedTable
-from tillhouse.sources.tables import DayTable
+from tillhouse.sources.keyed import KeyedTable, overwritten
+from tillhouse.sources.tables import DayTable, Table
 
 NOTES = columns(note=TEXT, date=DAY)
 MONDAY, TUESDAY, FRIDAY = date(2025, 7, 21), date(2025, 7, 22), date(2025, 7, 25)
@@ -27,16 +26,8 @@ def table(spark, warehouse):
     return notes
 
 
-@pytest.fixture
-def stop_in_mid_overwrite(spark, monkeypatch):
-    """Makes the next overwrite of a day table lose the old rows and stop before the new ones are in place."""
-
-    def lose_and_stop(table, _, days):
-        monkeypatch.undo()
-        table.replace(frame(spark, NOTES, []), days)
-        raise KeyboardInterrupt
-
-    monkeypatch.setattr(DayTable, "replace", lose_and_stop)
+def keyed_notes(warehouse):
+    return KeyedTable(Table(warehouse.root / "keyed", NOTES), ["note"])
 
 
 def test_replacing_days_empties_those_without_rows_and_leaves_others_alone(spark, table):
@@ -83,28 +74,64 @@ def test_compacting_joins_small_files_and_keeps_every_copy(spark, table):
     assert compact(table) == []
 
 
-@pytest.mark.usefixtures("stop_in_mid_overwrite")
+def test_a_large_day_is_compacted_into_the_fewest_files(spark, table):
+    for batch in range(9):
+        table.append(frame(spark, NOTES, [(f"{batch}-{number}", FRIDAY) for number in range(7)]))
+    before = tuples(table.read())
+
+    assert compact(table, rows_per_file=10) == [FRIDAY]
+    assert len(data_files(table.day_folder(FRIDAY).path)) == 7
+    assert_rows(table.read(), before)
+
+
+@pytest.mark.parametrize("moves", range(4), ids=["drafted", "emptied", "marked as emptied", "filled"])
 @pytest.mark.parametrize(("rewrite", "copies"), [(remove_repeats, 1), (compact, 2)])
-def test_a_stop_during_a_rewrite_loses_no_row(spark, table, rewrite, copies):
+def test_a_stop_during_a_rewrite_loses_no_row_and_leaves_no_copy(spark, table, monkeypatch, rewrite, copies, moves):
     table.append(frame(spark, NOTES, [("a", MONDAY)]))
-    with pytest.raises(KeyboardInterrupt):
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stop_at_move(patch, moves)
         rewrite(table)
     rewrite(table)
     assert_rows(table.read(), [("a", MONDAY)] * copies + [("b", TUESDAY), ("c", None)])
+    assert len(data_files(table.folder.path)) == 3
 
 
-def test_a_versioned_table_takes_each_batch_once_and_ignores_a_failed_merge(spark, warehouse):
-    def opened():
-        return VersionedTable(warehouse.root / "versioned", NOTES)
-
-    rows = frame(spark, NOTES, [("a", MONDAY)])
-    assert opened().merge("week 1/2", rows, DataFrame.unionByName)
-    assert not opened().merge("week 1/2", rows, DataFrame.unionByName)
+def test_a_whole_table_is_replaced_all_or_nothing(spark, warehouse):
+    table, rows = Table(warehouse.root / "whole", NOTES), frame(spark, NOTES, [("a", MONDAY)])
+    table.replace(rows)
+    files = data_files(table.folder.path)
     with pytest.raises(Exception, match="broken"):
-        opened().merge("week 2/2", rows.withColumn("note", F.raise_error("broken")), DataFrame.unionByName)
+        table.replace(rows.union(rows.withColumn("note", F.raise_error("broken"))))
+    assert (tuples(table.read()), data_files(table.folder.path)) == ([("a", MONDAY)], files)
+
+    table.replace(rows.limit(0))
+    assert table.read().isEmpty()
+
 
-    assert opened().applied_batches() == ["week 1/2"]
-    assert_rows(opened().read(), [("a", MONDAY)])
+def test_a_keyed_table_takes_each_batch_once_and_ignores_failed_merges(spark, warehouse, monkeypatch):
+    def merge(batch, note, day):
+        return keyed_notes(warehouse).merge(batch, frame(spark, NOTES, [(note, day)]), overwritten)
+
+    assert merge("week 1/3", "a", MONDAY)
+    assert not merge("week 1/3", "a", FRIDAY)
+    with pytest.raises(Exception, match="broken"):
+        failing = frame(spark, NOTES, [("a", MONDAY)]).withColumn("date", F.raise_error("broken"))
+        keyed_notes(warehouse).merge("week 2/3", failing, overwritten)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stop_at_move(patch, 0)
+        merge("week 2/3", "a", TUESDAY)
+    assert merge("week 3/3", None, FRIDAY)
+    assert_rows(keyed_notes(warehouse).read(), [("a", MONDAY), (None, FRIDAY)])
+
+
+def test_a_merge_writes_only_what_it_changes_and_a_later_run_prunes_the_log(spark, warehouse):
+    notes = [(f"note {number}", MONDAY) for number in range(50)]
+    keyed_notes(warehouse).merge("all", frame(spark, NOTES, notes), overwritten)
+    keyed_notes(warehouse).merge("two", frame(spark, NOTES, [("note 0", FRIDAY), notes[1]]), overwritten)
+    assert keyed_notes(warehouse).log.read().count() == 51
+
+    KeyedTable.of_log(*warehouse.further_tables()).compact()
+    assert_rows(keyed_notes(warehouse).log.read().select(*NOTES.names), [("note 0", FRIDAY), *notes[1:]])
 
 
 def test_the_ledger_remembers_days_with_gaps(warehouse):

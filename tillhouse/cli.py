@@ -11,23 +11,25 @@ import os
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import process_days
-from tillhouse.jobs import privacy, repairs, run_log, source_insert
+from tillhouse.jobs import landing_loads, privacy, repairs, run_log, source_insert
 from tillhouse.jobs.alerts import log_alert, webhook_alert
 from tillhouse.jobs.ingest import ingest_range
+from tillhouse.jobs.late_products import RecoveringFact
 from tillhouse.jobs.resync import resync
 from tillhouse.jobs.steps import RunOptions, Step, StepFailed
-from tillhouse.jobs.transform import Transform, backfill
+from tillhouse.jobs.transform import Transform, backfill, rebuild_dimensions
 from tillhouse.queries import QUERIES
 from tillhouse.schemas import SOURCE_TABLES
 from tillhouse.session import build_session, local_session
 from tillhouse.sources.database import Database
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import DELIVERED_TRANSACTIONS, DataFolder, Source
+from tillhouse.sources.keyed import KeyedTable
 from tillhouse.streaming.feeds import read_deliveries
 from tillhouse.streaming.jobs import TRANSACTION_JOBS
 from tillhouse.warehouse import Warehouse
@@ -59,6 +61,31 @@ def _insert(spark: SparkSession, args: Namespace) -> None:
     _emit(source_insert.insert_batches(_source(spark, args), base, args.delivery), args)
 
 
+def _insert_hour(spark: SparkSession, args: Namespace) -> None:
+    """Seed the master tables that are short, and insert the customers and transactions of each logical hour."""
+    base = source_insert.BaseTables(Folder(spark, args.base))
+    source_insert.insert_hours(_source(spark, args), base, args.hour, args.through or args.hour)
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Stage the CSV files that lie in the landing folders of the day before each logical date."""
+    warehouse, days = Warehouse(spark, args.warehouse), process_days(*_dates(args))
+    _emit(landing_loads.load_folders(Folder(spark, args.landing), warehouse, days, args.policy), args)
+
+
+def _dimensions(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the dimensions, each all or nothing."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if failed := rebuild_dimensions(warehouse, warehouse):
+        raise CheckFailed(f"not rebuilt: {', '.join(failed)}")
+
+
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """Extend the fact in which a sale waits for its product instead of being dropped."""
+    warehouse = Warehouse(spark, args.warehouse)
+    RecoveringFact(warehouse).process(warehouse, process_days(*_dates(args)))
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Land and stage the day before each logical date."""
     _report(ingest_range(_source(spark, args), Warehouse(spark, args.warehouse), *_dates(args), _options(args)))
@@ -105,15 +132,18 @@ def _register(spark: SparkSession, args: Namespace) -> None:
 
 
 def _erase(spark: SparkSession, args: Namespace) -> None:
-    """Erase the names and e-mail addresses of the listed customers."""
+    """Erase the listed customers everywhere, and keep their sales as anonymous ones."""
     privacy.erase_customers(Warehouse(spark, args.warehouse), spark.read.text(args.ids).toDF("customer_id"))
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the days of staging that consist of many small files."""
+    """Rewrite the days of staging that consist of needlessly many files, and prune the change logs."""
     warehouse = Warehouse(spark, args.warehouse)
     for table in SOURCE_TABLES:
-        print(f"{table.name}: {len(repairs.compact(warehouse.traced_staging(table)))} days rewritten")
+        print(f"{table.name}: {len(repairs.compact(warehouse.staging(table)))} days rewritten")
+    for keyed in filter(None, map(KeyedTable.of_log, warehouse.further_tables())):
+        keyed.compact()
+        print(f"{keyed.folder.name}: older versions pruned")
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -141,6 +171,8 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 def _source(spark: SparkSession, args: Namespace) -> Source:
     if args.data:
         return DataFolder(spark, args.data)
+    if args.from_base:
+        return source_insert.BaseTables(Folder(spark, args.from_base))
     login = {name: os.environ.get(f"TILLHOUSE_JDBC_{name.upper()}") for name in ("user", "password")}
     return Database(spark, args.jdbc_url, {name: value for name, value in login.items() if value})
 
@@ -172,6 +204,7 @@ def _parser() -> ArgumentParser:
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--data", help="folder with a raw_<table>.parquet for each source table")
     origin.add_argument("--jdbc-url", help="JDBC URL of the shops' database")
+    origin.add_argument("--from-base", help="root folder of the base tables that the insert fills")
     dates.add_argument("--date", required=True, type=date.fromisoformat, help="logical date, or the first of a range")
     dates.add_argument("--through", type=date.fromisoformat, help="last logical date of a range")
     steps.add_argument("--append", action="store_true", help="add to stored days instead of replacing them")
@@ -192,6 +225,15 @@ def _parser() -> ArgumentParser:
     insert = command("insert", _insert, source, output)
     insert.add_argument("--base", required=True, help="root folder of the base tables")
     insert.add_argument("--delivery", required=True, help="name of the delivery; repeating a name adds nothing")
+    hourly = command("insert-hour", _insert_hour, source)
+    hourly.add_argument("--base", required=True, help="root folder of the base tables")
+    hourly.add_argument("--hour", required=True, type=datetime.fromisoformat, help="such as 2025-07-21T09")
+    hourly.add_argument("--through", type=datetime.fromisoformat, help="last logical hour of a range")
+    load = command("load", _load, warehouse, dates, output)
+    load.add_argument("--landing", required=True, help="folder that holds staging/<table>/created_date=<day>")
+    load.add_argument("--policy", choices=landing_loads.POLICIES, default="strict", help="what a bad record leads to")
+    command("dimensions", _dimensions, warehouse)
+    command("recover", _recover, warehouse, dates)
     command("ingest", _ingest, source, warehouse, dates, steps)
     command("transform", _transform, warehouse, dates, steps, as_of)
     command("backfill", _backfill, source, warehouse, dates, steps)

@@ -1,4 +1,4 @@
-"""Strict reading of single CSV records.
+"""Strict reading of CSV records.
 
 ``from_csv`` forgives broken quoting and casts forgive padding and odd dates. A load that has to say
 why a record is bad cannot, so records and fields are checked against patterns first.
@@ -13,7 +13,8 @@ from pyspark.sql.types import DataType
 from tillhouse.schemas import MOMENT, PRICE, TEXT, WHOLE
 
 # One RFC 4180 field. Possessive quantifiers keep matching linear on very long text.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf'(?:{_QUOTED}|[^",\r\n]*+)'
 
 # The spelling that a field must have to be read as each type.
 _SPELLINGS = {
@@ -23,6 +24,12 @@ _SPELLINGS = {
 }
 
 
+def split_file(content: Column) -> Column:
+    """A file's records, which end at unquoted line feeds. Where quoting is broken, that line alone is a record."""
+    field = rf'(?:{_QUOTED}|[^",\n]*+)'
+    return F.regexp_extract_all(content, F.lit(rf"(?!\z)({field}(?:,{field})*+|[^\n]*+)(?:\n|\z)"), 1)
+
+
 def split_record(record: Column) -> Column:
     """The texts of a record's fields; null if the quoting is broken."""
     is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ONE_DAY = timedelta(days=1)
-_EPOCH = date(1970, 1, 1)
 
 # The chain's first trading day, and the logical date of the daily runs that process it.
 OPENING_DAY = date(2025, 7, 21)
@@ -47,6 +46,11 @@ def midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
+def instant(moment: datetime) -> Column:
+    """A time without a zone as a literal."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def duration(**parts: float) -> Column:
     """An interval literal; takes the keywords of ``timedelta``."""
     span = timedelta(**parts)
@@ -73,16 +77,6 @@ def month_start(moment: Column | str = "created_at") -> Column:
     return F.trunc(day_of(moment), "month")
 
 
-def as_instant(moment: Column) -> Column:
-    """A zoneless time read as UTC, whatever the session's zone. Watermarks accept only such instants."""
-    return F.timestamp_micros(microseconds_between(midnight(_EPOCH), moment))
-
-
-def as_wall_clock(instant: Column) -> Column:
-    """The reverse of ``as_instant``."""
-    return midnight(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
-
-
 def microseconds_between(earlier: Column, later: Column) -> Column:
     """The exact time from one timestamp to another."""
     return ((later - earlier).cast("decimal(24,6)") * 1_000_000).cast("long")

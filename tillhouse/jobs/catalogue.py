@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.picking import first_per_key
 from tillhouse.schemas import FLAG, PRODUCTS, columns
+from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.tables import Table
+from tillhouse.warehouse import Warehouse
 
 FLAGGED_CATALOGUE = columns(PRODUCTS.schema, inserted=FLAG)
 
 _DETAILS = ("product_name", "category", "price", "stock")
 
 
+def current_catalogue(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(Table(warehouse.root / "current_catalogue", PRODUCTS.schema), ["product_id"])
+
+
 def first_versions(products: DataFrame) -> DataFrame:
     """Each product as it was first entered."""
     return first_per_key(products, ["product_id"], [F.asc_nulls_last(name) for name in ("created_at", *_DETAILS)])

@@ -14,7 +14,7 @@ from tillhouse.operators.running import sum_before, with_running
 from tillhouse.plans.sales import filled, sales
 from tillhouse.schemas import AMOUNT, FLAG, MOMENT, REAL, TEXT, WHOLE, columns
 from tillhouse.session import scratch_folder
-from tillhouse.sources.rewrites import VersionedTable
+from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.tables import DayTable, Table
 from tillhouse.warehouse import Warehouse
 
@@ -35,6 +35,14 @@ CUSTOMER_TOTALS = columns(
 CUSTOMER_KEYS = columns(customer_key=WHOLE, customer_id=TEXT, first_seen_at=MOMENT, is_inferred=FLAG)
 
 
+def current_customers(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(Table(warehouse.root / "dim_customers_current", CURRENT_CUSTOMERS), ["customer_id"])
+
+
+def customer_totals(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(Table(warehouse.root / "customer_totals", CUSTOMER_TOTALS), ["customer_id"])
+
+
 def weekly_batches(rows: DataFrame, moment: str) -> list[Batch]:
     """Cut ``rows`` into one named batch per week of ``moment``, and one for rows without it.
 
@@ -54,7 +62,7 @@ def weekly_sales(transactions: DataFrame, products: DataFrame) -> list[Batch]:
 
 def upsert_customers(batches: Iterable[Batch], warehouse: Warehouse) -> DataFrame:
     """Merge batches of staged customers, in any order, into a dimension of current rows; return it."""
-    table = VersionedTable(warehouse.root / "dim_customers_current", CURRENT_CUSTOMERS)
+    table = current_customers(warehouse)
     for name, customers in batches:
         table.merge(name, customers, _newest_customer_rows)
     return table.read()
@@ -72,7 +80,7 @@ def _newest_customer_rows(stored: DataFrame, customers: DataFrame) -> DataFrame:
 
 def merge_customer_totals(batches: Iterable[Batch], warehouse: Warehouse) -> DataFrame:
     """Add batches of sales to each customer's lifetime totals, passing over those applied before; return them."""
-    table = VersionedTable(warehouse.root / "customer_totals", CUSTOMER_TOTALS)
+    table = customer_totals(warehouse)
     for name, sold in batches:
         table.merge(name, sold, _added_totals)
     return table.read().withColumn("revenue", F.col("revenue").cast("double"))

@@ -1,8 +1,9 @@
-WITH all_rows AS (${source_rows}),
-active AS (
-    SELECT DISTINCT customer_id, true AS is_active
-    FROM all_rows WHERE created_at::DATE > (SELECT max(created_at)::DATE - 60 FROM all_rows)
+WITH dormant AS (
+    SELECT customer_id, true AS is_dormant
+    FROM (${source_rows})
+    GROUP BY customer_id
+    HAVING max(created_at) < (${last_logical_date}) - 60 AND count(created_at) FILTER (table_name = 'customers') > 0
 )
-SELECT customer_id, CASE WHEN is_active THEN name END AS name, CASE WHEN is_active THEN email END AS email,
+SELECT customer_id, if(is_dormant, NULL, name) AS name, if(is_dormant, NULL, email) AS email,
        created_at, created_at::DATE AS created_date
-FROM raw_customers LEFT JOIN active USING (customer_id)
+FROM raw_customers LEFT JOIN dormant USING (customer_id)

@@ -5,19 +5,56 @@ Every load passes over what it has stored before, so running it again adds nothi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.picking import first_per_key
+from tillhouse.operators.stacking import stack
 from tillhouse.plans.records import HEADER_RECORD_NO, bad_records, good_records, parse_records, records_of
 from tillhouse.plans.sales import filled
-from tillhouse.schemas import TRANSACTIONS, SourceTable
+from tillhouse.schemas import SOURCE_TABLES, TRANSACTIONS, SourceTable
 from tillhouse.session import cached, in_parallel, materialize
-from tillhouse.sources.tables import DayTable
+from tillhouse.sources.folders import Folder
+from tillhouse.sources.landing import LANDING_PREFIX, LandingTable, folder_day
+from tillhouse.sources.tables import Days
 from tillhouse.warehouse import Warehouse
 
+POLICIES = ("strict", "quarantine")
+
+
+def load_folders(
+    root: Folder, warehouse: Warehouse, days: Days | None, policy: str, tables: Sequence[SourceTable] = SOURCE_TABLES
+) -> DataFrame:
+    """Stage the CSV files that lie in ``root/staging/<table>/created_date=<day>``, and leave them as they are.
+
+    ``strict`` rejects a file for one bad record; ``quarantine`` sets only that record aside. Returns the
+    ``table_name``, ``file_path`` and ``bad_count`` of the files that have bad records.
+    """
+    if policy not in POLICIES:
+        raise ValueError(f"unknown policy {policy!r}; choose from {', '.join(POLICIES)}")
+
+    def load(table: SourceTable) -> DataFrame:
+        records = LandingTable(root / LANDING_PREFIX / table.name, table.schema).records(days)
+        if policy == "strict":
+            return load_whole_files(records, warehouse, table).where("NOT loaded").select("file_path", "bad_count")
+        load_with_quarantine(records, warehouse, table)
+        refused = warehouse.quarantine(table).read().where(F.lit(True) if days is None else folder_day().isin(*days))
+        return refused.groupBy("file_path").agg(F.count("*").alias("bad_count"))
+
+    reports = in_parallel(warehouse.spark, [partial(load, table) for table in tables])
+    return stack({table.name: report for table, report in zip(tables, reports, strict=True)})
+
+
+def archive_records(records: DataFrame, warehouse: Warehouse) -> None:
+    """Keep landed records exactly as they came, under the day of their folder."""
+    dated = records.withColumn(warehouse.landed_records.partition, folder_day())
+    warehouse.landed_records.append_new_by_day(dated, ["file_path", "record_id"])
+
 
 def load_with_quarantine(records: DataFrame, warehouse: Warehouse, table: SourceTable) -> None:
     """Stage every good record of ``table`` and put every bad one in quarantine with its problem."""
@@ -30,8 +67,8 @@ def store_parsed(parsed: DataFrame, warehouse: Warehouse, table: SourceTable) ->
     in_parallel(
         warehouse.spark,
         [
-            lambda: warehouse.traced_staging(table).append_new_by_day(good_records(parsed), ["record_id"]),
-            lambda: warehouse.quarantine(table).append_new(bad_records(parsed), ["record_id"]),
+            lambda: warehouse.staging(table).append_records(good_records(parsed)),
+            lambda: warehouse.quarantine(table).append_new(bad_records(parsed), ["file_path", "record_id"]),
         ],
     )
 
@@ -39,7 +76,7 @@ def store_parsed(parsed: DataFrame, warehouse: Warehouse, table: SourceTable) ->
 def release_from_quarantine(warehouse: Warehouse, table: SourceTable) -> None:
     """Stage the quarantined records whose only fault is a harmless spelling. They stay in quarantine as evidence."""
     reread = parse_records(warehouse.quarantine(table).read().drop("problem"), table, forgiving=True)
-    warehouse.traced_staging(table).append_new_by_day(good_records(reread), ["record_id"])
+    warehouse.staging(table).append_records(good_records(reread))
 
 
 def load_whole_files(records: DataFrame, warehouse: Warehouse, table: SourceTable) -> DataFrame:
@@ -55,22 +92,21 @@ def load_whole_files(records: DataFrame, warehouse: Warehouse, table: SourceTabl
         )
         verdicts = materialize(verdicts, "file-verdicts")
         accepted = skew_join(parsed, verdicts.where("NOT loaded").select("file_path"), ["file_path"], "left_anti")
-        warehouse.traced_staging(table).append_new_by_day(accepted, ["record_id"])
+        warehouse.staging(table).append_records(accepted)
     return verdicts
 
 
 def with_staged_totals(verdicts: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add to each transaction file's verdict the rows and units that staging really holds from it."""
-    staged = warehouse.traced_staging(TRANSACTIONS).read().groupBy("file_path")
+    staged = warehouse.staging(TRANSACTIONS).read().groupBy("file_path")
     totals = staged.agg(F.count("*").alias("staged_rows"), total("quantity").alias("staged_quantity"))
     return verdicts.join(totals, "file_path", "left").fillna(0, ["staged_rows", "staged_quantity"])
 
 
-def merge_by_key(records: DataFrame, target: DayTable, table: SourceTable) -> None:
-    """Append the first good record of each id that ``target`` lacks, with ``inserted`` set; no file is rewritten.
+def merge_by_key(records: DataFrame, warehouse: Warehouse, table: SourceTable) -> None:
+    """Stage the first good record of each id that staging lacks; no file is rewritten.
 
     A landed copy may carry another time than the stored row, so the ids of all days are searched.
     """
-    identified = filled(good_records(parse_records(records, table)), table.key).select("record_id", *table.schema.names)
-    firsts = first_per_key(identified, [table.key], ["record_id"])
-    target.append_new(firsts.withColumn("inserted", F.lit(True)), [table.key])
+    identified = filled(good_records(parse_records(records, table)), table.key)
+    warehouse.staging(table).append_new(first_per_key(identified, [table.key], ["record_id"]), [table.key])

@@ -1,56 +1,152 @@
-"""Erasing customers' names and e-mail addresses, on request or once they have stayed away for too long.
+"""Taking customers out of the warehouse: for good on request, or just their names once they have stayed away.
 
-Ids, times and amounts stay, so no published figure changes.
+Both jobs search every table under the warehouse's root, including change logs and quarantined records, and rewrite
+only the days that hold such a customer. A stopped job is finished by running it again. Erase the source as well, or
+the next ingest of those days brings the customer back.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import midnight
 from tillhouse.operators.joins import skew_join
 from tillhouse.plans.dimensions import DIM_CUSTOMERS
+from tillhouse.plans.fact import fact_measures
 from tillhouse.plans.marts import CUSTOMER_AVG
-from tillhouse.schemas import CUSTOMERS
+from tillhouse.plans.records import HEADER_RECORD_NO, is_landed_for
+from tillhouse.plans.sales import filled
+from tillhouse.schemas import CUSTOMERS, TRANSACTIONS
 from tillhouse.session import in_parallel, materialize
-from tillhouse.sources.rewrites import rewrite_days
-from tillhouse.sources.tables import DayTable
+from tillhouse.sources.rewrites import finish_rewrite, rewrite, rewrite_days
+from tillhouse.sources.tables import Days, DayTable, Table
 from tillhouse.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 PERSONAL_COLUMNS = ("name", "customer_name", "email")
 
+Change = Callable[[DataFrame, Days | None], DataFrame]
+
 
 def dormant_customers(customers: DataFrame, transactions: DataFrame, since: date) -> DataFrame:
-    """The ids of the accounts with neither a purchase nor an edit on or after ``since``; older sales are not read."""
+    """The ids of the accounts from before ``since`` with no purchase or edit from then on; older sales are not read."""
     activity = customers.select("customer_id", "created_at").union(transactions.select("customer_id", "created_at"))
     active = activity.where(F.col("created_at") >= midnight(since)).select("customer_id").distinct()
-    return customers.select("customer_id").distinct().join(active, "customer_id", "left_anti")
+    older = customers.where(F.col("created_at") < midnight(since)).select("customer_id").distinct()
+    return older.join(active, "customer_id", "left_anti")
 
 
 def erase_customers(warehouse: Warehouse, customers: DataFrame) -> None:
-    """Blank the personal columns of ``customers`` in landing, staging, the customer mart and ``dim_customers``.
+    """Delete all rows about ``customers``, and keep their transactions as anonymous ones.
+
+    The customer mart comes last, since its anonymous row of a day is worked out anew from the fact.
+    """
+    ids, mart = _ids(customers), warehouse.mart(CUSTOMER_AVG)
+
+    def with_anonymous_row(rows: DataFrame, days: Days | None) -> DataFrame:
+        anonymous = CUSTOMER_AVG.figures(fact_measures(warehouse.fact.read(days).where("customer_id IS NULL")))
+        return filled(rows.where(~_is_erased()), "customer_id").unionByName(anonymous, allowMissingColumns=True)
+
+    others = [table for table in _customer_tables(warehouse) if table.folder.path != mart.folder.path]
+    in_parallel(warehouse.spark, [partial(_change, table, ids, F.lit(True), _erased) for table in others])
+    _change(mart, ids, F.lit(True), with_anonymous_row)
+
 
-    Only the days that still hold such a value are rewritten. Quarantined records and published reports are not
-    searched; erase the source as well, or the next ingest of those days brings the values back.
+def blank_customers(warehouse: Warehouse, customers: DataFrame) -> None:
+    """Blank the names and e-mail addresses of ``customers``. Ids, times and amounts stay, so no figure changes.
+
+    Their unparsed customer records are deleted, as a malformed one cannot be blanked with certainty.
     """
-    ids = materialize(customers.select("customer_id", F.lit(True).alias("is_erased")).distinct(), "erased-ids")
-    tables = (warehouse.landing(CUSTOMERS), warehouse.traced_staging(CUSTOMERS), warehouse.mart(CUSTOMER_AVG))
-    in_parallel(warehouse.spark, [partial(_erase, table, ids) for table in tables])
-    warehouse.dimension(DIM_CUSTOMERS).replace(DIM_CUSTOMERS.build(warehouse.read(CUSTOMERS)))
+    ids = _ids(customers)
+
+    def blank(table: Table) -> None:
+        personal = [name for name in table.schema.names if name in PERSONAL_COLUMNS]
+
+        def blanked(rows: DataFrame, _: Days | None) -> DataFrame:
+            changed = rows.where(_is_erased()).withColumns(dict.fromkeys(personal, F.lit(None)))
+            # These two hold a row per name, and now all of a customer's names are one.
+            is_by_name = table.folder.name in (DIM_CUSTOMERS.name, CUSTOMER_AVG.table)
+            return rows.where(~_is_erased()).union(changed.distinct() if is_by_name else changed)
+
+        if personal:
+            _change(table, ids, F.coalesce(*personal).isNotNull(), blanked)
+        elif "record_text" in table.schema.names:
+            is_account = is_landed_for(CUSTOMERS)
+            _change(table, ids, is_account, lambda rows, _: rows.where(~(_is_erased() & is_account)))
+
+    in_parallel(warehouse.spark, [partial(blank, table) for table in _customer_tables(warehouse)])
+
+
+def _ids(customers: DataFrame) -> DataFrame:
+    ids = filled(customers, "customer_id").selectExpr("customer_id AS erased_id", "true AS is_listed")
+    return materialize(ids.distinct(), "erased-ids")
 
 
-def _erase(table: DayTable, ids: DataFrame) -> None:
-    personal = [name for name in table.schema.names if name in PERSONAL_COLUMNS]
+def _is_erased() -> Column:
+    return F.col("is_listed").isNotNull()
+
+
+def _customer_tables(warehouse: Warehouse) -> list[Table]:
+    tables = [*map(warehouse.landing, (CUSTOMERS, TRANSACTIONS)), *warehouse.tables(), *warehouse.further_tables()]
+    return [table for table in tables if {"customer_id", "record_text"} & set(table.schema.names)]
+
+
+def _change(table: Table, ids: DataFrame, is_exposed: Column, change: Change) -> None:
+    """Apply ``change`` to the days, or the whole table, in which an erased customer has an exposed row."""
+
+    def flagged(days: Days | None = None) -> DataFrame:
+        customer = _customer_of_record() if "record_text" in table.schema.names else F.col("customer_id")
+        return skew_join(table.read(days).withColumn("erased_id", customer), ids, ["erased_id"], "left")
 
     def exposed() -> DataFrame:
-        return skew_join(table.read().where(F.coalesce(*personal).isNotNull()), ids, ["customer_id"], "left_semi")
+        return flagged().where(_is_erased() & is_exposed)
+
+    if (table.folder / "_spark_metadata").exists():
+        if not exposed().isEmpty():
+            log.warning("%s belongs to a file sink and cannot be rewritten; rebuild it", table.folder.name)
+    elif isinstance(table, DayTable):
+        rewrite_days(table, exposed, lambda days: change(flagged(days), days))
+    else:
+        finish_rewrite(table)
+        if not exposed().isEmpty():
+            rewrite(table, change(flagged(), None))
+
+
+def _erased(rows: DataFrame, _: Days | None) -> DataFrame:
+    if "record_text" in rows.columns:
+        text = F.when(_is_erased(), _record_without_customer()).otherwise(F.col("record_text"))
+        return rows.where(~(_is_erased() & is_landed_for(CUSTOMERS))).withColumn("record_text", text)
+    if "transaction_id" not in rows.columns:
+        return rows.where(~_is_erased())
+    identifying = [name for name in rows.columns if name in ("customer_id", *PERSONAL_COLUMNS)]
+    return rows.withColumns({name: F.when(~_is_erased(), F.col(name)) for name in identifying})
+
+
+def _customer_of_record() -> Column:
+    """The id's place between commas, without quotes, so that it is found in a malformed record too."""
+    place = F.when(is_landed_for(CUSTOMERS), 0).when(is_landed_for(TRANSACTIONS), 1)
+    named = F.translate(F.get(F.split("record_text", ",", 3), place), '"', "")
+    return F.when((F.col("record_no") != HEADER_RECORD_NO) & (named != ""), named)
+
+
+def landed_customers(records: DataFrame) -> DataFrame:
+    """The ``table_name`` and ``customer_id`` of each landed customer or transaction record."""
+    table = F.coalesce(*(F.when(is_landed_for(table), table.name) for table in (CUSTOMERS, TRANSACTIONS)))
+    data = records.where((F.col("record_no") != HEADER_RECORD_NO) & table.isNotNull())
+    return data.select(table.alias("table_name"), _customer_of_record().alias("customer_id"))
+
+
+def _record_without_customer() -> Column:
+    """Quotes stay, so a transaction record is as well or as badly formed as before."""
 
-    def blanked(rows: DataFrame) -> DataFrame:
-        kept = {name: F.when(F.col("is_erased").isNull(), F.col(name)) for name in personal}
-        return skew_join(rows, ids, ["customer_id"], "left").withColumns(kept)
+    def blanked(piece: Column, place: Column) -> Column:
+        return F.when(place == 1, F.regexp_replace(piece, '[^"]+', "")).otherwise(piece)
 
-    rewrite_days(table, "erase", exposed, blanked)
+    return F.concat_ws(",", F.transform(F.split("record_text", ",", 3), blanked))

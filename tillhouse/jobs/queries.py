@@ -6,16 +6,17 @@ Every function writes to a new temporary warehouse and returns what the stored t
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import FIRST_LOGICAL_DATE, ONE_DAY, OPENING_DAY, day_range
+from tillhouse.functions.dates import FIRST_LOGICAL_DATE, ONE_DAY, OPENING_DAY, day_of, day_range, hour_start, midnight
 from tillhouse.functions.numbers import total
 from tillhouse.jobs import catalogue, customer_tables, landing_loads, privacy, repairs, run_log, source_insert
 from tillhouse.jobs.ingest import ingest, ingest_range
+from tillhouse.jobs.late_products import RecoveringFact
 from tillhouse.jobs.steps import RESUME, RunOptions
 from tillhouse.jobs.transform import FACT_STEP, Transform, backfill, transform
 from tillhouse.operators.stacking import stack
@@ -24,11 +25,11 @@ from tillhouse.plans.dimensions import DIM_CUSTOMERS, DIM_EMPLOYEES, DIM_PRODUCT
 from tillhouse.plans.fact import FACT_SCHEMA, fact_measures, staged_measures
 from tillhouse.plans.marts import CUSTOMER_AVG, MARTS, STORE_AVG, STORE_COUNT, STORE_SALES, TOP_PRODUCT, Mart
 from tillhouse.plans.sales import current_products, filled
-from tillhouse.schemas import CUSTOMERS, FLAG, PRODUCTS, SOURCE_TABLES, TRANSACTIONS, SourceTable, columns
+from tillhouse.schemas import AMOUNT, CUSTOMERS, PRODUCTS, SOURCE_TABLES, TRANSACTIONS, SourceTable
 from tillhouse.session import in_parallel, materialize, scratch_folder
 from tillhouse.sources.inputs import DataFolder
-from tillhouse.sources.rewrites import VersionedTable
-from tillhouse.sources.tables import DayTable, Table
+from tillhouse.sources.keyed import overwritten
+from tillhouse.sources.tables import Table
 from tillhouse.warehouse import Warehouse
 
 
@@ -40,12 +41,43 @@ def _last_logical_date(data: DataFolder) -> date:
     return (data.last_day() or OPENING_DAY) + ONE_DAY
 
 
+def _trading_days(data: DataFolder) -> list[date]:
+    return day_range(OPENING_DAY, data.last_day() or OPENING_DAY)
+
+
 def hourly_source_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer all raw rows to empty base tables hour by hour, and count what was inserted and refused."""
     base = source_insert.BaseTables(scratch_folder(spark, "base"))
     return source_insert.insert_batches(DataFolder(spark, data_dir), base, delivery="history")
 
 
+def logical_hour_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the insert for the first logical hour, catch up to the last, run that one twice, and list all stored rows."""
+    data, base = DataFolder(spark, data_dir), source_insert.BaseTables(scratch_folder(spark, "base"))
+    hours = stack({table.name: data.read(table).select(hour_start().alias("hour")) for table in SOURCE_TABLES})
+    first, last = hours.where(F.col("hour") >= midnight(OPENING_DAY)).agg(F.min("hour"), F.max("hour")).first()
+    if first:
+        source_insert.insert_hour(data, base, first)
+        source_insert.insert_hours(data, base, first + timedelta(hours=1), last - timedelta(hours=1))
+        for _ in range(2):
+            source_insert.insert_hour(data, base, last)
+    stored = stack({table.name: base.read(table).withColumn("row_id", F.col(table.key)) for table in SOURCE_TABLES})
+    details = stored.drop("table_name", "row_id", "created_at").columns
+    return stored.select("table_name", "row_id", *details, "created_at")
+
+
+def source_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert into the base tables, ingest every day from them and transform it; set the store marts side by side."""
+    data, warehouse = _open(spark, data_dir)
+    base, days = source_insert.BaseTables(scratch_folder(spark, "base")), _trading_days(data)
+    source_insert.insert_batches(data, base, "history", days)
+    backfill(base, warehouse, FIRST_LOGICAL_DATE, max(days, default=OPENING_DAY) + ONE_DAY)
+    marts = stack({m.name: warehouse.mart(m).read() for m in (STORE_SALES, STORE_COUNT, STORE_AVG, TOP_PRODUCT)})
+    figures = ["total_penjualan", "jumlah_transaksi", "avg_transaksi", "product_id", "product_name", "total_terjual"]
+    together = marts.groupBy("store_id", "date").agg(*(F.max(name).alias(name) for name in ["store_name", *figures]))
+    return together.select("store_id", "store_name", "date", *figures)
+
+
 def seed_below_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed empty master tables from hourly batches until each has reached its threshold."""
     base = source_insert.BaseTables(scratch_folder(spark, "base"))
@@ -57,7 +89,7 @@ def daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = _open(spark, data_dir)
     for logical_date in day_range(OPENING_DAY, OPENING_DAY + 2 * ONE_DAY):
         ingest(data, warehouse, logical_date, RunOptions(append=True))
-    staged = stack({table.name: warehouse.staging(table).read() for table in SOURCE_TABLES})
+    staged = stack({table.name: warehouse.staging(table).content() for table in SOURCE_TABLES})
     details = staged.drop("table_name", "created_date", "created_at").columns
     return staged.select("table_name", "created_date", *details, "created_at")
 
@@ -141,7 +173,8 @@ def transform_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_append_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage transactions as the logged ingest runs did, and count the copies that each one ended up with."""
     data, warehouse = _open(spark, data_dir)
-    staged = run_log.replay_ingest_runs(data.daily_runs, data.transactions, warehouse).read()
+    run_log.replay_ingest_runs(data.daily_runs, data.transactions, warehouse.staging(TRANSACTIONS))
+    staged = warehouse.staging(TRANSACTIONS).read()
     return staged.groupBy("transaction_id", "created_date").agg(
         F.count("*").alias("copies"), F.min("staged_at").alias("first_staged_at")
     )
@@ -246,7 +279,7 @@ def landing_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed transactions record by record, and list each one as staged or as quarantined with its problem."""
     data, warehouse = _open(spark, data_dir)
     landing_loads.load_with_quarantine(data.landing_records, warehouse, TRANSACTIONS)
-    staged, refused = warehouse.traced_staging(TRANSACTIONS).read(), warehouse.quarantine(TRANSACTIONS).read()
+    staged, refused = warehouse.staging(TRANSACTIONS).read(), warehouse.quarantine(TRANSACTIONS).read()
     records = staged.unionByName(refused, allowMissingColumns=True)
     return records.select("record_id", "problem", *TRANSACTIONS.schema.names)
 
@@ -256,7 +289,7 @@ def landing_quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = _open(spark, data_dir)
     landing_loads.load_with_quarantine(data.landing_records, warehouse, TRANSACTIONS)
     landing_loads.release_from_quarantine(warehouse, TRANSACTIONS)
-    staged = warehouse.traced_staging(TRANSACTIONS).read().withColumn("released", F.lit(True))
+    staged = warehouse.staging(TRANSACTIONS).read().withColumn("released", F.lit(True))
     refused = warehouse.quarantine(TRANSACTIONS).read().join(staged, "record_id", "left").fillna(False, ["released"])
     return refused.select("record_id", "problem", "released", "transaction_id", "quantity", "created_at")
 
@@ -268,7 +301,7 @@ def landing_load_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def load(table: SourceTable) -> DataFrame:
         landing_loads.load_with_quarantine(data.landing_records, warehouse, table)
         entity = {table.key: "entity_id", table.schema.names[1]: "entity_name"}
-        return warehouse.traced_staging(table).read().withColumnsRenamed(entity)
+        return warehouse.staging(table).read().withColumnsRenamed(entity)
 
     customers, products = in_parallel(spark, [partial(load, CUSTOMERS), partial(load, PRODUCTS)])
     return stack({CUSTOMERS.name: customers, PRODUCTS.name: products}).select(
@@ -279,10 +312,10 @@ def landing_load_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_merge_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each raw transaction once, merge in the landed ones whose id is new, and list the whole table."""
     data, warehouse = _open(spark, data_dir)
-    target = DayTable(warehouse.staging(TRANSACTIONS).folder, columns(TRANSACTIONS.schema, inserted=FLAG))
-    target.append(data.read(TRANSACTIONS).distinct().withColumn("inserted", F.lit(False)))
-    landing_loads.merge_by_key(data.landing_records, target, TRANSACTIONS)
-    return target.read().drop(target.partition)
+    staging = warehouse.staging(TRANSACTIONS)
+    staging.append(data.read(TRANSACTIONS).distinct())
+    landing_loads.merge_by_key(data.landing_records, warehouse, TRANSACTIONS)
+    return staging.read().select(*TRANSACTIONS.schema.names, F.col("file_path").isNotNull().alias("inserted"))
 
 
 def staging_remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,9 +323,8 @@ def staging_remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = _open(spark, data_dir)
 
     def clean(table: SourceTable) -> DataFrame:
-        delivered = data.raw(table)
-        staging = DayTable(warehouse.staging(table).folder, delivered.schema)
-        staging.append(delivered)
+        staging = warehouse.staging(table)
+        staging.append(data.read(table))
         before = materialize(staging.read().groupBy("created_date").count(), "rows-before")
         repairs.remove_repeats(staging)
         return stack({"before": before, "after": staging.read().groupBy("created_date").count()}, label="state")
@@ -323,6 +355,21 @@ def late_rows_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.withColumn("restated", F.max("late_rows").over(Window.partitionBy("date")) > 0)
 
 
+def late_product_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a fact in which sales wait for their product, the first week and then the rest; say what became of each."""
+    data, warehouse = _open(spark, data_dir)
+    days, job = _trading_days(data), RecoveringFact(warehouse)
+    in_parallel(spark, [partial(warehouse.staging(t).append, data.read(t, days)) for t in (PRODUCTS, TRANSACTIONS)])
+    for part in (days[:7], days[7:]):
+        job.process(warehouse, part)
+    rows = stack({"fact": job.fact.read(), "waiting": job.waiting.read()})
+    return rows.groupBy("transaction_id", "product_id", day_of().alias("date")).agg(
+        F.max("added_on").alias("added_on"),
+        F.count("added_on").alias("fact_rows"),
+        F.sum(F.col("total_amount").cast(AMOUNT)).cast("double").alias("total_amount"),
+    )
+
+
 def products_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each product as first entered, add the offered products whose id is new, and list the catalogue."""
     data, warehouse = _open(spark, data_dir)
@@ -335,8 +382,8 @@ def products_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 def products_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each product's current row, merge in the last offer for each id, and say what changed."""
     data, warehouse = _open(spark, data_dir)
-    table = VersionedTable(warehouse.root / "catalogue", PRODUCTS.schema)
-    table.merge("staged", current_products(data.products), DataFrame.unionByName)
+    table = catalogue.current_catalogue(warehouse)
+    table.merge("staged", current_products(data.products), overwritten)
     before = table.read()
     table.merge("offers", data.offers, catalogue.upserted)
     return catalogue.catalogue_changes(before, table.read())
@@ -361,10 +408,42 @@ def customer_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_tables.assign_customer_keys(data.transactions, warehouse, inferred=True)
 
 
-def dormant_customer_erasure(spark: SparkSession, data_dir: str, dormant_days: int = 60) -> DataFrame:
-    """Stage the customers, erase the names and addresses of those not seen for 60 days, and list what is left."""
+def _store_customer_tables(data: DataFolder, warehouse: Warehouse) -> None:
+    """Stage all customers and transactions, and build the customer dimension, the fact and the customer mart."""
+    job = Transform(data, warehouse, dimensions=[DIM_CUSTOMERS], marts=[CUSTOMER_AVG])
+    appends = [partial(warehouse.staging(table).append, data.read(table)) for table in (CUSTOMERS, TRANSACTIONS)]
+    in_parallel(warehouse.spark, [*appends, partial(job.run, data.days(TRANSACTIONS) or [OPENING_DAY])])
+
+
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill landing, staging, dimension, fact and mart, erase all who asked for it, and count each id's rows left."""
+    data, warehouse = _open(spark, data_dir)
+    landing_loads.archive_records(data.landing_records, warehouse)
+    _store_customer_tables(data, warehouse)
+    privacy.erase_customers(warehouse, data.erasure_requests)
+    landed, sources = privacy.landed_customers(warehouse.landed_records.read()), (CUSTOMERS, TRANSACTIONS)
+    places = {
+        **{f"landed_{table.name}": landed.where(F.col("table_name") == table.name) for table in sources},
+        **{f"staged_{table.name}": warehouse.read(table) for table in sources},
+        "dimension_rows": warehouse.dimension(DIM_CUSTOMERS).read(),
+        "fact_rows": warehouse.fact.read(),
+        "mart_rows": warehouse.mart(CUSTOMER_AVG).read(),
+    }
+    counts = (F.count_if(F.col("place") == name).alias(name) for name in places)
+    return stack(places, label="place").groupBy("customer_id").agg(*counts, F.sum("avg_pembelian").alias("mart_total"))
+
+
+def dormant_customer_erasure(
+    spark: SparkSession, data_dir: str, dormant_days: int = 60, logical_date: date | None = None
+) -> DataFrame:
+    """Fill landing, staging and the customer mart, blank those not seen for 60 days, and list the staged customers.
+
+    The days count back from ``logical_date``, by default that of the last successful ingest.
+    """
     data, warehouse = _open(spark, data_dir)
-    warehouse.staging(CUSTOMERS).append(data.customers)
-    since = _last_logical_date(data) - dormant_days * ONE_DAY
-    privacy.erase_customers(warehouse, privacy.dormant_customers(data.customers, data.transactions, since))
-    return warehouse.staging(CUSTOMERS).read()
+    warehouse.landing(CUSTOMERS).replace(data.customers)
+    _store_customer_tables(data, warehouse)
+    since = (logical_date or run_log.last_logical_date(data.daily_runs)) - dormant_days * ONE_DAY
+    dormant = privacy.dormant_customers(warehouse.read(CUSTOMERS), warehouse.read(TRANSACTIONS), since)
+    privacy.blank_customers(warehouse, dormant)
+    return warehouse.staging(CUSTOMERS).content()

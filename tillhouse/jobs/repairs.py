@@ -4,20 +4,19 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import created_on, day_of
 from tillhouse.operators.days import distinct_days
+from tillhouse.operators.joins import skew_join
 from tillhouse.plans.fact import build_fact, fact_measures
 from tillhouse.plans.marts import store_figures
-from tillhouse.schemas import DAY, REAL, TEXT, columns
-from tillhouse.sources.rewrites import mark_applied, rewrite_days, safety_copy, unapplied_copies
+from tillhouse.schemas import DAY, REAL, TEXT, WHOLE, columns, no_rows
+from tillhouse.sources.rewrites import rewrite_days
 from tillhouse.sources.tables import DayTable
 from tillhouse.warehouse import Warehouse
 
-_REMOVE_REPEATS = "remove_repeats"
-
 
 def is_late() -> Column:
     """True for a transaction that arrived after its day's run, which starts two midnights later."""
@@ -57,27 +56,39 @@ def restate_late_days(transactions: DataFrame, products: DataFrame, warehouse: W
 
 
 def remove_repeats(table: DayTable) -> list[date | None]:
-    """Keep one of each set of equal rows, rewriting only the days that hold copies; return those days.
+    """Keep one of each set of equal rows, rewriting only the days that hold copies; return those days."""
 
-    The cleaned rows are stored in full before any day is touched. If a run stops while it overwrites,
-    the next one appends that safety copy, which restores any lost day, and then cleans as usual.
-    """
-    for copy in unapplied_copies(table, _REMOVE_REPEATS):
-        table.append(copy.read())
-        mark_applied(copy)
-    repeated = table.read().groupBy(*table.schema.names).count().where(F.col("count") > 1)
-    days = distinct_days(repeated, table.partition)
-    if days:
-        with safety_copy(table, _REMOVE_REPEATS, table.read(days).distinct()) as cleaned:
-            table.replace(cleaned, days)
-    return days
+    def repeated() -> DataFrame:
+        return table.read().groupBy(*table.schema.names).count().where(F.col("count") > 1)
+
+    return rewrite_days(table, repeated, lambda days: table.read(days).distinct())
 
 
-def compact(table: DayTable, min_file_bytes: int = 8 * 2**20) -> list[date | None]:
-    """Rewrite the days that frequent appends have left in many files of under ``min_file_bytes`` on average."""
+def files_per_day(table: DayTable) -> DataFrame:
+    """Each day's number of data ``files`` and ``rows``."""
+    if not table.stored_days():
+        return no_rows(table.spark, columns(**{table.partition: DAY}, files=WHOLE, rows=WHOLE))
+    files = table.read_with_places().groupBy(table.partition, "file_name").count()
+    return files.groupBy(table.partition).agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
+
+
+def compact(table: DayTable, rows_per_file: int = 1_000_000) -> list[date | None]:
+    """Rewrite each day that has more files than its rows need into the fewest possible; return those days.
+
+    A row's new file follows from its place in its old one and the sizes of the files before that. So all new files
+    but one are full, and many tasks share a large day.
+    """
+    table = table.at(table.folder)
+    table.rows_per_file, file = rows_per_file, [table.partition, "file_name"]
 
     def fragmented() -> DataFrame:
-        days = table.files().groupBy(table.partition).agg(F.count("*").alias("files"), F.avg("file_size").alias("size"))
-        return days.where((F.col("files") > 1) & (F.col("size") < min_file_bytes))
+        return files_per_day(table).where(F.col("files") > F.ceil(F.col("rows") / rows_per_file))
+
+    def refiled(days: list[date | None]) -> DataFrame:
+        rows = table.read_with_places(days)
+        before = F.sum("count").over(Window.partitionBy(table.partition).orderBy("file_name")) - F.col("count")
+        offsets = rows.groupBy(*file).count().select(F.struct(*file).alias("file"), before.alias("rows_before"))
+        numbered = skew_join(rows.withColumn("file", F.struct(*file)), offsets, ["file"])
+        return numbered.repartition(table.partition, F.expr(f"(rows_before + row_index) div {rows_per_file}"))
 
-    return rewrite_days(table, "compact", fragmented, lambda rows: rows) if table.folder.exists() else []
+    return rewrite_days(table, fragmented, refiled, grouped=True)

@@ -18,7 +18,7 @@ from tillhouse.warehouse import Warehouse
 
 def resync(source: Source, warehouse: Warehouse, table: SourceTable, days: Collection[date]) -> DataFrame:
     """Ingest again those of ``days`` on which staging differs from the source; return the comparison made before."""
-    compared = compare_days(source.read(table, days), warehouse.read(table, days), day_of())
+    compared = compare_days(source.read(table, days), warehouse.staging(table).from_source(days), day_of())
     compared = materialize(compared, "compared-days")
     ingest_days(source, warehouse, distinct_days(compared.where("differ"), "date"), tables=[table])
     return compared

@@ -15,9 +15,8 @@ from tillhouse.operators.days import distinct_days
 from tillhouse.operators.joins import skew_join
 from tillhouse.plans.marts import MARTS, Mart
 from tillhouse.plans.sales import filled
-from tillhouse.schemas import MOMENT, TRANSACTIONS, columns
 from tillhouse.sources.inputs import Source
-from tillhouse.sources.tables import DayTable
+from tillhouse.sources.staging import StagingTable
 from tillhouse.warehouse import Warehouse
 
 
@@ -30,6 +29,11 @@ def successful_runs(runs: DataFrame, job_name: str) -> DataFrame:
     return runs.where(_succeeded(job_name)).withColumn("date", F.date_sub("logical_date", 1))
 
 
+def last_logical_date(runs: DataFrame) -> date:
+    """The logical date of the newest successful ingest, or else the very first. No misdated row can move it."""
+    return successful_runs(runs, "ingest").agg(F.max("logical_date")).first()[0] or FIRST_LOGICAL_DATE
+
+
 def missed_transforms(runs: DataFrame, first_logical_date: date = FIRST_LOGICAL_DATE) -> DataFrame:
     """The logical dates, with their days, that were ingested successfully but never transformed."""
     ingested = successful_runs(runs, "ingest").where(F.col("logical_date") >= F.lit(first_logical_date))
@@ -53,20 +57,18 @@ def _waves(runs: DataFrame) -> list[list[date]]:
     return [sorted(day for day, count in counts if count > earlier) for earlier in range(most)]
 
 
-def replay_ingest_runs(runs: DataFrame, transactions: DataFrame, warehouse: Warehouse) -> DayTable:
-    """Append what each successful ingest saw: its day's transactions that had arrived when it started.
+def replay_ingest_runs(runs: DataFrame, delivered: DataFrame, staging: StagingTable) -> None:
+    """Append what each successful ingest saw: its day's rows, as far as they had arrived when it started.
 
-    Returns the staging table with one more column, ``staged_at``, the start of the run that added the row.
+    Each row's ``staged_at`` is the start of the run that added it.
     """
-    staging = DayTable(warehouse.staging(TRANSACTIONS).folder, columns(TRANSACTIONS.schema, staged_at=MOMENT))
     started = filled(successful_runs(runs, "ingest"), "started_at")
     wave = F.row_number().over(Window.partitionBy("date").orderBy("started_at", "run_id"))
     numbered = started.select("date", F.col("started_at").alias("staged_at"), wave.alias("wave"))
+    had_arrived = F.col("arrived_at") <= F.col("staged_at") if "arrived_at" in delivered.columns else None
     for number, days in enumerate(_waves(started), start=1):
-        rows = transactions.where(created_on(days)).withColumn("date", day_of())
-        had_arrived = F.col("arrived_at") <= F.col("staged_at")
+        rows = delivered.where(created_on(days)).withColumn("date", day_of())
         staging.append(skew_join(rows, numbered.where(F.col("wave") == number), ["date"], condition=had_arrived))
-    return staging
 
 
 def replay_transform_runs(

@@ -6,13 +6,16 @@ parents and its own id first got in, so any number of batches is judged in one p
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import hour_start
+from tillhouse.functions.dates import created_on, day_of, day_range, hour_start, instant
 from tillhouse.functions.numbers import total
+from tillhouse.operators.days import distinct_days
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.picking import first_per_key
 from tillhouse.operators.stacking import stack
@@ -32,22 +35,31 @@ from tillhouse.schemas import (
 from tillhouse.session import in_parallel, materialize
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import Source
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import DayTable, Table
 
 # A master table is seeded only while it has fewer rows than this.
 SEED_THRESHOLDS = {STORES: 1, EMPLOYEES: 1, PRODUCTS: 30}
 
 _PARENTS_FIRST = ((STORES, PRODUCTS, CUSTOMERS), (EMPLOYEES,), (TRANSACTIONS,))
+_LAST_TURN = 2**31 - 1
 
 
 class BaseTables:
-    """The five keyed tables under one folder, and what became of each row that was offered to them."""
+    """The five keyed tables under one folder, and what became of each row that was offered to them.
+
+    As a ``Source``, it feeds the ingest. Transactions are stored by day. Rows with one id are copies, so an id is
+    only ever sought on its own day.
+    """
 
     def __init__(self, root: Folder) -> None:
         self.root = root
 
     def table(self, table: SourceTable) -> Table:
-        return Table(self.root / table.name, table.schema)
+        return (Table if table.editable else DayTable)(self.root / table.name, table.schema)
+
+    def read(self, table: SourceTable, days: Collection[date] | None = None) -> DataFrame:
+        rows = self.table(table).read(days).select(*table.schema.names)
+        return rows if days is None else rows.where(created_on(days))
 
     def verdicts(self, table: SourceTable, delivery: str) -> Table:
         """A delivery's distinct rows: how many copies were ``inserted`` and ``refused``, and for what ``reason``."""
@@ -59,14 +71,51 @@ class BaseTables:
         return self.verdicts(table, delivery).read().where("refused > 0").drop("inserted")
 
 
-def insert_batches(offers: Source, base: BaseTables, delivery: str) -> DataFrame:
-    """Insert the offered rows that break no key, and count the outcomes per table and hourly batch.
+def insert_hour(offers: Source, base: BaseTables, logical_hour: datetime) -> None:
+    """The hourly run: seed the master tables that are short, then add the hour's customers and transactions."""
+    insert_hours(offers, base, logical_hour, logical_hour)
+
+
+def insert_hours(offers: Source, base: BaseTables, first_hour: datetime, last_hour: datetime) -> None:
+    """Do in one pass what the runs for a range of logical hours would do in turn. Repeating it adds no row.
+
+    Inserted rows are stamped with the start of their hour.
+    """
+    start, last_start = (hour.replace(minute=0, second=0, microsecond=0) for hour in (first_hour, last_hour))
+    end, days = last_start + timedelta(hours=1), day_range(start.date(), last_start.date())
+    in_range = (F.col("created_at") >= instant(start)) & (F.col("created_at") < instant(end))
+
+    def insert(table: SourceTable) -> None:
+        target = base.table(table)
+        threshold = SEED_THRESHOLDS.get(table)
+        lacking = threshold and threshold - target.read().limit(threshold).count()
+        if lacking == 0:
+            return
+        accepted = judged(offers.read(table, days).where(in_range), base, table, days).where("inserted = 1")
+        stamped = accepted.withColumn("created_at", hour_start())
+        target.append(_first_hours(stamped, lacking) if lacking else stamped)
+
+    _parents_first(base, insert)
+
+
+def insert_batches(offers: Source, base: BaseTables, delivery: str, days: Collection[date] | None = None) -> DataFrame:
+    """Insert the offered rows, of all or some ``days``, that break no key; count the outcomes per table and hour.
 
     The verdicts are stored under the name ``delivery`` before any row is appended. Repeating a delivery
     therefore only finishes what a stopped run left undone.
     """
-    for tables in _PARENTS_FIRST:
-        in_parallel(base.root.spark, [partial(_insert, offers, base, table, delivery) for table in tables])
+
+    def insert(table: SourceTable) -> None:
+        verdicts = base.verdicts(table, delivery)
+        is_resumed = verdicts.is_complete()
+        if not is_resumed:
+            verdicts.write_once(judged(offers.read(table, days), base, table, days))
+        accepted = verdicts.read().where("inserted = 1")
+        if is_resumed:
+            accepted = accepted.join(_stored_ids(accepted, base, table, days), table.key, "left_anti")
+        base.table(table).append(accepted)
+
+    _parents_first(base, insert)
     verdicts = stack({t.name: base.verdicts(t, delivery).read() for t in SOURCE_TABLES})
     reasons = {"duplicates": "duplicate", "orphans": "orphan"}
     return verdicts.groupBy("table_name", hour_start().alias("batch_hour")).agg(
@@ -76,23 +125,19 @@ def insert_batches(offers: Source, base: BaseTables, delivery: str) -> DataFrame
     )
 
 
-def _insert(offers: Source, base: BaseTables, table: SourceTable, delivery: str) -> None:
-    target, verdicts = base.table(table), base.verdicts(table, delivery)
-    target.create()
-    verdicts.write_once(_judged(offers.read(table), base, table))
-    target.append_new(verdicts.read().where("inserted = 1"), [table.key])
-
+def judged(offered: DataFrame, base: BaseTables, table: SourceTable, days: Collection[date] | None = None) -> DataFrame:
+    """The verdicts on rows created on ``days``: an id that is not stored gets in with the first batch that allows it.
 
-def _judged(offered: DataFrame, base: BaseTables, table: SourceTable) -> DataFrame:
-    """One copy of an id's first row that is no orphan gets in, unless the id is stored already."""
-    rows = _with_is_orphan(offered.groupBy(*table.schema.names).count(), base, table)
+    Of its rows in that batch that are no orphans, one copy of the lowest wins, column by column with nulls last.
+    """
+    rows = _with_is_orphan(offered, base, table).groupBy(*table.schema.names, "is_orphan").count()
     is_first = ~F.col("is_orphan")
     if table.editable:
-        position = F.struct(F.isnull("created_at"), "created_at", F.struct(*table.schema.names))
+        position = F.struct(_turn(), *(part for name in table.schema.names for part in (F.isnull(name), F.col(name))))
         firsts = rows.where(is_first).groupBy(table.key).agg(F.min(position).alias("first_position"))
         rows = skew_join(rows, firsts, [table.key], "left")
         is_first = position.eqNullSafe(F.col("first_position"))
-    stored = base.table(table).read().select(table.key, F.lit(True).alias("is_stored"))
+    stored = _stored_ids(offered, base, table, days).withColumn("is_stored", F.lit(True))
     inserted = (is_first & F.col("is_stored").isNull()).cast("long")
     refused = F.col("count") - inserted
     reason = F.when(F.col("is_orphan"), "orphan").when(refused > 0, "duplicate")
@@ -101,21 +146,51 @@ def _judged(offered: DataFrame, base: BaseTables, table: SourceTable) -> DataFra
     )
 
 
+def _parents_first(base: BaseTables, insert: Callable[[SourceTable], None]) -> None:
+    for table in SOURCE_TABLES:
+        base.table(table).create()
+    for tables in _PARENTS_FIRST:
+        in_parallel(base.root.spark, [partial(insert, table) for table in tables])
+
+
+def _stored_ids(offered: DataFrame, base: BaseTables, table: SourceTable, days: Collection[date] | None) -> DataFrame:
+    stored = base.table(table)
+    if days is None and not table.editable and stored.partitions():
+        days = distinct_days(offered, day_of())
+    return stored.read(days).select(table.key)
+
+
 def _turn() -> Column:
-    """When a row's batch is offered; rows without a time come after all others."""
-    return F.struct(F.col("created_at").isNull().alias("is_last"), hour_start().alias("hour"))
+    """The number of a row's hourly batch; rows without a time come after all others."""
+    return F.coalesce(F.unix_date(day_of()) * 24 + F.hour("created_at"), F.lit(_LAST_TURN))
 
 
 def _with_is_orphan(rows: DataFrame, base: BaseTables, table: SourceTable) -> DataFrame:
-    """Flag the rows that name a parent which is not inserted by the time of their own batch."""
+    """Flag the rows that name a parent which is not inserted by the time of their own batch.
+
+    Only the distinct references meet the parents. The few that ever fail are joined back to the rows.
+    """
     is_orphan = F.lit(False)
-    for parent in table.parents:
-        since = f"{parent.name}_since"
-        rows = skew_join(rows, base.table(parent).read().select(parent.key, _turn().alias(since)), [parent.key], "left")
-        is_orphan |= F.col(parent.key).isNotNull() & (F.col(since).isNull() | (F.col(since) > _turn()))
+    if table.parents:
+        keys, reference = [parent.key for parent in table.parents], ["key", "id"]
+        used = filled(rows.withColumn("turn", _turn()).unpivot("turn", keys, *reference), "id")
+        known = {p.key: base.read(p).select(F.col(p.key).alias("id"), _turn().alias("since")) for p in table.parents}
+        checked = used.groupBy(*reference).agg(F.min("turn").alias("turn")).join(stack(known, "key"), reference, "left")
+        failing = materialize(checked.where("since IS NULL OR since > turn"), "failing-references")
+        for key in keys:
+            missing_through = F.coalesce(F.col("since") - 1, F.lit(_LAST_TURN)).alias(f"{key}_missing_through")
+            lookup = failing.where(F.col("key") == key).select(F.col("id").alias(key), missing_through)
+            rows = skew_join(rows, lookup, [key], "left")
+            is_orphan |= F.coalesce(_turn() <= F.col(f"{key}_missing_through"), F.lit(False))
     return rows.withColumn("is_orphan", is_orphan)
 
 
+def _first_hours(rows: DataFrame, count: int) -> DataFrame:
+    """The stamped rows of as many whole hours, from the first on, as it takes to have ``count`` rows."""
+    last_hour = rows.select("created_at").orderBy("created_at").limit(count).agg(F.max("created_at"))
+    return rows.where(F.col("created_at") <= last_hour.scalar())
+
+
 def seed_master_tables(offers: Source, base: BaseTables) -> DataFrame:
     """Fill stores, employees and products while they are under their thresholds; report on every batch."""
     seeds = [partial(seed, offers.read(t), base.table(t), t.key, limit) for t, limit in SEED_THRESHOLDS.items()]

@@ -50,7 +50,6 @@ class RunOptions:
     def store(self, table: DayTable, rows: DataFrame, days: Sequence[date], grouped: bool = False) -> None:
         """Create ``table`` if it is absent and write the ``rows`` of ``days`` to it."""
         table.create()
-        grouped = grouped or len(days) == 1
         if self.append:
             table.append(rows, grouped)
         else:

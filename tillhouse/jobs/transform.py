@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, closing
 from dataclasses import dataclass, replace
 from datetime import date
@@ -21,10 +22,12 @@ from tillhouse.plans.dimensions import DIMENSIONS, Dimension
 from tillhouse.plans.fact import build_fact, fact_measures
 from tillhouse.plans.marts import MARTS, Mart
 from tillhouse.schemas import PRODUCTS, TRANSACTIONS
-from tillhouse.session import cached
+from tillhouse.session import cached, in_parallel
 from tillhouse.sources.inputs import Source
 from tillhouse.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 FACT_STEP = "fact"
 
 
@@ -66,11 +69,16 @@ class Transform:
         # The marts are planned only now, so that they see the fact files that were just written.
         measures = fact_measures(self.warehouse.fact.read(self._open_mart_days(days)))
         with ExitStack() as caches:
-            figures = {
-                plan: caches.enter_context(cached(plan(measures))) if uses > 1 else plan(measures)
-                for plan, uses in Counter(mart.figures for mart in self.marts).items()
-            }
-            yield [Step(mart.name, days, partial(self._write_mart, mart, figures[mart.figures])) for mart in self.marts]
+
+            def shared(uses: Counter, build: Callable[..., DataFrame]) -> dict:
+                return {key: caches.enter_context(cached(build(key))) if uses[key] > 1 else build(key) for key in uses}
+
+            figures = shared(Counter(mart.figures for mart in self.marts), lambda plan: plan(measures))
+            names = shared(Counter(mart.dimension for mart in self.marts), self._names)
+            yield [
+                Step(mart.name, days, partial(self._write_mart, mart, figures[mart.figures], names[mart.dimension]))
+                for mart in self.marts
+            ]
 
     def _open_mart_days(self, days: list[date]) -> set[date]:
         if not self.options.resume:
@@ -89,8 +97,8 @@ class Transform:
         fact = build_fact(self.staging.read(TRANSACTIONS, days), self.staging.read(PRODUCTS), self.as_of)
         self.options.store(self.warehouse.fact, fact, days)
 
-    def _write_mart(self, mart: Mart, figures: DataFrame, days: Sequence[date]) -> None:
-        rows = mart.label(figures.where(is_among(F.col("date"), days)), self._names(mart.dimension))
+    def _write_mart(self, mart: Mart, figures: DataFrame, names: DataFrame, days: Sequence[date]) -> None:
+        rows = mart.label(figures.where(is_among(F.col("date"), days)), names)
         self.options.store(self.warehouse.mart(mart), rows, days)
 
     def _names(self, dimension: Dimension) -> DataFrame:
@@ -99,6 +107,23 @@ class Transform:
         return self.warehouse.dimension(dimension).read()
 
 
+def rebuild_dimensions(
+    staging: Source, warehouse: Warehouse, dimensions: Sequence[Dimension] = DIMENSIONS
+) -> dict[str, Exception]:
+    """Replace each dimension all or nothing. Returns the errors by name; a failed one keeps its old rows."""
+
+    def rebuild(dimension: Dimension) -> Exception | None:
+        try:
+            warehouse.dimension(dimension).replace(dimension.build(staging.read(dimension.source)))
+        except Exception as error:
+            log.error("%s keeps its old rows: its rebuild failed with %s", dimension.name, type(error).__name__)
+            return error
+        return None
+
+    errors = in_parallel(warehouse.spark, [partial(rebuild, dimension) for dimension in dimensions])
+    return {dimension.name: error for dimension, error in zip(dimensions, errors, strict=True) if error}
+
+
 def transform(staging: Source, warehouse: Warehouse, logical_date: date, options: RunOptions = RERUN) -> list[Step]:
     """Process the day before ``logical_date``. ``staging`` is usually the warehouse itself."""
     return Transform(staging, warehouse, options).run([process_day(logical_date)])

@@ -12,9 +12,13 @@ from tillhouse.sources.landing import LANDING_PREFIX
 HEADER_RECORD_NO = 1
 
 
+def is_landed_for(table: SourceTable) -> Column:
+    return F.col("file_path").startswith(f"{LANDING_PREFIX}/{table.name}/")
+
+
 def records_of(records: DataFrame, table: SourceTable) -> DataFrame:
     """The records, headers included, of the files that were landed for ``table``."""
-    return records.where(F.col("file_path").startswith(f"{LANDING_PREFIX}/{table.name}/"))
+    return records.where(is_landed_for(table))
 
 
 def parse_records(records: DataFrame, table: SourceTable, forgiving: bool = False) -> DataFrame:

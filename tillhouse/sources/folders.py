@@ -49,6 +49,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._location))
 
+    def count(self) -> int:
+        """The number of direct children, without fetching their names."""
+        return len(self._file_system.listStatus(self._location))
+
     def any_child(self) -> Folder | None:
         """One of the direct children, without fetching the names of the others."""
         children = self._file_system.listStatus(self._location)

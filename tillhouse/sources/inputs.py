@@ -32,6 +32,7 @@ DELIVERED_TRANSACTIONS = columns(TRANSACTIONS.schema, arrived_at=MOMENT)
 OFFERS = columns(columns(offer_id=WHOLE), PRODUCTS.schema)
 LANDING_RECORDS = columns(record_id=WHOLE, file_path=TEXT, record_no=WHOLE, record_text=TEXT)
 DAILY_RUNS = columns(run_id=WHOLE, job_name=TEXT, logical_date=DAY, attempt=WHOLE, run_state=TEXT, started_at=MOMENT)
+ERASURE_REQUESTS = columns(request_id=WHOLE, customer_id=TEXT, requested_at=MOMENT)
 
 INPUT_SCHEMAS: dict[str, StructType] = {
     "raw_stores": STORES.schema,
@@ -42,6 +43,7 @@ INPUT_SCHEMAS: dict[str, StructType] = {
     "incoming_products": OFFERS,
     "landing_records": LANDING_RECORDS,
     "daily_runs": DAILY_RUNS,
+    "erasure_requests": ERASURE_REQUESTS,
 }
 
 
@@ -117,3 +119,8 @@ class DataFolder:
     def daily_runs(self) -> DataFrame:
         """The scheduler's log of attempts at the daily ingest and transform."""
         return self._load("daily_runs")
+
+    @property
+    def erasure_requests(self) -> DataFrame:
+        """Customers' requests to be erased."""
+        return self._load("erasure_requests")

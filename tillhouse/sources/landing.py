@@ -7,7 +7,10 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tillhouse.sources.tables import DayTable
+from tillhouse.functions.csv_fields import split_file
+from tillhouse.schemas import no_rows
+from tillhouse.sources.inputs import LANDING_RECORDS
+from tillhouse.sources.tables import Days, DayTable
 
 LANDING_PREFIX = "staging"
 
@@ -23,18 +26,39 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
-# A file whose values may hold line breaks is read by a single task, so files are kept small.
-_RECORDS_PER_FILE = 1_000_000
-
 
 def landing_path(table_name: Column, day: Column) -> Column:
     """The folder that a table's day is landed in, relative to the warehouse."""
     return F.concat(F.lit(f"{LANDING_PREFIX}/"), table_name, F.lit("/created_date="), day.cast("string"))
 
 
+def folder_day(file_path: Column | str = "file_path") -> Column:
+    """The day of the folder that a file was landed in; null if its path names none."""
+    return F.regexp_extract(file_path, r"/created_date=(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1).try_cast("date")
+
+
 class LandingTable(DayTable):
     """A day-partitioned table kept as CSV. Every value comes back exactly; a malformed record fails the read."""
 
+    # A file whose values may hold line breaks is read by a single task, so files are kept small.
+    rows_per_file = 1_000_000
+
+    def records(self, days: Days | None = None) -> DataFrame:
+        """The unparsed records of all files that lie under the folders of ``days``, whoever wrote them.
+
+        A task holds one whole file. A record's ``record_id`` is its number in the file.
+        """
+        paths = [folder.path for folder in self.partitions(days)]
+        if not paths:
+            return no_rows(self.spark, LANDING_RECORDS)
+        below = F.regexp_extract("_metadata.file_path", f".*(/{self.partition}=.*)", 1)
+        files = self.spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+        records = files.select(
+            F.concat(F.lit(f"{LANDING_PREFIX}/{self.folder.name}"), below).alias("file_path"),
+            F.posexplode(split_file(F.col("value"))).alias("place", "record_text"),
+        )
+        return records.selectExpr("place + 1L AS record_id", "file_path", "place + 1L AS record_no", "record_text")
+
     def _reader(self) -> DataFrameReader:
         # Spark tells an empty field from a pair of quotes only if a null marker is set, and reads text that
         # equals the marker as null. A marker made up on the spot equals no text.
@@ -42,4 +66,4 @@ class LandingTable(DayTable):
         return super()._reader().format("csv").options(**_DIALECT, **strict, multiLine=True, nullValue=uuid4().hex)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return super()._writer(rows).format("csv").options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
+        return super()._writer(rows).format("csv").options(**_DIALECT)

@@ -1,110 +1,67 @@
-"""Changing a table from its own rows, so that a stop at any point loses nothing and counts nothing twice."""
+"""Changing a table from its own rows, so that a stop at any point loses nothing and counts nothing twice.
+
+The new rows are written once, as a draft beside the table. When the draft is complete, each partition is emptied and
+the draft's files are moved into it. Markers say how far that has come, and the next rewrite first finishes the job.
+The draft's files end up as the table's own, so no second copy of any row stays behind.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import date
-from urllib.parse import quote, unquote
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from tillhouse.operators.days import distinct_days
-from tillhouse.schemas import no_rows
-from tillhouse.sources.folders import Folder, TemporaryFolder
-from tillhouse.sources.tables import DayTable, Table
-
-_COPIES = "_copies"
-_APPLIED = "_APPLIED"
-
+from tillhouse.session import in_parallel
+from tillhouse.sources.tables import DRAFT, Days, DayTable, Table
 
-def unapplied_copies(table: Table, change: str) -> list[Table]:
-    """The complete safety copies of ``change`` that a stopped run never finished applying to ``table``."""
-    parent = table.folder / _COPIES
-    copies = [Table(parent / name, table.schema) for name in parent.names() if name.rpartition("-")[0] == change]
-    return [copy for copy in copies if copy.is_complete() and not (copy.folder / _APPLIED).exists()]
+_PLANNED, _TO_EMPTY, _TO_FILL, _DONE = "_planned", "_to_empty", "_to_fill", "_done"
 
 
-def mark_applied(copy: Table) -> None:
-    """Note that a safety copy has served its purpose."""
-    copy.folder.write_file(_APPLIED)
+def rewrite(table: Table, rows: DataFrame, days: Days | None = None, grouped: bool = False) -> None:
+    """``table.replace`` for ``rows`` that are read from the table. Call ``finish_rewrite`` before reading them."""
+    if _unfinished(table):
+        raise RuntimeError(f"a stopped rewrite of {table.folder.path} must be finished first")
+    draft = table.at(table.folder / DRAFT)
+    draft.start_over(rows, grouped)
+    for state in (_PLANNED, _TO_FILL, _DONE):
+        (draft.folder / state).make()
+    for name in {folder.name for folder in (*table.partitions(days), *draft.partitions())}:
+        (draft.folder / _PLANNED).write_file(name)
+    (draft.folder / _PLANNED).move_to(draft.folder / _TO_EMPTY)
+    finish_rewrite(table)
 
 
-@contextmanager
-def safety_copy(table: Table, change: str, rows: DataFrame) -> Iterator[DataFrame]:
-    """Store the new ``rows`` of ``table`` beside it while the ``with`` block overwrites the old ones.
-
-    If a run stops inside the block, the next attempt at the same ``change`` is handed that run's copy,
-    because the half-overwritten table can no longer produce it.
-    """
-    earlier = unapplied_copies(table, change)
-    if earlier:
-        yield earlier[0].read()
-        mark_applied(earlier[0])
-        return
-    folder = TemporaryFolder(table.folder / _COPIES, change)
-    copy = Table(folder, table.schema)
-    copy.write_once(table.conform(rows))
-    yield copy.read()
-    mark_applied(copy)
-    folder.remove()
+def finish_rewrite(table: Table) -> None:
+    """Complete a rewrite that was stopped, if there is one. This must come before any other write to its days."""
+    in_parallel(table.spark, [partial(_swap_in, table, name) for name in _unfinished(table)])
 
 
 def rewrite_days(
     table: DayTable,
-    change: str,
     affected: Callable[[], DataFrame],
-    rewritten: Callable[[DataFrame], DataFrame],
+    rewritten: Callable[[list[date | None]], DataFrame],
+    grouped: bool = False,
 ) -> list[date | None]:
-    """Replace the days in which ``affected`` finds a row by their ``rewritten`` rows, and return those days.
-
-    If an earlier attempt at the same ``change`` was stopped, it is finished first, so run it again before
-    anything else writes to those days.
-    """
-    for copy in unapplied_copies(table, change):
-        table.replace(copy.read(), distinct_days(copy.read(), table.partition))
-        mark_applied(copy)
-    days = distinct_days(affected(), table.partition)
+    """Replace the days in which ``affected`` finds a row by the rows ``rewritten`` for them, and return those days."""
+    finish_rewrite(table)
+    days = distinct_days(affected(), table.partition) if table.stored_days() else []
     if days:
-        with safety_copy(table, change, rewritten(table.read(days))) as rows:
-            table.replace(rows, days)
+        rewrite(table, rewritten(days), days, grouped)
     return days
 
 
-class VersionedTable:
-    """A keyed table that named batches are merged into, each exactly once.
-
-    A merge writes the next version beside the current one. One marker file then both publishes that
-    version and records the batch, so the two can never disagree. Of the versions that an instance has
-    written itself, it keeps the newest two.
-    """
-
-    def __init__(self, folder: Folder, schema: StructType) -> None:
-        self.folder = folder
-        self.schema = schema
-        self._log = folder / "_batches"
-        self._own_versions: list[TemporaryFolder] = []
-
-    def applied_batches(self) -> list[str]:
-        """The names of the merged batches, oldest first."""
-        return [unquote(marker.partition("+")[2]) for marker in self._log.names()]
-
-    def read(self) -> DataFrame:
-        markers = self._log.names()
-        if not markers:
-            return no_rows(self.folder.spark, self.schema)
-        return Table(self.folder / markers[-1].partition("+")[0], self.schema).read()
-
-    def merge(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
-        """Store ``combine(stored rows, rows)`` unless ``batch`` was applied before; return whether it was new."""
-        applied = self.applied_batches()
-        if batch in applied:
-            return False
-        version = TemporaryFolder(self.folder, f"version-{len(applied):09d}")
-        Table(version, self.schema).append(combine(self.read(), rows))
-        self._log.write_file(f"{version.name}+{quote(batch, safe='')}")
-        self._own_versions.append(version)
-        if len(self._own_versions) > 2:
-            self._own_versions.pop(0).remove()
-        return True
+def _unfinished(table: Table) -> list[str]:
+    return [name for state in (_TO_EMPTY, _TO_FILL) for name in (table.folder / DRAFT / state).names()]
+
+
+def _swap_in(table: Table, name: str) -> None:
+    draft, partition = table.folder / DRAFT, table.folder / name
+    if (draft / _TO_EMPTY / name).exists():
+        table.empty(partition)
+        (draft / _TO_EMPTY / name).move_to(draft / _TO_FILL / name)
+    for file in (draft / name).names():
+        (draft / name / file).move_to(partition / file)
+    (draft / _TO_FILL / name).move_to(draft / _DONE / name)

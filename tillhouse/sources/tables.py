@@ -5,53 +5,98 @@ Any tool that reads Hive-style Parquet can read them. Each table expects one wri
 
 from __future__ import annotations
 
+import copy
 import secrets
 from collections.abc import Collection, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import day_of
 from tillhouse.operators.days import distinct_days
 from tillhouse.schemas import DAY, columns, conform, no_rows
+from tillhouse.session import in_parallel
 from tillhouse.sources.folders import Folder
 
 Days = Collection[date | None]
 
+DRAFT = "_draft"
+
 _SCHEMA_FILE = "_schema.json"
 _COMPLETE = "_COMPLETE"
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+_CURRENT = "current"
 
 
 class Table:
-    """An unpartitioned table. It reads as empty, with its schema, until something is written."""
+    """A table that is replaced as a whole. It reads as empty, with its schema, until something is written.
+
+    Spark empties a plain folder before it overwrites it, but swaps a partition only once the new one is complete.
+    So the rows lie in a single partition, ``edition=current``, and a failed write leaves them as they were.
+    """
+
+    partition = "edition"
+    rows_per_file = 0
 
     def __init__(self, folder: Folder, schema: StructType) -> None:
         self.spark = folder.spark
         self.folder = folder
         self.schema = schema
 
+    @property
+    def location(self) -> Folder:
+        """The folder to name to other readers."""
+        return self.folder / f"{self.partition}={_CURRENT}"
+
+    def at(self, folder: Folder) -> Table:
+        """A table of the same kind and layout in another folder."""
+        twin = copy.copy(self)
+        twin.folder = folder
+        return twin
+
     def create(self) -> None:
         """Create the table if it is absent, with a note of its schema for readers that find no data file."""
         if not self.folder.exists():
             self.folder.write_file(_SCHEMA_FILE, self.schema.json())
 
-    def read(self) -> DataFrame:
-        if not self.folder.exists():
-            return no_rows(self.spark, self.schema)
-        return self._reader().load(self.folder.path).select(*self.schema.names)
+    def partitions(self, days: Days | None = None) -> list[Folder]:
+        """The existing folders that can hold rows of ``days`` (default: of any day)."""
+        return [self.location] if self.location.exists() else []
 
-    def append(self, rows: DataFrame) -> None:
-        self._writer(self.conform(rows)).mode("append").save(self.folder.path)
+    def read(self, days: Days | None = None) -> DataFrame:
+        """The rows in ``partitions(days)``; other files are not even listed."""
+        return self._load(days).select(*self.schema.names)
+
+    def append(self, rows: DataFrame, grouped: bool = False) -> None:
+        """Add rows. ``grouped`` says that they already lie together as their files should, which saves a shuffle."""
+        self._writer(self.arranged(rows, grouped)).mode("append").save(self.folder.path)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose non-null ``keys`` are not stored yet, so that repeating the call adds nothing."""
         self.append(rows.join(self.read().select(*keys), list(keys), "left_anti"))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table. They must not be read from it."""
-        self._writer(self.conform(rows)).mode("overwrite").save(self.folder.path)
+    def replace(self, rows: DataFrame, days: Days | None = None, grouped: bool = False) -> None:
+        """Make ``rows`` the content of ``partitions(days)`` and leave other files alone.
+
+        Nothing changes until the whole job has succeeded. Spark's dynamic overwrite passes over partitions that
+        receive no row. Those are the ones whose old files are still there, and they are emptied afterwards.
+        Rows that are read from the table itself go through ``rewrites`` instead.
+        """
+        old_files = [(folder, folder.any_child()) for folder in self.partitions(days)]
+        self._overwrite(self.folder, self.arranged(rows, grouped), "dynamic")
+        stale = [folder for folder, old_file in old_files if old_file and old_file.exists()]
+        in_parallel(self.spark, [partial(self.empty, folder) for folder in stale])
+
+    def start_over(self, rows: DataFrame, grouped: bool = False) -> None:
+        """Write a job's own working table from scratch. Unlike ``replace``, a failure keeps nothing."""
+        self._overwrite(self.folder, self.arranged(rows, grouped), "static")
+
+    def empty(self, partition: Folder) -> None:
+        """Replace the rows of one of the table's ``partitions`` by none."""
+        self._overwrite(partition, self.spark.sql(f"SELECT 0 AS nothing, 0 AS {self.partition} LIMIT 0"), "static")
 
     def is_complete(self) -> bool:
         """Whether ``write_once`` has run to its end."""
@@ -67,13 +112,31 @@ class Table:
         """``rows`` with exactly the columns that the table stores."""
         return conform(rows, self.schema)
 
+    def arranged(self, rows: DataFrame, grouped: bool = False) -> DataFrame:
+        """``rows`` as they are handed to the writer."""
+        return self.conform(rows).withColumn(self.partition, F.lit(_CURRENT))
+
+    def _load(self, days: Days | None) -> DataFrame:
+        folders = [self.location] if days is None and self.location.exists() else self.partitions(days)
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        return self._reader().option("basePath", self.location.path).load([folder.path for folder in folders])
+
+    def _overwrite(self, folder: Folder, rows: DataFrame, mode: str) -> None:
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode).save(folder.path)
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet").schema(self.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # By default all jobs stage their files as attempt 0, so an append would also commit
-        # the files that a killed job left there.
-        return rows.write.format("parquet").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        options = {
+            # By default all jobs stage their files as attempt 0, so an append would also commit
+            # the files that a killed job left there.
+            "mapreduce.job.application.attempt.id": secrets.randbits(31),
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+            "maxRecordsPerFile": self.rows_per_file,
+        }
+        return rows.write.format("parquet").partitionBy(self.partition).options(**options)
 
 
 class DayTable(Table):
@@ -96,6 +159,10 @@ class DayTable(Table):
         self._small_days = small_days
         super().__init__(folder, columns(schema, **{partition: DAY}) if self._moment else schema)
 
+    @property
+    def location(self) -> Folder:
+        return self.folder
+
     def day_folder(self, day: date | None) -> Folder:
         return self.folder / f"{self.partition}={day or _NO_DAY}"
 
@@ -107,51 +174,23 @@ class DayTable(Table):
         wanted = set(days if among is None else among)
         return [day for day in days if day in wanted]
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """All rows, or those of ``days``; the files of other days are not even listed."""
-        if days is None:
-            return super().read()
-        paths = [self.day_folder(day).path for day in self.stored_days(days)]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self._reader().option("basePath", self.folder.path).load(paths).select(*self.schema.names)
+    def partitions(self, days: Days | None = None) -> list[Folder]:
+        return [self.day_folder(day) for day in self.stored_days(days)]
 
-    def files(self) -> DataFrame:
-        """The day, ``file_name`` and ``file_size`` of each file that holds rows."""
-        rows = self._reader().load(self.folder.path)
-        return rows.select(self.partition, "_metadata.file_name", "_metadata.file_size").distinct()
-
-    def append(self, rows: DataFrame, grouped: bool = False) -> None:
-        """Add rows to their days. ``grouped`` says that they already lie together by day, which saves a shuffle."""
-        self._day_writer(self.by_day(rows, grouped)).mode("append").save(self.folder.path)
+    def read_with_places(self, days: Days | None = None) -> DataFrame:
+        """The rows of stored ``days``, each with the ``file_name`` and ``row_index`` at which it lies."""
+        return self._load(days).select(*self.schema.names, "_metadata.file_name", "_metadata.row_index")
 
     def append_new_by_day(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """``append_new`` for keys that never change their day: only the days in ``rows`` are searched."""
-        days = distinct_days(self.conform(rows), self.partition) if self.folder.exists() else []
+        days = distinct_days(self.conform(rows), self.partition) if self.stored_days() else []
         self.append(rows.join(self.read(days).select(*keys), list(keys), "left_anti"))
 
-    def replace(self, rows: DataFrame, days: Days | None = None, grouped: bool = False) -> None:
-        """Make ``rows`` the content of ``days`` (default: of all days) and leave the files of other days alone.
-
-        A day changes only once the whole job has succeeded. Spark's dynamic overwrite passes over days
-        that receive no row. Those are the days whose old files are still there, and they are emptied afterwards.
-        """
-        old_files = {day: self.day_folder(day).any_child() for day in self.stored_days(days)}
-        writer = self._day_writer(self.by_day(rows, grouped))
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.folder.path)
-        for day, old_file in old_files.items():
-            if old_file and old_file.exists():
-                self._empty(day)
-
-    def _empty(self, day: date | None) -> None:
-        nothing = no_rows(self.spark, self.schema).drop(self.partition)
-        self._writer(nothing).mode("overwrite").save(self.day_folder(day).path)
-
     def conform(self, rows: DataFrame) -> DataFrame:
         return super().conform(rows.withColumn(self.partition, day_of(self._moment)) if self._moment else rows)
 
-    def by_day(self, rows: DataFrame, grouped: bool = False) -> DataFrame:
-        """``rows`` as the table stores them, arranged so that a write makes few files per day."""
+    def arranged(self, rows: DataFrame, grouped: bool = False) -> DataFrame:
+        """``rows`` as the table stores them, lying such that a write makes few files per day."""
         rows = self.conform(rows)
         if grouped:
             return rows
@@ -160,5 +199,15 @@ class DayTable(Table):
         # Rebalancing gathers a small day in one file and splits a large day over many tasks.
         return rows.hint("rebalance", self.partition)
 
-    def _day_writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._writer(rows).partitionBy(self.partition)
+
+def discover(folder: Folder) -> Table | None:
+    """The Parquet table in ``folder``, with the layout and schema of its files; none if it has no rows."""
+    # After a stopped rewrite, all rows may lie in the draft.
+    partitions = (parent / name for parent in (folder, folder / DRAFT) for name in parent.names() if "=" in name)
+    filled = next((partition for partition in partitions if partition.any_child()), None)
+    if not filled:
+        return None
+    schema, column = folder.spark.read.parquet(filled.path).schema, filled.name.partition("=")[0]
+    if column == Table.partition:
+        return Table(folder, schema)
+    return DayTable(folder, columns(schema, **{column: DAY}), column)

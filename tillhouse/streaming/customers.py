@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
+from itertools import groupby
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.dates import ONE_DAY, day_of, duration
+from tillhouse.functions.dates import ONE_DAY, day_of, duration, midnight
 from tillhouse.operators.days import distinct_days
 from tillhouse.operators.joins import skew_join
 from tillhouse.plans.sales import filled
 from tillhouse.schemas import MOMENT, TEXT, WHOLE, columns
 from tillhouse.session import in_parallel
+from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.tables import DayTable
 from tillhouse.streaming.sinks import RunningTable, each_batch
-from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse import STATE, Warehouse
 
 SESSION_GAP_MINUTES = 30
 
@@ -27,44 +30,58 @@ class Sessions(RunningTable):
     """Stretches of a customer's transactions in one store with no pause of more than 30 minutes.
 
     A new transaction is merged as a session of its own with the stored ones, so a late row can join two of them.
-    Sessions are stored under the day on which they end.
+    Only the shoppers in a batch are merged. Sessions are stored under the day on which they end.
     """
 
+    scope = _SHOPPER
+
     def __init__(self, warehouse: Warehouse) -> None:
         schema = columns(
             customer_id=TEXT, store_id=TEXT, started_at=MOMENT, ended_at=MOMENT, transaction_count=WHOLE, units=WHOLE
         )
-        super().__init__(warehouse, DayTable(warehouse.root / "live_sessions", schema, "date", "ended_at"))
+        days = DayTable(warehouse.root / "live_sessions", schema, "date", "ended_at")
+        super().__init__(warehouse, KeyedTable(days, [*_SHOPPER, "ended_at"]))
 
     def follow(self, transactions: DataFrame) -> DataStreamWriter:
         return self.writer(transactions, required=_SHOPPER, optional=["quantity"])
 
     def touched_days(self, days: list[date]) -> list[date]:
-        """The given days and the last day of each stored session, however long, that comes within a gap of them."""
-        gap = duration(minutes=SESSION_GAP_MINUTES)
-        others = [day for day in self.table.stored_days() if day >= min(days) - ONE_DAY and day not in days]
-        reach = F.sequence(day_of(F.col("started_at") - gap), day_of(F.col("ended_at") + gap))
-        within_reach = self.table.read(others).where(F.arrays_overlap(reach, F.lit(days)))
-        return sorted({*days, *distinct_days(within_reach, "date")})
-
-    def merge(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        singles = fresh.selectExpr(
+        """The given days, those next to them, and the last day of any longer session that reaches back to them.
+
+        The search for those is pushed into the scan, so a file without such a session costs only its footer.
+        """
+        near = {day + step * ONE_DAY for day in days for step in (-1, 0, 1)}
+        far = [day for day in self.table.log.stored_days() if day > min(days) and day not in near]
+        long = [
+            self.table.log.read(list(stretch)).where(F.col("started_at") <= midnight(day + ONE_DAY) + _gap())
+            for day, stretch in groupby(far, lambda later: max(day for day in days if day < later))
+        ]
+        return sorted(near.union(distinct_days(reduce(DataFrame.union, long), "date") if long else []))
+
+    def parts(self, fresh: DataFrame) -> DataFrame:
+        return fresh.selectExpr(
             *_SHOPPER,
             "created_at AS started_at",
             "created_at AS ended_at",
             "1L AS transaction_count",
             "zeroifnull(quantity) AS units",
         )
+
+    def combine(self, stored: DataFrame, parts: DataFrame) -> DataFrame:
         # All pieces that start within one gap-long slot belong together. Joining those first leaves even the
         # walk-in account with at most 48 rows per store and day for the window.
         slot = F.window("started_at", f"{SESSION_GAP_MINUTES} minutes")
-        pieces = _joined(stored.drop("date").unionByName(singles).withColumn("piece", slot))
+        pieces = _joined(stored.drop("date").unionByName(parts).withColumn("piece", slot))
         in_order = Window.partitionBy(*_SHOPPER).orderBy("started_at")
         busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        marked = pieces.withColumn("is_new", F.col("started_at") > busy_until + duration(minutes=SESSION_GAP_MINUTES))
+        marked = pieces.withColumn("is_new", F.col("started_at") > busy_until + _gap())
         return _joined(marked.withColumn("piece", F.count_if("is_new").over(in_order)))
 
 
+def _gap() -> Column:
+    return duration(minutes=SESSION_GAP_MINUTES)
+
+
 def _joined(sessions: DataFrame) -> DataFrame:
     return sessions.groupBy(*_SHOPPER, "piece").agg(
         F.min("started_at").alias("started_at"),
@@ -86,7 +103,7 @@ class SignupPurchases:
         purchase = columns(transaction_id=TEXT, bought_at=MOMENT, store_id=TEXT, quantity=WHOLE)
         self.warehouse = warehouse
         self.matches = DayTable(warehouse.root / "signup_purchases", columns(event, purchase), "date", "bought_at")
-        state = self.matches.folder / "_state"
+        state = self.matches.folder / STATE
         self._events = DayTable(state / "events", event, "date", "account_at")
         self._purchases = DayTable(state / "purchases", columns(purchase, customer_id=TEXT), "date", "bought_at")
 

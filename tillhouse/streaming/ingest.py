@@ -9,15 +9,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions.dates import day_of
 from tillhouse.functions.numbers import total
 from tillhouse.jobs.landing_loads import store_parsed
-from tillhouse.operators.picking import first_per_key, greatest_per_key
+from tillhouse.operators.picking import greatest_per_key
 from tillhouse.plans.fact import FACT_SCHEMA, build_fact
 from tillhouse.plans.records import parse_records
 from tillhouse.plans.sales import filled
 from tillhouse.schemas import PRICE, PRODUCTS, TEXT, TRANSACTIONS, WHOLE, columns, conform
 from tillhouse.session import in_parallel
-from tillhouse.sources.rewrites import VersionedTable
+from tillhouse.sources.keyed import KeyedTable, overwritten, summed
 from tillhouse.sources.tables import DayTable, Table
-from tillhouse.streaming.sinks import checkpointed, each_batch
+from tillhouse.streaming.sinks import batch_name, checkpointed, each_batch
 from tillhouse.warehouse import Warehouse
 
 _FOLDER_COUNTS = columns(folder=TEXT, good_records=WHOLE, bad_records=WHOLE, misfiled_records=WHOLE, units=WHOLE)
@@ -50,13 +50,13 @@ def streamed_fact(warehouse: Warehouse) -> DayTable:
 def append_fact(transactions: DataFrame, products: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Price streamed transactions against the staged products, with the same plan as the daily fact."""
     fact = streamed_fact(warehouse)
-    writer = checkpointed(fact.by_day(build_fact(transactions, products)), warehouse, "append_fact")
+    writer = checkpointed(fact.arranged(build_fact(transactions, products)), warehouse, "append_fact")
     return writer.format("parquet").partitionBy(fact.partition).option("path", fact.folder.path)
 
 
-def folder_counts(warehouse: Warehouse) -> VersionedTable:
+def folder_counts(warehouse: Warehouse) -> KeyedTable:
     """Good, bad and misfiled records and their units per daily landing folder."""
-    return VersionedTable(warehouse.root / "landing_folder_counts", _FOLDER_COUNTS)
+    return KeyedTable(Table(warehouse.root / "landing_folder_counts", _FOLDER_COUNTS), ["folder"])
 
 
 def load_landed_transactions(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -66,29 +66,28 @@ def load_landed_transactions(records: DataFrame, warehouse: Warehouse) -> DataSt
     def write(parsed: DataFrame, number: int) -> None:
         writes = [
             lambda: store_parsed(parsed, warehouse, TRANSACTIONS),
-            lambda: counts.merge(f"batch-{number}", parsed, _added_folder_counts),
+            lambda: counts.merge(batch_name(number), _count_by_folder(parsed), summed("folder")),
         ]
         in_parallel(warehouse.spark, writes)
 
     return each_batch(parse_records(records, TRANSACTIONS), warehouse, "load_landed_transactions", write)
 
 
-def _added_folder_counts(stored: DataFrame, parsed: DataFrame) -> DataFrame:
+def _count_by_folder(parsed: DataFrame) -> DataFrame:
     folder = F.regexp_replace("file_path", r"/[^/]*\z", "")
     is_misfiled = ~folder.endswith(F.concat(F.lit("created_date="), day_of().cast("string")))
-    added = parsed.groupBy(folder.alias("folder")).agg(
+    return parsed.groupBy(folder.alias("folder")).agg(
         F.count_if(F.col("problem").isNull()).alias("good_records"),
         F.count("problem").alias("bad_records"),
         F.count_if(is_misfiled).alias("misfiled_records"),
         total("quantity").alias("units"),
     )
-    return stored.unionByName(added).groupBy("folder").agg(*(F.sum(name).alias(name) for name in added.columns[1:]))
 
 
-def current_offers(warehouse: Warehouse) -> VersionedTable:
+def current_offers(warehouse: Warehouse) -> KeyedTable:
     """Each product's newest offer, with the number and the lowest price of all its offers."""
     schema = columns(PRODUCTS.schema, offer_id=WHOLE, offer_count=WHOLE, lowest_price=PRICE)
-    return VersionedTable(warehouse.root / "current_offers", schema)
+    return KeyedTable(Table(warehouse.root / "current_offers", schema), ["product_id"])
 
 
 def track_offers(offers: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -106,12 +105,8 @@ def track_offers(offers: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     )
 
     def write(changed: DataFrame, number: int) -> None:
-        if not table.merge(f"batch-{number}", changed, _with_changed_products):
-            # A batch that was merged before a stop must still be computed, or its state is not committed.
-            changed.count()
+        # Even a batch that was merged before a stop must be computed in full, or its state is not committed.
+        changed.count()
+        table.merge(batch_name(number), changed, overwritten)
 
-    return checkpointed(newest, warehouse, "track_offers").outputMode("update").foreachBatch(write)
-
-
-def _with_changed_products(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    return first_per_key(stored.unionByName(changed), ["product_id"], [F.desc("offer_count")])
+    return each_batch(newest, warehouse, "track_offers", write).outputMode("update")

@@ -1,4 +1,4 @@
-"""Watching the feed itself. Rows do come in order of ``arrived_at``, so on that clock a watermark can bound state."""
+"""Watching the feed itself, to see which stores deliver late, little or badly."""
 
 from __future__ import annotations
 
@@ -6,30 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.dates import as_instant, as_wall_clock, duration
+from tillhouse.functions.dates import day_of, duration, hour_start
+from tillhouse.operators.days import distinct_days
 from tillhouse.schemas import MOMENT, TEXT, WHOLE, columns
+from tillhouse.sources.keyed import KeyedTable, summed
 from tillhouse.sources.tables import DayTable
-from tillhouse.streaming.sinks import each_batch
+from tillhouse.streaming.sinks import batch_name, each_batch
 from tillhouse.warehouse import Warehouse
 
 
-def feed_health(warehouse: Warehouse) -> DayTable:
+def feed_health(warehouse: Warehouse) -> KeyedTable:
     """Per store and hour of arrival: the rows delivered, those over a day old, and those that cannot be priced."""
     schema = columns(store_id=TEXT, hour_start=MOMENT, row_count=WHOLE, stale_rows=WHOLE, incomplete_rows=WHOLE)
-    return DayTable(warehouse.root / "feed_health", schema, "date", "hour_start", small_days=True)
+    hours = DayTable(warehouse.root / "feed_health", schema, "date", "hour_start", small_days=True)
+    return KeyedTable(hours, ["store_id", "hour_start"])
 
 
-def watch_feed(transactions: DataFrame, warehouse: Warehouse, grace: str = "2 hours") -> DataStreamWriter:
-    """Append each hour to ``feed_health`` once, as soon as a row has arrived ``grace`` after its end.
-
-    Only the open hours are kept in the state store.
-    """
+def watch_feed(transactions: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Add every delivered row to its hour in ``feed_health``, once, however late its file comes."""
     table = feed_health(warehouse)
-    arrivals = transactions.withColumn("arrival", as_instant(F.col("arrived_at"))).withWatermark("arrival", grace)
-    hours = arrivals.groupBy("store_id", F.window("arrival", "1 hour")).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.col("arrived_at") > F.col("created_at") + duration(hours=24)).alias("stale_rows"),
-        F.count_if(F.isnull("created_at") | F.isnull("product_id") | F.isnull("quantity")).alias("incomplete_rows"),
+    arrivals = transactions.select(
+        "store_id",
+        hour_start("arrived_at").alias("hour_start"),
+        F.lit(1).alias("row_count"),
+        F.when(F.col("arrived_at") > F.col("created_at") + duration(hours=24), 1).otherwise(0).alias("stale_rows"),
+        (F.isnull("created_at") | F.isnull("product_id") | F.isnull("quantity")).cast("int").alias("incomplete_rows"),
     )
-    closed = hours.withColumn("hour_start", as_wall_clock(F.col("window.start")))
-    return each_batch(closed, warehouse, "watch_feed", lambda rows, _: table.append_new_by_day(rows, ["hour_start"]))
+
+    def write(rows: DataFrame, number: int) -> None:
+        table.merge(batch_name(number), rows, summed(*table.keys), days=distinct_days(rows, day_of("hour_start")))
+
+    return each_batch(arrivals, warehouse, "watch_feed", write)

@@ -30,7 +30,7 @@ def stream_staging_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging with each streamed transaction exactly once, in its own day."""
     _, warehouse, transactions = _open(spark, data_dir)
     replay(lambda: ingest.stage_transactions(transactions.stream, warehouse), transactions)
-    return warehouse.staging(TRANSACTIONS).read()
+    return warehouse.staging(TRANSACTIONS).content()
 
 
 def stream_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def stream_store_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered, stale and incomplete rows per store and hour of arrival, for each hour that the watermark closed."""
+    """Delivered, stale and incomplete rows per store and hour of arrival."""
     _, warehouse, transactions = _open(spark, data_dir)
     replay(lambda: monitor.watch_feed(transactions.stream, warehouse), transactions)
     return monitor.feed_health(warehouse).read().drop("date")

@@ -13,10 +13,14 @@ from tillhouse.functions.dates import day_of
 from tillhouse.operators.days import distinct_days
 from tillhouse.plans.sales import filled
 from tillhouse.schemas import DAY, TEXT, columns
-from tillhouse.session import cached, in_parallel
-from tillhouse.sources.rewrites import safety_copy
+from tillhouse.session import cached
+from tillhouse.sources.keyed import KeyedTable, summed
 from tillhouse.sources.tables import DayTable
-from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse import STATE, Warehouse
+
+
+def batch_name(number: int) -> str:
+    return f"batch-{number}"
 
 
 def checkpointed(stream: DataFrame, warehouse: Warehouse, job: str) -> DataStreamWriter:
@@ -39,14 +43,17 @@ def each_batch(
 class RunningTable(ABC):
     """A day-partitioned summary into which each transaction is merged exactly once.
 
-    The merged days are saved as a safety copy before the table or the list of counted ids is touched. A batch
-    that comes again is either handed that copy, or finds all its ids counted and merges nothing.
+    A batch writes only the rows that it changes, and its ids are listed as counted after that. If it comes again
+    after a stop, the table knows its name, and only what is left undone is done.
     """
 
-    def __init__(self, warehouse: Warehouse, table: DayTable) -> None:
+    # The columns by which a batch's rows reach stored ones, if not all keys.
+    scope: Sequence[str] = ()
+
+    def __init__(self, warehouse: Warehouse, table: KeyedTable) -> None:
         self.warehouse = warehouse
         self.table = table
-        self._counted = DayTable(table.folder / "_state" / "counted", columns(transaction_id=TEXT, date=DAY), "date")
+        self._counted = DayTable(table.folder / STATE / "counted", columns(transaction_id=TEXT, date=DAY), "date")
 
     def writer(self, transactions: DataFrame, required: Sequence[str], optional: Sequence[str]) -> DataStreamWriter:
         """The job that adds the dated transactions whose ``required`` columns are filled."""
@@ -58,15 +65,19 @@ class RunningTable(ABC):
         """The streaming job that keeps the table up to date."""
 
     @abstractmethod
-    def merge(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        """The new content of the touched days, from their ``stored`` rows and the transactions not counted yet."""
+    def parts(self, fresh: DataFrame) -> DataFrame:
+        """What the transactions that are not counted yet add to the table, in its own columns."""
+
+    def combine(self, stored: DataFrame, parts: DataFrame) -> DataFrame:
+        """The rows that take the place of the ``stored`` ones which ``parts`` reach; by default their sums."""
+        return summed(*self.table.keys)(stored, parts)
 
     def touched_days(self, days: list[date]) -> list[date]:
         """The days of the table that transactions created on ``days`` can change."""
         return days
 
-    def publish(self, rows: DataFrame, days: list[date]) -> None:
-        self.table.replace(rows, days)
+    def merge(self, batch: str, parts: DataFrame, days: list[date]) -> None:
+        self.table.merge(batch, parts, self.combine, self.scope, days)
 
     def add(self, batch: DataFrame, number: int) -> None:
         """Merge a micro-batch of dated transactions. Copies share their day, so only that day's ids are searched."""
@@ -74,9 +85,6 @@ class RunningTable(ABC):
         if not days:
             return
         uncounted = batch.distinct().join(self._counted.read(days), "transaction_id", "left_anti")
-        touched = self.touched_days(days)
-        with (
-            cached(uncounted.withColumn("date", day_of())) as fresh,
-            safety_copy(self.table, f"batch_{number}", self.merge(self.table.read(touched), fresh)) as rows,
-        ):
-            in_parallel(self.table.spark, [lambda: self.publish(rows, touched), lambda: self._counted.append(fresh)])
+        with cached(uncounted.withColumn("date", day_of())) as fresh:
+            self.merge(batch_name(number), self.parts(fresh), self.touched_days(days))
+            self._counted.append(fresh)

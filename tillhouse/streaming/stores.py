@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.dates import ONE_DAY, duration
-from tillhouse.functions.numbers import ratio, total
+from tillhouse.functions.numbers import ratio
 from tillhouse.plans.marts import store_leaders
 from tillhouse.plans.sales import filled, of_known_products, with_amount
 from tillhouse.schemas import AMOUNT, DAY, MOMENT, REAL, TEXT, WHOLE, columns
 from tillhouse.session import in_parallel
 from tillhouse.sources.inputs import DELIVERED_TRANSACTIONS
+from tillhouse.sources.keyed import KeyedTable, overwritten
 from tillhouse.sources.tables import DayTable
 from tillhouse.streaming.sinks import RunningTable, each_batch
 from tillhouse.warehouse import Warehouse
@@ -27,41 +28,44 @@ class StoreSales(RunningTable):
 
     def __init__(self, warehouse: Warehouse, catalogue: DataFrame) -> None:
         schema = columns(_STORE_DAY, revenue=AMOUNT, sale_count=WHOLE, avg_amount=REAL)
-        super().__init__(warehouse, DayTable(warehouse.root / "live_store_sales", schema, "date", small_days=True))
+        days = DayTable(warehouse.root / "live_store_sales", schema, "date", small_days=True)
+        super().__init__(warehouse, KeyedTable(days, _STORE_DAY.names))
         self.catalogue = catalogue
 
     def follow(self, transactions: DataFrame) -> DataStreamWriter:
         return self.writer(transactions, required=["product_id", "quantity"], optional=["store_id"])
 
-    def merge(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    def parts(self, fresh: DataFrame) -> DataFrame:
         priced = with_amount(fresh, self.catalogue)
-        sold = priced.selectExpr("store_id", "date", "amount AS revenue", "1L AS sale_count")
-        days = stored.drop("avg_amount").unionByName(sold).groupBy("store_id", "date")
-        totals = days.agg(F.sum("revenue").alias("revenue"), F.sum("sale_count").alias("sale_count"))
-        return totals.withColumn("avg_amount", ratio(F.col("revenue"), F.col("sale_count")))
+        return priced.selectExpr("store_id", "date", "amount AS revenue", "1L AS sale_count")
+
+    def combine(self, stored: DataFrame, parts: DataFrame) -> DataFrame:
+        return super().combine(stored, parts).withColumn("avg_amount", ratio(F.col("revenue"), F.col("sale_count")))
 
 
 class TopProducts(RunningTable):
     """Each store's best seller per day, in ``leaders``. All products' units are kept, as a return can unseat it."""
 
     def __init__(self, warehouse: Warehouse, products: DataFrame) -> None:
-        units = columns(_STORE_DAY, product_id=TEXT, units=WHOLE)
-        super().__init__(warehouse, DayTable(warehouse.root / "live_product_units", units, "date"))
-        leaders = columns(_STORE_DAY, product_id=TEXT, total_terjual=WHOLE)
-        self.leaders = DayTable(warehouse.root / "live_top_products", leaders, "date", small_days=True)
+        products_sold = columns(_STORE_DAY, product_id=TEXT)
+        units = DayTable(warehouse.root / "live_product_units", columns(products_sold, units=WHOLE), "date")
+        super().__init__(warehouse, KeyedTable(units, products_sold.names))
+        schema = columns(products_sold, total_terjual=WHOLE)
+        leaders = DayTable(warehouse.root / "live_top_products", schema, "date", small_days=True)
+        self.leaders = KeyedTable(leaders, _STORE_DAY.names)
         self.products = products
 
     def follow(self, transactions: DataFrame) -> DataStreamWriter:
         return self.writer(transactions, required=["product_id", "quantity"], optional=["store_id"])
 
-    def merge(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        keys = ["store_id", "date", "product_id"]
-        sold = of_known_products(fresh, self.products).select(*keys, F.col("quantity").alias("units"))
-        return stored.unionByName(sold).groupBy(*keys).agg(F.sum("units").alias("units"))
+    def parts(self, fresh: DataFrame) -> DataFrame:
+        return of_known_products(fresh, self.products).select(*self.table.keys, F.col("quantity").alias("units"))
 
-    def publish(self, rows: DataFrame, days: list[date]) -> None:
-        writes = [lambda: self.table.replace(rows, days), lambda: self.leaders.replace(store_leaders(rows), days)]
-        in_parallel(self.table.spark, writes)
+    def merge(self, batch: str, parts: DataFrame, days: list[date]) -> None:
+        """Only the store days in the batch are ranked again."""
+        super().merge(batch, parts, days)
+        units = self.table.read(days, among=parts.select(*self.leaders.keys))
+        self.leaders.merge(batch, store_leaders(units), overwritten, days=days)
 
 
 class StoreTraffic(RunningTable):
@@ -74,7 +78,7 @@ class StoreTraffic(RunningTable):
     def __init__(self, warehouse: Warehouse) -> None:
         schema = columns(store_id=TEXT, window_start=MOMENT, window_end=MOMENT, transaction_count=WHOLE, units=WHOLE)
         table = DayTable(warehouse.root / "live_store_traffic", schema, "date", "window_start", small_days=True)
-        super().__init__(warehouse, table)
+        super().__init__(warehouse, KeyedTable(table, ["store_id", "window_start", "window_end"]))
         self.too_late = DayTable(warehouse.root / "too_late_transactions", DELIVERED_TRANSACTIONS)
 
     def follow(self, transactions: DataFrame) -> DataStreamWriter:
@@ -86,7 +90,7 @@ class StoreTraffic(RunningTable):
                 lambda: self.add(in_time, number),
                 lambda: self.too_late.append_new_by_day(batch.where(is_too_late).distinct(), ["transaction_id"]),
             ]
-            in_parallel(self.table.spark, writes)
+            in_parallel(self.warehouse.spark, writes)
 
         return each_batch(filled(transactions, "created_at"), self.warehouse, self.table.folder.name, write)
 
@@ -94,14 +98,12 @@ class StoreTraffic(RunningTable):
         """A sale in the small hours also falls in windows that started the evening before."""
         return sorted({*days, *(day - ONE_DAY for day in days)})
 
-    def merge(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    def parts(self, fresh: DataFrame) -> DataFrame:
         windowed = fresh.select("store_id", "quantity", F.window("created_at", "3 hours", "1 hour"))
-        added = windowed.selectExpr(
+        return windowed.selectExpr(
             "store_id",
             "window.start AS window_start",
             "window.end AS window_end",
             "1L AS transaction_count",
-            "quantity AS units",
+            "zeroifnull(quantity) AS units",
         )
-        windows = stored.drop("date").unionByName(added).groupBy("store_id", "window_start", "window_end")
-        return windows.agg(F.sum("transaction_count").alias("transaction_count"), total("units").alias("units"))

@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans.dimensions import DIMENSIONS, Dimension
 from tillhouse.plans.fact import FACT_SCHEMA, FACT_TABLE
 from tillhouse.plans.marts import MARTS, Mart
-from tillhouse.schemas import SOURCE_TABLES, TEXT, WHOLE, SourceTable, columns
+from tillhouse.schemas import DAY, SOURCE_TABLES, TEXT, SourceTable, columns
 from tillhouse.session import scratch_folder
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import LANDING_RECORDS
 from tillhouse.sources.landing import LANDING_PREFIX, LandingTable
 from tillhouse.sources.ledger import Ledger
-from tillhouse.sources.tables import DayTable, Table
+from tillhouse.sources.staging import StagingTable
+from tillhouse.sources.tables import DayTable, Table, discover
+
+# The folder inside a table in which the job that keeps it has its working tables.
+STATE = "_state"
 
 
 class Warehouse:
@@ -28,6 +32,7 @@ class Warehouse:
         self.root = Folder(spark, root)
         self.ledger = Ledger(self.root / "_ledger")
         self.fact = DayTable(self.root / FACT_TABLE, FACT_SCHEMA)
+        self.landed_records = DayTable(self.root / "landed_records", columns(LANDING_RECORDS, created_date=DAY))
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -37,12 +42,8 @@ class Warehouse:
     def landing(self, table: SourceTable) -> LandingTable:
         return LandingTable(self.root / LANDING_PREFIX / table.name, table.schema)
 
-    def staging(self, table: SourceTable) -> DayTable:
-        return DayTable(self.root / f"stg_{table.name}", table.schema)
-
-    def traced_staging(self, table: SourceTable) -> DayTable:
-        """The staging table with the two further columns that say which landed record a row came from."""
-        return DayTable(self.staging(table).folder, columns(table.schema, record_id=WHOLE, file_path=TEXT))
+    def staging(self, table: SourceTable) -> StagingTable:
+        return StagingTable(self.root / f"stg_{table.name}", table.schema)
 
     def quarantine(self, table: SourceTable) -> Table:
         return Table(self.root / f"quarantine_{table.name}", columns(LANDING_RECORDS, problem=TEXT))
@@ -68,6 +69,13 @@ class Warehouse:
         """Staging, dimensions, fact and marts."""
         return [*map(self.staging, SOURCE_TABLES), *map(self.dimension, DIMENSIONS), self.fact, *map(self.mart, MARTS)]
 
+    def further_tables(self) -> list[Table]:
+        """Whatever else jobs and streams have stored under the root as Parquet."""
+        declared = {LANDING_PREFIX, *(table.folder.name for table in self.tables())}
+        folders = [self.root / name for name in self.root.names() if name not in declared and not name.startswith("_")]
+        working = [folder / STATE / name for folder in folders for name in (folder / STATE).names()]
+        return [table for table in map(discover, folders + working) if table]
+
     def register_views(self) -> None:
         """Make the present content of all tables available to this session's ``spark.sql`` by name."""
         for table in self.tables():
@@ -77,10 +85,11 @@ class Warehouse:
         """Declare all tables as external tables of ``database``, for dashboards. Call it again to add new days."""
         for table in self.tables():
             table.create()
+            table.location.make()
             name, is_daily = f"`{database}`.`{table.folder.name}`", isinstance(table, DayTable)
             layout = f"USING parquet PARTITIONED BY ({table.partition})" if is_daily else "USING parquet"
             statement = f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) {layout} LOCATION :path"
-            self.spark.sql(statement, args={"path": table.folder.uri})
+            self.spark.sql(statement, args={"path": table.location.uri})
             if is_daily:
                 self.spark.catalog.recoverPartitions(name)
             self.spark.catalog.refreshTable(name)
