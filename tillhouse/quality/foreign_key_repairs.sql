@@ -18,9 +18,10 @@ missing AS (
 SELECT table_name, m.column_name, missing_id, row_count,
        CASE WHEN count(parent) = 0 THEN 'unknown' WHEN count(parent) > 1 THEN 'ambiguous'
             WHEN lower(trim(min(parent), ' ')) = form THEN 'case_or_spaces' ELSE 'cut_short' END AS fault,
-       CASE WHEN count(parent) = 1 THEN min(parent) END AS suggested_id
+       CASE WHEN count(parent) = 1 THEN min(parent) END AS suggested_id,
+       CASE WHEN count(parent) = 1 THEN length(form) END AS matched_length
 FROM missing m
 LEFT JOIN parents p
   ON p.column_name = m.column_name
- AND (lower(trim(parent, ' ')) = form OR (length(form) >= 16 AND starts_with(lower(trim(parent, ' ')), form)))
+ AND starts_with(lower(trim(parent, ' ')), form)
 GROUP BY table_name, m.column_name, missing_id, row_count, form

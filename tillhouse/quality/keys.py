@@ -18,9 +18,6 @@ from tillhouse.session import materialize
 
 Tables = Mapping[SourceTable, DataFrame]
 
-# Ids such as product codes often begin alike. From this length on, a shared beginning is no coincidence.
-_TELLING_LENGTH = 16
-
 _PURCHASE = ("customer_id", "store_id", "product_id", "quantity")
 
 
@@ -46,9 +43,10 @@ def intended_parents(tables: Tables) -> DataFrame:
 
     ``fault`` is ``case_or_spaces``, ``cut_short``, ``ambiguous`` or ``unknown``. Parents are cut to each length that
     occurs among the missing ids, which turns the search for a shared beginning into an equi-join.
+    ``matched_length`` is the number of characters on which a suggestion rests; few may agree by chance.
     """
     missing = materialize(missing_parents(tables).withColumn("form", tidy_label("missing_id")), "missing-parents")
-    lengths = missing.select("column_name", F.length("form").alias("cut")).where(F.col("cut") >= _TELLING_LENGTH)
+    lengths = missing.select("column_name", F.length("form").alias("cut"))
     whole = _parent_keys(tables).select("column_name", "key_value", tidy_label("key_value").alias("form"))
     longer = skew_join(whole, lengths.distinct(), ["column_name"], condition=F.col("cut") < F.length("form"))
     forms = whole.unionByName(longer.withColumn("form", F.left("form", "cut")).drop("cut"))
@@ -66,6 +64,7 @@ def intended_parents(tables: Tables) -> DataFrame:
         "row_count",
         fault.alias("fault"),
         F.when(F.col("parents") == 1, F.col("parent")).alias("suggested_id"),
+        F.when(F.col("parents") == 1, F.length("form")).alias("matched_length"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_start, week_start
+from tillhouse.functions.dates import day_of, month_start, week_start
 from tillhouse.functions.numbers import ratio, total
 from tillhouse.functions.text import tidy_label
 from tillhouse.plans.prices import fact_at_sale_prices
@@ -18,6 +18,7 @@ def revenue_bridge(transactions: DataFrame, products: DataFrame) -> DataFrame:
 
     For a product with net sales in both months, the change in units at last month's average price is volume, and
     the rest is price. What all other products gained or lost is range. Sales count at the price of their time.
+    ``is_partial`` warns that one of the two months lacks days, and a month without one before it has no effects.
     """
     sold = filled(fact_at_sale_prices(transactions, products), "unit_price", "quantity")
     monthly = sold.groupBy("product_id", month_start().alias("month_start")).agg(
@@ -36,18 +37,23 @@ def revenue_bridge(transactions: DataFrame, products: DataFrame) -> DataFrame:
     change = F.col("revenue") - F.col("old_revenue")
     volume = F.when(is_kept, F.expr("((units - old_units) * old_revenue * 100 div old_units) * 0.01"))
     categories = current_products(products, "category").select("product_id", tidy_label("category").alias("category"))
-    last_month = transactions.agg(month_start(F.max("created_at"))).scalar()
-    begun = pairs.where(F.col("month_start") <= last_month).join(categories, "product_id")
-    amounts = {
-        "previous_revenue": F.col("old_revenue"),
-        "volume_effect": volume,
-        "price_effect": change - volume,
-        "range_effect": F.when(~is_kept, change),
-        "revenue": F.col("revenue"),
-    }
-    return begun.groupBy("category", "month_start").agg(
-        *(total(amount).cast("double").alias(name) for name, amount in amounts.items())
-    )
+    months = pairs.join(categories, "product_id").groupBy("category", "month_start")
+    effects = {"volume_effect": volume, "price_effect": change - volume, "range_effect": F.when(~is_kept, change)}
+    amounts = {"previous_revenue": F.col("old_revenue"), **effects, "revenue": F.col("revenue")}
+    totals = months.agg(*(total(amount).cast("double").alias(name) for name, amount in amounts.items()))
+    coverage = _days_covered(transactions)
+    bridge = totals.join(coverage, "month_start").select(*totals.columns, *coverage.columns[1:])
+    return bridge.withColumns({name: F.when(F.col("previous_days_covered") > 0, F.col(name)) for name in effects})
+
+
+def _days_covered(transactions: DataFrame) -> DataFrame:
+    """Per month that has transactions: on how many days it and the month before have any, and if either lacks some."""
+    days = filled(transactions, "created_at").select(day_of().alias("date")).distinct()
+    months = days.groupBy(month_start("date").alias("month_start")).agg(F.count("*").alias("days_covered"))
+    month_before = Window.orderBy(F.year("month_start") * 12 + F.month("month_start")).rangeBetween(-1, -1)
+    both = months.withColumn("previous_days_covered", F.zeroifnull(F.sum("days_covered").over(month_before)))
+    calendar_days = F.datediff(F.add_months("month_start", 1), F.add_months("month_start", -1))
+    return both.withColumn("is_partial", F.col("days_covered") + F.col("previous_days_covered") < calendar_days)
 
 
 def like_for_like(transactions: DataFrame, products: DataFrame) -> DataFrame:

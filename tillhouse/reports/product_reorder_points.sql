@@ -1,8 +1,8 @@
-WITH last_day AS (SELECT max(created_at)::DATE FROM raw_transactions),
+WITH last_day AS (SELECT (${last_logical_date}) - 1),
 daily AS (
     SELECT product_id, (FROM last_day) - created_at::DATE AS age, sum(quantity) AS units
     FROM (SELECT DISTINCT * FROM raw_transactions) SEMI JOIN raw_products USING (product_id)
-    WHERE quantity > 0 AND created_at::DATE > (FROM last_day) - 28
+    WHERE quantity > 0 AND (FROM last_day) - created_at::DATE BETWEEN 0 AND 27
     GROUP BY ALL
 ),
 calendar AS (SELECT product_id, unnest(range(28)) AS age FROM daily GROUP BY product_id),

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import OPENING_DAY, day_of, midnight, week_start
+from tillhouse.functions.dates import ONE_DAY, created_on, day_of, day_range, process_day, week_start
 from tillhouse.functions.numbers import ratio
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.picking import top_per_key
@@ -89,13 +89,15 @@ def remaining_stock(transactions: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def reorder_points(transactions: DataFrame, products: DataFrame, lead_days: int = 7, span_days: int = 28) -> DataFrame:
-    """The stock at which to order each product that sold in the last ``span_days``, if delivery takes ``lead_days``.
+def reorder_points(
+    transactions: DataFrame, products: DataFrame, logical_date: date, lead_days: int = 7, span_days: int = 28
+) -> DataFrame:
+    """The stock at which to order each product that sold in the ``span_days`` before ``logical_date``.
 
-    Days without sales count as no demand. They add nothing to the sums of units and squares, so they need no rows.
+    Delivery takes ``lead_days``. Days without sales count as no demand. They add nothing to the sums of units and
+    squares, so they need no rows.
     """
-    last_day = transactions.agg(day_of(F.max("created_at"))).first()[0] or OPENING_DAY
-    is_recent = F.col("created_at") >= midnight(last_day - timedelta(days=span_days - 1))
+    is_recent = created_on(day_range(logical_date - span_days * ONE_DAY, process_day(logical_date)))
     once = distinct_transactions(transactions.where(is_recent & (F.col("quantity") > 0)), ["product_id", "quantity"])
     daily = once.groupBy("product_id", day_of()).agg(F.sum("quantity").cast("decimal(18,0)").alias("units"))
     units, squares = F.sum("units"), F.sum(F.col("units") * F.col("units"))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.jobs.run_log import last_logical_date
 from tillhouse.reports import customers, dashboard, growth, products, returns, stores, visits
 from tillhouse.sources.inputs import DataFolder
 from tillhouse.warehouse import Warehouse
@@ -75,10 +78,10 @@ def stock_run_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.remaining_stock(data.transactions, data.products)
 
 
-def product_reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The safety stock and reorder point of each product, from its demand in the last four weeks."""
+def product_reorder_points(spark: SparkSession, data_dir: str, logical_date: date | None = None) -> DataFrame:
+    """Each product's safety stock and reorder point, from the four weeks up to the last successful ingest."""
     data = DataFolder(spark, data_dir)
-    return products.reorder_points(data.transactions, data.products)
+    return products.reorder_points(data.transactions, data.products, logical_date or last_logical_date(data.daily_runs))
 
 
 def returns_matched_to_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
+from tillhouse.operators.as_of import as_of_join
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.running import max_before, sum_before, with_running
 from tillhouse.plans.sales import distinct_transactions
@@ -13,29 +14,35 @@ from tillhouse.session import materialize
 
 
 def matched_returns(transactions: DataFrame) -> DataFrame:
-    """Each return with the customer's last purchase of that product, and whether they had bought enough to cover it.
+    """Each return with the oldest purchase that still had units to give back, and how many of its units are covered.
 
-    Only the histories that hold a return are sorted. Of two rows at one instant, the purchase comes first.
+    Units that no purchase covers are not held against later purchases. Only the histories that hold a return are
+    sorted. Of two rows at one instant, the purchase comes first.
     """
-    history = ["customer_id", "product_id"]
-    quantity = F.col("quantity")
+    history, quantity = ["customer_id", "product_id"], F.col("quantity")
+    order = ["created_at", quantity < 0, "transaction_id"]
     returned = transactions.where(quantity < 0).select(*history).distinct()
     relevant = skew_join(transactions.where(quantity != 0), returned, history, "left_semi")
-    rows = with_running(
-        distinct_transactions(relevant, [*history, "quantity"]),
-        history,
-        ["created_at", quantity < 0, "transaction_id"],
-        purchase=max_before(F.when(quantity > 0, F.struct("created_at", "transaction_id"))),
-        held=sum_before(quantity),
+    sums = {"net": sum_before(quantity), "bought": sum_before(F.greatest(quantity, F.lit(0)))}
+    rows = with_running(distinct_transactions(relevant, [*history, "quantity"]), history, order, **sums)
+    # The deepest that the plain balance has sunk is the number of units that were returned uncovered.
+    rows = with_running(rows, history, order, uncovered=max_before(-F.col("net") - quantity))
+    held = F.col("net") + F.greatest("uncovered", F.lit(0))
+    rows = rows.withColumn("history", F.struct(*history))
+
+    purchases = rows.where(quantity > 0).selectExpr(
+        "history", "bought AS first_unit", "transaction_id AS purchase_id", "created_at AS bought_at"
     )
-    return rows.where(quantity < 0).select(
+    returns = rows.where(quantity < 0).withColumn("oldest_held_unit", F.when(held > 0, F.col("bought") - held))
+    return as_of_join(returns, purchases, "history", "oldest_held_unit", "first_unit", how="left").select(
         "transaction_id",
         *history,
         F.col("created_at").alias("returned_at"),
         (-quantity).alias("units"),
-        F.col("purchase.transaction_id").alias("purchase_id"),
-        F.col("purchase.created_at").alias("bought_at"),
-        (F.col("held") + quantity >= 0).alias("is_covered"),
+        "purchase_id",
+        "bought_at",
+        F.least(held, -quantity).alias("covered_units"),
+        (held + quantity >= 0).alias("is_covered"),
     )
 
 
