@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import flattened, lists, ranges, row_numbers, scramble, small_batches, word_hashes
+from tillhouse.llm.arrays import flattened, lists, row_numbers, scramble, small_batches, word_hashes
 from tillhouse.llm.tasks import bucket_numbers, hashed_part, parcel_schema, parcels, parts_needed, ship_library, stored
 
 _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3
