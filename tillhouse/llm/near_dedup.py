@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, lists, small_batches
 from tillhouse.llm.minhash import TensoredBands, share_a_table, shingle_sets, table_keys
-from tillhouse.llm.tasks import hashed_part, ship_library, spread_groups, stored
+from tillhouse.llm.tasks import hashed_part, ship_library, spread_groups, stored, with_maybe_listed
 from tillhouse.operators.components import lowest_connected
 from tillhouse.operators.joins import skew_join
 
@@ -64,8 +64,9 @@ class NearDuplicates:
         sketches = stored(texts.mapInArrow(self._sketch, schema), "sketches")
         by_set = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest", "n_shingles", "half_keys")
         sets = stored(by_set.agg(F.min("doc_id").alias("doc_id")), "sets")
-        copies = skew_join(sketches, sets.selectExpr("digest", "doc_id AS lowest"), ["digest"]).select("doc_id", "lowest")
-        lowest = lowest_connected(self._confirmed_links(stored(_cells(sets), "cells"), texts).union(copies))
+        copies = skew_join(sketches, sets.selectExpr("digest", "doc_id AS lowest"), ["digest"])
+        links = self._confirmed_links(stored(_cells(sets), "cells"), texts)
+        lowest = lowest_connected(links.union(copies.select("doc_id", "lowest")))
 
         component = F.coalesce("lowest", "doc_id")
         return skew_join(sketches, lowest.toDF("doc_id", "lowest"), ["doc_id"], "left").select(
@@ -74,13 +75,16 @@ class NearDuplicates:
 
     def keep_one(self, documents: DataFrame) -> DataFrame:
         """The rows of the first document of each component, with all their columns, and repeated rows just once."""
-        dropped = self.components(documents).where(~F.col("kept")).select("doc_id")
-        rows = documents.select("doc_id", F.struct("*").alias("document"))
-        return rows.join(dropped, "doc_id", "left_anti").distinct().select("document.*")
+        ids = self.components(documents).groupBy("doc_id", "kept").count()
+        doubtful = stored(ids.where("NOT kept OR count > 1"), "doubtful")
+        rows = with_maybe_listed(documents.select("doc_id", F.struct("*").alias("document")), doubtful, "doc_id")
+        examined = rows.where("maybe_listed").join(doubtful.where("NOT kept"), "doc_id", "left_anti").distinct()
+        return rows.where("NOT maybe_listed").union(examined).select("document.*")
 
     def _confirmed_links(self, cells: DataFrame, texts: DataFrame) -> DataFrame:
         """Enough links between the members of cells to connect all that any links would."""
-        texts = stored(skew_join(texts, cells.select("doc_id").distinct(), ["doc_id"]).distinct(), "candidates")
+        texts = with_maybe_listed(texts, cells, "doc_id").where("maybe_listed").select("doc_id", "text")
+        texts = stored(texts.distinct(), "candidates")
         members = skew_join(cells, cells.groupBy("cell").agg(self._tiles_for(F.lit(True)).alias("tiles")), ["cell"])
         # A member lies in two tiles, so the components of different tiles overlap and grow together.
         two_tiles = F.array_distinct(F.array(*(hashed_part(F.col("tiles"), "doc_id", F.lit(n)) for n in range(2))))

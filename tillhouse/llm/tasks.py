@@ -25,6 +25,7 @@ from tillhouse.session import materialize, scratch_folder
 
 _PACKAGE = Path(__file__).parents[1]
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BITMAP_WORDS = 1 << 22
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -82,3 +83,17 @@ def parcels(sender: int, receivers: np.ndarray, **fields: np.ndarray) -> pa.Tabl
 
 def parcel_schema(**fields: str) -> str:
     return ", ".join(["receiver int", "sender int", *(f"{name} array<{kind}>" for name, kind in fields.items())])
+
+
+def with_maybe_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """Add ``maybe_listed``, which is true for every row whose ``key`` is ``listed`` and for few others.
+
+    This spares the rest of a corpus the shuffle of an exact join. The list is broadcast as a bitmap of hashes with at
+    most ``_BITMAP_WORDS`` words, however long it is; a fuller bitmap only lets more rows through.
+    """
+    hashed = F.xxhash64(F.col(key).cast("long"))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = listed.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    probed = rows.join(F.broadcast(bitmap), word == F.col("word"), "left")
+    return probed.select(*rows.columns, (F.zeroifnull("bits").bitwiseAND(bit) != 0).alias("maybe_listed"))
