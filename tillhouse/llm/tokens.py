@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import string
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,6 +27,9 @@ BATCH_BYTES = 2 << 20
 _REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 2000
 _PROBE = " It's  a\tprobe,\n\nof 12 naïve-looking (WORDS) .\r\n"
+_PLAIN_WORD = re.compile("([A-Za-z]+)([.,]?)")
+_ENDINGS = ["", ".", ","]
+_PLAIN_PROBES = ["a", "Probe,", "WORDS.", "camelCase", string.ascii_letters * 10]
 
 
 class Vocabulary:
@@ -69,6 +74,11 @@ class _Encoder:
         splits_first = json.loads(definition).get("pre_tokenizer") is not None
         self._by_word = splits_first and self._encode([_PROBE]) == [b"".join(self._encode(_PROBE.split()))]
         self._known: dict[str, bytes] = {}
+        self._model = self._tokenizer.model.tokenize
+        self._endings = dict(zip(_ENDINGS, self._encode(_ENDINGS), strict=True))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._has_shortcut = self._by_word and not any(_PLAIN_WORD.fullmatch(token.content) for token in added)
+        self._has_shortcut &= list(map(self._encode_plain, _PLAIN_PROBES)) == self._encode(_PLAIN_PROBES)
 
     def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The ids of the distinct units with their bounds, then the units of the texts with theirs."""
@@ -80,13 +90,27 @@ class _Encoder:
         distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(self._known.get, distinct))
         missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, self._encode([distinct[place] for place in missing]), strict=True):
+        for place in missing:
+            encoded[place] = self._encode_plain(distinct[place])
+        unusual = [place for place in missing if encoded[place] is None]
+        for place, ids in zip(unusual, self._encode([distinct[place] for place in unusual]), strict=True):
             encoded[place] = ids
         if self._by_word and len(self._known) < _REMEMBERED_WORDS:
             self._known.update((distinct[place], encoded[place]) for place in missing if len(distinct[place]) < 32)
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
         return np.frombuffer(b"".join(encoded), np.uint32), bounds_of(sizes // 4), numbered.indices.to_numpy(), bounds
 
+    def _encode_plain(self, word: str) -> bytes | None:
+        """Hand a word of ASCII letters straight to the model, if probes show that it would only be lower-cased first.
+
+        Normalizing and splitting cost three times as much as the model itself.
+        """
+        if not (self._has_shortcut and (match := _PLAIN_WORD.fullmatch(word))):
+            return None
+        letters = match[1].lower()
+        ids = self._known.get(letters) or array("I", [token.id for token in self._model(letters)]).tobytes()
+        return ids + self._endings[match[2]]
+
     def _encode(self, units: list[str]) -> list[bytes]:
         calls = (units[start : start + _WORDS_PER_CALL] for start in range(0, len(units), _WORDS_PER_CALL))
         results = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
