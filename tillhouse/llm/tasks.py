@@ -25,7 +25,7 @@ from tillhouse.session import materialize, scratch_folder
 
 _PACKAGE = Path(__file__).parents[1]
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_BITMAP_WORDS = 1 << 22
+_BITMAP_WORDS = 1 << 20
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
