@@ -63,7 +63,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed, by the site rules and else by the vocabulary of unwanted terms."""
-    return judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES)
+    judged = judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES)
+    return judged.withColumns({terms: F.concat_ws(" ", terms) for terms in ("strict_terms", "soft_terms")})
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

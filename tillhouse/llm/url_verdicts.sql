@@ -18,12 +18,12 @@ hits AS (
                                   'torrent']) AS medium,
            list_intersect(terms, ['bet', 'bonus', 'cams', 'cheap', 'dating', 'free', 'hot', 'pills',
                                   'webcam']) AS light,
-           list_sort(heavy || medium || light) AS soft_terms,
+           list_sort(heavy || medium || light) AS soft,
            3 * len(heavy) + 2 * len(medium) + len(light) AS soft_weight
     FROM parsed
 )
 SELECT page_id, host, path, site || prefix AS rule,
        coalesce(verdict, CASE WHEN len(strict) > 0 OR soft_weight >= 4 THEN 'block' ELSE 'allow' END) AS verdict,
-       list_sort(strict) AS strict_terms, soft_terms, soft_weight
+       array_to_string(list_sort(strict), ' ') AS strict_terms, array_to_string(soft, ' ') AS soft_terms, soft_weight
 FROM hits LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(site || prefix) DESC) = 1
