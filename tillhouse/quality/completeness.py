@@ -68,12 +68,14 @@ def hourly_coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
 def missed_transactions(transactions: DataFrame, runs: DataFrame) -> DataFrame:
     """Per day, the transactions that arrived after its last successful ingest, and when a rerun would get them all."""
     last_runs = successful_runs(runs, "ingest").groupBy("date").agg(F.max("started_at").alias("last_run_at"))
-    once = distinct_transactions(transactions, [], ["quantity", "arrived_at"]).withColumn("date", day_of())
+    once = distinct_transactions(transactions, [], ["quantity", "arrived_at"])
+    deliveries = once.groupBy(day_of().alias("date"), "arrived_at")
+    sizes = deliveries.agg(F.count("*").alias("rows"), F.sum("quantity").alias("quantity"))
     is_missed = F.col("last_run_at").isNull() | (F.col("arrived_at") > F.col("last_run_at"))
-    days = skew_join(once, last_runs, ["date"], "left").groupBy("date", "last_run_at")
+    days = skew_join(sizes, last_runs, ["date"], "left").groupBy("date", "last_run_at")
     return days.agg(
-        F.count("*").alias("transaction_count"),
-        F.count_if(is_missed).alias("missed_count"),
+        total("rows").alias("transaction_count"),
+        total(F.when(is_missed, F.col("rows"))).alias("missed_count"),
         total(F.when(is_missed, F.col("quantity"))).alias("missed_units"),
         F.max("arrived_at").alias("complete_at"),
     )

@@ -85,6 +85,6 @@ class RunningTable(ABC):
         if not days:
             return
         uncounted = batch.distinct().join(self._counted.read(days), "transaction_id", "left_anti")
-        with cached(uncounted.withColumn("date", day_of())) as fresh:
-            self.merge(batch_name(number), self.parts(fresh), self.touched_days(days))
+        with cached(uncounted.withColumn("date", day_of())) as fresh, cached(self.parts(fresh)) as parts:
+            self.merge(batch_name(number), parts, self.touched_days(days))
             self._counted.append(fresh)

@@ -23,6 +23,12 @@ from tillhouse.warehouse import Warehouse
 _STORE_DAY = columns(store_id=TEXT, date=DAY)
 
 
+def _per_product(fresh: DataFrame) -> DataFrame:
+    """Sum before joining: Spark finds hot keys by their compressed size, and equal narrow rows have almost none."""
+    products = fresh.groupBy(*_STORE_DAY.names, "product_id")
+    return products.agg(F.sum("quantity").alias("quantity"), F.count("*").alias("sale_count"))
+
+
 class StoreSales(RunningTable):
     """Revenue, number of sales and average amount per store and day, at the prices of ``current_products``."""
 
@@ -36,8 +42,8 @@ class StoreSales(RunningTable):
         return self.writer(transactions, required=["product_id", "quantity"], optional=["store_id"])
 
     def parts(self, fresh: DataFrame) -> DataFrame:
-        priced = with_amount(fresh, self.catalogue)
-        return priced.selectExpr("store_id", "date", "amount AS revenue", "1L AS sale_count")
+        priced = with_amount(_per_product(fresh), self.catalogue)
+        return priced.selectExpr("store_id", "date", "amount AS revenue", "sale_count")
 
     def combine(self, stored: DataFrame, parts: DataFrame) -> DataFrame:
         return super().combine(stored, parts).withColumn("avg_amount", ratio(F.col("revenue"), F.col("sale_count")))
@@ -59,7 +65,7 @@ class TopProducts(RunningTable):
         return self.writer(transactions, required=["product_id", "quantity"], optional=["store_id"])
 
     def parts(self, fresh: DataFrame) -> DataFrame:
-        return of_known_products(fresh, self.products).select(*self.table.keys, F.col("quantity").alias("units"))
+        return of_known_products(_per_product(fresh), self.products).selectExpr(*self.table.keys, "quantity AS units")
 
     def merge(self, batch: str, parts: DataFrame, days: list[date]) -> None:
         """Only the store days in the batch are ranked again."""
