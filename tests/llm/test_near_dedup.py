@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_rows
 from tests.llm import brute_force
 from tests.llm.made_up import ODD_TEXTS, edited, prose, texts_frame, with_clashing_columns
-from tillhouse.llm.minhash import TensoredBands, share_a_table, shingle_sets, table_keys
+from tillhouse.llm.minhash import TensoredBands, shingle_sets, table_keys
 from tillhouse.llm.near_dedup import NearDuplicates
 
 
@@ -30,7 +30,7 @@ def test_pairs_become_candidates_as_often_as_predicted():
     bands = TensoredBands(8)
     texts = [numbered_words(first, first + 60, f"p{pair}-") for pair in range(2000) for first in (0, 20)]
     keys = bands.half_keys(shingle_sets(pa.array(texts), 1))
-    assert 1 - np.mean(share_a_table(keys[::2], keys[1::2])) == pytest.approx(bands.miss_rate(0.5), abs=0.03)
+    assert np.mean((keys[::2] == keys[1::2]).sum(axis=1) < 2) == pytest.approx(bands.miss_rate(0.5), abs=0.03)
 
 
 def test_odd_rows_chains_and_the_threshold_itself(spark):
@@ -48,7 +48,8 @@ def test_odd_rows_chains_and_the_threshold_itself(spark):
     assert_rows(found, brute_force.components(rows, 85))
 
 
-def test_groups_far_larger_than_a_tile_lose_no_link(spark):
+@pytest.mark.parametrize("tile_shingles", [3000, 500_000], ids=["many tiles", "one task"])
+def test_large_families_around_the_threshold_lose_no_link(spark, tile_shingles):
     rng = random.Random(2)
     original, template = prose(rng, 150), prose(rng, 80)
     texts = [edited(rng, original, rng.randint(0, 5)) for _ in range(300)]
@@ -56,7 +57,7 @@ def test_groups_far_larger_than_a_tile_lose_no_link(spark):
     texts += [f"{template} {prose(rng, rng.randint(5, 30))}" for _ in range(200)]
     rows = list(zip(rng.sample(range(len(texts)), len(texts)), texts, strict=True))
 
-    found = NearDuplicates(percent=80, tile_shingles=3000).components(texts_frame(spark, rows))
+    found = NearDuplicates(percent=80, tile_shingles=tile_shingles).components(texts_frame(spark, rows))
     assert_rows(found, brute_force.components(rows, 80))
 
 

@@ -57,10 +57,6 @@ def table_keys(half_keys: Column) -> Column:
     return F.flatten(F.transform(half_keys, with_earlier))
 
 
-def share_a_table(half_keys: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return (others == half_keys).sum(axis=1) >= 2
-
-
 def shingle_sets(texts: ArrowColumn, size: int) -> list[np.ndarray]:
     """The sorted, distinct 64-bit hashes of each text's runs of ``size`` words. A shorter text is a single run."""
     words, bounds = word_hashes(texts)

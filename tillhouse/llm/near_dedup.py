@@ -6,9 +6,10 @@ No step lists the pairs of a bucket.
 2. Table keys are formed only from half keys that occur twice, which most documents do not have.
 3. Each bucket joins the *cell* of its most typical member. The many buckets of one family of copies thus become
    one or a few cells, and each text is shipped once per cell, not once per pair or table.
-4. A task takes a cell, or a bounded *tile* of a large one, and returns a spanning forest of its confirmed links.
-5. That connects most of a large cell. Of the rest, a text with too many shingles of its own can have no link.
-   Whatever still lies outside the cell's main component meets all other members, tile by tile.
+4. A cell's members are compared through their *differences* from a central set. Two members are as far apart as
+   both are from the centre, less twice the differences that they have in common, which an inverted index counts.
+5. A small cell is one task. In a large one, most members are linked to the centre itself. Any other link needs
+   a common difference, so only members with one go on, as short lists of those, in *tiles* of bounded size.
 """
 
 from __future__ import annotations
@@ -16,20 +17,25 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bounds_of, lists, small_batches
-from tillhouse.llm.minhash import TensoredBands, share_a_table, shingle_sets, table_keys
+from tillhouse.llm.arrays import bounds_of, flattened, lists, ranges, row_numbers, run_bounds, small_batches
+from tillhouse.llm.minhash import TensoredBands, shingle_sets, table_keys
 from tillhouse.llm.tasks import hashed_part, ship_library, spread_groups, stored, with_maybe_listed
 from tillhouse.operators.components import lowest_connected
 from tillhouse.operators.joins import skew_join
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
+_LINKS = "doc_id long, leader long"
 _BATCH_BYTES = 1 << 20
-_DOCUMENTS_PER_TILE = 500
+# However few shingles a member brings to a task, it counts as this many.
+_LEAST_WEIGHT = 64
 
 
 @dataclass(frozen=True)
@@ -37,7 +43,7 @@ class NearDuplicates:
     """Links documents whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` or more.
 
     Words end at ASCII white space, and A-Z counts as a-z. No link is false. One right at the threshold is
-    overlooked with a chance of ``miss_rate``, a closer one more rarely. A tile holds about ``tile_shingles``.
+    overlooked with a chance of ``miss_rate``, a closer one more rarely. A task holds about ``tile_shingles``.
 
     A text with fewer words is one shingle. A null or blank text has none and is linked with nothing. Rows with one
     id are one document, which has the links of all its texts. A row without an id is linked with nothing.
@@ -85,55 +91,54 @@ class NearDuplicates:
         """Enough links between the members of cells to connect all that any links would."""
         texts = with_maybe_listed(texts, cells, "doc_id").where("maybe_listed").select("doc_id", "text")
         texts = stored(texts.distinct(), "candidates")
-        members = skew_join(cells, cells.groupBy("cell").agg(self._tiles_for(F.lit(True)).alias("tiles")), ["cell"])
-        # A member lies in two tiles, so the components of different tiles overlap and grow together.
-        two_tiles = F.array_distinct(F.array(*(hashed_part(F.col("tiles"), "doc_id", F.lit(n)) for n in range(2))))
-        tiled = members.select("cell", F.explode(two_tiles).alias("tile"), "doc_id", F.col("doc_id").alias("lowest"))
-        links = self._links(tiled, texts)
-
-        divided = members.where("tiles > 1").drop("tiles")
-        if divided.isEmpty():
-            return links
-        lowest = lowest_connected(links)
-        texts = stored(self._linkable(texts.join(divided, "doc_id", "left_semi")), "candidates")
-        divided = divided.join(texts, "doc_id", "left_semi").join(lowest.toDF("doc_id", "lowest"), "doc_id", "left")
-        divided = stored(divided.withColumn("lowest", F.coalesce("lowest", "doc_id")), "cells")
-        return lowest.union(self._links(self._tile_pairs(divided), texts))
-
-    def _tiles_for(self, chosen: Column) -> Column:
-        """An aggregate: how many tiles the ``chosen`` members fill."""
-        share = F.greatest(F.col("n_shingles") / self.tile_shingles, F.lit(1 / _DOCUMENTS_PER_TILE))
-        return F.ceil(F.sum(F.when(chosen, F.least(share, F.lit(0.25))).otherwise(0).cast("decimal(8,6)"))).cast("int")
-
-    def _linkable(self, texts: DataFrame) -> DataFrame:
-        """``texts`` without those that share too few shingles with all others together to be linked with any."""
-        versions = texts.withColumn("version", F.xxhash64("text"))
-        identity = ["doc_id", "version", "n_shingles"]
-        sets = versions.mapInArrow(self._shingle, "doc_id long, version long, shingles array<long>")
-        uses = sets.withColumn("n_shingles", F.size("shingles")).select(*identity, F.explode("shingles").alias("one"))
-        owners = uses.groupBy("one").agg(F.count("*").alias("uses"), *(F.min(name).alias(name) for name in identity))
-        private = owners.where("uses = 1").groupBy(*identity).count()
-        hopeless = private.where(100 * F.col("count") > (100 - self.percent) * F.col("n_shingles").cast("long"))
-        return versions.join(hopeless, ["doc_id", "version"], "left_anti").select("doc_id", "text")
+        weights = cells.groupBy("cell").agg(F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))).alias("weight"))
+        members, is_small = skew_join(cells, weights, ["cell"]), F.col("weight") <= self.tile_shingles
+        small = spread_groups(members.where(is_small).select("cell", "doc_id").join(texts, "doc_id"), "cell")
+        links = small.applyInArrow(lambda cell: self._link_cell(cell), _LINKS)
+        large = members.where(~is_small).select("cell", "doc_id")
+        return links if large.isEmpty() else links.union(self._link_large_cells(large, texts))
+
+    def _link_large_cells(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        sets = texts.join(members, "doc_id", "left_semi").mapInArrow(self._shingle, "doc_id long, own array<long>")
+        members = stored(members.join(sets, "doc_id"), "members")
+        centres = members.where("doc_id = cell").groupBy("cell").agg(F.min("own").alias("centre"))
+        differences = F.concat(F.array_except("own", "centre"), F.array_except("centre", "own"))
+        compared = skew_join(members, centres, ["cell"]).withColumn("differences", differences)
+        size, distance = F.size("own").cast("long"), F.size("differences").cast("long")
+        is_outside = self._excess(distance, size + F.size("centre")) > 0
+        details = {"version": F.xxhash64("own"), "size": size, "distance": distance, "is_outside": is_outside}
+        member = ["cell", "doc_id", *details]
+        compared = stored(compared.withColumns(details).select(*member, "differences"), "differences")
+
+        uses, difference = compared.select(*member, F.explode("differences").alias("one")), ["cell", "one"]
+        common = uses.groupBy(*difference).agg(F.expr("count(*) > 1 AND any(is_outside) AS matters")).where("matters")
+        grouped = skew_join(uses, common, difference).groupBy(*member).agg(F.collect_list("one").alias("differences"))
+        # A member is at least as far from any other as it has differences that none of them shares.
+        in_reach = self.percent * (F.col("distance") - F.size("differences")) <= (100 - self.percent) * F.col("size")
+        tiles = spread_groups(self._tile_pairs(stored(grouped.where(in_reach), "differences")), "cell", "tile")
+        further = tiles.applyInArrow(lambda tile: self._link_tile(tile), _LINKS)
+        return further.union(compared.where("NOT is_outside").select("doc_id", "cell"))
 
     def _tile_pairs(self, members: DataFrame) -> DataFrame:
-        """Deal ``members`` such that each one outside its cell's main component shares a ``tile`` with every other."""
-        sizes = members.groupBy("cell", "lowest").count()
-        main = sizes.groupBy("cell").agg(F.max(F.struct("count", "lowest"))["lowest"].alias("main"))
-        members, is_outside = skew_join(members, main, ["cell"]), F.col("lowest") != F.col("main")
+        """Deal ``members`` such that each one that is not linked to the centre shares a ``tile`` with every other."""
+        is_outside, outer, inner = F.col("is_outside"), F.col("outer"), F.col("inner")
+        weight = F.least(F.greatest(F.size("differences"), F.lit(_LEAST_WEIGHT)), F.lit(self.tile_shingles))
         tiles = members.groupBy("cell").agg(
-            self._tiles_for(is_outside).alias("outer"), self._tiles_for(~is_outside).alias("inner")
+            *(
+                F.ceil(F.sum(F.when(chosen, weight).otherwise(0)) / self.tile_shingles).cast("int").alias(name)
+                for name, chosen in (("outer", is_outside), ("inner", ~is_outside))
+            )
         )
-        outer, inner = F.col("outer"), F.col("inner")
         own = F.when(is_outside, hashed_part(outer, "doc_id")).otherwise(outer + hashed_part(inner, "doc_id"))
         partners = F.sequence(F.lit(0), F.when(is_outside, outer + inner).otherwise(outer) - 1)
         paired = skew_join(members, tiles.where(outer > 0), ["cell"]).withColumn("partner", F.explode(partners))
         tile = F.least(own, "partner").cast("long") * (outer + inner) + F.greatest(own, "partner")
-        return paired.select("cell", tile.alias("tile"), "doc_id", "lowest")
+        probes = (own <= F.col("partner")).alias("probes")
+        return paired.select("cell", tile.alias("tile"), probes, "doc_id", "size", "distance", "differences")
 
-    def _links(self, tiled: DataFrame, texts: DataFrame) -> DataFrame:
-        tiles = spread_groups(tiled.join(texts, "doc_id"), "cell", "tile")
-        return tiles.applyInArrow(lambda tile: self._spanning_forest(tile), "node long, lowest long")
+    def _excess(self, distance: Counts, size: Counts) -> Counts:
+        """Positive unless two sets that have ``size`` shingles together and differ in ``distance`` are linked."""
+        return (100 + self.percent) * distance - (100 - self.percent) * size
 
     def _sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _BATCH_BYTES):
@@ -152,27 +157,42 @@ class NearDuplicates:
         for batch in small_batches(batches, _BATCH_BYTES):
             sets = shingle_sets(batch["text"], self.words)
             shingles = lists(np.concatenate(sets).view(np.int64), bounds_of(np.array([len(own) for own in sets])))
-            yield batch.select(["doc_id", "version"]).append_column("shingles", shingles)
-
-    def _spanning_forest(self, tile: pa.Table) -> pa.Table:
-        """Search the tile from its lowest member on, testing only candidates that have not been reached yet."""
-        sets, known = shingle_sets(tile["text"], self.words), tile["lowest"].to_numpy()
-        half_keys, sizes = self.bands.half_keys(sets), np.array([len(shingles) for shingles in sets])
-        bitmaps = _shared_shingle_bitmaps(sets, sizes)
-        lowest, unreached = known.copy(), known.argsort()
-        while len(unreached):
-            frontier, unreached = [unreached[0]], unreached[1:]
-            while frontier and len(unreached):
-                member = frontier.pop()
-                linked = known[unreached] == known[member]
-                tested = ~linked & share_a_table(half_keys[member], half_keys[unreached])
-                others = unreached[tested]
-                common = np.bitwise_count(bitmaps[others] & bitmaps[member]).sum(axis=1, dtype=np.int64)
-                linked[tested] = 100 * common >= self.percent * (sizes[others] + sizes[member] - common)
-                lowest[unreached[linked]] = lowest[member]
-                frontier.extend(unreached[linked])
-                unreached = unreached[~linked]
-        return pa.table({"node": known[lowest != known], "lowest": lowest[lowest != known]})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "own": shingles})
+
+    def _link_cell(self, cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("doc_id")
+        sets = shingle_sets(cell["text"], self.words)
+        shingles, uses = np.unique(np.concatenate(sets), return_counts=True)
+        centre = shingles[2 * uses > len(sets)]
+        differences = [np.setxor1d(own, centre, assume_unique=True) for own in sets]
+        distances, sizes = (np.array([len(own) for own in rows]) for rows in (differences, sets))
+        excess, probes = self._excess(distances, sizes), np.arange(1, len(sets))
+        return self._spanning_links(cell["doc_id"], excess, np.concatenate(differences), bounds_of(distances), probes)
+
+    def _link_tile(self, tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("doc_id")
+        excess, probes = self._excess(tile["distance"].to_numpy(), tile["size"].to_numpy()), tile["probes"].to_numpy()
+        return self._spanning_links(tile["doc_id"], excess, *flattened(tile["differences"]), probes.nonzero()[0])
+
+    def _spanning_links(
+        self, ids: pa.ChunkedArray, excess: np.ndarray, differences: np.ndarray, bounds: np.ndarray, probes: np.ndarray
+    ) -> pa.Table:
+        """Find all links of the members numbered in ``probes``, and link each member to the first that it reaches."""
+        order = differences.argsort()
+        holders, runs = row_numbers(bounds)[order], run_bounds(differences[order])
+        run_of = np.empty_like(order)
+        run_of[order] = row_numbers(runs)
+        leaders = np.arange(len(ids))
+        for member in probes:
+            own = run_of[bounds[member] : bounds[member + 1]]
+            common = np.bincount(holders[ranges(runs[own], runs[own + 1] - runs[own])], minlength=len(ids))
+            linked = excess + excess[member] <= 2 * (100 + self.percent) * common
+            linked[member] = True
+            reached = leaders[linked]
+            if (reached != leaders[member]).any():
+                leaders[np.isin(leaders, reached)] = reached.min()
+        followers = np.flatnonzero(leaders != np.arange(len(ids)))
+        return pa.table({"doc_id": ids.take(followers), "leader": ids.take(leaders[followers])})
 
 
 def _cells(sets: DataFrame) -> DataFrame:
@@ -186,13 +206,3 @@ def _cells(sets: DataFrame) -> DataFrame:
     typical = F.max(F.struct("agreements", "doc_id"))["doc_id"]
     buckets = keys.groupBy("key").agg(typical.alias("cell"), F.count("*").alias("members")).where("members > 1")
     return skew_join(keys, buckets, ["key"]).select("cell", "doc_id", "n_shingles").distinct()
-
-
-def _shared_shingle_bitmaps(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
-    """For each set, a bit for every shingle that more than one of the sets has."""
-    _, shingle, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    is_shared, numbers = (uses > 1)[shingle], np.cumsum(uses > 1)
-    owners, bits = np.repeat(np.arange(len(sets)), sizes)[is_shared], numbers[shingle[is_shared]]
-    bitmaps = np.zeros((len(sets), numbers[-1] // 64 + 1), np.uint64)
-    np.add.at(bitmaps.ravel(), owners * bitmaps.shape[1] + (bits >> 6), np.uint64(1) << (bits & 63).view(np.uint64))
-    return bitmaps
