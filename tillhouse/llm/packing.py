@@ -1,6 +1,6 @@
 """Packing tokenized documents into sequences of a fixed capacity, cutting only those that cannot fit.
 
-The pieces are dealt into shards of a few thousand, which are packed independently: a shard is a fair sample of all
+The pieces are dealt into shards of bounded size, which are packed independently: a shard is a fair sample of all
 lengths, so this costs about half a sequence per shard. Each shard is searched by several *islands* of a grouping
 genetic algorithm, one Spark group each. Between epochs a shuffle takes each island's best packing to the next
 island in a ring. Only lengths and bin numbers travel, never text or ids.
@@ -37,7 +37,7 @@ class Packer:
 
     capacity: int = 2048
     end_id: int = 0
-    shard_pieces: int = 4096
+    shard_pieces: int = 16_384
     islands: int = 3
     epochs: int = 3
     generations: int = 25
