@@ -14,7 +14,7 @@ from tillhouse.plans.fact import FACT_SCHEMA, build_fact
 from tillhouse.plans.records import parse_records
 from tillhouse.plans.sales import filled
 from tillhouse.schemas import PRICE, PRODUCTS, TEXT, TRANSACTIONS, WHOLE, columns, conform
-from tillhouse.session import in_parallel
+from tillhouse.session import Passes, in_parallel
 from tillhouse.sources.keyed import KeyedTable, overwritten, summed
 from tillhouse.sources.tables import DayTable, Table
 from tillhouse.streaming.sinks import batch_name, checkpointed, each_batch
@@ -95,7 +95,7 @@ def track_offers(offers: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     The state store holds one row per product, and each batch hands on only the products that it changed.
     """
-    table = current_offers(warehouse)
+    table, batches = current_offers(warehouse), Passes("changed-offers")
     newest = greatest_per_key(
         offers,
         ["product_id"],
@@ -105,8 +105,7 @@ def track_offers(offers: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     )
 
     def write(changed: DataFrame, number: int) -> None:
-        # Even a batch that was merged before a stop must be computed in full, or its state is not committed.
-        changed.count()
-        table.merge(batch_name(number), changed, overwritten)
+        # Even a batch that was merged before a stop must be computed, once and in full, to commit its state.
+        table.merge(batch_name(number), batches.store(changed), overwritten)
 
-    return each_batch(newest, warehouse, "track_offers", write).outputMode("update")
+    return checkpointed(newest, warehouse, "track_offers").outputMode("update").foreachBatch(write)
