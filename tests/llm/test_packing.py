@@ -24,6 +24,7 @@ def test_remembering_words_changes_no_id(spark, name):
     path, rng = Path(os.environ["TOKENIZER_DIR"], name), random.Random(1)
     signs = [*" \t\n\u00a0\u0301\x1c'sΣİEe1.,", "<|endoftext|>", "ll"]
     texts = [*ODD_TEXTS, prose(rng, 3000), *("".join(rng.choices(signs, k=30)) for _ in range(300))]
+    texts += [" ".join("".join(map(chr, rng.choices(range(0x520), k=3))) for _ in range(5000))]
     plain = Tokenizer.from_file(str(path)).encode_batch([text or "" for text in texts], add_special_tokens=False)
     vocabulary = Vocabulary(spark, path)
     for _ in range(2):

@@ -5,9 +5,8 @@ from __future__ import annotations
 import json
 import os
 import re
-import string
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -27,9 +26,9 @@ BATCH_BYTES = 2 << 20
 _REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 2000
 _PROBE = " It's  a\tprobe,\n\nof 12 naïve-looking (WORDS) .\r\n"
-_PLAIN_WORD = re.compile("([A-Za-z]+)([.,]?)")
+# The Latin, Greek and Cyrillic letters, which no Unicode form joins to their neighbours.
+_LETTERS = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
 _ENDINGS = ["", ".", ","]
-_PLAIN_PROBES = ["a", "Probe,", "WORDS.", "camelCase", string.ascii_letters * 10]
 
 
 class Vocabulary:
@@ -74,11 +73,7 @@ class _Encoder:
         splits_first = json.loads(definition).get("pre_tokenizer") is not None
         self._by_word = splits_first and self._encode([_PROBE]) == [b"".join(self._encode(_PROBE.split()))]
         self._known: dict[str, bytes] = {}
-        self._model = self._tokenizer.model.tokenize
-        self._endings = dict(zip(_ENDINGS, self._encode(_ENDINGS), strict=True))
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._has_shortcut = self._by_word and not any(_PLAIN_WORD.fullmatch(token.content) for token in added)
-        self._has_shortcut &= list(map(self._encode_plain, _PLAIN_PROBES)) == self._encode(_PLAIN_PROBES)
+        self._shortcut = _Shortcut(self._tokenizer, self._encode) if self._by_word else None
 
     def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The ids of the distinct units with their bounds, then the units of the texts with theirs."""
@@ -90,8 +85,9 @@ class _Encoder:
         distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(self._known.get, distinct))
         missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place in missing:
-            encoded[place] = self._encode_plain(distinct[place])
+        if self._shortcut and self._shortcut.is_sound:
+            for place in missing:
+                encoded[place] = self._shortcut.encode(distinct[place])
         unusual = [place for place in missing if encoded[place] is None]
         for place, ids in zip(unusual, self._encode([distinct[place] for place in unusual]), strict=True):
             encoded[place] = ids
@@ -100,23 +96,38 @@ class _Encoder:
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
         return np.frombuffer(b"".join(encoded), np.uint32), bounds_of(sizes // 4), numbered.indices.to_numpy(), bounds
 
-    def _encode_plain(self, word: str) -> bytes | None:
-        """Hand a word of ASCII letters straight to the model, if probes show that it would only be lower-cased first.
-
-        Normalizing and splitting cost three times as much as the model itself.
-        """
-        if not (self._has_shortcut and (match := _PLAIN_WORD.fullmatch(word))):
-            return None
-        letters = match[1].lower()
-        ids = self._known.get(letters) or array("I", [token.id for token in self._model(letters)]).tobytes()
-        return ids + self._endings[match[2]]
-
     def _encode(self, units: list[str]) -> list[bytes]:
         calls = (units[start : start + _WORDS_PER_CALL] for start in range(0, len(units), _WORDS_PER_CALL))
         results = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
         return [array("I", encoding.ids).tobytes() for result in results for encoding in result]
 
 
+class _Shortcut:
+    """Hands a word of plain letters straight to the model, since normalizing and splitting cost three times as much.
+
+    The tokenizer is asked once how it spells each letter. ``is_sound`` says whether probes bear the result out.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, encode: Callable[[list[str]], list[bytes]]) -> None:
+        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        parts = {letter: tokenizer.pre_tokenizer.pre_tokenize_str(normalize(letter)) for letter in _LETTERS}
+        letters = "".join(letter for letter in _LETTERS if len(parts[letter]) == 1)
+        self._spellings = {ord(letter): parts[letter][0][0] for letter in letters}
+        self._match = re.compile(f"([{letters}]+)([{''.join(_ENDINGS)}]?)").fullmatch
+        self._endings = dict(zip(_ENDINGS, encode(_ENDINGS), strict=True))
+        self._tokenize = tokenizer.model.tokenize
+
+        probes = ["a", "Probe,", "WORDS.", "camelCase", letters, letters[::-1]]
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self.is_sound = not any(map(self._match, added)) and list(map(self.encode, probes)) == encode(probes)
+
+    def encode(self, word: str) -> bytes | None:
+        if not (match := self._match(word)):
+            return None
+        ids = [token.id for token in self._tokenize(match[1].translate(self._spellings))]
+        return array("I", ids).tobytes() + self._endings[match[2]]
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
