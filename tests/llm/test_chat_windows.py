@@ -69,8 +69,10 @@ def test_odd_conversations_read_back_exactly(spark, vocabulary):
         return conv_id, len(turns), sha256(whole.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()
 
     chat = ChatWindows(budget=80, history_tokens=30, section_turns=10)
-    found = read_back(chat.format(with_clashing_columns(frame(spark, TURNS, rows)), vocabulary))
-    assert_rows(found.drop("formatted_chars", "n_windows"), [digest(*item) for item in conversations.items()])
+    windows = chat.format(with_clashing_columns(frame(spark, TURNS, rows)), vocabulary)
+    assert windows.where("is_last").count() == len(conversations)
+    for found in (read_back(windows), read_back(windows.orderBy("text"))):
+        assert_rows(found.drop("formatted_chars", "n_windows"), [digest(*item) for item in conversations.items()])
 
 
 def test_no_turns_give_no_windows(spark, vocabulary):

@@ -10,10 +10,10 @@ so the text is shuffled once. A section borrows the conversation's first turn an
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
-from itertools import accumulate, groupby, islice
+from itertools import accumulate, chain, groupby, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -38,6 +38,7 @@ _WINDOWS = pa.schema(
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
         "repeated_turns": pa.int32(),
         "n_tokens": pa.int64(),
+        "is_last": pa.bool_(),
     }
 )
 _DIGESTS = pa.schema(
@@ -51,15 +52,17 @@ _DIGESTS = pa.schema(
         "n_windows": pa.int64(),
     }
 )
+_DIGESTS_OR_WINDOWS = pa.schema({"digest": pa.struct(_DIGESTS), "window": pa.struct(_WINDOWS)})
 _ROWS_PER_BATCH = 500
 
 
 class _Turn(NamedTuple):
-    """A turn with its role and text escaped."""
+    """A turn with its role and text escaped. ``goes_on`` marks all but the last in a conversation that was cut."""
 
     conv_id: int | None
     section: int
     borrowed: bool
+    goes_on: bool
     role: str
     text: str
     tokens: int
@@ -89,22 +92,22 @@ class ChatWindows:
         """Per window, in the order of ``conv_id, section, window``: its ``text``, ``n_tokens`` and ``loss_spans``.
 
         Spans count characters, from ``start`` up to ``end``. The first ``repeated_turns`` turns were shown before.
+        ``is_last`` marks the window that ends its conversation.
         """
         texts = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
         turns = conversations.select(F.col("conv_id").cast("long"), "turn", *texts)
         key = F.struct("conv_id", "turn").alias("key")
-        places = self._sections(turns).select(key, "own", "last")
-        placed = skew_join(turns.select("*", key), places, ["key"], "left").fillna(0, ["own", "last"])
+        places = self._sections(turns).select(key, "own", "last", "after")
+        placed = skew_join(turns.select("*", key), places, ["key"], "left").fillna(0, ["own", "last", "after"])
         dealt = placed.withColumn("section", F.explode(F.sequence("own", "last")))
-        dealt = dealt.select("conv_id", "section", "turn", "role", "text", F.expr("section > own").alias("borrowed"))
+        dealt = dealt.selectExpr(*turns.columns, "section", "section > own AS borrowed", "after > 0 AS goes_on")
         order = ["conv_id", "section", F.asc_nulls_last("turn"), "role", "text"]
 
-        def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             sections = groupby(_measured(batches, vocabulary), lambda turn: (turn.conv_id, turn.section))
-            return _batches((window for _, section in sections for window in self._windows(list(section))), _WINDOWS)
+            return (window for _, section in sections for window in self._windows(list(section)))
 
-        ordered = dealt.repartition("conv_id", "section").sortWithinPartitions(*order)
-        return ordered.mapInArrow(formatted, from_arrow_schema(_WINDOWS))
+        return _mapped(dealt.repartition("conv_id", "section").sortWithinPartitions(*order), formatted, _WINDOWS)
 
     def _sections(self, turns: DataFrame) -> DataFrame:
         """For the turns of conversations with several sections: their ``own`` one and the ``last`` that needs them."""
@@ -115,7 +118,7 @@ class ChatWindows:
         counts = with_running(counts, ["conv_id"], order, before=sum_before(rows), after=sum_after(rows))
         reach = f"before + count - 1 + IF(before = 0, after, least(after, {self.history_turns}))"
         own, last = f"before div {self.section_turns} AS own", f"({reach}) div {self.section_turns} AS last"
-        return materialize(counts.selectExpr("conv_id", "turn", own, last), "sections")
+        return materialize(counts.selectExpr("conv_id", "turn", own, last, "after"), "sections")
 
     def _windows(self, turns: list[_Turn]) -> Iterator[tuple]:
         before = [0, *accumulate(turn.tokens for turn in turns)]
@@ -129,7 +132,8 @@ class ChatWindows:
             first = bisect_left(before, before[start] - history, oldest, start)
             least = min(len(turns), 2 if has_system and not start else start + 1)
             end = max(least, bisect_right(before, before[first] + room) - 1)
-            yield turns[0].conv_id, turns[0].section, number, *_render(system + turns[first:start], turns[start:end])
+            content = _render(system + turns[first:start], turns[start:end])
+            yield turns[0].conv_id, turns[0].section, number, *content, end == len(turns) and not turns[-1].goes_on
             start, number = end, number + 1
 
 
@@ -137,17 +141,32 @@ def read_back(windows: DataFrame) -> DataFrame:
     """Parse formatted windows and digest each conversation, to prove that nothing was lost, doubled or injected.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each of the ``n_turns`` new turns. ``loss_sha256``
-    and ``loss_chars`` cover the unescaped text under the loss mask. Windows are streamed, so memory stays bounded.
+    and ``loss_chars`` cover the unescaped text under the loss mask.
+
+    A conversation that arrives in one piece is digested on the spot. Only the windows of the others are shuffled, and
+    streamed through one task each, since a digest cannot be made in parts.
     """
 
-    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         rows = (row for batch in small_batches(batches, BATCH_BYTES) for row in batch.to_pylist())
-        conversations = groupby(rows, lambda row: row["conv_id"])
-        return _batches(((conv_id, *_digest(own)) for conv_id, own in conversations), _DIGESTS)
+        for (conv_id, section), run in groupby(rows, lambda row: (row["conv_id"], row["section"])):
+            run = list(run)
+            if section == 0 and run[-1]["is_last"] and [row["window"] for row in run] == list(range(len(run))):
+                yield (conv_id, *_digest(run)), None
+            else:
+                yield from ((None, row) for row in run)
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for conv_id, run in groupby(rows, lambda row: row["conv_id"]):
+            first = next(run)
+            own = (row["window"] for row in chain([first], run))
+            yield tuple(first["digest"].values()) if first["digest"] else (conv_id, *_digest(own))
 
     ship_library(windows.sparkSession)
-    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "section", "window")
-    return ordered.mapInArrow(digested, from_arrow_schema(_DIGESTS))
+    mixed = _mapped(windows.select(*_WINDOWS.names), at_once, _DIGESTS_OR_WINDOWS)
+    dealt = mixed.withColumn("conv_id", F.coalesce("digest.conv_id", "window.conv_id")).repartition("conv_id")
+    return _mapped(dealt.sortWithinPartitions("conv_id", "window.section", "window.window"), gathered, _DIGESTS)
 
 
 def _measured(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[_Turn]:
@@ -155,7 +174,7 @@ def _measured(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iter
         roles = [template.escape_role(role) for role in batch["role"].to_pylist()]
         texts = [template.escape(text) for text in batch["text"].to_pylist()]
         tokens = vocabulary.count(pa.array(roles)) + vocabulary.count(pa.array(texts)) + template.FRAME_TOKENS
-        places = (batch[name].to_pylist() for name in ("conv_id", "section", "borrowed"))
+        places = (batch[name].to_pylist() for name in ("conv_id", "section", "borrowed", "goes_on"))
         yield from map(_Turn, *places, roles, texts, tokens.tolist())
 
 
@@ -183,6 +202,12 @@ def _digest(windows: Iterable[dict]) -> tuple[int, str, int, str, int, int]:
     return n_turns, turns_hash.hexdigest(), loss_chars, loss_hash.hexdigest(), formatted_chars, n_windows
 
 
-def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(rows, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(schema)))
+def _mapped(rows: DataFrame, step: Callable[..., Iterator[tuple]], schema: pa.Schema) -> DataFrame:
+    """``mapInArrow`` for a ``step`` that turns batches into single rows."""
+
+    def batched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = step(batches)
+        while some := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(schema)))
+
+    return rows.mapInArrow(batched, from_arrow_schema(schema))
