@@ -6,21 +6,23 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, frame
 from tests.llm.brute_force import words_of
 from tests.llm.made_up import ODD_TEXTS, prose, texts_frame, with_clashing_columns
+from tillhouse.llm.arrays import read_varints, varints
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.lm_scoring import CrossEntropyDifference
 
-END, UNKNOWN = "end", "unknown"
+END = "end"
 
 
 def brute_force_scores(rows, target_ids, order, smoothing):
-    known = {word for word, uses in Counter(word for _, text in rows for word in words_of(text)).items() if uses > 1}
-    padded = [(*[END] * order, *(w if w in known else UNKNOWN for w in words_of(text)), END) for _, text in rows]
+    padded = [(*[END] * order, *words_of(text), END) for _, text in rows]
+    vocabulary = {token for tokens in padded for token in tokens}
     ends = [range(order + 1, len(tokens) + 1) for tokens in padded]
     grams = [Counter(padded[n][end - k : end] for end in ends[n] for k in range(order + 1)) for n in range(len(rows))]
     corpus = sum(grams, Counter())
@@ -29,7 +31,7 @@ def brute_force_scores(rows, target_ids, order, smoothing):
     def loss(row, counts, size):
         tokens, scale, bits = padded[row], size / max(counts[()], 1), 0
         for end in ends[row]:
-            chance = (scale * counts[tokens[end - 1 : end]] + 1) / (size + len(known) + 2)
+            chance = (scale * counts[tokens[end - 1 : end]] + 1) / (size + len(vocabulary))
             for length in range(2, order + 1):
                 context = (END,) if end == order + 1 else tokens[end - length : end - 1]
                 seen = scale * counts[tokens[end - length : end]]
@@ -55,6 +57,19 @@ def test_scores_equal_brute_force_over_many_blocks(spark, order):
     assert_rows(found, list(brute_force_scores(rows, target_ids, order, 2.0)))
 
 
+def test_rare_words_count_however_many_words_are_more_frequent(spark):
+    frequent = " ".join(f"w{number}" for number in range(70_000))
+    rows = list(enumerate(["wanted", "wanted", "other", "other", *[frequent] * 4]))
+    target = frame(spark, "doc_id long", [(0,), (4,)])
+    scores = dict(CrossEntropyDifference().score(texts_frame(spark, rows), target).select("doc_id", "score").collect())
+    assert scores[1] < 0 < scores[3]
+
+
+def test_counts_of_any_size_survive_being_packed():
+    counts, bounds = np.array([0, 127, 128, 2**14 - 1, 2**14, 2**40 + 5, 2**63 - 1, 1]), np.array([0, 0, 3, 8, 8])
+    assert [part.tolist() for part in read_varints(varints(counts, bounds))] == [counts.tolist(), bounds.tolist()]
+
+
 def test_without_a_target_all_scores_are_zero(spark):
     documents = texts_frame(spark, [(1, "one two"), (2, None)])
     assert_rows(CrossEntropyDifference().score(documents, documents.limit(0)).select("score"), [(0.0,), (0.0,)])

@@ -17,6 +17,8 @@ ArrowColumn = pa.Array | pa.ChunkedArray
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+_VARINT_LIMITS = 1 << 7 * np.arange(1, 9)
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     bounds = np.zeros(len(lengths) + 1, np.int64)
@@ -69,6 +71,22 @@ def binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def varints(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Rows of numbers that are not negative as binaries with seven bits to a byte, so that small ones take one byte."""
+    lengths = np.searchsorted(_VARINT_LIMITS, numbers, side="right") + 1
+    data, ends = (np.repeat(numbers, lengths) >> 7 * ranges(0, lengths)).astype(np.uint8) | 0x80, bounds_of(lengths)
+    data[ends[1:] - 1] &= 0x7F
+    return binaries(data, ends[bounds])
+
+
+def read_varints(column: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of ``varints``."""
+    data, bounds = text_bytes(column)
+    ends = np.append(0, np.flatnonzero(data < 0x80) + 1)
+    parts = (data & 0x7F).astype(np.int64) << 7 * ranges(0, np.diff(ends))
+    return np.diff(bounds_of(parts)[ends]), np.searchsorted(ends, bounds)
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``limit`` bytes of ``text``. No text is cut."""
     for batch in batches:

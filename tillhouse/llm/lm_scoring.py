@@ -4,14 +4,15 @@ Two n-gram models are counted, one on the target documents and one on the whole
 order and smoothing, and the background's counts are scaled to the target's size, so only the text tells them apart.
 A document that the target model predicts better than the background model resembles the target.
 
-The models are never pruned, collected or broadcast. Each block of documents sends its distinct n-grams with their
-counts to the buckets that own them and gets the corpus-wide counts back; see ``tasks``.
+Neither the vocabulary nor the models are ever pruned, collected or broadcast. Each block of documents sends its
+distinct n-grams with their counts to the buckets that own them and gets the corpus-wide counts back; see ``tasks``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,43 +21,54 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import flattened, lists, row_numbers, scramble, small_batches, word_hashes
-from tillhouse.llm.tasks import bucket_numbers, hashed_part, parcel_schema, parcels, parts_needed, ship_library, stored
-
-_END, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-_TOKEN_BITS = 16
-_MOST_WORDS = (1 << _TOKEN_BITS) - _FIRST_WORD
+from tillhouse.llm.arrays import (
+    ODD_MULTIPLIER,
+    binaries,
+    read_varints,
+    row_numbers,
+    scramble,
+    small_batches,
+    text_bytes,
+    varints,
+    word_hashes,
+)
+from tillhouse.llm.tasks import addresses, bucket_numbers, hashed_part, parts_needed, ship_library, stored
+
+_END = ~np.uint64(0)
+# The upper bytes of an n-gram's hash choose its bucket, and these lower ones tell it from the others there.
+_KEY_BYTES = 6
 _BATCH_BYTES = 4 << 20
+_MODELS = ("target", "corpus")
+_COUNTS = "receiver int, sender int, target binary, corpus binary"
 _SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double"
 
 
 class _Block(NamedTuple):
-    """The documents of a block as n-grams. ``grams[n - 1]`` numbers the n-gram that ends at each token."""
+    """A block's documents as n-grams. For each token, ``grams[n - 1]`` finds its n-gram in the sorted ``hashes``."""
 
     doc_ids: pa.ChunkedArray
     in_target: np.ndarray
     bounds: np.ndarray
-    grams: list[np.ndarray]
-    keys: np.ndarray
+    grams: np.ndarray
+    hashes: np.ndarray
 
 
 @dataclass(frozen=True)
 class CrossEntropyDifference:
-    """Models of up to four words, each order smoothed towards the one below by ``smoothing`` imagined sightings.
+    """Models of ``order`` words, each order smoothed towards the one below by ``smoothing`` imagined sightings.
 
-    The vocabulary is the ``vocabulary_size`` most frequent words of the corpus that occur twice or more; any other
-    word is one token, unknown. Words end at ASCII white space, and A-Z counts as a-z. A task holds about
-    ``block_tokens`` tokens at a time.
+    The vocabulary is every word of the corpus. Words end at ASCII white space, and A-Z counts as a-z. N-grams are told
+    apart by hashes; even among 10^13 of them, fewer than one in a million shares its counts with another. A task
+    holds about ``block_tokens`` tokens at a time.
     """
 
     order: int = 2
     smoothing: float = 1000.0
-    vocabulary_size: int = _MOST_WORDS
     block_tokens: int = 750_000
 
     def __post_init__(self) -> None:
-        if not 1 <= self.order <= 4 or not 0 < self.vocabulary_size <= _MOST_WORDS or self.smoothing <= 0:
-            raise ValueError(f"order must lie in 1..4 and vocabulary_size in 1..{_MOST_WORDS}, and smoothing above 0")
+        if min(self.order, self.smoothing, self.block_tokens) <= 0:
+            raise ValueError("order, smoothing and block_tokens must be positive")
 
     def score(self, documents: DataFrame, target: DataFrame) -> DataFrame:
         """Per input row: ``doc_id, n_tokens``, both losses in bits per token, and ``score``, their difference.
@@ -66,106 +78,106 @@ class CrossEntropyDifference:
 
         Every text ends with one more token, so a null or empty text has that one. Repeated rows all count. A row
         without an id is never in the target. With no target text the two models are both uniform and all scores 0.
+        Other columns are ignored, and no rows give no rows.
         """
         ship_library(documents.sparkSession)
-        texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        counts = texts.select("text").mapInArrow(_count_words, "word long, uses long")
-        counts = stored(counts.groupBy("word").agg(F.sum("uses").alias("uses")), "words")
-        common = counts.where("uses > 1").orderBy(F.desc("uses"), "word").limit(self.vocabulary_size)
-        words = common.toArrow()["word"].to_numpy()
-        blocks = parts_needed((counts.agg(F.sum("uses")).first()[0] or 0) + texts.count(), self.block_tokens)
-
-        encoded = texts.mapInArrow(lambda batches: _encode(batches, words), "doc_id long, tokens array<smallint>")
+        text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+        texts = documents.select(F.col("doc_id").cast("long"), text)
+        vocabulary, tokens = _corpus_size(texts)
+        blocks = parts_needed(tokens, self.block_tokens)
+
+        # The target's ids travel to their documents' blocks as rows without a text, which spares the text a join.
         marks = target.select(F.col("doc_id").cast("long")).dropna().distinct()
-        rows = encoded.unionByName(marks, allowMissingColumns=True)
-        rows = rows.withColumn("block", hashed_part(blocks, F.coalesce("doc_id", F.xxhash64("tokens"))))
-        asked = rows.groupBy("block").applyInArrow(
-            lambda block: self._count_grams(block, blocks), parcel_schema(key="long", target="int", corpus="int")
-        )
-        totals = asked.groupBy("receiver").applyInArrow(_add_up, parcel_schema(target="long", corpus="long"))
-        together, tokens = rows.toDF(*rows.columns).groupBy("block").cogroup(totals.groupBy("receiver")), len(words) + 2
-        losses = together.applyInArrow(lambda block, answers: self._losses(block, answers, blocks, tokens), _SCORES)
+        rows = texts.unionByName(marks, allowMissingColumns=True)
+        rows = rows.withColumn("block", hashed_part(blocks, F.coalesce("doc_id", F.xxhash64("text"))))
+        asked = rows.groupBy("block").applyInArrow(lambda block: self._count(block, blocks), f"{_COUNTS}, key binary")
+        totals = asked.groupBy("receiver").applyInArrow(_add_up, _COUNTS)
+        together = rows.toDF(*rows.columns).groupBy("block").cogroup(totals.groupBy("receiver"))
+        losses = together.applyInArrow(lambda block, answers: self._losses(block, answers, vocabulary), _SCORES)
         return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
     def _read(self, rows: pa.Table) -> _Block:
-        """Key 0 is the empty n-gram, which every token counts towards. Longer ones pack their tokens' ids."""
-        texts, marks = rows.filter(rows["tokens"].is_valid()), rows.filter(rows["tokens"].is_null())
+        """Hash 0, which sorts first, is the empty n-gram. Every token counts towards it."""
+        texts, marks = rows.filter(rows["text"].is_valid()), rows.filter(rows["text"].is_null())
         in_target = pc.is_in(texts["doc_id"], marks["doc_id"].combine_chunks()).to_numpy()
-        tokens, bounds = flattened(texts["tokens"])
-        ending = tokens = tokens.view(np.uint16).astype(np.uint64)
-        keys, grams = [np.zeros(1, np.uint64)], []
+        tokens, bounds = _tokens(texts["text"].combine_chunks())
+        endings, padding = [np.zeros_like(tokens)], np.zeros(1, np.uint64)
         for _ in range(self.order):
-            distinct, numbers = np.unique(ending, return_inverse=True)
-            grams.append(numbers + sum(map(len, keys)))
-            keys.append(distinct)
             # Before its first token, a text is taken to have end tokens.
-            ending = np.roll(ending, 1)
-            ending[bounds[:-1]] = sum(_END << _TOKEN_BITS * place for place in range(len(grams)))
-            ending = ending << np.uint64(_TOKEN_BITS) | tokens
-        return _Block(texts["doc_id"], in_target, bounds, grams, np.concatenate(keys))
-
-    def _count_grams(self, rows: pa.Table, buckets: int) -> pa.Table:
+            contexts = np.roll(endings[-1], 1)
+            contexts[bounds[:-1]] = padding
+            endings.append(_extended(contexts, tokens))
+            padding = _extended(padding, _END)
+        hashes, numbers = np.unique(np.concatenate([np.zeros(1, np.uint64), *endings[1:]]), return_inverse=True)
+        return _Block(texts["doc_id"], in_target, bounds, numbers[1:].reshape(self.order, len(tokens)), hashes)
+
+    def _count(self, rows: pa.Table, buckets: int) -> pa.Table:
+        """One parcel for each bucket that owns an n-gram of the block: the keys, and their uses in each model."""
         block = self._read(rows)
-        order, receivers = _by_bucket(block.keys, buckets)
-        counts = {}
-        for model, chosen in (("target", np.repeat(block.in_target, np.diff(block.bounds))), ("corpus", slice(None))):
-            uses = sum(np.bincount(numbers[chosen], minlength=len(block.keys)) for numbers in block.grams)
-            uses[0] = len(block.grams[0][chosen])
-            counts[model] = uses[order].astype(np.int32)
-        return parcels(rows["block"][0].as_py(), receivers, key=block.keys[order].view(np.int64), **counts)
-
-    def _losses(self, rows: pa.Table, answers: pa.Table, buckets: int, vocabulary: int) -> pa.Table:
+        parcels, bounds = addresses(rows["block"][0].as_py(), bucket_numbers(block.hashes, buckets))
+        in_target = np.repeat(block.in_target, np.diff(block.bounds))
+        for model, grams in zip(_MODELS, (block.grams[:, in_target], block.grams), strict=True):
+            uses = np.bincount(grams.ravel(), minlength=len(block.hashes))
+            uses[0] = grams.shape[1]
+            parcels[model] = varints(uses, bounds)
+        keys = block.hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
+        return pa.table(parcels | {"key": binaries(keys.ravel(), _KEY_BYTES * bounds)})
+
+    def _losses(self, rows: pa.Table, answers: pa.Table, vocabulary: int) -> pa.Table:
         block, answers = self._read(rows), answers.sort_by("sender")
-        counts = np.empty((2, len(block.keys)))
-        counts[:, _by_bucket(block.keys, buckets)[0]] = [flattened(answers[model])[0] for model in ("target", "corpus")]
+        target_uses, corpus_uses = (read_varints(answers[model])[0] for model in _MODELS)
         sizes, document = np.diff(block.bounds), row_numbers(block.bounds)
         own = [_uses_in_document(numbers, document) for numbers in block.grams]
-        target_size = counts[0, 0] - sizes * block.in_target
+        target_size = target_uses[0] - sizes * block.in_target
 
         def loss(uses: np.ndarray, is_counted: np.ndarray) -> np.ndarray:
             size = uses[0] - sizes * is_counted
             scale, is_counted = (target_size / np.maximum(size, 1))[document], is_counted[document]
             seen = [scale * (uses[gram] - mine * is_counted) for gram, mine in zip(block.grams, own, strict=True)]
             chance = (seen[0] + 1) / (target_size[document] + vocabulary)
-            for shorter, longer in zip(seen, seen[1:], strict=False):
+            for shorter, longer in pairwise(seen):
                 context = np.roll(shorter, 1)
                 context[block.bounds[:-1]] = seen[0][block.bounds[1:] - 1]
                 chance = (longer + self.smoothing * chance) / (context + self.smoothing)
             return -np.add.reduceat(np.log2(chance), block.bounds[:-1]) / sizes
 
-        losses = loss(counts[0], block.in_target), loss(counts[1], np.ones(len(sizes), bool))
+        losses = loss(target_uses, block.in_target), loss(corpus_uses, np.ones(len(sizes), bool))
         return pa.table([block.doc_ids, sizes, *losses], ["doc_id", "n_tokens", "target_loss", "background_loss"])
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, _BATCH_BYTES):
-        words, uses = np.unique(word_hashes(batch["text"])[0].view(np.int64), return_counts=True)
-        yield pa.record_batch({"word": words, "uses": uses})
+def _corpus_size(texts: DataFrame) -> tuple[int, int]:
+    """The number of distinct tokens, and that of all tokens."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, _BATCH_BYTES):
+            tokens, uses = np.unique(_tokens(batch["text"])[0].view(np.int64), return_counts=True)
+            yield pa.record_batch({"token": tokens, "uses": uses})
+
+    counts = texts.select("text").mapInArrow(counted, "token long, uses long")
+    vocabulary = counts.groupBy("token").agg(F.sum("uses").alias("uses"))
+    return tuple(stored(vocabulary.selectExpr("count(*) AS kinds", "zeroifnull(sum(uses)) AS uses"), "size").first())
 
 
-def _encode(batches: Iterator[pa.RecordBatch], words: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, _BATCH_BYTES):
-        hashes, bounds = word_hashes(batch["text"])
-        ranks = pc.index_in(hashes.view(np.int64), pa.array(words)).fill_null(_UNKNOWN - _FIRST_WORD).to_numpy()
-        tokens = np.insert((ranks + _FIRST_WORD).astype(np.int16), bounds[1:], _END)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "tokens": lists(tokens, bounds + np.arange(len(bounds)))})
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's words, followed by the end token, and their bounds."""
+    words, bounds = word_hashes(texts)
+    return np.insert(words, bounds[1:], _END), bounds + np.arange(len(bounds))
 
 
-def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that lays ``keys`` out bucket by bucket, and their buckets in that order."""
-    arranged = np.sort(bucket_numbers(scramble(keys), buckets).astype(np.int64) << 32 | np.arange(len(keys)))
-    return arranged & 0xFFFFFFFF, (arranged >> 32).astype(np.int32)
+def _extended(contexts: np.ndarray, tokens: np.ndarray | np.uint64) -> np.ndarray:
+    """The hashes of n-grams that are one token longer."""
+    return scramble(contexts * ODD_MULTIPLIER + tokens)
 
 
 def _add_up(asked: pa.Table) -> pa.Table:
     """Answer each parcel with the totals of its keys over all blocks, in the order in which they were asked."""
-    keys, bounds = flattened(asked["key"])
-    numbers = np.unique(keys, return_inverse=True)[1]
-    totals = {
-        model: lists(np.bincount(numbers, flattened(asked[model])[0]).astype(np.int64)[numbers], bounds)
-        for model in ("target", "corpus")
-    }
-    return pa.table({"receiver": asked["sender"], "sender": asked["receiver"]} | totals)
+    keys = np.pad(text_bytes(asked["key"])[0].reshape(-1, _KEY_BYTES), [(0, 0), (0, 8 - _KEY_BYTES)])
+    numbers = np.unique(keys.view(np.uint64).ravel(), return_inverse=True)[1]
+    answers = {"receiver": asked["sender"], "sender": asked["receiver"]}
+    for model in _MODELS:
+        uses, bounds = read_varints(asked[model])
+        answers[model] = varints(np.bincount(numbers, uses).astype(np.int64)[numbers], bounds)
+    return pa.table(answers)
 
 
 def _uses_in_document(grams: np.ndarray, document: np.ndarray) -> np.ndarray:

@@ -74,11 +74,16 @@ def bucket_numbers(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
 
 
+def addresses(sender: int, receivers: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The ``receiver`` and ``sender`` of one parcel for each run of equal ``receivers``, and the bounds of the runs."""
+    bounds = run_bounds(receivers)
+    return {"receiver": receivers[bounds[:-1]], "sender": np.full(len(bounds) - 1, sender, np.int32)}, bounds
+
+
 def parcels(sender: int, receivers: np.ndarray, **fields: np.ndarray) -> pa.Table:
     """One row of ``receiver``, ``sender`` and a list per field for each run of equal ``receivers``."""
-    bounds = run_bounds(receivers)
-    address = {"receiver": receivers[bounds[:-1]], "sender": np.full(len(bounds) - 1, sender, np.int32)}
-    return pa.table(address | {name: lists(values, bounds) for name, values in fields.items()})
+    columns, bounds = addresses(sender, receivers)
+    return pa.table(columns | {name: lists(values, bounds) for name, values in fields.items()})
 
 
 def parcel_schema(**fields: str) -> str:
