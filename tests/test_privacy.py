@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.corner_shop import DAY, NEXT_DAY, sale
 from tests.helpers import assert_rows, data_files, frame, stop_at_move
@@ -13,6 +14,8 @@ from tillhouse.jobs.transform import Transform, backfill
 from tillhouse.plans.dimensions import DIM_CUSTOMERS, customer_history
 from tillhouse.plans.marts import CUSTOMER_AVG
 from tillhouse.schemas import CUSTOMERS, TRANSACTIONS
+from tillhouse.streaming.feeds import Feed, replay
+from tillhouse.streaming.ingest import append_fact, streamed_fact
 
 RECORDS = [
     ("customers", "C2,Budi,budi@mail.test,21/07/2025 14:05"),
@@ -76,6 +79,19 @@ def test_an_erasure_that_was_stopped_once_leaves_only_anonymous_sales(warehouse,
     assert data_files(warehouse.fact.day_folder(NEXT_DAY).path) == untouched
 
 
+def test_the_streamed_fact_is_erased_and_its_stream_goes_on(spark, shop, warehouse):
+    data = shop()
+    feed = Feed(data.read(TRANSACTIONS), F.day("created_at"))
+    feed.deliver_next()
+    append_fact(feed.stream, data.products, warehouse).trigger(availableNow=True).start().awaitTermination()
+    assert files_holding(warehouse, "C2")
+    privacy.erase_customers(warehouse, frame(spark, "customer_id string", [("C2",)]))
+    replay(lambda: append_fact(feed.stream, data.products, warehouse), feed)
+
+    assert files_holding(warehouse, "C2") == []
+    assert_rows(streamed_fact(warehouse).read().groupBy("customer_id").count(), [("C1", 4), (None, 2)])
+
+
 def test_a_misdated_sale_makes_nobody_dormant(spark, shop):
     data = shop(
         raw_customers=[("C3", "Dewi", None, "2025-05-01 08:00:00"), ("C4", "Eka", None, None)],

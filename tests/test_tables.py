@@ -13,6 +13,7 @@ from tillhouse.jobs.repairs import compact, remove_repeats
 from tillhouse.schemas import CUSTOMERS, DAY, TEXT, columns
 from tillhouse.session import scratch_folder
 from tillhouse.sources.keyed import KeyedTable, overwritten
+from tillhouse.sources.rewrites import append_once
 from tillhouse.sources.tables import DayTable, Table
 
 NOTES = columns(note=TEXT, date=DAY)
@@ -96,6 +97,18 @@ def test_a_stop_during_a_rewrite_loses_no_row_and_leaves_no_copy(spark, table, m
     assert len(data_files(table.folder.path)) == 3
 
 
+@pytest.mark.parametrize("moves", range(7))
+def test_a_batch_that_is_stopped_at_any_move_is_appended_once(spark, table, monkeypatch, moves):
+    before, batch = tuples(table.read()), [("a", MONDAY), ("a", MONDAY), ("new", FRIDAY)]
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stop_at_move(patch, moves)
+        append_once(table, "first", frame(spark, NOTES, batch))
+    for _ in range(2):
+        append_once(table, "first", frame(spark, NOTES, batch))
+    assert_rows(table.read(), before + batch)
+    assert len(data_files(table.folder.path)) == 5
+
+
 def test_a_whole_table_is_replaced_all_or_nothing(spark, warehouse):
     table, rows = Table(warehouse.root / "whole", NOTES), frame(spark, NOTES, [("a", MONDAY)])
     table.replace(rows)

@@ -1,8 +1,8 @@
-"""Changing a table from its own rows, so that a stop at any point loses nothing and counts nothing twice.
+"""Changing a table through a draft, so that a stop at any point loses nothing and counts nothing twice.
 
-The new rows are written once, as a draft beside the table. When the draft is complete, each partition is emptied and
-the draft's files are moved into it. Markers say how far that has come, and the next rewrite first finishes the job.
-The draft's files end up as the table's own, so no second copy of any row stays behind.
+The new rows are written once, as a draft beside the table. When the draft is complete, its files are moved into the
+table's partitions, which a rewrite empties first. Markers say how far that has come, and the next change first finishes
+the job. The draft's files end up as the table's own, so no second copy of any row stays behind.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from tillhouse.session import in_parallel
 from tillhouse.sources.tables import DRAFT, Days, DayTable, Table
 
 _PLANNED, _TO_EMPTY, _TO_FILL, _DONE = "_planned", "_to_empty", "_to_fill", "_done"
+_APPENDED = "_appended"
 
 
 def rewrite(table: Table, rows: DataFrame, days: Days | None = None, grouped: bool = False) -> None:
@@ -26,16 +27,25 @@ def rewrite(table: Table, rows: DataFrame, days: Days | None = None, grouped: bo
         raise RuntimeError(f"a stopped rewrite of {table.folder.path} must be finished first")
     draft = table.at(table.folder / DRAFT)
     draft.start_over(rows, grouped)
-    for state in (_PLANNED, _TO_FILL, _DONE):
-        (draft.folder / state).make()
-    for name in {folder.name for folder in (*table.partitions(days), *draft.partitions())}:
-        (draft.folder / _PLANNED).write_file(name)
-    (draft.folder / _PLANNED).move_to(draft.folder / _TO_EMPTY)
+    _publish(table, {folder.name for folder in (*table.partitions(days), *draft.partitions())}, _TO_EMPTY)
+
+
+def append_once(table: Table, batch: str, rows: DataFrame) -> None:
+    """Append ``rows``, which need no key, unless a batch of this name was appended before.
+
+    The name is a file of the draft and is moved in with the rows, so the table gets either both or neither.
+    """
     finish_rewrite(table)
+    if (table.folder / _APPENDED / batch).exists():
+        return
+    draft = table.at(table.folder / DRAFT)
+    draft.start_over(rows)
+    (draft.folder / _APPENDED).write_file(batch)
+    _publish(table, {_APPENDED, *(folder.name for folder in draft.partitions())}, _TO_FILL)
 
 
 def finish_rewrite(table: Table) -> None:
-    """Complete a rewrite that was stopped, if there is one. This must come before any other write to its days."""
+    """Complete a change that was stopped, if there is one. This must come before any other write to its days."""
     in_parallel(table.spark, [partial(_swap_in, table, name) for name in _unfinished(table)])
 
 
@@ -53,6 +63,17 @@ def rewrite_days(
     return days
 
 
+def _publish(table: Table, names: set[str], first_state: str) -> None:
+    """Move the draft's folders of these ``names`` in. One rename of all their markers decides that this will happen."""
+    draft = table.folder / DRAFT
+    for state in {_PLANNED, _TO_FILL, _DONE} - {first_state}:
+        (draft / state).make()
+    for name in names:
+        (draft / _PLANNED).write_file(name)
+    (draft / _PLANNED).move_to(draft / first_state)
+    finish_rewrite(table)
+
+
 def _unfinished(table: Table) -> list[str]:
     return [name for state in (_TO_EMPTY, _TO_FILL) for name in (table.folder / DRAFT / state).names()]
 
@@ -62,6 +83,7 @@ def _swap_in(table: Table, name: str) -> None:
     if (draft / _TO_EMPTY / name).exists():
         table.empty(partition)
         (draft / _TO_EMPTY / name).move_to(draft / _TO_FILL / name)
+    partition.make()
     for file in (draft / name).names():
         (draft / name / file).move_to(partition / file)
     (draft / _TO_FILL / name).move_to(draft / _DONE / name)

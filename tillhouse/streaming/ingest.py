@@ -16,6 +16,7 @@ from tillhouse.plans.sales import filled
 from tillhouse.schemas import PRICE, PRODUCTS, TEXT, TRANSACTIONS, WHOLE, columns, conform
 from tillhouse.session import Passes, in_parallel
 from tillhouse.sources.keyed import KeyedTable, overwritten, summed
+from tillhouse.sources.rewrites import append_once
 from tillhouse.sources.tables import DayTable, Table
 from tillhouse.streaming.sinks import batch_name, checkpointed, each_batch
 from tillhouse.warehouse import Warehouse
@@ -43,15 +44,18 @@ def stage_transactions(transactions: DataFrame, warehouse: Warehouse) -> DataStr
 
 
 def streamed_fact(warehouse: Warehouse) -> DayTable:
-    """The continuously appended fact. Spark's file sink logs which files count, so read it whole and filter."""
+    """The continuously appended fact. Unlike the output of a file sink, its days can be rewritten by an erasure."""
     return DayTable(warehouse.root / "fact_transactions_streamed", FACT_SCHEMA)
 
 
 def append_fact(transactions: DataFrame, products: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Price streamed transactions against the staged products, with the same plan as the daily fact."""
     fact = streamed_fact(warehouse)
-    writer = checkpointed(fact.arranged(build_fact(transactions, products)), warehouse, "append_fact")
-    return writer.format("parquet").partitionBy(fact.partition).option("path", fact.folder.path)
+
+    def write(batch: DataFrame, number: int) -> None:
+        append_once(fact, batch_name(number), build_fact(batch, products))
+
+    return checkpointed(transactions, warehouse, "append_fact").foreachBatch(write)
 
 
 def folder_counts(warehouse: Warehouse) -> KeyedTable:
