@@ -1,10 +1,10 @@
-"""Verdicts on web addresses, all of which are made up for the tests."""
+"""Verdicts on the sample pages and on web addresses that are made up for the tests."""
 
 from __future__ import annotations
 
 from tests.helpers import assert_rows, frame
 from tests.llm.made_up import with_clashing_columns
-from tillhouse.llm.corpus import SITE_RULES
+from tillhouse.llm.corpus import SITE_RULES, read_table
 from tillhouse.llm.url_filter import SiteRule, UrlVocabulary, judge_urls
 
 CASES = [
@@ -37,6 +37,20 @@ def test_rules_come_first_then_one_strict_or_several_soft_terms(spark):
     assert_rows(found.select("page_id", "rule", "verdict"), [(page_id, *outcome) for page_id, (_, *outcome) in cases])
 
 
+def test_two_topical_terms_block_and_sales_talk_does_not(spark):
+    blocked = ["dating-cams", "bet-poker", "cheap-pills", "free-bets", "casino-win", "viagra", "sportsbook"]
+    allowed = ["sleeping-pills", "win-free-cheap-tea", "carbon-dating", "free-webcam", "free-alphabets", "specialist"]
+    pages = pages_of(spark, [(0, f"https://a.test/{name}") for name in blocked + allowed])
+    expected = [(f"/{name}", "block" if name in blocked else "allow") for name in blocked + allowed]
+    assert_rows(judge_urls(pages).select("path", "verdict"), expected)
+
+
+def test_terms_alone_block_the_gambling_and_pill_hosts_of_the_sample_and_no_others(spark, samples):
+    judged = judge_urls(read_table(spark, str(samples / "sf0.1"), "pages"))
+    unwanted = judged.host.isin("m.casino-win.example.com", "free-bets.example.com", "www.cheap-pills.example.com")
+    assert_rows(judged.groupBy(unwanted, "verdict").count(), [(True, "block", 75), (False, "allow", 2425)])
+
+
 def test_overlapping_terms_are_all_reported(spark):
     vocabulary = UrlVocabulary(frozenset({"bad-word"}), {"bad": 1, "word": 2, "or": 5})
     found = judge_urls(pages_of(spark, [(1, "http://a.test/bad-word")]), vocabulary=vocabulary)

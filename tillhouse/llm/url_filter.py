@@ -63,13 +63,25 @@ class UrlVocabulary:
         return (F.size("strict_terms") > 0) | ((F.size("soft_terms") > 1) & (F.col("soft_weight") >= self.soft_limit))
 
 
-# A starting vocabulary for adult, gambling, piracy and pill-selling sites.
+# A starting vocabulary for adult, gambling, piracy and pill-selling sites. A soft term weighs 3 if it mostly names
+# such a topic, 2 if it often means something harmless, and 1 if it is mere sales talk. So any two topical terms block,
+# and so does sales talk beside a term of weight 3.
 UNWANTED_TERMS = UrlVocabulary(
-    strict=frozenset({"camgirls", "hentai", "keygen", "livesex", "onlinecasino", "porn", "porno", "sexcam", "warez"}),
+    strict=frozenset(
+        {
+            *("camgirl", "camgirls", "hentai", "livesex", "porn", "porno", "pornos", "sexcam", "sexcams"),
+            *("freebets", "freespins", "onlinecasino", "onlinecasinos", "onlinepoker", "sportsbook", "sportsbooks"),
+            *("keygen", "keygens", "warez"),
+            *("cialis", "kamagra", "levitra", "viagra"),
+        }
+    ),
     soft={
-        **dict.fromkeys(("casino", "cialis", "escort", "escorts", "nsfw", "nude", "viagra", "xxx"), 3),
-        **dict.fromkeys(("adult", "betting", "crack", "erotic", "jackpot", "poker", "sex", "slots", "torrent"), 2),
-        **dict.fromkeys(("bet", "bonus", "cams", "cheap", "dating", "free", "hot", "pills", "webcam"), 1),
+        **dict.fromkeys(("escort", "escorts", "nsfw", "nude", "nudes", "xxx"), 3),
+        **dict.fromkeys(("bets", "betting", "blackjack", "casino", "casinos", "gambling", "pills", "roulette"), 3),
+        **dict.fromkeys(("adult", "cams", "dating", "erotic", "sex", "webcam", "webcams"), 2),
+        **dict.fromkeys(("bet", "jackpot", "jackpots", "lottery", "poker", "slots", "spins", "wager"), 2),
+        **dict.fromkeys(("crack", "cracked", "meds", "pill", "torrent", "torrents"), 2),
+        **dict.fromkeys(("bonus", "bonuses", "buy", "cheap", "free", "hot", "win"), 1),
     },
 )
 

@@ -11,13 +11,16 @@ rules(site, prefix, verdict) AS (
 ),
 hits AS (
     SELECT *,
-           list_intersect(terms, ['camgirls', 'hentai', 'keygen', 'livesex', 'onlinecasino', 'porn', 'porno', 'sexcam',
-                                  'warez']) AS strict,
-           list_intersect(terms, ['casino', 'cialis', 'escort', 'escorts', 'nsfw', 'nude', 'viagra', 'xxx']) AS heavy,
-           list_intersect(terms, ['adult', 'betting', 'crack', 'erotic', 'jackpot', 'poker', 'sex', 'slots',
-                                  'torrent']) AS medium,
-           list_intersect(terms, ['bet', 'bonus', 'cams', 'cheap', 'dating', 'free', 'hot', 'pills',
-                                  'webcam']) AS light,
+           list_intersect(terms, ['camgirl', 'camgirls', 'hentai', 'livesex', 'porn', 'porno', 'pornos', 'sexcam',
+                                  'sexcams', 'freebets', 'freespins', 'onlinecasino', 'onlinecasinos', 'onlinepoker',
+                                  'sportsbook', 'sportsbooks', 'keygen', 'keygens', 'warez', 'cialis', 'kamagra',
+                                  'levitra', 'viagra']) AS strict,
+           list_intersect(terms, ['escort', 'escorts', 'nsfw', 'nude', 'nudes', 'xxx', 'bets', 'betting', 'blackjack',
+                                  'casino', 'casinos', 'gambling', 'pills', 'roulette']) AS heavy,
+           list_intersect(terms, ['adult', 'cams', 'dating', 'erotic', 'sex', 'webcam', 'webcams', 'bet', 'jackpot',
+                                  'jackpots', 'lottery', 'poker', 'slots', 'spins', 'wager', 'crack', 'cracked',
+                                  'meds', 'pill', 'torrent', 'torrents']) AS medium,
+           list_intersect(terms, ['bonus', 'bonuses', 'buy', 'cheap', 'free', 'hot', 'win']) AS light,
            list_sort(heavy || medium || light) AS soft,
            3 * len(heavy) + 2 * len(medium) + len(light) AS soft_weight
     FROM parsed
