@@ -36,6 +36,18 @@ def test_blocks_of_odd_vectors_give_the_exact_ranking(spark, largest):
     assert_rows(found, list(brute_force_top(queries, rows, 5)))
 
 
+@pytest.mark.parametrize("large", [1e7, 2.0**54, -(2.0**55)])
+def test_long_vectors_take_part_and_rank_exactly_even_if_a_score_overflows(spark, large):
+    rows = [(0, [0.5, 0.25]), (1, [large, 0.0]), (2, [large, 1.0]), (3, [-large / 2, 2.0]), (4, [-0.25, 0.5])]
+    rows += [(5, [large] * 8), (6, [large] * 8), (7, [1 / 256]), (8, [-1 / 256])]
+    vectors = quantized(frame(spark, "vec_id long, embedding array<float>", rows))
+    whole = [(vec_id, [int(256 * x) for x in embedding]) for vec_id, embedding in rows]
+    for k in (2, 8):
+        exact = brute_force_top(whole, whole, k)
+        expected = [(*found, score if -(2**63) <= score < 2**63 else None) for *found, score in exact]
+        assert_rows(top_k(vectors, vectors, k, block_rows=5), expected)
+
+
 def test_fewer_candidates_than_k_are_all_returned(spark):
     vectors = frame(spark, VECTORS, [(0, [1, 2]), (1, [-1, -1]), (2, [3, 0])])
     assert_rows(top_k(vectors.where("vec_id = 0"), vectors, k=5), [(0, 1, 2, 3), (0, 2, 1, -3)])

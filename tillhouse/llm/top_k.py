@@ -17,23 +17,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.arrays import flattened, ranges, row_numbers
 from tillhouse.llm.tasks import hashed_part, parts_needed, ship_library, spread_groups, stored
 
 _READ_SHARES = (0.75, 0.875, 0.94, 0.97, 1.0)
 _QUERIES_AT_ONCE = 32
+_LONG_BOUND = 1 << 63
+_WINNERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "carry": pa.decimal128(38), "rest": pa.int64()})
 
 
 def quantized(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and ``vector``: each component ``x`` of ``embedding`` as the whole number ``floor(scale * x)``.
 
-    A row takes no part if its id or embedding is null, if a component is null or not finite, or if the vector is so
-    long that a score might not fit 64 bits.
+    A row takes no part if its id or embedding is null, or if a component has no such number of 64 bits: it is null,
+    not finite, or outside -2^63 <= ``scale * x`` < 2^63.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < float(1 << 62)))
+    fits = F.forall(scaled, lambda x: (x >= -float(_LONG_BOUND)) & (x < float(_LONG_BOUND)))
+    usable = embeddings.where(F.col("vec_id").isNotNull() & fits)
     return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
 
 
@@ -42,6 +45,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 4
 
     Both inputs are as ``quantized`` returns them. A query never finds its own id, and ties go to the smaller id. A
     shorter vector is padded with zeros. Repeated rows count once. If an id has several vectors, its best score counts.
+    Ranks are exact for scores of any size; a ``score`` that does not fit 64 bits is shown as null.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -57,11 +61,12 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 4
     asking = dealt(sides[0], "query_block", query_blocks, "candidate_block", candidate_blocks)
     offered = dealt(sides[1], "candidate_block", candidate_blocks, "query_block", query_blocks)
     winners = asking.cogroup(offered).applyInArrow(
-        lambda asked, block: _search_block(asked, block, k), "query_id long, vec_id long, score long"
+        lambda asked, block: _search_block(asked, block, k), from_arrow_schema(_WINNERS)
     )
-    best = winners.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = winners.groupBy("query_id", "vec_id").agg(F.max(F.struct("carry", "rest")).alias("exact"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("exact"), "vec_id"))
+    score = F.when(F.col("exact.carry") == 0, F.col("exact.rest"))
+    return best.select("query_id", rank.alias("rank"), "vec_id", score.alias("score")).where(F.col("rank") <= k)
 
 
 class _Depth(NamedTuple):
@@ -115,24 +120,33 @@ class SortedLists:
 def _search_block(asked: pa.Table, block: pa.Table, k: int) -> pa.Table:
     block = block.sort_by("vec_id")
     query_ids, ids = asked["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-    found = [np.empty((3, 0), np.int64)]
+    found = [np.empty((4, 0), np.int64)]
     if len(query_ids) and len(ids):
         queries, vectors = np.split(_exact_matrix([*asked["vector"].chunks, *block["vector"].chunks]), [len(query_ids)])
         lists, further_versions = SortedLists(vectors), len(ids) - len(np.unique(ids))
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             # One more than k is sought, since it may be the query itself.
             rows, columns = lists.contenders(queries[start : start + _QUERIES_AT_ONCE], k + 1 + further_versions)
-            scores = (queries[start + rows] * vectors[columns]).sum(axis=1).astype(np.int64)
-            found.append(np.stack([query_ids[start + rows], ids[columns], scores]))
+            scores = (queries[start + rows] * vectors[columns]).sum(axis=1)
+            found.append(np.stack([query_ids[start + rows], ids[columns], *_carry_and_rest(scores)]))
     pairs = np.concatenate(found, axis=1)
-    return pa.table(list(pairs[:, pairs[0] != pairs[1]]), ["query_id", "vec_id", "score"])
+    query_id, vec_id, carry, rest = pairs[:, pairs[0] != pairs[1]]
+    return pa.table([query_id, vec_id, carry.tolist(), rest], schema=_WINNERS)
+
+
+def _carry_and_rest(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each score as ``carry * 2^64 + rest``, where ``rest`` fits 64 bits. Such pairs sort as the scores do."""
+    if scores.dtype != object:
+        return np.zeros(len(scores), np.int64), scores.astype(np.int64)
+    carry = (scores + _LONG_BOUND) >> 64
+    return carry, scores - (carry << 64)
 
 
 def _exact_matrix(vectors: list[pa.Array]) -> np.ndarray:
     """The vectors as rows, in the fastest type in which all their sums of products are exact."""
     components, bounds = flattened(pa.chunked_array([chunk.cast(pa.list_(pa.int64())) for chunk in vectors]))
     lengths = np.diff(bounds)
-    largest_sum = int(np.abs(components).max(initial=0)) ** 2 * int(lengths.max())
+    largest_sum = max(int(components.max(initial=0)), -int(components.min(initial=0))) ** 2 * int(lengths.max())
     kind = np.float32 if largest_sum < 1 << 24 else np.float64 if largest_sum < 1 << 53 else object
     matrix = np.zeros((len(lengths), lengths.max()), kind)
     matrix[row_numbers(bounds), ranges(0, lengths)] = components
