@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 from hashlib import sha256
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -52,6 +53,22 @@ def test_a_long_conversation_carries_system_turn_and_history_across_sections(spa
         assert list(map(int, others)) == list(range(int(others[0]), int(others[-1]) + 1))
 
 
+@pytest.mark.parametrize(
+    ("numbers", "copies"),
+    [([None] * 100, 1), ([3] * 100, 100), ([place // 40 for place in range(100)], 7)],
+    ids=["no numbers", "one repeated row", "several ties"],
+)
+def test_tied_turns_are_cut_into_the_same_sections_as_numbered_ones(spark, vocabulary, numbers, copies):
+    contents = [("system", "rules"), *(("user", f"{place // copies:03}") for place in range(99))]
+    tied = [(None, number, *content) for number, content in zip(numbers, contents, strict=True)]
+    numbered = [(1, number, *content) for number, content in enumerate(contents)]
+    chat = ChatWindows(budget=60, history_tokens=20, history_turns=2, section_turns=16)
+    windows = chat.format(frame(spark, TURNS, tied[::-1] + numbered), vocabulary).orderBy("section", "window").collect()
+
+    assert {row.section for row in windows if row.conv_id is None} == set(range(7))
+    assert [row[1:] for row in windows if row.conv_id is None] == [row[1:] for row in windows if row.conv_id == 1]
+
+
 def test_odd_conversations_read_back_exactly(spark, vocabulary):
     rng = random.Random(1)
     roles, texts = ["user", "assistant", "assistant", "system", None, "a\nb<|"], [*ODD_TEXTS, *TRICKS, "".join(TRICKS)]

@@ -3,8 +3,9 @@
 A window is the system turn, a little history and as many new turns as fit; prefix sums of the turns' tokens say where
 each of these ends. Only new assistant turns lie under the loss mask, so every answer is learned exactly once.
 
-A very long conversation is cut into *sections* that different tasks format. Only turn numbers are needed to cut it,
-so the text is shuffled once. A section borrows the conversation's first turn and the turns just before its own.
+A very long conversation is cut into *sections* that different tasks format. Turn numbers suffice to cut it, so the
+text is shuffled once; only its rows that share a number are first put in order by their text. A section borrows the
+conversation's first turn and the turns just before its own.
 """
 
 from __future__ import annotations
@@ -96,12 +97,11 @@ class ChatWindows:
         """
         texts = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
         turns = conversations.select(F.col("conv_id").cast("long"), "turn", *texts)
-        key = F.struct("conv_id", "turn").alias("key")
-        places = self._sections(turns).select(key, "own", "last", "after")
-        placed = skew_join(turns.select("*", key), places, ["key"], "left").fillna(0, ["own", "last", "after"])
-        dealt = placed.withColumn("section", F.explode(F.sequence("own", "last")))
-        dealt = dealt.selectExpr(*turns.columns, "section", "section > own AS borrowed", "after > 0 AS goes_on")
-        order = ["conv_id", "section", F.asc_nulls_last("turn"), "role", "text"]
+        reach = f"before + IF(before = 0, after, least(after, {self.history_turns}))"
+        own, last = f"before div {self.section_turns}", f"({reach}) div {self.section_turns}"
+        dealt = self._numbered(turns).selectExpr("*", f"explode(sequence({own}, {last})) AS section")
+        dealt = dealt.selectExpr(*turns.columns, "section", f"section > {own} AS borrowed", "after > 0 AS goes_on")
+        order = ["conv_id", "section", F.desc("borrowed"), F.asc_nulls_last("turn"), "role", "text", F.desc("goes_on")]
 
         def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             sections = groupby(_measured(batches, vocabulary), lambda turn: (turn.conv_id, turn.section))
@@ -109,16 +109,33 @@ class ChatWindows:
 
         return _mapped(dealt.repartition("conv_id", "section").sortWithinPartitions(*order), formatted, _WINDOWS)
 
-    def _sections(self, turns: DataFrame) -> DataFrame:
-        """For the turns of conversations with several sections: their ``own`` one and the ``last`` that needs them."""
+    def _numbered(self, turns: DataFrame) -> DataFrame:
+        """Add how many rows of its conversation come ``before`` and ``after`` each; both are 0 if it needs no cut."""
         numbers = turns.select(F.struct("conv_id").alias("conversation"), "conv_id", "turn")
         long = numbers.groupBy("conversation").count().where(F.col("count") > self.section_turns).drop("count")
         counts = skew_join(numbers, long, ["conversation"]).groupBy("conv_id", "turn").count()
         rows, order = F.col("count"), [F.isnull("turn"), "turn"]
         counts = with_running(counts, ["conv_id"], order, before=sum_before(rows), after=sum_after(rows))
-        reach = f"before + count - 1 + IF(before = 0, after, least(after, {self.history_turns}))"
-        own, last = f"before div {self.section_turns} AS own", f"({reach}) div {self.section_turns} AS last"
-        return materialize(counts.selectExpr("conv_id", "turn", own, last, "after"), "sections")
+        key = F.struct("conv_id", "turn").alias("key")
+        places = materialize(counts, "places").select(key, "count", "before", "after")
+        keyed, ties = turns.select("*", key), places.where(rows > 1)
+        single = skew_join(keyed, places, ["key"], "left").fillna(0, ["count", "before", "after"]).where(rows <= 1)
+        single = single.select(*turns.columns, "before", "after")
+        return single if ties.isEmpty() else single.unionByName(self._untied(skew_join(keyed, ties, ["key"])))
+
+    def _untied(self, tied: DataFrame) -> DataFrame:
+        """Turn the ``before`` and ``after`` of whole ties into those of each row, by role, text and copy number."""
+        turn, content, copies = ["conv_id", "turn"], ["role", "text"], F.col("count")
+        runs = tied.groupBy(*turn, *content, "before", "after").count()
+        runs = with_running(runs, turn, content, earlier=sum_before(copies), later=sum_after(copies))
+        # The copies of a row are made again in shares, so that no task has to make them all.
+        shares = runs.selectExpr("*", f"explode(sequence(0L, count - 1, {self.section_turns}L)) AS start")
+        tasks = int(tied.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shares = shares.repartition(tasks, *turn, "earlier", "start")
+        rows = shares.selectExpr("*", f"explode(sequence(start, least(start + {self.section_turns}, count) - 1)) AS n")
+        return rows.selectExpr(
+            *turn, *content, "before + earlier + n AS before", "after + later + count - 1 - n AS after"
+        )
 
     def _windows(self, turns: list[_Turn]) -> Iterator[tuple]:
         before = [0, *accumulate(turn.tokens for turn in turns)]
