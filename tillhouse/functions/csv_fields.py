@@ -15,6 +15,9 @@ from tillhouse.schemas import MOMENT, PRICE, TEXT, WHOLE
 # One RFC 4180 field. Possessive quantifiers keep matching linear on very long text.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|[^",\r\n]*+)'
+# Where a record ends does not depend on carriage returns.
+_LOOSE_FIELD = rf'(?:{_QUOTED}|[^",\n]*+)'
+_LOOSE_RECORD = rf"{_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+"
 
 # The spelling that a field must have to be read as each type.
 _SPELLINGS = {
@@ -26,8 +29,17 @@ _SPELLINGS = {
 
 def split_file(content: Column) -> Column:
     """A file's records, which end at unquoted line feeds. Where quoting is broken, that line alone is a record."""
-    field = rf'(?:{_QUOTED}|[^",\n]*+)'
-    return F.regexp_extract_all(content, F.lit(rf"(?!\z)({field}(?:,{field})*+|[^\n]*+)(?:\n|\z)"), 1)
+    return F.regexp_extract_all(content, F.lit(rf"(?!\z)({_LOOSE_RECORD}|[^\n]*+)(?:\n|\z)"), 1)
+
+
+def is_whole_record(line: Column) -> Column:
+    """Whether a line is well quoted and leaves no quote open."""
+    return line.rlike(rf"\A{_LOOSE_RECORD}\z")
+
+
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line is well quoted up to a last field whose quote is still open."""
+    return line.rlike(rf'\A(?:{_LOOSE_FIELD},)*+"(?:[^"]++|"")*+\z')
 
 
 def split_record(record: Column) -> Column:

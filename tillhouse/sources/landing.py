@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.csv_fields import split_file
 from tillhouse.schemas import no_rows
 from tillhouse.sources.inputs import LANDING_RECORDS
+from tillhouse.sources.lines import records_from_lines
 from tillhouse.sources.tables import Days, DayTable
 
 LANDING_PREFIX = "staging"
@@ -42,22 +43,28 @@ class LandingTable(DayTable):
 
     # A file whose values may hold line breaks is read by a single task, so files are kept small.
     rows_per_file = 1_000_000
+    # By default, Spark does not cut a file up to this size into blocks anyway.
+    whole_file_bytes = 4 << 20
 
     def records(self, days: Days | None = None) -> DataFrame:
         """The unparsed records of all files that lie under the folders of ``days``, whoever wrote them.
 
-        A task holds one whole file. A record's ``record_id`` is its number in the file.
+        A file of up to ``whole_file_bytes`` is read in one piece, which needs no shuffle; a larger one is read by many
+        tasks. A record's ``record_id`` is its number in the file.
         """
         paths = [folder.path for folder in self.partitions(days)]
         if not paths:
             return no_rows(self.spark, LANDING_RECORDS)
-        below = F.regexp_extract("_metadata.file_path", f".*(/{self.partition}=.*)", 1)
-        files = self.spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
-        records = files.select(
-            F.concat(F.lit(f"{LANDING_PREFIX}/{self.folder.name}"), below).alias("file_path"),
-            F.posexplode(split_file(F.col("value"))).alias("place", "record_text"),
-        )
-        return records.selectExpr("place + 1L AS record_id", "file_path", "place + 1L AS record_no", "record_text")
+        is_small = F.col("_metadata.file_size") <= self.whole_file_bytes
+        files = self.spark.read.text(paths, wholetext=True, recursiveFileLookup=True).where(is_small)
+        split = files.select("_metadata.file_path", F.posexplode(split_file(F.col("value"))).alias("place", "text"))
+        records = split.selectExpr("file_path", "place + 1L AS record_no", "text AS record_text")
+        lines = self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(~is_small)
+        if not lines.isEmpty():
+            records = records.unionByName(records_from_lines(lines))
+        below = F.regexp_extract("file_path", f".*(/{self.partition}=.*)", 1)
+        file_path = F.concat(F.lit(f"{LANDING_PREFIX}/{self.folder.name}"), below).alias("file_path")
+        return records.select(F.col("record_no").alias("record_id"), file_path, "record_no", "record_text")
 
     def _reader(self) -> DataFrameReader:
         # Spark tells an empty field from a pair of quotes only if a null marker is set, and reads text that
