@@ -10,9 +10,10 @@ from threading import Lock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.corner_shop import DAY
+from tests.corner_shop import DAY, NEXT_DAY
 from tests.helpers import assert_rows, data_files, tuples
 from tillhouse.jobs import repairs
+from tillhouse.models.recommendations import recommend
 from tillhouse.operators.layout import DayShares
 from tillhouse.sources.tables import DayTable
 
@@ -65,3 +66,9 @@ def test_day_shares_spread_many_known_keys_even_for_few_rows(spark):
     new = DayShares(rows, F.col("day"), ["id"]).distinct(rows, known)
     assert_rows(new, [(50_000, DAY)])
     assert new.rdd.getNumPartitions() == 5
+
+
+def test_recommendations_shuffle_no_axes_under_customer_ids(shop, written):
+    found = recommend(shop().transactions, NEXT_DAY)
+    assert_rows(found.select("customer_id", "product_id"), [("C1", "unknown")])
+    assert shuffles(written, "customer_id", "sum") == 0

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import midnight
 from tillhouse.models.clusters import with_cluster
 from tillhouse.operators.joins import skew_join
+from tillhouse.operators.layout import task_count
 from tillhouse.operators.picking import top_per_key
 from tillhouse.operators.running import sum_before, with_running
 from tillhouse.plans.sales import filled
-from tillhouse.session import materialize
+from tillhouse.session import cached, materialize
 
 _AXES = [f"axis_{number}" for number in range(16)]
 _POWER_STEPS = 3
@@ -27,36 +28,60 @@ _POWER_STEPS = 3
 _DEGREE_PRIOR = 8
 # How much the whole chain's taste counts in a group's ranking.
 _CHAIN_WEIGHT = 0.3
+# Each task sends one sum of all axes per customer or product that it sees, so few large tasks send least.
+_PURCHASES_PER_TASK = 6_000_000
 
 
 def recommend(transactions: DataFrame, cutoff: date, count: int = 10, taste_groups: int = 12) -> DataFrame:
     """The ``count`` best products that each customer had not bought before ``cutoff``, learned from that time only."""
     history = filled(transactions, "customer_id", "product_id").where(F.col("created_at") < midnight(cutoff))
-    purchases = materialize(_weighted(history.select("customer_id", "product_id").distinct()), "purchases")
+    pairs = materialize(history.select("customer_id", "product_id").distinct(), "bought")
+    # A number stands for each customer until the end, since ids would make up most of every shuffle.
+    accounts = pairs.groupBy("customer_id").agg(F.count("*").alias("owns"))
+    accounts = materialize(accounts.withColumn("customer", F.monotonically_increasing_id()), "accounts")
+    purchases = materialize(_with_degrees(pairs, accounts), "purchases")
     customers = _with_taste(_customer_axes(purchases), taste_groups)
-    owned = skew_join(purchases, customers, ["customer_id"])
+    owned = skew_join(purchases, customers, ["customer"])
     rankings = _rankings(owned, dict(customers.groupBy("taste").count().collect()))
-    return _best_unowned(owned, rankings, count)
+    best = _best_unowned(accounts.join(customers, "customer"), purchases, rankings, count)
+    return best.join(accounts, "customer").select("customer_id", "place", "product_id", "score")
+
+
+def _with_degrees(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each purchase with the number of products that its customer ``owns`` and of its product's ``buyers``."""
+    products = materialize(pairs.groupBy("product_id").agg(F.count("*").alias("buyers")), "buyers")
+    numbered = skew_join(pairs, accounts, ["customer_id"]).drop("customer_id")
+    return skew_join(numbered, products, ["product_id"])
 
 
 def _weighted(purchases: DataFrame) -> DataFrame:
     """Weigh each purchase down by how much its customer buys and how widely its product sells."""
-    weighted = purchases
-    for key, degree in (("customer_id", "owns"), ("product_id", "buyers")):
-        weighted = skew_join(weighted, purchases.groupBy(key).agg(F.count("*").alias(degree)), [key])
     weight = 1 / (F.sqrt(F.col("owns") + _DEGREE_PRIOR) * F.sqrt(F.col("buyers") + _DEGREE_PRIOR))
-    return weighted.select("customer_id", "product_id", "owns", weight.alias("weight"))
+    return purchases.select("customer", "product_id", weight.alias("weight"))
 
 
 def _customer_axes(purchases: DataFrame) -> DataFrame:
-    """Subspace iteration from a start that is hashed from the product ids, so every run gives the same axes."""
+    """Subspace iteration from a start that is hashed from the product ids, so every run gives the same axes.
+
+    The purchases are dealt out once by customer and once by product, and only the axes move after that. They are
+    distinct, so even the walk-in account has no more of them than there are products.
+    """
     start = {axis: F.hash("product_id", F.lit(axis)) / 2.0**31 for axis in _AXES}
-    customers = _weighted_sums(purchases.withColumns(start), "customer_id")
-    for _ in range(_POWER_STEPS):
-        products = _weighted_sums(skew_join(purchases, customers, ["customer_id"]), "product_id")
-        products = _orthonormal(materialize(products, "product-axes"))
-        customers = _weighted_sums(skew_join(purchases, products, ["product_id"]), "customer_id")
-    return materialize(customers, "customer-axes")
+    tasks = task_count(purchases, purchases.count(), _PURCHASES_PER_TASK)
+    with (
+        cached(_weighted(purchases.repartition(tasks, "customer"))) as by_customer,
+        cached(_weighted(purchases.repartition(tasks, "product_id"))) as by_product,
+    ):
+        # Spark relies on the partitioning of a cache only once that is filled.
+        by_customer.union(by_product).count()
+        customers = _weighted_sums(by_customer.withColumns(start), "customer")
+        for step in range(_POWER_STEPS):
+            if step:
+                customers = customers.repartition(tasks, "customer")
+            products = _weighted_sums(by_customer.join(customers.hint("shuffle_hash"), "customer"), "product_id")
+            products = _orthonormal(materialize(products, "product-axes"))
+            customers = _weighted_sums(by_product.join(products.hint("shuffle_hash"), "product_id"), "customer")
+        return materialize(customers.sortWithinPartitions("customer"), "customer-axes")
 
 
 def _weighted_sums(rows: DataFrame, key: str) -> DataFrame:
@@ -82,7 +107,7 @@ def _with_taste(customers: DataFrame, taste_groups: int) -> DataFrame:
     length = F.greatest(F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in _AXES))), F.lit(1e-12))
     direction = F.array(*(F.col(axis) / F.col("length") for axis in _AXES))
     grouped = with_cluster(customers.withColumn("length", length), direction, taste_groups, "taste", tolerance=0.02)
-    return materialize(grouped.select("customer_id", "taste"), "tastes")
+    return materialize(grouped.select("customer", "taste"), "tastes")
 
 
 def _rankings(owned: DataFrame, group_sizes: dict[int, int]) -> DataFrame:
@@ -100,17 +125,16 @@ def _rankings(owned: DataFrame, group_sizes: dict[int, int]) -> DataFrame:
     return materialize(ranked.selectExpr("taste", "ahead + 1 AS position", "product_id", "score"), "rankings")
 
 
-def _best_unowned(owned: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+def _best_unowned(customers: DataFrame, purchases: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
     """Someone who owns n products finds their best new ones within the first n + ``count`` positions."""
-    depths = owned.select("customer_id", "taste", (F.col("owns") + count).alias("depth")).distinct()
+    depths = customers.select("customer", "taste", (F.col("owns") + count).alias("depth"))
     candidates = skew_join(_positions_up_to_depth(depths), rankings, ["taste", "position"])
-    unowned = candidates.join(owned.select("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti")
-    best = top_per_key(unowned, ["customer_id"], ["position"], count)
-    return best.select("customer_id", "place", "product_id", "score")
+    unowned = candidates.join(purchases, ["customer", "product_id"], "left_anti")
+    return top_per_key(unowned, ["customer"], ["position"], count)
 
 
 def _positions_up_to_depth(depths: DataFrame, block: int = 1000) -> DataFrame:
     """Count out the positions in blocks, so that the walk-in account's long list is shared among tasks."""
     blocks = depths.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(block))))
     last = F.least(F.col("first") + block - 1, F.col("depth"))
-    return blocks.repartition("customer_id", "first").withColumn("position", F.explode(F.sequence("first", last)))
+    return blocks.repartition("customer", "first").withColumn("position", F.explode(F.sequence("first", last)))
