@@ -14,6 +14,8 @@ from tests.corner_shop import DAY, NEXT_DAY
 from tests.helpers import assert_rows, data_files, tuples
 from tillhouse.jobs import repairs
 from tillhouse.models.recommendations import recommend
+from tillhouse.operators.basket_graph import item_centrality
+from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.layout import DayShares
 from tillhouse.sources.tables import DayTable
 
@@ -72,3 +74,16 @@ def test_recommendations_shuffle_no_axes_under_customer_ids(shop, written):
     found = recommend(shop().transactions, NEXT_DAY)
     assert_rows(found.select("customer_id", "product_id"), [("C1", "unknown")])
     assert shuffles(written, "customer_id", "sum") == 0
+
+
+def test_page_rank_moves_no_membership_of_a_small_basket(spark, written):
+    baskets = Baskets.of(spark.range(6).selectExpr("id div 3 AS visit", "id"), ["visit"], "id")
+    assert shuffles(written, "visit") == 1
+    assert_rows(item_centrality(baskets, iterations=4, damping=0.85), [(item, 2, 1 / 6) for item in range(6)])
+    assert shuffles(written[-1:], "basket") == 0
+
+
+def test_a_basket_of_very_many_rows_is_numbered_apart_from_the_others(spark):
+    baskets = Baskets.of(spark.range(50_002).selectExpr("least(id, 2) AS visit", "id % 40000 AS id"), ["visit"], "id")
+    assert_rows(baskets.sizes.select("size"), [(1,), (1,), (40_000,)])
+    assert_rows(baskets.members.groupBy("basket").count(), tuples(baskets.sizes))

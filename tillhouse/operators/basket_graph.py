@@ -1,7 +1,7 @@
 """The network in which two items are linked by the number of baskets that hold both.
 
-That network has a link for every pair in a basket, so PageRank runs on the basket memberships instead, whose
-number is linear in the input. Only counting neighbours needs pairs, and not all of them.
+That network has a link for every pair in a basket. PageRank uses such links for small baskets only and the memberships
+of all others, so its work is linear in the input. Counting neighbours needs more pairs, but not all of them.
 """
 
 from __future__ import annotations
@@ -11,25 +11,28 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.joins import skew_join
+from tillhouse.operators.layout import task_count
 from tillhouse.operators.pairs import tiled_pairs
-from tillhouse.session import Passes, materialize
+from tillhouse.session import Passes, cached, materialize
 
 _TILE_SIZE = 256
 # The iterations between two cuts of the lineage share their shuffles of the memberships.
-_ITERATIONS_PER_CUT = 4
+_ITERATIONS_PER_CUT = 2
+_LARGEST_PAIRED_BASKET = 8
+# In every iteration each task sends one sum per item that it sees, so few large tasks send least.
+_LINKS_PER_TASK = 8_000_000
 
 
 def item_centrality(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
     """For each ``item`` that shares a basket with another: its ``neighbour_count`` and weighted PageRank ``score``."""
     shared = baskets.members.where(F.col("size") > 1)
     nodes = shared.groupBy("item").agg(
-        F.count("*").alias("baskets"),
         F.sum(F.col("size") - 1).alias("weight"),
         F.max(F.struct("size", "basket")).alias("largest"),
     )
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "graph-nodes")
     members = skew_join(shared, nodes, ["item"]).withColumn("largest", F.col("largest.basket"))
-    members = materialize(members.select("basket", "size", "node", "weight", "largest"), "graph-members")
+    members = materialize(members.select("basket", "size", "node", "largest"), "graph-members")
 
     scored = nodes.join(_page_rank(nodes, members, iterations, damping), "node")
     counted = scored.join(_neighbours_beyond_largest_basket(members), "node", "left")
@@ -38,22 +41,42 @@ def item_centrality(baskets: Baskets, iterations: int, damping: float) -> DataFr
 
 
 def _page_rank(nodes: DataFrame, members: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Each item pays score / weight into each of its baskets and draws each one's whole pool back out.
-
-    That hands an item its own payments too, so a private basket with a negative draw takes them away again.
-    """
-    real = members.selectExpr("basket", "node", "weight", "1L AS draw")
-    links = real.unionByName(nodes.selectExpr("-1 - node AS basket", "node", "weight", "-baskets AS draw"))
+    """The links of small baskets are summed and dealt out once; after that only the scores move to them."""
+    is_small = F.col("size") <= _LARGEST_PAIRED_BASKET
+    small, large = members.where(is_small), members.where(~is_small)
+    pairs = small.select("basket", "node").join(small.selectExpr("basket", "node AS taker"), "basket")
+    pairs = pairs.where("node != taker").groupBy("node", "taker").count()
+    tasks = task_count(pairs, small.agg(F.sum(F.col("size") - 1)).first()[0] or 0, _LINKS_PER_TASK)
+    memberships = None if large.isEmpty() else materialize(_with_private_baskets(large), "graph-memberships")
     even_share = 1 / max(nodes.count(), 1)
-    scores, passes = nodes.select("node", F.lit(even_share).alias("score")), Passes("graph-scores")
-    for iteration in range(1, iterations + 1):
-        paid = skew_join(links, scores, ["node"]).groupBy("basket")
-        pools = paid.agg(F.sum(F.col("score") / F.col("weight")).alias("pool"))
-        drawn = skew_join(links, pools, ["basket"]).groupBy("node")
-        scores = drawn.agg(((1 - damping) * even_share + damping * F.sum(F.col("pool") * F.col("draw"))).alias("score"))
-        if iteration % _ITERATIONS_PER_CUT == 0:
-            scores = passes.store(scores)
-    return scores
+    weights = nodes.select("node", "weight")
+    scores, passes = weights.withColumn("score", F.lit(even_share)), Passes("graph-scores")
+    with cached(pairs.repartition(tasks, "node")) as links:
+        # Spark relies on the partitioning of a cache only once that is filled.
+        links.count()
+        for iteration in range(1, iterations + 1):
+            payments = scores.selectExpr("node", "score / weight AS payment")
+            drawn = links.join(payments.repartition(tasks, "node").hint("shuffle_hash"), "node")
+            drawn = drawn.selectExpr("taker AS node", "payment * count AS amount")
+            if memberships is not None:
+                drawn = drawn.union(_drawn_from_pools(memberships, payments))
+            score = (1 - damping) * even_share + damping * F.sum("amount")
+            scores = drawn.groupBy("node").agg(score.alias("score")).join(weights, "node")
+            if iteration % _ITERATIONS_PER_CUT == 0 or iteration == iterations:
+                scores = passes.store(scores)
+    return scores.drop("weight")
+
+
+def _with_private_baskets(members: DataFrame) -> DataFrame:
+    """A pool hands an item its own payments too, so a private basket with a negative draw takes them away again."""
+    private = members.groupBy("node").count().selectExpr("-1 - node AS basket", "node", "-count AS draw")
+    return members.selectExpr("basket", "node", "1L AS draw").union(private)
+
+
+def _drawn_from_pools(memberships: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each item pays into each of its baskets and draws each one's whole pool back out."""
+    pools = skew_join(memberships, payments, ["node"]).groupBy("basket").agg(F.sum("payment").alias("pool"))
+    return skew_join(memberships, pools, ["basket"]).selectExpr("node", "pool * draw AS amount")
 
 
 def _neighbours_beyond_largest_basket(members: DataFrame) -> DataFrame:

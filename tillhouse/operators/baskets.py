@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_join
+from tillhouse.operators.layout import hot_hashes
 from tillhouse.operators.pairs import tiled_pairs
-from tillhouse.session import cached, materialize
+from tillhouse.session import materialize
 
 _MASK_BITS = 63
 
@@ -24,12 +25,30 @@ class Baskets:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], item: str) -> Baskets:
-        """One basket per value of the non-null ``keys``, holding its distinct items."""
-        with cached(rows.select(*keys, F.col(item).alias("item")).distinct()) as items:
-            counted = items.groupBy(*keys).agg(F.count("*").alias("size"))
-            sizes = materialize(counted.withColumn("basket", F.monotonically_increasing_id()), "basket-sizes")
-            members = materialize(skew_join(items, sizes, keys).select("basket", "size", "item"), "basket-members")
-        return cls(sizes.select("basket", "size"), members)
+        """One basket per value of the non-null ``keys``, holding its distinct items.
+
+        One shuffle thins, counts and numbers the ordinary baskets. Those of very many rows stay spread over the
+        tasks, and take the odd numbers.
+        """
+        items, hot = rows.select(*keys, F.col(item).alias("item")), hot_hashes(rows, keys)
+        is_hot, basket = F.xxhash64(*keys).isin(hot), Window.partitionBy(*keys)
+        ordinary = items.where(~is_hot).repartition(*keys).distinct()
+        members = ordinary.withColumn("number", 2 * F.monotonically_increasing_id()).select(
+            F.min("number").over(basket).alias("basket"),
+            F.count("*").over(basket).alias("size"),
+            "item",
+            (F.col("number") == F.min("number").over(basket)).alias("is_first"),
+        )
+        if hot:
+            members = members.unionByName(_spread_members(items.where(is_hot).distinct(), keys))
+        members = materialize(members, "basket-members")
+        return cls(members.where("is_first").select("basket", "size"), members.drop("is_first"))
+
+
+def _spread_members(items: DataFrame, keys: Sequence[str]) -> DataFrame:
+    counted = items.groupBy(*keys).agg(F.count("*").alias("size"), F.min("item").alias("first"))
+    sizes = materialize(counted.withColumn("basket", 2 * F.monotonically_increasing_id() + 1), "basket-sizes")
+    return skew_join(items, sizes, keys).selectExpr("basket", "size", "item", "item <=> first AS is_first")
 
 
 def frequent_sets(baskets: Baskets, min_count: int, max_size: int, tile_size: int = 256) -> Iterator[DataFrame]:
