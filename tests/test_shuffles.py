@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from tests.corner_shop import DAY, NEXT_DAY
 from tests.helpers import assert_rows, data_files, tuples
 from tillhouse.jobs import repairs
+from tillhouse.jobs.ingest import ingest_days
+from tillhouse.jobs.source_insert import BaseTables, insert_batches
 from tillhouse.models.recommendations import recommend
 from tillhouse.operators.basket_graph import item_centrality
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.layout import DayShares
+from tillhouse.schemas import TRANSACTIONS
+from tillhouse.session import materialize
 from tillhouse.sources.tables import DayTable
 
 
@@ -87,3 +91,17 @@ def test_a_basket_of_very_many_rows_is_numbered_apart_from_the_others(spark):
     baskets = Baskets.of(spark.range(50_002).selectExpr("least(id, 2) AS visit", "id % 40000 AS id"), ["visit"], "id")
     assert_rows(baskets.sizes.select("size"), [(1,), (1,), (40_000,)])
     assert_rows(baskets.members.groupBy("basket").count(), tuples(baskets.sizes))
+
+
+def test_inserted_transactions_are_shuffled_once_on_their_way_to_staging(shop, warehouse, written):
+    base = BaseTables(warehouse.root / "base")
+    insert_batches(shop(), base, "history")
+    ingest_days(base, warehouse, [DAY, NEXT_DAY], tables=[TRANSACTIONS])
+    assert (warehouse.read(TRANSACTIONS).count(), shuffles(written, "transaction_id")) == (5, 1)
+
+
+def test_rows_that_are_scattered_over_the_tasks_are_still_gathered_by_day(spark, warehouse):
+    rows = materialize(spark.range(0, 800, 1, 8).withColumn("day", F.lit(DAY)), "scattered")
+    table = DayTable(warehouse.root / "days", rows.schema, "day")
+    table.load(rows)
+    assert len(data_files(table.folder.path)) == 1

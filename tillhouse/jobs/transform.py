@@ -95,7 +95,7 @@ class Transform:
 
     def _write_fact(self, days: Sequence[date]) -> None:
         fact = build_fact(self.staging.read(TRANSACTIONS, days), self.staging.read(PRODUCTS), self.as_of)
-        self.options.store(self.warehouse.fact, fact, days)
+        self.options.store(self.warehouse.fact, fact, days, self.warehouse.fact.is_grouped(fact))
 
     def _write_mart(self, mart: Mart, figures: DataFrame, names: DataFrame, days: Sequence[date]) -> None:
         rows = mart.label(figures.where(is_among(F.col("date"), days)), names)
