@@ -19,6 +19,7 @@ from tillhouse.models.recommendations import recommend
 from tillhouse.operators.basket_graph import item_centrality
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.layout import DayShares
+from tillhouse.reports.dashboard import sales_cube
 from tillhouse.schemas import TRANSACTIONS
 from tillhouse.session import materialize
 from tillhouse.sources.tables import DayTable
@@ -105,3 +106,14 @@ def test_rows_that_are_scattered_over_the_tasks_are_still_gathered_by_day(spark,
     table = DayTable(warehouse.root / "days", rows.schema, "day")
     table.load(rows)
     assert len(data_files(table.folder.path)) == 1
+
+
+def test_the_cube_counts_customers_in_more_tasks_as_sales_grow(spark, shop):
+    data = shop()
+
+    def tasks(sales):
+        transactions = data.transactions.limit(1).crossJoin(spark.range(sales))
+        plan = plan_of(sales_cube(transactions, data.products))
+        return int(re.search(r"hashpartitioning\(customer_id#\d+, (\d+)\)", plan)[1])
+
+    assert (tasks(1_000_000), tasks(10_000_000)) == (10, 100)

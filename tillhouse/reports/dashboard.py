@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, month_start
 from tillhouse.operators.joins import skew_join
+from tillhouse.operators.layout import task_count
 from tillhouse.plans.sales import current_value, sales
 
+# A task holds up to eight groups in memory for each of its sales.
+_CUBE_SALES_PER_TASK = 100_000
+
 
 def wide_sales(
     transactions: DataFrame, products: DataFrame, stores: DataFrame, employees: DataFrame, customers: DataFrame
@@ -53,7 +57,8 @@ def sales_cube(transactions: DataFrame, products: DataFrame) -> DataFrame:
     rows = sold.withColumns({"month_start": month_start(), "sale_count": F.lit(1)})
     rows = rows.withColumnsRenamed({"quantity": "units", "amount": "revenue"})
     sums = [F.sum(name).alias(name) for name in ("sale_count", "units", "revenue")]
-    cells = rows.groupBy(*flags, "customer_id").agg(*sums).repartition("customer_id")
+    tasks = task_count(transactions, transactions.count(), _CUBE_SALES_PER_TASK)
+    cells = rows.groupBy(*flags, "customer_id").agg(*sums).repartition(tasks, "customer_id")
 
     subsets = [F.struct(*map(F.lit, totalled)) for totalled in product([False, True], repeat=len(flags))]
     spread = cells.select("*", F.inline(F.array(*subsets)).alias(*flags.values()))
