@@ -23,6 +23,8 @@ from tillhouse.reports.dashboard import sales_cube
 from tillhouse.schemas import TRANSACTIONS
 from tillhouse.session import materialize
 from tillhouse.sources.tables import DayTable
+from tillhouse.streaming.customers import SignupPurchases
+from tillhouse.streaming.feeds import Feed, replay
 
 
 def plan_of(rows):
@@ -117,3 +119,11 @@ def test_the_cube_counts_customers_in_more_tasks_as_sales_grow(spark, shop):
         return int(re.search(r"hashpartitioning\(customer_id#\d+, (\d+)\)", plan)[1])
 
     assert (tasks(1_000_000), tasks(10_000_000)) == (10, 100)
+
+
+def test_streamed_purchases_are_shuffled_once_and_so_are_their_matches(shop, warehouse, written):
+    data, job = shop(), SignupPurchases(warehouse)
+    feeds = [Feed(rows, F.lit(1)) for rows in (data.customers, data.transactions)]
+    replay(lambda: job.follow(*(feed.stream for feed in feeds)), *feeds)
+    assert not job.matches.read().isEmpty()
+    assert shuffles(written, "transaction_id") == 2

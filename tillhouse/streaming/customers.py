@@ -15,10 +15,10 @@ from tillhouse.operators.days import distinct_days
 from tillhouse.operators.joins import skew_join
 from tillhouse.plans.sales import filled
 from tillhouse.schemas import MOMENT, TEXT, WHOLE, columns
-from tillhouse.session import in_parallel
+from tillhouse.session import in_parallel, materialized
 from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.tables import DayTable
-from tillhouse.streaming.sinks import RunningTable, each_batch
+from tillhouse.streaming.sinks import RunningTable, checkpointed
 from tillhouse.warehouse import STATE, Warehouse
 
 SESSION_GAP_MINUTES = 30
@@ -113,21 +113,26 @@ class SignupPurchases:
             "customer_id", "transaction_id", "created_at AS bought_at", "store_id", "quantity"
         )
         both = events.unionByName(purchases, allowMissingColumns=True)
-        return each_batch(both, self.warehouse, self.matches.folder.name, self._add)
+        return checkpointed(both, self.warehouse, self.matches.folder.name).foreachBatch(self._add)
 
     def _add(self, batch: DataFrame, _: int) -> None:
-        events = filled(batch, "account_at").select("customer_id", "account_at").distinct()
-        purchases = filled(batch, "bought_at").drop("account_at").distinct()
+        events = filled(batch, "account_at").select("customer_id", "account_at")
+        purchases = filled(batch, "bought_at").drop("account_at")
         event_days = distinct_days(filled(batch, "account_at"), day_of("account_at"))
         purchase_days = distinct_days(filled(batch, "bought_at"), day_of("bought_at"))
         earlier_events = self._events.read({*purchase_days, *(day - ONE_DAY for day in purchase_days)}).drop("date")
         earlier_purchases = self._purchases.read({*event_days, *(day + ONE_DAY for day in event_days)}).drop("date")
         found = _within_a_day(purchases, events.unionByName(earlier_events).distinct())
-        found = found.unionByName(_within_a_day(earlier_purchases, events)).distinct()
+        found = found.unionByName(_within_a_day(earlier_purchases, events.distinct()))
+
+        def add_matches() -> None:
+            with materialized(found, "matches") as matches:
+                self.matches.append_distinct(matches, ["transaction_id", "account_at"])
+
         writes = [
-            lambda: self.matches.append_new_by_day(found, ["transaction_id", "account_at"]),
-            lambda: self._events.append_new_by_day(events, ["customer_id", "account_at"]),
-            lambda: self._purchases.append_new_by_day(purchases, ["transaction_id"]),
+            add_matches,
+            lambda: self._events.append_distinct(events, ["customer_id", "account_at"]),
+            lambda: self._purchases.append_distinct(purchases, ["transaction_id"]),
         ]
         in_parallel(self.warehouse.spark, writes)
 

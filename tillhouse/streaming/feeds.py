@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tillhouse.session import scratch_folder
+from tillhouse.session import PARQUET_CODEC, scratch_folder
 from tillhouse.sources.folders import Folder
 
 _BYTES_PER_BATCH = 256 * 2**30
@@ -27,7 +27,8 @@ class Feed:
     def __init__(self, rows: DataFrame, delivery: Column) -> None:
         folder = scratch_folder(rows.sparkSession, "feed")
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting.path)
+        writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+        writer.parquet(self._waiting.path, compression=PARQUET_CODEC)
         self._inbox.make()
         self.stream = read_deliveries(self._inbox, rows.schema)
 
