@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.corner_shop import DAY, NEXT_DAY
 from tests.helpers import assert_rows, data_files, tuples
-from tillhouse.jobs import repairs
+from tillhouse.jobs import privacy, repairs
 from tillhouse.jobs.ingest import ingest_days
 from tillhouse.jobs.source_insert import BaseTables, insert_batches
 from tillhouse.models.recommendations import recommend
@@ -127,3 +127,12 @@ def test_streamed_purchases_are_shuffled_once_and_so_are_their_matches(shop, war
     replay(lambda: job.follow(*(feed.stream for feed in feeds)), *feeds)
     assert not job.matches.read().isEmpty()
     assert shuffles(written, "transaction_id") == 2
+
+
+def test_an_erasure_rewrites_days_without_shuffling_them(shop, warehouse, written):
+    data, staging = shop(), warehouse.staging(TRANSACTIONS)
+    staging.append(data.transactions)
+    written.clear()
+    privacy.erase_customers(warehouse, data.customers.where("customer_id = 'C1'"))
+    assert_rows(warehouse.read(TRANSACTIONS), tuples(data.read(TRANSACTIONS).replace("C1", None, "customer_id")))
+    assert shuffles(written, "transaction_id") == 0

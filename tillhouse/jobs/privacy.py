@@ -112,7 +112,7 @@ def _change(table: Table, ids: DataFrame, is_exposed: Column, change: Change) ->
         if not exposed().isEmpty():
             log.warning("%s belongs to a file sink and cannot be rewritten; rebuild it", table.folder.name)
     elif isinstance(table, DayTable):
-        rewrite_days(table, exposed, lambda days: change(flagged(days), days))
+        rewrite_days(table, exposed, lambda days: change(flagged(days), days), grouped=None)
     else:
         finish_rewrite(table)
         if not exposed().isEmpty():

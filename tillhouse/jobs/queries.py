@@ -411,7 +411,7 @@ def customer_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def _store_customer_tables(data: DataFolder, warehouse: Warehouse) -> None:
     """Stage all customers and transactions, and build the customer dimension, the fact and the customer mart."""
     job = Transform(data, warehouse, dimensions=[DIM_CUSTOMERS], marts=[CUSTOMER_AVG])
-    appends = [partial(warehouse.staging(table).append, data.read(table)) for table in (CUSTOMERS, TRANSACTIONS)]
+    appends = [partial(warehouse.staging(table).load, data.read(table)) for table in (CUSTOMERS, TRANSACTIONS)]
     in_parallel(warehouse.spark, [*appends, partial(job.run, data.days(TRANSACTIONS) or [OPENING_DAY])])
 
 
