@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.corner_shop import DAY, NEXT_DAY
 from tests.helpers import assert_rows, data_files, tuples
-from tillhouse.jobs import privacy, repairs
+from tillhouse.jobs import customer_tables, privacy, repairs
 from tillhouse.jobs.ingest import ingest_days
 from tillhouse.jobs.source_insert import BaseTables, insert_batches
 from tillhouse.models.recommendations import recommend
@@ -136,3 +136,11 @@ def test_an_erasure_rewrites_days_without_shuffling_them(shop, warehouse, writte
     privacy.erase_customers(warehouse, data.customers.where("customer_id = 'C1'"))
     assert_rows(warehouse.read(TRANSACTIONS), tuples(data.read(TRANSACTIONS).replace("C1", None, "customer_id")))
     assert shuffles(written, "transaction_id") == 0
+
+
+def test_a_batch_of_sales_shuffles_the_stored_totals_once(shop, warehouse, written):
+    data = shop()
+    (_, sold), *_ = customer_tables.weekly_sales(data.transactions, data.products)
+    totals = customer_tables.merge_customer_totals([("first", sold), ("second", sold)], warehouse)
+    assert totals.agg(F.sum("sale_count")).first()[0] == 2 * sold.count()
+    assert shuffles(written[-1:]) == 2

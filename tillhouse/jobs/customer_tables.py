@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import week_start
 from tillhouse.functions.numbers import ratio
+from tillhouse.operators.layout import DayShares
 from tillhouse.operators.picking import greatest_per_key
 from tillhouse.operators.running import sum_before, with_running
-from tillhouse.plans.sales import filled, sales
+from tillhouse.plans.sales import current_products, filled, with_amount
 from tillhouse.schemas import AMOUNT, FLAG, MOMENT, REAL, TEXT, WHOLE, columns
-from tillhouse.session import scratch_folder
-from tillhouse.sources.keyed import KeyedTable
+from tillhouse.session import materialize, scratch_folder
+from tillhouse.sources.keyed import GREATEST, LEAST, SUM, KeyedTable
 from tillhouse.sources.tables import DayTable, Table
 from tillhouse.warehouse import Warehouse
 
@@ -43,21 +44,26 @@ def customer_totals(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(Table(warehouse.root / "customer_totals", CUSTOMER_TOTALS), ["customer_id"])
 
 
-def weekly_batches(rows: DataFrame, moment: str) -> list[Batch]:
+def weekly_batches(rows: DataFrame, moment: str, grouped: bool = False) -> list[Batch]:
     """Cut ``rows`` into one named batch per week of ``moment``, and one for rows without it.
 
     The rows are sorted into a folder per week first, so the input is read once and not once per batch.
+    ``grouped`` says that they already lie by week.
     """
     by_week = rows.withColumn("week", week_start(moment))
     weeks = DayTable(scratch_folder(rows.sparkSession, "weeks"), by_week.schema, partition="week")
-    weeks.append(by_week)
+    weeks.append(by_week, grouped)
     return [(f"week-{week or 'unknown'}", weeks.read([week]).drop("week")) for week in weeks.stored_days()]
 
 
 def weekly_sales(transactions: DataFrame, products: DataFrame) -> list[Batch]:
     """The sales that name a customer, in batches by the week in which they arrived."""
-    sold = sales(filled(transactions, "customer_id"), products, "customer_id", "arrived_at")
-    return weekly_batches(sold.select("customer_id", "quantity", "amount", "created_at", "arrived_at"), "arrived_at")
+    required = ["customer_id", "product_id", "quantity", "created_at"]
+    rows = filled(transactions, *required).select("transaction_id", *required, "arrived_at")
+    catalogue = materialize(current_products(products, through="price").drop("created_at"), "catalogue")
+    sold = DayShares(rows, week_start("arrived_at"), ["transaction_id"]).distinct(with_amount(rows, catalogue))
+    sold = sold.select("customer_id", "quantity", "amount", "created_at", "arrived_at")
+    return weekly_batches(sold, "arrived_at", grouped=True)
 
 
 def upsert_customers(batches: Iterable[Batch], warehouse: Warehouse) -> DataFrame:
@@ -81,13 +87,14 @@ def _newest_customer_rows(stored: DataFrame, customers: DataFrame) -> DataFrame:
 def merge_customer_totals(batches: Iterable[Batch], warehouse: Warehouse) -> DataFrame:
     """Add batches of sales to each customer's lifetime totals, passing over those applied before; return them."""
     table = customer_totals(warehouse)
+    folds = {"sale_count": SUM, "units": SUM, "revenue": SUM, "first_sale_at": LEAST, "last_sale_at": GREATEST}
     for name, sold in batches:
-        table.merge(name, sold, _added_totals)
+        table.accumulate(name, _as_totals(sold), folds, avg_amount=ratio(F.col("revenue"), F.col("sale_count")))
     return table.read().withColumn("revenue", F.col("revenue").cast("double"))
 
 
-def _added_totals(stored: DataFrame, sold: DataFrame) -> DataFrame:
-    singles = sold.selectExpr(
+def _as_totals(sold: DataFrame) -> DataFrame:
+    return sold.selectExpr(
         "customer_id",
         "1L AS sale_count",
         "quantity AS units",
@@ -95,13 +102,6 @@ def _added_totals(stored: DataFrame, sold: DataFrame) -> DataFrame:
         "created_at AS first_sale_at",
         "created_at AS last_sale_at",
     )
-    customers = stored.drop("avg_amount").unionByName(singles).groupBy("customer_id")
-    totals = customers.agg(
-        *(F.sum(name).alias(name) for name in ("sale_count", "units", "revenue")),
-        F.min("first_sale_at").alias("first_sale_at"),
-        F.max("last_sale_at").alias("last_sale_at"),
-    )
-    return totals.withColumn("avg_amount", ratio(F.col("revenue"), F.col("sale_count")))
 
 
 def assign_customer_keys(rows: DataFrame, warehouse: Warehouse, inferred: bool = False) -> DataFrame:

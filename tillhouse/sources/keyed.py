@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,18 @@ _CHANGE = columns(change_no=WHOLE, is_removed=FLAG)
 _KEYS = "_keys"
 
 
+class Fold(NamedTuple):
+    """How a batch's values of a column become one, and how that one joins the stored value. Both pass over nulls."""
+
+    aggregate: Callable[[str], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+SUM = Fold(F.sum, lambda old, new: F.coalesce(old + new, old, new))
+LEAST = Fold(F.min, F.least)
+GREATEST = Fold(F.max, F.greatest)
+
+
 class KeyedTable:
     """A log of changed rows, laid out like ``table``. Of the rows with equal ``keys``, the newest holds.
 
@@ -56,17 +69,46 @@ class KeyedTable:
         A stored row is touched if it lies in ``days`` and agrees with one of ``rows`` in the columns of ``scope``,
         by default all keys. Only what differs is written. Returns whether the batch was new.
         """
+
+        def changes() -> DataFrame:
+            touched = self.read(days, rows.select(*(scope or self.keys)))
+            return self._changes(touched, self._layout.conform(combine(touched, rows)))
+
+        return self._apply(batch, changes)
+
+    def accumulate(
+        self, batch: str, rows: DataFrame, folds: Mapping[str, Fold], days: Days | None = None, **derived: Column
+    ) -> bool:
+        """``merge`` for columns that are folded one by one; the ``derived`` columns then follow from those.
+
+        The log and the batch are each thinned in their tasks and shuffled once, by the same key.
+        """
+
+        def changes() -> DataFrame:
+            key = F.struct(*self.keys).alias("key")
+            values = [name for name in self._layout.schema.names if name not in self.keys]
+            log = self._published(days).select(key, F.struct(*values).alias("old"), *_CHANGE.names)
+            stored = first_per_key(log, ["key"], [F.desc("change_no")]).where(~F.col("is_removed"))
+            added = rows.select(key, *folds).groupBy("key")
+            added = added.agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
+            folded = {name: fold.combine(F.col(f"old.{name}"), F.col(name)) for name, fold in folds.items()}
+            new = added.join(stored, "key", "left").withColumns(folded).withColumns(derived)
+            changed = new.where(~F.equal_null("old", F.struct(*values)))
+            return changed.select("key.*", *values, F.lit(False).alias("is_removed"))
+
+        return self._apply(batch, changes)
+
+    def _apply(self, batch: str, changes: Callable[[], DataFrame]) -> bool:
         applied = self._applied / quote(batch, safe="")
         if applied.exists():
             return False
         finish_rewrite(self.log)
-        touched = self.read(days, rows.select(*(scope or self.keys)))
-        changes = self._changes(touched, self._layout.conform(combine(touched, rows)))
+        rows = changes()
         (self.folder / _KEYS).write_file(",".join(self.keys))
         self._applied.make()
         number = self._applied.count() + len(self._open.names())
         self._open.write_file(str(number))
-        self.log.append(changes.withColumn("change_no", F.lit(number)))
+        self.log.append(rows.withColumn("change_no", F.lit(number)))
         (self._open / str(number)).move_to(applied)
         return True
 
@@ -76,8 +118,11 @@ class KeyedTable:
         if self.log.partitions(days):
             rewrite(self.log, self._newest(days), days)
 
+    def _published(self, days: Days | None) -> DataFrame:
+        return self.log.read(days).where(~F.col("change_no").isin([int(name) for name in self._open.names()]))
+
     def _newest(self, days: Days | None, among: DataFrame | None = None) -> DataFrame:
-        rows = self.log.read(days).where(~F.col("change_no").isin([int(name) for name in self._open.names()]))
+        rows = self._published(days)
         if among is not None:
             scope = F.struct(*among.columns).alias("scope")
             rows = skew_join(rows.select("*", scope), among.distinct().select(scope), ["scope"], "left_semi")
