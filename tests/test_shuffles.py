@@ -10,7 +10,7 @@ from threading import Lock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.corner_shop import DAY, NEXT_DAY
+from tests.corner_shop import DAY, NEXT_DAY, sale
 from tests.helpers import assert_rows, data_files, tuples
 from tillhouse.jobs import customer_tables, privacy, repairs
 from tillhouse.jobs.ingest import ingest_days
@@ -20,6 +20,7 @@ from tillhouse.operators.basket_graph import item_centrality
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.layout import DayShares
 from tillhouse.reports.dashboard import sales_cube
+from tillhouse.reports.queries import dashboard_sales_export
 from tillhouse.schemas import TRANSACTIONS
 from tillhouse.session import materialize
 from tillhouse.sources.tables import DayTable
@@ -144,3 +145,9 @@ def test_a_batch_of_sales_shuffles_the_stored_totals_once(shop, warehouse, writt
     totals = customer_tables.merge_customer_totals([("first", sold), ("second", sold)], warehouse)
     assert totals.agg(F.sum("sale_count")).first()[0] == 2 * sold.count()
     assert shuffles(written[-1:]) == 2
+
+
+def test_one_shuffle_drops_the_copies_of_the_export_and_groups_its_days(spark, shop, written):
+    again = sale(8, "C1", "P1", "S1", 1, "2025-07-21 15:00:00")
+    exported = dashboard_sales_export(spark, shop(raw_transactions=[again, again]).path)
+    assert (exported.where("transaction_id = 'T8'").count(), shuffles(written, "transaction_id")) == (1, 1)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, month_start
 from tillhouse.operators.joins import skew_join
-from tillhouse.operators.layout import task_count
-from tillhouse.plans.sales import current_value, sales
+from tillhouse.operators.layout import DayShares, task_count
+from tillhouse.plans.sales import current_products, current_value, filled, sales, with_amount
+from tillhouse.schemas import TRANSACTIONS
+from tillhouse.session import materialize
 
 # A task holds up to eight groups in memory for each of its sales.
 _CUBE_SALES_PER_TASK = 100_000
@@ -19,14 +21,20 @@ _CUBE_SALES_PER_TASK = 100_000
 def wide_sales(
     transactions: DataFrame, products: DataFrame, stores: DataFrame, employees: DataFrame, customers: DataFrame
 ) -> DataFrame:
-    """Every sale with the current names of its store, employee, customer and product."""
-    rows = sales(transactions, products, "store_id", "employee_id", "customer_id", "payment_method", through="category")
-    for master, key, name in (
-        (stores, "store_id", "store_name"),
-        (employees, "employee_id", "employee_name"),
-        (customers.withColumnRenamed("name", "customer_name"), "customer_id", "customer_name"),
-    ):
-        rows = skew_join(rows, current_value(master, key, name), [key], "left")
+    """Every sale with the current names of its store, employee, customer and product, lying grouped by day.
+
+    The largest lookups come first, while the rows are narrow. Copies are dropped last, by the shuffle that groups.
+    """
+
+    def named(rows: DataFrame, master: DataFrame, key: str, name: str) -> DataFrame:
+        return skew_join(rows, current_value(master, key, name), [key], "left")
+
+    sold = filled(transactions, "created_at", "product_id", "quantity").select(*TRANSACTIONS.schema.names)
+    catalogue = materialize(current_products(products, through="category").drop("created_at"), "catalogue")
+    rows = named(sold, customers.withColumnRenamed("name", "customer_name"), "customer_id", "customer_name")
+    rows = named(with_amount(rows, catalogue), employees, "employee_id", "employee_name")
+    rows = named(rows, stores, "store_id", "store_name")
+    rows = DayShares(sold, day_of(), [TRANSACTIONS.key]).distinct(rows)
     return rows.select(
         "transaction_id",
         day_of().alias("date"),

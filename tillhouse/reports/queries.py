@@ -16,7 +16,7 @@ def dashboard_sales_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale once with its current store, employee, customer and product details, stored by day."""
     data = DataFolder(spark, data_dir)
     rows = dashboard.wide_sales(data.transactions, data.products, data.stores, data.employees, data.customers)
-    return Warehouse.temporary(spark).publish("dashboard_sales", rows, partition="date")
+    return Warehouse.temporary(spark).publish("dashboard_sales", rows, partition="date", grouped=True)
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
