@@ -26,6 +26,7 @@ from tillhouse.session import materialize
 from tillhouse.sources.tables import DayTable
 from tillhouse.streaming.customers import SignupPurchases
 from tillhouse.streaming.feeds import Feed, replay
+from tillhouse.streaming.stores import TopProducts
 
 
 def plan_of(rows):
@@ -151,3 +152,11 @@ def test_one_shuffle_drops_the_copies_of_the_export_and_groups_its_days(spark, s
     again = sale(8, "C1", "P1", "S1", 1, "2025-07-21 15:00:00")
     exported = dashboard_sales_export(spark, shop(raw_transactions=[again, again]).path)
     assert (exported.where("transaction_id = 'T8'").count(), shuffles(written, "transaction_id")) == (1, 1)
+
+
+def test_the_best_sellers_look_for_uncounted_transactions_once_per_batch(shop, warehouse, written):
+    data = shop()
+    feed, top = Feed(data.transactions, F.lit(1)), TopProducts(warehouse, data.products)
+    replay(lambda: top.follow(feed.stream), feed)
+    assert not top.leaders.read().isEmpty()
+    assert shuffles(written, "transaction_id") == 1

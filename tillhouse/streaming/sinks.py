@@ -7,13 +7,14 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.dates import day_of
-from tillhouse.operators.days import distinct_days
+from tillhouse.operators.layout import DayShares
 from tillhouse.plans.sales import filled
 from tillhouse.schemas import DAY, TEXT, columns
-from tillhouse.session import cached
+from tillhouse.session import cached, materialized
 from tillhouse.sources.keyed import KeyedTable, summed
 from tillhouse.sources.tables import DayTable
 from tillhouse.warehouse import STATE, Warehouse
@@ -58,7 +59,8 @@ class RunningTable(ABC):
     def writer(self, transactions: DataFrame, required: Sequence[str], optional: Sequence[str]) -> DataStreamWriter:
         """The job that adds the dated transactions whose ``required`` columns are filled."""
         rows = transactions.select("transaction_id", "created_at", *required, *optional)
-        return each_batch(filled(rows, "created_at", *required), self.warehouse, self.table.folder.name, self.add)
+        rows = filled(rows, "created_at", *required)
+        return checkpointed(rows, self.warehouse, self.table.folder.name).foreachBatch(self.add)
 
     @abstractmethod
     def follow(self, transactions: DataFrame) -> DataStreamWriter:
@@ -77,14 +79,16 @@ class RunningTable(ABC):
         return days
 
     def merge(self, batch: str, parts: DataFrame, days: list[date]) -> None:
-        self.table.merge(batch, parts, self.combine, self.scope, days)
+        with cached(parts):
+            self.table.merge(batch, parts, self.combine, self.scope, days)
 
     def add(self, batch: DataFrame, number: int) -> None:
         """Merge a micro-batch of dated transactions. Copies share their day, so only that day's ids are searched."""
-        days = distinct_days(batch, day_of())
-        if not days:
+        rows = batch.withColumn("date", day_of())
+        shares = DayShares(rows, F.col("date"), ["transaction_id"])
+        if not shares.days:
             return
-        uncounted = batch.distinct().join(self._counted.read(days), "transaction_id", "left_anti")
-        with cached(uncounted.withColumn("date", day_of())) as fresh, cached(self.parts(fresh)) as parts:
-            self.merge(batch_name(number), parts, self.touched_days(days))
-            self._counted.append(fresh)
+        counted = self._counted.read(shares.days) if self._counted.stored_days(shares.days) else None
+        with materialized(shares.distinct(rows, counted), "uncounted") as fresh:
+            self.merge(batch_name(number), self.parts(fresh), self.touched_days(shares.days))
+            self._counted.load(fresh)

@@ -13,9 +13,9 @@ from tillhouse.functions.numbers import ratio
 from tillhouse.plans.marts import store_leaders
 from tillhouse.plans.sales import filled, of_known_products, with_amount
 from tillhouse.schemas import AMOUNT, DAY, MOMENT, REAL, TEXT, WHOLE, columns
-from tillhouse.session import in_parallel
+from tillhouse.session import cached, in_parallel, materialized
 from tillhouse.sources.inputs import DELIVERED_TRANSACTIONS
-from tillhouse.sources.keyed import KeyedTable, overwritten
+from tillhouse.sources.keyed import SUM, KeyedTable, overwritten
 from tillhouse.sources.tables import DayTable
 from tillhouse.streaming.sinks import RunningTable, each_batch
 from tillhouse.warehouse import Warehouse
@@ -69,9 +69,10 @@ class TopProducts(RunningTable):
 
     def merge(self, batch: str, parts: DataFrame, days: list[date]) -> None:
         """Only the store days in the batch are ranked again."""
-        super().merge(batch, parts, days)
-        units = self.table.read(days, among=parts.select(*self.leaders.keys))
-        self.leaders.merge(batch, store_leaders(units), overwritten, days=days)
+        with cached(parts), materialized(parts.select(*self.leaders.keys).distinct(), "store-days") as store_days:
+            self.table.accumulate(batch, parts, {"units": SUM}, days)
+            with materialized(store_leaders(self.table.read(days, among=store_days)), "leaders") as leaders:
+                self.leaders.merge(batch, leaders, overwritten, days=days)
 
 
 class StoreTraffic(RunningTable):
