@@ -14,6 +14,7 @@ from tests.corner_shop import DAY, NEXT_DAY, sale
 from tests.helpers import assert_rows, data_files, tuples
 from tillhouse.jobs import customer_tables, privacy, repairs
 from tillhouse.jobs.ingest import ingest_days
+from tillhouse.jobs.late_products import RecoveringFact
 from tillhouse.jobs.source_insert import BaseTables, insert_batches
 from tillhouse.models.recommendations import recommend
 from tillhouse.operators.basket_graph import item_centrality
@@ -160,3 +161,9 @@ def test_the_best_sellers_look_for_uncounted_transactions_once_per_batch(shop, w
     replay(lambda: top.follow(feed.stream), feed)
     assert not top.leaders.read().isEmpty()
     assert shuffles(written, "transaction_id") == 1
+
+
+def test_sales_of_known_products_enter_the_recovering_fact_unshuffled(shop, warehouse, written):
+    job = RecoveringFact(warehouse)
+    job.process(shop(), [DAY, NEXT_DAY])
+    assert (job.fact.read().count(), shuffles(written, "transaction_id")) == (6, 0)

@@ -9,9 +9,11 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import created_on, day_of
+from tillhouse.operators.days import distinct_days
 from tillhouse.operators.joins import skew_join
 from tillhouse.plans.fact import FACT_SCHEMA
 from tillhouse.plans.sales import filled
@@ -42,14 +44,21 @@ class RecoveringFact:
         prices = staging.read(PRODUCTS).select("product_id", "price", day_of().alias("staged_on"))
         prices = prices.where(F.col("staged_on") <= F.lit(max(days)))
         first_days = prices.groupBy("product_id").agg(F.min("staged_on").alias("known_from"))
+        first_days = materialize(first_days, "first-days")
 
-        arrived = filled(staging.read(TRANSACTIONS, days), "product_id")
-        arrived = arrived.join(self.fact.read(days).select("transaction_id"), "transaction_id", "left_anti")
-        open_rows = arrived.unionByName(self.waiting.read().where(~created_on(days)))
-        open_rows = materialize(skew_join(open_rows, first_days, ["product_id"], "left"), "open-transactions")
+        def priced(rows: DataFrame) -> DataFrame:
+            ready = skew_join(rows, first_days, ["product_id"])
+            ready = ready.withColumn("added_on", F.greatest(day_of(), "known_from"))
+            pairs = skew_join(ready, prices, ["product_id"], condition=F.col("staged_on") <= F.col("added_on"))
+            return pairs.withColumn("total_amount", F.col("price") * F.col("quantity"))
 
-        ready = filled(open_rows, "known_from").withColumn("added_on", F.greatest(day_of(), "known_from"))
-        pairs = skew_join(ready, prices, ["product_id"], condition=F.col("staged_on") <= F.col("added_on"))
-        amounts = pairs.withColumn("total_amount", F.col("price") * F.col("quantity"))
-        self.fact.append_new_by_day(amounts, ["transaction_id"])
-        rewrite(self.waiting, open_rows.where(F.col("known_from").isNull()))
+        arrived = self._not_in_fact(filled(staging.read(TRANSACTIONS, days), "product_id"), days)
+        waited = self.waiting.read().where(~created_on(days))
+        unknown = skew_join(arrived.unionByName(waited), first_days, ["product_id"], "left_anti")
+        unknown = materialize(unknown, "waiting-transactions")
+        released = self._not_in_fact(waited, distinct_days(priced(waited), day_of()))
+        self.fact.load(priced(arrived.unionByName(released.hint("rebalance"))))
+        rewrite(self.waiting, unknown)
+
+    def _not_in_fact(self, transactions: DataFrame, days: Collection[date]) -> DataFrame:
+        return transactions.join(self.fact.read(days).select("transaction_id"), "transaction_id", "left_anti")

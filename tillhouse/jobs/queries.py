@@ -359,7 +359,7 @@ def late_product_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a fact in which sales wait for their product, the first week and then the rest; say what became of each."""
     data, warehouse = _open(spark, data_dir)
     days, job = _trading_days(data), RecoveringFact(warehouse)
-    in_parallel(spark, [partial(warehouse.staging(t).append, data.read(t, days)) for t in (PRODUCTS, TRANSACTIONS)])
+    in_parallel(spark, [partial(warehouse.staging(t).load, data.read(t, days)) for t in (PRODUCTS, TRANSACTIONS)])
     for part in (days[:7], days[7:]):
         job.process(warehouse, part)
     rows = stack({"fact": job.fact.read(), "waiting": job.waiting.read()})
