@@ -25,7 +25,7 @@ from tillhouse.reports.queries import dashboard_sales_export
 from tillhouse.schemas import TRANSACTIONS
 from tillhouse.session import materialize
 from tillhouse.sources.tables import DayTable
-from tillhouse.streaming.customers import SignupPurchases
+from tillhouse.streaming.customers import Sessions, SignupPurchases
 from tillhouse.streaming.feeds import Feed, replay
 from tillhouse.streaming.stores import TopProducts
 
@@ -167,3 +167,10 @@ def test_sales_of_known_products_enter_the_recovering_fact_unshuffled(shop, ware
     job = RecoveringFact(warehouse)
     job.process(shop(), [DAY, NEXT_DAY])
     assert (job.fact.read().count(), shuffles(written, "transaction_id")) == (6, 0)
+
+
+def test_the_first_sessions_are_stored_without_a_comparison(shop, warehouse, written):
+    feed, sessions = Feed(shop().transactions, F.lit(1)), Sessions(warehouse)
+    replay(lambda: sessions.follow(feed.stream), feed)
+    assert not sessions.table.read().isEmpty()
+    assert shuffles(written, "ended_at", "max") == 0

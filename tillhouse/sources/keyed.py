@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.dates import is_among
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.picking import first_per_key
 from tillhouse.schemas import FLAG, WHOLE, columns
 from tillhouse.sources.rewrites import finish_rewrite, rewrite
-from tillhouse.sources.tables import Days, Table
+from tillhouse.sources.tables import Days, DayTable, Table
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -62,17 +63,27 @@ class KeyedTable:
         return self._newest(days, among).select(*self._layout.schema.names)
 
     def merge(
-        self, batch: str, rows: DataFrame, combine: Combine, scope: Sequence[str] = (), days: Days | None = None
+        self,
+        batch: str,
+        rows: DataFrame,
+        combine: Combine,
+        scope: Sequence[str] = (),
+        days: Days | None = None,
+        unique: bool = False,
     ) -> bool:
         """Put ``combine(touched, rows)`` in place of the touched rows, unless ``batch`` was applied before.
 
         A stored row is touched if it lies in ``days`` and agrees with one of ``rows`` in the columns of ``scope``,
         by default all keys. Only what differs is written. Returns whether the batch was new.
+        ``unique`` promises that ``combine`` gives one row per key, which lets the rows of new days pass uncompared.
         """
 
         def changes() -> DataFrame:
             touched = self.read(days, rows.select(*(scope or self.keys)))
-            return self._changes(touched, self._layout.conform(combine(touched, rows)))
+            new = self._layout.conform(combine(touched, rows))
+            has_no_past = self._has_no_past(days) if unique else F.lit(False)
+            added = new.where(has_no_past).withColumn("is_removed", F.lit(False))
+            return self._changes(touched, new.where(~has_no_past)).union(added)
 
         return self._apply(batch, changes)
 
@@ -118,6 +129,15 @@ class KeyedTable:
         if self.log.partitions(days):
             rewrite(self.log, self._newest(days), days)
 
+    def _has_no_past(self, days: Days | None) -> Column:
+        """True for rows that need not be compared with stored ones, because their key's day holds none."""
+        if not self.log.partitions(days):
+            return F.lit(True)
+        if not (isinstance(self.log, DayTable) and self.log.day_source in self.keys):
+            return F.lit(False)
+        day = F.col(self.log.partition)
+        return day.isNotNull() & ~is_among(day, [stored for stored in self.log.stored_days(days) if stored])
+
     def _published(self, days: Days | None) -> DataFrame:
         return self.log.read(days).where(~F.col("change_no").isin([int(name) for name in self._open.names()]))
 

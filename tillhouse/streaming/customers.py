@@ -70,7 +70,8 @@ class Sessions(RunningTable):
     def combine(self, stored: DataFrame, parts: DataFrame) -> DataFrame:
         # All pieces that start within one gap-long slot belong together. Joining those first leaves even the
         # walk-in account with at most 48 rows per store and day for the window.
-        slot = F.window("started_at", f"{SESSION_GAP_MINUTES} minutes")
+        minute = F.unix_date(day_of("started_at")).cast("long") * 1440 + F.hour("started_at") * 60
+        slot = F.floor((minute + F.minute("started_at")) / SESSION_GAP_MINUTES)
         pieces = _joined(stored.drop("date").unionByName(parts).withColumn("piece", slot))
         in_order = Window.partitionBy(*_SHOPPER).orderBy("started_at")
         busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -71,7 +71,7 @@ class RunningTable(ABC):
         """What the transactions that are not counted yet add to the table, in its own columns."""
 
     def combine(self, stored: DataFrame, parts: DataFrame) -> DataFrame:
-        """The rows that take the place of the ``stored`` ones which ``parts`` reach; by default their sums."""
+        """One row per key in place of the ``stored`` ones which ``parts`` reach; by default their sums."""
         return summed(*self.table.keys)(stored, parts)
 
     def touched_days(self, days: list[date]) -> list[date]:
@@ -80,7 +80,7 @@ class RunningTable(ABC):
 
     def merge(self, batch: str, parts: DataFrame, days: list[date]) -> None:
         with cached(parts):
-            self.table.merge(batch, parts, self.combine, self.scope, days)
+            self.table.merge(batch, parts, self.combine, self.scope, days, unique=True)
 
     def add(self, batch: DataFrame, number: int) -> None:
         """Merge a micro-batch of dated transactions. Copies share their day, so only that day's ids are searched."""
