@@ -174,3 +174,16 @@ def test_the_first_sessions_are_stored_without_a_comparison(shop, warehouse, wri
     replay(lambda: sessions.follow(feed.stream), feed)
     assert not sessions.table.read().isEmpty()
     assert shuffles(written, "ended_at", "max") == 0
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_only_days_with_true_copies_are_rewritten_in_one_shuffle(shop, warehouse, written, monkeypatch, hashes_collide):
+    again = sale(8, "C1", "P1", "S1", 1, "2025-07-22 15:00:00")
+    data, staging = shop(raw_transactions=[again, again]), warehouse.staging(TRANSACTIONS)
+    staging.append(data.transactions)
+    written.clear()
+    if hashes_collide:
+        monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(7).cast("long"))
+    assert repairs.remove_repeats(staging) == [NEXT_DAY]
+    assert_rows(warehouse.read(TRANSACTIONS), tuples(data.read(TRANSACTIONS).distinct()))
+    assert shuffles([plan for plan in written if "transaction_id" in plan][-1:]) == 1

@@ -324,7 +324,7 @@ def staging_remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def clean(table: SourceTable) -> DataFrame:
         staging = warehouse.staging(table)
-        staging.append(data.read(table))
+        staging.load(data.read(table))
         before = materialize(staging.read().groupBy("created_date").count(), "rows-before")
         repairs.remove_repeats(staging)
         return stack({"before": before, "after": staging.read().groupBy("created_date").count()}, label="state")
