@@ -27,6 +27,7 @@ from tillhouse.session import materialize
 from tillhouse.sources.tables import DayTable
 from tillhouse.streaming.customers import Sessions, SignupPurchases
 from tillhouse.streaming.feeds import Feed, replay
+from tillhouse.streaming.ingest import stage_transactions
 from tillhouse.streaming.stores import TopProducts
 
 
@@ -187,3 +188,10 @@ def test_only_days_with_true_copies_are_rewritten_in_one_shuffle(shop, warehouse
     assert repairs.remove_repeats(staging) == [NEXT_DAY]
     assert_rows(warehouse.read(TRANSACTIONS), tuples(data.read(TRANSACTIONS).distinct()))
     assert shuffles([plan for plan in written if "transaction_id" in plan][-1:]) == 1
+
+
+def test_streamed_transactions_are_staged_in_one_shuffle(shop, warehouse, written):
+    feed = Feed(shop().transactions, F.lit(1))
+    replay(lambda: stage_transactions(feed.stream, warehouse), feed)
+    assert warehouse.read(TRANSACTIONS).count() == 7
+    assert shuffles([plan for plan in written if "staged_at" in plan]) == 1

@@ -35,12 +35,12 @@ def stage_transactions(transactions: DataFrame, warehouse: Warehouse) -> DataStr
 
     def write(batch: DataFrame, _: int) -> None:
         writes = [
-            lambda: staging.append_new_by_day(filled(batch, "created_at").distinct(), key),
+            lambda: staging.append_distinct(filled(batch, "created_at"), key),
             lambda: undated.append_new(batch.where("created_at IS NULL").distinct(), key),
         ]
         in_parallel(warehouse.spark, writes)
 
-    return each_batch(conform(transactions, TRANSACTIONS.schema), warehouse, "stage_transactions", write)
+    return checkpointed(conform(transactions, TRANSACTIONS.schema), warehouse, "stage_transactions").foreachBatch(write)
 
 
 def streamed_fact(warehouse: Warehouse) -> DayTable:
