@@ -15,6 +15,7 @@ from tests.helpers import assert_rows, data_files, tuples
 from tillhouse.jobs import customer_tables, privacy, repairs
 from tillhouse.jobs.ingest import ingest_days
 from tillhouse.jobs.late_products import RecoveringFact
+from tillhouse.jobs.queries import dormant_customer_erasure
 from tillhouse.jobs.source_insert import BaseTables, insert_batches
 from tillhouse.models.recommendations import recommend
 from tillhouse.operators.basket_graph import item_centrality
@@ -195,3 +196,9 @@ def test_streamed_transactions_are_staged_in_one_shuffle(shop, warehouse, writte
     replay(lambda: stage_transactions(feed.stream, warehouse), feed)
     assert warehouse.read(TRANSACTIONS).count() == 7
     assert shuffles([plan for plan in written if "staged_at" in plan]) == 1
+
+
+def test_blanking_dormant_customers_shuffles_no_whole_transaction(spark, shop, written):
+    staged = dormant_customer_erasure(spark, shop().path, logical_date=DAY.replace(year=2026))
+    assert_rows(staged.select("customer_id", "name"), [("C1", None), ("C2", None)])
+    assert shuffles(written, "transaction_id") == 0
