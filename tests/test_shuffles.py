@@ -17,6 +17,7 @@ from tillhouse.jobs.ingest import ingest_days
 from tillhouse.jobs.late_products import RecoveringFact
 from tillhouse.jobs.queries import dormant_customer_erasure
 from tillhouse.jobs.source_insert import BaseTables, insert_batches
+from tillhouse.jobs.transform import backfill
 from tillhouse.models.recommendations import recommend
 from tillhouse.operators.basket_graph import item_centrality
 from tillhouse.operators.baskets import Baskets
@@ -202,3 +203,10 @@ def test_blanking_dormant_customers_shuffles_no_whole_transaction(spark, shop, w
     staged = dormant_customer_erasure(spark, shop().path, logical_date=DAY.replace(year=2026))
     assert_rows(staged.select("customer_id", "name"), [("C1", None), ("C2", None)])
     assert shuffles(written, "transaction_id") == 0
+
+
+def test_a_backfill_shuffles_no_whole_transaction_and_lands_plain_csv(shop, warehouse, written):
+    backfill(shop(), warehouse, NEXT_DAY, NEXT_DAY)
+    assert shuffles(written, "transaction_id") == 0
+    for table, ending in ((warehouse.fact, ".zstd.parquet"), (warehouse.landing(TRANSACTIONS), ".csv")):
+        assert [file.name.endswith(ending) for file in data_files(table.folder.path)] == [True]
