@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.corner_shop import DAY, NEXT_DAY, sale
-from tests.helpers import assert_rows, data_files, tuples
+from tests.helpers import as_if_large, assert_rows, data_files, tuples
 from tillhouse.jobs import customer_tables, privacy, repairs
 from tillhouse.jobs.ingest import ingest_days
 from tillhouse.jobs.late_products import RecoveringFact
@@ -24,7 +24,7 @@ from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.layout import DayShares
 from tillhouse.reports.dashboard import sales_cube
 from tillhouse.reports.queries import dashboard_sales_export
-from tillhouse.schemas import TRANSACTIONS
+from tillhouse.schemas import CUSTOMERS, TRANSACTIONS
 from tillhouse.session import materialize
 from tillhouse.sources.tables import DayTable
 from tillhouse.streaming.customers import Sessions, SignupPurchases
@@ -210,3 +210,49 @@ def test_a_backfill_shuffles_no_whole_transaction_and_lands_plain_csv(shop, ware
     assert shuffles(written, "transaction_id") == 0
     for table, ending in ((warehouse.fact, ".zstd.parquet"), (warehouse.landing(TRANSACTIONS), ".csv")):
         assert [file.name.endswith(ending) for file in data_files(table.folder.path)] == [True]
+
+
+@pytest.fixture
+def wide_shop(shop):
+    """The shop with 40 more products, each sold once on the first day and repriced on the second."""
+    prices, numbers = (("1.00", "2025-07-21 08:00:00"), ("2.00", "2025-07-22 08:00:00")), range(10, 50)
+    return shop(
+        raw_products=[(f"P{n}", "Soap", "home", price, 5, since) for n in numbers for price, since in prices],
+        raw_transactions=[sale(n, "C1", f"P{n}", "S1", 1, "2025-07-21 15:00:00") for n in numbers],
+    )
+
+
+@pytest.mark.parametrize("hot_rows", [0, 40_000])
+def test_day_shares_join_repeated_null_and_hot_keys_exactly(spark, hot_rows):
+    key = F.least("id", F.lit(30_000))
+    day, item = F.when(key % 3 == 0, F.lit(DAY)), F.nullif(F.col("id") % 50, F.lit(7))
+    rows = spark.range(30_000 + hot_rows).withColumns({"key": key, "day": day, "item": item, "bulk": F.xxhash64("id")})
+    lookup = spark.range(60).select(F.nullif(F.col("id") % 40, F.lit(9)).alias("item"), (F.col("id") > 45).alias("tag"))
+    with as_if_large(spark):
+        joined = materialize(DayShares(rows, F.col("day"), ["key"]).join(rows, lookup, ["item"]), "joined")
+    assert_rows(joined, tuples(rows.join(lookup, "item")))
+    assert max(size for _, size in joined.groupBy("_metadata.file_name").count().collect()) < 12_000
+
+
+def test_a_large_catalogue_costs_the_dormant_customers_job_one_shuffle_of_transactions(spark, wide_shop, written):
+    with as_if_large(spark):
+        staged = dormant_customer_erasure(spark, wide_shop.path, logical_date=DAY.replace(year=2026))
+    assert_rows(staged.select("customer_id", "name", "email"), [("C1", None, None), ("C2", None, None)])
+    assert shuffles(written, "transaction_id") == 1
+
+
+def test_the_fact_is_rebuilt_from_a_large_catalogue_in_one_shuffle(spark, wide_shop, warehouse, written):
+    with as_if_large(spark):
+        repairs.rebuild_fact(wide_shop.transactions, wide_shop.products, warehouse)
+    assert (warehouse.fact.read().count(), len(data_files(warehouse.fact.folder.path))) == (86, 2)
+    assert shuffles(written, "transaction_id") == 1
+
+
+def test_blanking_many_customers_joins_the_rewritten_days_once(spark, shop, warehouse, written, monkeypatch):
+    data, trials = shop(), []
+    warehouse.staging(CUSTOMERS).append(data.customers)
+    monkeypatch.setattr(DayTable, "is_grouped", lambda _, rows: trials.append(rows))
+    with as_if_large(spark):
+        privacy.blank_customers(warehouse, data.customers.where("customer_id = 'C2'"))
+    assert_rows(warehouse.read(CUSTOMERS).drop("created_at"), [("C1", "Ani", "ani@mail.test"), ("C2", None, None)])
+    assert (shuffles(written, "created_at", "erased_id"), len(trials)) == (1, 0)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import midnight
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.joins import is_broadcast, skew_join
 from tillhouse.plans.dimensions import DIM_CUSTOMERS
 from tillhouse.plans.fact import fact_measures
 from tillhouse.plans.marts import CUSTOMER_AVG
@@ -70,10 +70,11 @@ def blank_customers(warehouse: Warehouse, customers: DataFrame) -> None:
         personal = [name for name in table.schema.names if name in PERSONAL_COLUMNS]
 
         def blanked(rows: DataFrame, _: Days | None) -> DataFrame:
-            changed = rows.where(_is_erased()).withColumns(dict.fromkeys(personal, F.lit(None)))
+            if table.folder.name not in (DIM_CUSTOMERS.name, CUSTOMER_AVG.table):
+                return rows.withColumns({name: F.when(~_is_erased(), F.col(name)) for name in personal})
             # These two hold a row per name, and now all of a customer's names are one.
-            is_by_name = table.folder.name in (DIM_CUSTOMERS.name, CUSTOMER_AVG.table)
-            return rows.where(~_is_erased()).union(changed.distinct() if is_by_name else changed)
+            changed = rows.where(_is_erased()).withColumns(dict.fromkeys(personal, F.lit(None)))
+            return rows.where(~_is_erased()).union(changed.distinct())
 
         if personal:
             _change(table, ids, F.coalesce(*personal).isNotNull(), blanked)
@@ -112,7 +113,9 @@ def _change(table: Table, ids: DataFrame, is_exposed: Column, change: Change) ->
         if not exposed().isEmpty():
             log.warning("%s belongs to a file sink and cannot be rewritten; rebuild it", table.folder.name)
     elif isinstance(table, DayTable):
-        rewrite_days(table, exposed, lambda days: change(flagged(days), days), grouped=None)
+        # A join to many ids scatters the days, and finding that out by trial would cost all its shuffles again.
+        grouped = None if is_broadcast(ids) else False
+        rewrite_days(table, exposed, lambda days: change(flagged(days), days), grouped)
     else:
         finish_rewrite(table)
         if not exposed().isEmpty():

@@ -19,7 +19,7 @@ from tillhouse.jobs.steps import RERUN, RESUME, RunOptions, Step, run_stages
 from tillhouse.operators.days import compare_days
 from tillhouse.operators.stacking import stack
 from tillhouse.plans.dimensions import DIMENSIONS, Dimension
-from tillhouse.plans.fact import build_fact, fact_measures
+from tillhouse.plans.fact import build_fact, fact_measures, should_join_by_day
 from tillhouse.plans.marts import MARTS, Mart
 from tillhouse.schemas import PRODUCTS, TRANSACTIONS
 from tillhouse.session import cached, in_parallel
@@ -94,8 +94,10 @@ class Transform:
         self.warehouse.dimension(dimension).replace(dimension.build(staged))
 
     def _write_fact(self, days: Sequence[date]) -> None:
-        fact = build_fact(self.staging.read(TRANSACTIONS, days), self.staging.read(PRODUCTS), self.as_of)
-        self.options.store(self.warehouse.fact, fact, days, self.warehouse.fact.is_grouped(fact))
+        transactions, products = self.staging.read(TRANSACTIONS, days), self.staging.read(PRODUCTS)
+        by_day = should_join_by_day(transactions, products)
+        fact = build_fact(transactions, products, self.as_of, by_day)
+        self.options.store(self.warehouse.fact, fact, days, by_day or self.warehouse.fact.is_grouped(fact))
 
     def _write_mart(self, mart: Mart, figures: DataFrame, names: DataFrame, days: Sequence[date]) -> None:
         rows = mart.label(figures.where(is_among(F.col("date"), days)), names)
