@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.corner_shop import DAY, NEXT_DAY, sale
 from tests.helpers import as_if_large, assert_rows, data_files, tuples
+from tillhouse.functions.dates import ONE_DAY
 from tillhouse.jobs import customer_tables, privacy, repairs
 from tillhouse.jobs.ingest import ingest_days
 from tillhouse.jobs.late_products import RecoveringFact
@@ -256,3 +257,12 @@ def test_blanking_many_customers_joins_the_rewritten_days_once(spark, shop, ware
         privacy.blank_customers(warehouse, data.customers.where("customer_id = 'C2'"))
     assert_rows(warehouse.read(CUSTOMERS).drop("created_at"), [("C1", "Ani", "ani@mail.test"), ("C2", None, None)])
     assert (shuffles(written, "created_at", "erased_id"), len(trials)) == (1, 0)
+
+
+def test_a_large_backfill_shuffles_transactions_once_and_lands_customers_unmoved(spark, wide_shop, warehouse, written):
+    with as_if_large(spark):
+        backfill(wide_shop, warehouse, NEXT_DAY, NEXT_DAY + ONE_DAY)
+    days = warehouse.fact.read().groupBy("created_date").agg(F.count("*"), F.sum("total_amount"))
+    assert_rows(days, [(DAY, 45, 87.5), (NEXT_DAY, 1, 50.0)])
+    assert len(data_files(warehouse.fact.folder.path)) == 2
+    assert (shuffles(written, "transaction_id"), shuffles(written, "email")) == (1, 0)
