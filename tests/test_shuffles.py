@@ -266,3 +266,45 @@ def test_a_large_backfill_shuffles_transactions_once_and_lands_customers_unmoved
     assert_rows(days, [(DAY, 45, 87.5), (NEXT_DAY, 1, 50.0)])
     assert len(data_files(warehouse.fact.folder.path)) == 2
     assert (shuffles(written, "transaction_id"), shuffles(written, "email")) == (1, 0)
+
+
+@pytest.fixture
+def counted_files(spark, monkeypatch):
+    """The files that are read during the test just to count how their rows lie in the tasks."""
+    frames, paths = type(spark.range(0)), []
+    collect = frames.collect
+
+    def record(rows):
+        if "SPARK_PARTITION_ID" in rows._jdf.queryExecution().analyzed().toString():
+            paths.extend(rows.inputFiles())
+        return collect(rows)
+
+    monkeypatch.setattr(frames, "collect", record)
+    return paths
+
+
+@pytest.fixture
+def odd_shop(shop):
+    """The shop with a sale that comes twice, one that names nobody and nothing, and one without a time."""
+    again = sale(8, "C2", "P1", "S1", 1, "2025-07-21 15:00:00")
+    blank = ("T9", *[None] * 6, "2025-07-21 16:00:00", "2025-07-21 16:00:00")
+    undated = (*sale(10, "C2", "P1", "S1", 1, None)[:-1], "2025-07-21 17:00:00")
+    return shop(raw_transactions=[again, again, blank, undated])
+
+
+def test_inserted_transactions_reach_staging_without_a_count_of_their_layout(odd_shop, warehouse, counted_files):
+    base = BaseTables(warehouse.root / "base")
+    insert_batches(odd_shop, base, "history")
+    ingest_days(base, warehouse, [DAY, NEXT_DAY], tables=[TRANSACTIONS])
+    assert_rows(warehouse.read(TRANSACTIONS).select("transaction_id"), [(f"T{n}",) for n in (1, 2, 3, 6, 7, 8, 9)])
+    assert_rows(base.table(TRANSACTIONS).read([None]).select("transaction_id"), [("T10",)])
+    assert (len(data_files(warehouse.landing(TRANSACTIONS).folder.path)), counted_files) == (2, [])
+
+
+def test_a_day_of_many_small_files_is_still_landed_as_one(shop, warehouse):
+    base = BaseTables(warehouse.root / "base")
+    for _ in range(4):
+        base.table(TRANSACTIONS).append(shop().read(TRANSACTIONS, [DAY]))
+    ingest_days(base, warehouse, [DAY], tables=[TRANSACTIONS])
+    assert warehouse.read(TRANSACTIONS).count() == 24
+    assert len(data_files(warehouse.landing(TRANSACTIONS).folder.path)) == 1

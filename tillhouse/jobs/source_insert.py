@@ -115,7 +115,9 @@ def insert_batches(offers: Source, base: BaseTables, delivery: str, days: Collec
         if is_resumed:
             accepted = accepted.join(_stored_ids(accepted, base, table, days), table.key, "left_anti")
         target = base.table(table)
-        target.append(accepted, isinstance(target, DayTable) and target.is_grouped(accepted))
+        # The verdicts were written by day, unless a join to stored ids has scattered them.
+        grouped = isinstance(target, DayTable) and target.is_grouped(accepted, not target.stored_days(days))
+        target.append(accepted, grouped)
 
     _parents_first(base, insert)
     verdicts = stack({t.name: base.verdicts(t, delivery).read() for t in SOURCE_TABLES})
