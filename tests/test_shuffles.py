@@ -18,11 +18,13 @@ from tillhouse.jobs.ingest import ingest_days
 from tillhouse.jobs.late_products import RecoveringFact
 from tillhouse.jobs.queries import dormant_customer_erasure
 from tillhouse.jobs.source_insert import BaseTables, insert_batches
-from tillhouse.jobs.transform import backfill
+from tillhouse.jobs.transform import Transform, backfill
 from tillhouse.models.recommendations import recommend
 from tillhouse.operators.basket_graph import item_centrality
 from tillhouse.operators.baskets import Baskets
 from tillhouse.operators.layout import DayShares
+from tillhouse.plans.dimensions import DIM_CUSTOMERS
+from tillhouse.plans.marts import CUSTOMER_AVG
 from tillhouse.reports.dashboard import sales_cube
 from tillhouse.reports.queries import dashboard_sales_export
 from tillhouse.schemas import CUSTOMERS, TRANSACTIONS
@@ -308,3 +310,14 @@ def test_a_day_of_many_small_files_is_still_landed_as_one(shop, warehouse):
     ingest_days(base, warehouse, [DAY], tables=[TRANSACTIONS])
     assert warehouse.read(TRANSACTIONS).count() == 24
     assert len(data_files(warehouse.landing(TRANSACTIONS).folder.path)) == 1
+
+
+def test_an_erasure_rewrites_each_table_without_a_trial_run(odd_shop, warehouse, counted_files):
+    staging = warehouse.staging(TRANSACTIONS)
+    staging.append(odd_shop.transactions)
+    Transform(odd_shop, warehouse, dimensions=[DIM_CUSTOMERS], marts=[CUSTOMER_AVG]).run([DAY, NEXT_DAY])
+    counted_files.clear()
+    privacy.erase_customers(warehouse, odd_shop.transactions.where("customer_id IS DISTINCT FROM 'C1'"))
+    assert_rows(warehouse.read(TRANSACTIONS), tuples(odd_shop.read(TRANSACTIONS).replace("C2", None, "customer_id")))
+    assert_rows(warehouse.mart(CUSTOMER_AVG).read([DAY]), [("C1", "Ani", DAY, 35 / 3), (None, None, DAY, 8.125)])
+    assert (len(data_files(staging.folder.path)), counted_files) == (3, [])
