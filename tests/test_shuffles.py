@@ -16,7 +16,7 @@ from tillhouse.functions.dates import ONE_DAY
 from tillhouse.jobs import customer_tables, privacy, repairs
 from tillhouse.jobs.ingest import ingest_days
 from tillhouse.jobs.late_products import RecoveringFact
-from tillhouse.jobs.queries import dormant_customer_erasure
+from tillhouse.jobs.queries import customer_erasure, dormant_customer_erasure
 from tillhouse.jobs.source_insert import BaseTables, insert_batches
 from tillhouse.jobs.transform import Transform, backfill
 from tillhouse.models.recommendations import recommend
@@ -321,3 +321,15 @@ def test_an_erasure_rewrites_each_table_without_a_trial_run(odd_shop, warehouse,
     assert_rows(warehouse.read(TRANSACTIONS), tuples(odd_shop.read(TRANSACTIONS).replace("C2", None, "customer_id")))
     assert_rows(warehouse.mart(CUSTOMER_AVG).read([DAY]), [("C1", "Ani", DAY, 35 / 3), (None, None, DAY, 8.125)])
     assert (len(data_files(staging.folder.path)), counted_files) == (3, [])
+
+
+def test_the_rows_left_after_an_erasure_are_counted_in_one_scan_per_table(spark, shop):
+    # These records, some of them malformed, are made up for the test.
+    texts = {"customers": ["C1,Ani", '"C2","Budi', ""], "transactions": ["T1,C1", "T1,C1", "T2,C2"], "stores": ["C1"]}
+    records = [(f"staging/{table}/a.csv", n, text) for table in texts for n, text in enumerate(texts[table], 2)]
+    left = customer_erasure(
+        spark,
+        shop(landing_records=[(n, *row) for n, row in enumerate(records)], erasure_requests=[(1, "C2", None)]).path,
+    )
+    assert len(re.findall(r"\) Scan parquet", plan_of(left))) == 6
+    assert_rows(left, [("C1", 1, 2, 1, 4, 1, 4, 2, 35 / 3 + 50), (None, 1, 1, 0, 3, 0, 2, 1, 6.25)])

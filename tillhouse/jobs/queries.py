@@ -423,14 +423,16 @@ def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     privacy.erase_customers(warehouse, data.erasure_requests)
     landed, sources = privacy.landed_customers(warehouse.landed_records.read()), (CUSTOMERS, TRANSACTIONS)
     places = {
-        **{f"landed_{table.name}": landed.where(F.col("table_name") == table.name) for table in sources},
         **{f"staged_{table.name}": warehouse.read(table) for table in sources},
         "dimension_rows": warehouse.dimension(DIM_CUSTOMERS).read(),
         "fact_rows": warehouse.fact.read(),
         "mart_rows": warehouse.mart(CUSTOMER_AVG).read(),
     }
-    counts = (F.count_if(F.col("place") == name).alias(name) for name in places)
-    return stack(places, label="place").groupBy("customer_id").agg(*counts, F.sum("avg_pembelian").alias("mart_total"))
+    landed = landed.withColumn("place", F.concat(F.lit("landed_"), "table_name"))
+    rows = stack(places, label="place").unionByName(landed, allowMissingColumns=True)
+    names = [*(f"landed_{table.name}" for table in sources), *places]
+    counts = (F.count_if(F.col("place") == name).alias(name) for name in names)
+    return rows.groupBy("customer_id").agg(*counts, F.sum("avg_pembelian").alias("mart_total"))
 
 
 def dormant_customer_erasure(
