@@ -333,3 +333,22 @@ def test_the_rows_left_after_an_erasure_are_counted_in_one_scan_per_table(spark,
     )
     assert len(re.findall(r"\) Scan parquet", plan_of(left))) == 6
     assert_rows(left, [("C1", 1, 2, 1, 4, 1, 4, 2, 35 / 3 + 50), (None, 1, 1, 0, 3, 0, 2, 1, 6.25)])
+
+
+def test_a_batch_over_stored_and_new_days_works_out_each_session_once(spark, odd_shop, warehouse, monkeypatch):
+    sessions, worked_out, used = Sessions(warehouse), spark.sparkContext.accumulator(0), []
+    tally = F.udf(lambda _: worked_out.add(1) is None, "boolean").asNondeterministic()
+
+    def combine(stored, parts):
+        used.extend([stored, Sessions.combine(sessions, stored, parts).where(tally("ended_at"))])
+        return used[-1]
+
+    monkeypatch.setattr(sessions, "combine", combine)
+    feed = Feed(odd_shop.transactions, (F.col("transaction_id") != "T2").cast("int"))
+    replay(lambda: sessions.follow(feed.stream), feed)
+    found = sessions.table.read().select("customer_id", "store_id", "transaction_count", "units")
+    shoppers = [("C1", "S1"), ("C1", "S1"), ("C1", "unknown"), ("C2", "S1"), ("C2", "S2"), ("C2", "S2")]
+    figures = [(1, 2), (2, 9), (1, 2), (1, 1), (2, 4), (1, 1)]
+    assert_rows(found, [(*shopper, *figure) for shopper, figure in zip(shoppers, figures, strict=True)])
+    assert worked_out.value == 1 + 6
+    assert not any(rows.storageLevel.useMemory for rows in used)

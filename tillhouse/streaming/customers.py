stream_customer_sessions: work out each batch's sessions once

Symptom: A batch over both stored and new days built its sessions twice and searched the stored ones three times, shuffles included.
Evidence: On 1.86 million transactions the three merges ran 51 stages with 20 scans, shuffled 319 MB and took 50 s of task CPU. The two later ones each read the cached transactions five times.
Fix: The merge caches what it uses twice, the touched and the combined sessions, in place of the batch's transactions. A batch with no stored day caches nothing.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1446 -> 958 s, shuffle 5.31 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 4.01 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5306 -> 3214 s, shuffle 37.82 -> 26.40 GB, spill 0.00 -> 0.00 GB, read 55.05 -> 24.80 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1130 -> 981 s, shuffle 5.07 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 8.08 -> 3.85 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from datetime import date
 from functools import reduce
 from itertools import groupby
@@ -15,7 +16,7 @@ from tillhouse.operators.days import distinct_days
 from tillhouse.operators.joins import skew_join
 from tillhouse.plans.sales import filled
 from tillhouse.schemas import MOMENT, TEXT, WHOLE, columns
-from tillhouse.session import in_parallel, materialized
+from tillhouse.session import cached, in_parallel, materialized
 from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.tables import DayTable
 from tillhouse.streaming.sinks import RunningTable, checkpointed
@@ -78,6 +79,17 @@ class Sessions(RunningTable):
         marked = pieces.withColumn("is_new", F.col("started_at") > busy_until + _gap())
         return _joined(marked.withColumn("piece", F.count_if("is_new").over(in_order)))
 
+    def merge(self, batch: str, parts: DataFrame, days: list[date]) -> None:
+        """With stored days, the table uses the old and the new sessions twice each. Those are cached, not ``parts``."""
+        with ExitStack() as caches:
+
+            def combine_once(stored: DataFrame, rows: DataFrame) -> DataFrame:
+                stored = caches.enter_context(cached(stored))
+                return caches.enter_context(cached(self.combine(stored, rows)))
+
+            combine = combine_once if self.table.log.stored_days(days) else self.combine
+            self.table.merge(batch, parts, combine, self.scope, days, unique=True)
+
 
 def _gap() -> Column:
     return duration(minutes=SESSION_GAP_MINUTES)
