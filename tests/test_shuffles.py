@@ -352,3 +352,11 @@ def test_a_batch_over_stored_and_new_days_works_out_each_session_once(spark, odd
     assert_rows(found, [(*shopper, *figure) for shopper, figure in zip(shoppers, figures, strict=True)])
     assert worked_out.value == 1 + 6
     assert not any(rows.storageLevel.useMemory for rows in used)
+
+
+def test_a_batch_is_listed_as_counted_without_a_count_of_its_layout(odd_shop, warehouse, counted_files):
+    twice = odd_shop.transactions.withColumn("number", F.explode(F.array(F.lit(1), F.lit(2))))
+    feed, sessions = Feed(twice, F.col("number")), Sessions(warehouse)
+    replay(lambda: sessions.follow(feed.stream), feed)
+    assert_rows(sessions.table.read().agg(F.count("*"), F.sum("transaction_count")), [(6, 8)])
+    assert counted_files == []

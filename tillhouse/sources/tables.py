stream_customer_sessions: list counted ids without an extra read

Symptom: Before a batch's ids were listed as counted, the batch was read once more to see whether it lay by day, although it had just been written that way.
Evidence: On 1.86 million transactions the three layout counts read 1,768,585 rows in 3 scans and 9 stages.
Fix: load passes on the promise that rows are filed by day, so the file listing answers. A batch of many small files is still counted and gathered. The live store tables share this code.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1446 -> 958 s, shuffle 5.31 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 4.01 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5306 -> 3214 s, shuffle 37.82 -> 26.40 GB, spill 0.00 -> 0.00 GB, read 55.05 -> 24.80 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1130 -> 981 s, shuffle 5.07 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 8.08 -> 3.85 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -209,9 +209,9 @@ class DayTable(Table):
         days = files.groupBy(self.partition).agg(F.count("*").alias("files"), F.sum("count").alias("rows")).collect()
         return sum(day.files - _FILES_PER_DAY - day.rows / _ROWS_PER_FURTHER_FILE for day in days) <= 0
 
-    def load(self, rows: DataFrame) -> None:
-        """``append`` for rows that may well lie by day already."""
-        self.append(rows, self.is_grouped(rows))
+    def load(self, rows: DataFrame, filed_by_day: bool = False) -> None:
+        """``append`` for rows that may well lie by day already; see ``is_grouped``."""
+        self.append(rows, self.is_grouped(rows, filed_by_day))
 
     def append_new_by_day(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """``append_new`` for keys that never change their day: only the days in ``rows`` are searched."""

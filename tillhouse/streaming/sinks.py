@@ -91,4 +91,4 @@ class RunningTable(ABC):
         counted = self._counted.read(shares.days) if self._counted.stored_days(shares.days) else None
         with materialized(shares.distinct(rows, counted), "uncounted") as fresh:
             self.merge(batch_name(number), self.parts(fresh), self.touched_days(shares.days))
-            self._counted.load(fresh)
+            self._counted.load(fresh, filed_by_day=True)
